@@ -1,0 +1,37 @@
+"""Running the steps of a job: side by side, or again after a failure."""
+
+from __future__ import annotations
+
+import logging
+import time
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+log = logging.getLogger(__name__)
+
+T = TypeVar("T")
+
+
+def together(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
+    """Run independent steps at once, so that one fills the cores that another leaves idle.
+
+    All steps run to their end; then the first failure, if any, is raised.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]
+
+
+def with_retries(step: Callable[[], T], retries: int, delay_seconds: float) -> T:
+    """Run a step that is safe to repeat, up to ``retries`` more times if it fails."""
+    for retry in range(1, retries + 1):
+        try:
+            return step()
+        except Exception as error:
+            log.warning("retry %d of %d in %g s after: %s", retry, retries, delay_seconds, error)
+            time.sleep(delay_seconds)
+    return step()
