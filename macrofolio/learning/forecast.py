@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macrofolio.functions.numbers import finite_or_null
-from macrofolio.functions.statistics import array_median, clip
+from macrofolio.functions.statistics import array_median
 from macrofolio.models.panel import economy_years, read_panel, year_before
+from macrofolio.models.rules import CPI
 from macrofolio.series.gaps import SPIKE_FACTOR
 from macrofolio.settings import RECENT_FROM
 from macrofolio.sources.readers import Source
@@ -16,77 +16,70 @@ from macrofolio.sources.scratch import checkpoint
 
 # The usual level of an economy's inflation is its median over this many earlier years.
 _MEMORY_YEARS = 15
-# Departures from the usual level beyond this many points are a regime of their own.
+# A move of more points than this is a change of regime or a data error, and teaches nothing.
 _ORDINARY_PCT = 20.0
-_FEATURES = ("last_departure", "departure_before", "slack")
 
 
-def _with_features(panel: DataFrame) -> DataFrame:
-    """The years that can be forecast, with what was known about the economy the year before."""
-    years = economy_years()
-    memory = years.rangeBetween(-_MEMORY_YEARS, -1)
-    known = panel.select(
-        "country_code",
-        "year",
-        year_before("inflation_pct").alias("previous_pct"),
-        F.col("inflation_pct").alias("actual_pct"),
-        F.max("inflation_pct").over(years.rangeBetween(-2, -2)).alias("two_back_pct"),
-        F.sort_array(F.collect_list("inflation_pct").over(memory)).alias("history"),
-        (year_before("unemployment_rate") - F.avg("unemployment_rate").over(memory)).alias("slack"),
-    ).dropna(subset=["previous_pct", "actual_pct"])
+def _if_ordinary(move: Column) -> Column:
+    return F.when(F.abs(move) <= _ORDINARY_PCT, move)
 
-    def ordinary(departure: Column) -> Column:
-        return F.when(F.abs(departure) <= _ORDINARY_PCT, departure).otherwise(0.0)
 
-    usual = F.col("usual_pct")
+def _with_history(panel: DataFrame) -> DataFrame:
+    """The years that can be forecast, with what was known the year before.
+
+    ``departure`` is how far inflation then lay from its usual level.
+    """
+    years = economy_years()
+    history = F.collect_list("inflation_pct").over(years.rangeBetween(-_MEMORY_YEARS, -1))
+    departure = _if_ordinary(F.col("previous_pct") - F.col("usual_pct"))
     return (
-        known.withColumn("usual_pct", array_median(F.col("history")))
-        .withColumns(
-            {
-                "last_departure": ordinary(F.col("previous_pct") - usual),
-                "departure_before": ordinary(F.col("two_back_pct") - usual),
-                "slack": ordinary(F.col("slack")),
-            }
+        panel.select(
+            "country_code",
+            "year",
+            year_before("inflation_pct").alias("previous_pct"),
+            F.col("inflation_pct").alias("actual_pct"),
+            F.max("inflation_pct").over(years.rangeBetween(-2, -2)).alias("two_back_pct"),
+            F.sort_array(history).alias("history"),
         )
+        .dropna(subset=["previous_pct", "actual_pct"])
+        .withColumn("usual_pct", array_median(F.col("history")))
+        .withColumn("departure", F.coalesce(departure, F.lit(0.0)))
         .drop("history")
     )
 
 
-def _fit(training: DataFrame) -> np.ndarray:
-    """Least-squares weights of the features, from their sums of products; 0 without rows."""
-    target = clip(F.col("actual_pct") - F.col("usual_pct"), -_ORDINARY_PCT, _ORDINARY_PCT)
-    terms = [*map(F.col, _FEATURES), target]
-    sums = training.agg(*[F.sum(F.col(name) * term) for name in _FEATURES for term in terms]).first()
-    moments = np.array([value or 0.0 for value in sums]).reshape(len(_FEATURES), -1)
-    # A unit ridge keeps the weights near 0 until there is evidence for them.
-    return np.linalg.solve(moments[:, :-1] + np.eye(len(_FEATURES)), moments[:, -1])
+def _fit_reversion(earlier: DataFrame) -> float:
+    """The change of inflation per point of departure, by least squares over all economies."""
+    change, departure = _if_ordinary(F.col("actual_pct") - F.col("previous_pct")), F.col("departure")
+    # The 1 is a ridge that keeps the slope near 0 until there is evidence for it.
+    slope = F.sum(departure * change) / (F.sum(departure**2) + 1)
+    # Rounded, so that the order in which tasks add up the products leaves no trace.
+    return round(earlier.where(change.isNotNull()).agg(slope).first()[0] or 0.0, 6)
 
 
 def backtest(panel: DataFrame, first_year: int) -> DataFrame:
     """Forecast every year from ``first_year`` on, with a model fitted on the years before.
 
-    Inflation is expected to return towards its usual level, at a pace that one regression over
-    all economies estimates. Two cases are set apart. A price level that leapt out of calm years
-    is taken for a slipped decimal mark and expected to fall back; and inflation that is far
-    above the usual level is expected to ease only halfway, on a logarithmic scale.
+    Inflation is expected to move part of the way back to the economy's usual level. A price
+    level that leapt out of calm years is taken for a slipped decimal mark instead: it is
+    expected to fall back, and the year after that to be a usual one.
     """
-    rows = checkpoint(_with_features(panel))
+    rows = checkpoint(_with_history(panel))
+    reversion = _fit_reversion(rows.where(F.col("year") < first_year))
     previous, two_back, usual = F.col("previous_pct"), F.col("two_back_pct"), F.col("usual_pct")
-    is_ordinary = F.abs(previous - usual) <= _ORDINARY_PCT
-    weights = _fit(rows.where((F.col("year") < first_year) & is_ordinary))
 
     def factor(pct: Column) -> Column:
         return 1 + pct / 100
 
-    def leapt(pct: Column) -> Column:
-        return ~factor(pct).between(1 / SPIKE_FACTOR, SPIKE_FACTOR)
+    def is_leap(ratio: Column) -> Column:
+        return ~ratio.between(1 / SPIKE_FACTOR, SPIKE_FACTOR)
 
-    was_calm = F.abs(two_back - usual) <= _ORDINARY_PCT
+    slipped = is_leap(factor(previous)) & (F.abs(two_back) <= _ORDINARY_PCT)
+    fell_back = is_leap(factor(previous)) & ~is_leap(factor(previous) * factor(two_back))
     forecast = (
-        F.when(leapt(previous) & was_calm, (F.try_divide(factor(usual) ** 2, factor(previous)) - 1) * 100)
-        .when(factor(two_back) < 1 / SPIKE_FACTOR, usual)
-        .when(previous - usual > _ORDINARY_PCT, (F.sqrt(factor(previous) * factor(usual)) - 1) * 100)
-        .otherwise(sum((F.col(name) * float(w) for name, w in zip(_FEATURES, weights)), usual))
+        F.when(slipped, (F.try_divide(factor(two_back) ** 2, factor(previous)) - 1) * 100)
+        .when(fell_back, usual)
+        .otherwise(previous + reversion * F.col("departure"))
     )
     return rows.where(F.col("year") >= first_year).select(
         "country_code",
@@ -97,6 +90,8 @@ def backtest(panel: DataFrame, first_year: int) -> DataFrame:
     )
 
 
-def forecast_inflation(spark: SparkSession, source: Source, first_year: int = RECENT_FROM) -> DataFrame:
+def forecast_inflation(
+    spark: SparkSession, source: Source, first_year: int = RECENT_FROM
+) -> DataFrame:
     """Forecast each economy's inflation one year ahead, beside what really happened."""
-    return backtest(read_panel(spark, source), first_year)
+    return backtest(read_panel(spark, source, [CPI]), first_year)

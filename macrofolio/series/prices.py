@@ -15,11 +15,13 @@ from macrofolio.sources.readers import Source
 BASE_LEVEL = 100.0
 
 # Thresholds for changes of base, in natural logarithms of the index.
-_REVISION_TOLERANCE = 0.02
+_NEAR_BASE = 0.02
+_WELL_ABOVE_BASE = 0.05
 _MIN_NOISE = 0.01
-# How many standard deviations a jump must span, in a series that has and has not had a base year.
-_SIGMAS_AFTER_A_BASE = 2.5
-_SIGMAS_FOR_FIRST_BASE = 6.0
+# The standard deviations that a jump must span: the weaker the other evidence, the more.
+_SIGMAS_AT_SECOND_BASE = 1.0
+_SIGMAS_DOWN_TO_BASE = 2.0
+_SIGMAS_OTHERWISE = 5.0
 # The ratio of the standard deviation to the median absolute deviation of a normal variable.
 _MAD_TO_SIGMA = 1.4826
 
@@ -92,21 +94,26 @@ def _with_jumps(prices: DataFrame) -> DataFrame:
 def splice(panel: DataFrame) -> DataFrame:
     """Link the pieces of each price index into one series on its newest base.
 
-    A base changes where the index jumps off its own trend *and* restarts from 100, in that year
-    or, going back along the trend, in a missing year just before. A real price shock does not
-    land on 100, so it is kept. The true growth into the new base is unknown and is taken to be
-    the trend; every other year-on-year change stays as it was.
+    A base changes where an index that has been at 100 or more jumps off its own trend *and*
+    restarts from 100, in that year or, going back along the trend, in a missing year just before.
+    A real price shock does not land on 100, so it is kept. The true growth into the new base is
+    unknown and is taken to be the trend; every other year-on-year change stays as it was.
     """
     years = economy_years()
     level, trend, noise = F.log(F.col("cpi_value") / BASE_LEVEL), F.col("trend"), F.col("noise")
     restarts = F.exists(
         F.sequence(F.lit(0), F.col("span") - 1),
-        lambda back: F.abs(level - back * trend) <= _REVISION_TOLERANCE + 3 * noise * F.sqrt(back),
+        lambda back: F.abs(level - back * trend) <= _NEAR_BASE + 3 * noise * back,
     )
     at_base = F.col("cpi_value") == BASE_LEVEL
-    had_base = F.bool_or(level > -_REVISION_TOLERANCE).over(years.rowsBetween(Window.unboundedPreceding, -2))
-    sigmas = F.when(at_base & had_base, _SIGMAS_AFTER_A_BASE).otherwise(_SIGMAS_FOR_FIRST_BASE)
-    changed = restarts & (F.abs("jump") > sigmas * noise * F.sqrt("span"))
+    before_previous = years.rowsBetween(Window.unboundedPreceding, -2)
+    had_reached_base = F.bool_or(~F.col("outlier") & (level >= 0)).over(before_previous)
+    sigmas = (
+        F.when(at_base & F.bool_or(at_base).over(before_previous), _SIGMAS_AT_SECOND_BASE)
+        .when(at_base & (F.col("change") < -_WELL_ABOVE_BASE), _SIGMAS_DOWN_TO_BASE)
+        .otherwise(_SIGMAS_OTHERWISE)
+    )
+    changed = had_reached_base & restarts & (F.abs("jump") > sigmas * noise * F.col("span"))
 
     later = Window.partitionBy("country_code").orderBy(F.desc("year"))
     later_jumps = F.sum(F.when(F.col("base_change"), F.col("jump"))).over(
