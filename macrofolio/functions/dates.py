@@ -19,8 +19,9 @@ _FIELD = "[0-9]{1,2}+"
 _CALENDAR_YEAR = f"(?!0000){YEAR}"
 _DAY_YEAR_FIRST = f"{_CALENDAR_YEAR}(?:-{_FIELD}-|/{_FIELD}/){_FIELD}"
 _TIME = rf"[ T]{_FIELD}:{_FIELD}(?::{_FIELD}(?:\.[0-9]++)?+)?+"
-_UNZONED = rf"\s*+{_DAY_YEAR_FIRST}(?:{_TIME})?+\s*+"
-_ZONED = rf"\s*+({_DAY_YEAR_FIRST}{_TIME})(?:Z|[+-]{_FIELD}(?::?{_FIELD})?)\s*+"
+_ZONE = f"Z|[+-]{_FIELD}(?::?{_FIELD})?"
+# A zone may follow a time, but not a bare day.
+_YEAR_FIRST = rf"\s*+({_DAY_YEAR_FIRST}(?:{_TIME}|(?!\S)))(?:{_ZONE})?\s*+"
 
 _DAY_MONTH_FIRST = f"({_FIELD})/({_FIELD})/({_CALENDAR_YEAR})"
 _CLOCK_24 = rf"\s*+{_DAY_MONTH_FIRST} ({_FIELD}:{_FIELD}:{_FIELD})\s*+"
@@ -30,15 +31,14 @@ _CLOCK_24_WIDTH = len("MM/DD/YYYY hh:mm:ss")
 
 def parse_year_first(text: Column) -> Column:
     """Read ``2020-01-31`` or ``2020/1/31``, with an optional time; a zone is ignored."""
-    local = F.when(matches(text, _UNZONED), text).when(
-        matches(text, _ZONED), F.regexp_extract(text, whole(_ZONED), 1)
-    )
+    local = F.regexp_extract(text, whole(_YEAR_FIRST), 1)
     return F.replace(local, F.lit("/"), F.lit("-")).try_cast("timestamp_ntz")
 
 
 def _parse_month_first(text: Column, pattern: str) -> Column:
-    reordered = F.regexp_replace(text, whole(pattern), "$3-$1-$2 $4")
-    return F.when(matches(text, pattern), reordered.try_cast("timestamp_ntz"))
+    # Any other text fills none of the groups, which leaves nothing that the cast accepts.
+    reordered = F.regexp_replace(text, whole(f"{pattern}|(?s:.*+)"), "$3-$1-$2 $4")
+    return reordered.try_cast("timestamp_ntz")
 
 
 def parse_month_first_12h(text: Column) -> Column:

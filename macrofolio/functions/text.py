@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,7 +20,9 @@ PLACEHOLDERS = ("NULL", "NA", "")
 
 def trim_spaces(text: Column | str) -> Column:
     """Strip space separators, the invisible ones included, from both ends."""
-    return F.btrim(text, F.lit(SPACE_SEPARATORS))
+    # ASCII text can only have plain spaces, which Spark strips several times faster.
+    is_ascii = F.octet_length(text) == F.length(text)
+    return F.when(is_ascii, F.trim(text)).otherwise(F.btrim(text, F.lit(SPACE_SEPARATORS)))
 
 
 def normalize(text: Column | str) -> Column:
@@ -35,6 +40,12 @@ def matches(text: Column, pattern: str) -> Column:
     return text.rlike(whole(pattern))
 
 
+def normalizes_to(text: Column, words: Sequence[str]) -> Column:
+    """Whether the normalized text is one of the words; made for long texts that rarely are."""
+    resembles = matches(text, rf"\p{{Zs}}*+(?iu:{'|'.join(map(re.escape, words))})\p{{Zs}}*+")
+    return resembles & normalize(text).isin(*words)
+
+
 def fold_name(text: Column | str) -> Column:
     """Upper-case a name and reduce its ASCII white space to single inner spaces."""
     return F.trim(F.regexp_replace(F.upper(text), r"\s+", " "))

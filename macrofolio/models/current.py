@@ -7,9 +7,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macrofolio.functions.dates import year_number
+from macrofolio.functions.dates import YEAR, year_number
 from macrofolio.functions.numbers import finite_or_null, is_finite
-from macrofolio.functions.text import trim_spaces
+from macrofolio.functions.text import matches, trim_spaces
 from macrofolio.models.countries import Countries
 from macrofolio.models.rules import INDICATORS, PROJECTS, IndicatorRules
 from macrofolio.models.staging import stage_indicator, type_projects
@@ -50,10 +50,11 @@ def stack_indicators(staged: Mapping[IndicatorRules, DataFrame]) -> DataFrame:
 def annual_readings(raw: Mapping[IndicatorRules, DataFrame], countries: Countries) -> DataFrame:
     """Every staged observation with a finite value and a numeric year, revisions included."""
     staged = {rules: stage_indicator(rows, rules, countries) for rules, rows in raw.items()}
+    year = trim_spaces("year")
     return (
         stack_indicators(staged)
-        .withColumn("year", year_number(trim_spaces("year")))
-        .where(is_finite("value") & F.col("year").isNotNull())
+        .where(is_finite("value") & matches(year, YEAR))
+        .withColumn("year", year.try_cast("int"))
     )
 
 

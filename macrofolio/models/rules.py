@@ -22,7 +22,7 @@ from macrofolio.functions.numbers import (
     parse_number,
     without_spaces,
 )
-from macrofolio.functions.text import PLACEHOLDERS, matches, normalize, trim_spaces
+from macrofolio.functions.text import PLACEHOLDERS, matches, normalize, normalizes_to, trim_spaces
 from macrofolio.models.countries import BANK_CODE, EITHER_CODE
 from macrofolio.sources.schemas import RAW_CPI, RAW_PROJECTS, RAW_UNEMPLOYMENT, RawTable
 
@@ -143,6 +143,10 @@ class IndicatorRules(SourceRules):
     def year_in_label(self, period: Column) -> Column:
         """The year in a period that is not just a year."""
 
+    @abstractmethod
+    def accepts_year(self, year: Column) -> Column:
+        """The ``year`` test, on the text that was found for a row."""
+
     @abstractmethod
     def parse_slash_date(self, text: Column) -> Column:
         """Read a date that contains a slash."""
@@ -194,6 +198,9 @@ class PriceRules(IndicatorRules):
     def year_in_label(self, period: Column) -> Column:
         return F.regexp_replace(period, "[^0-9]", "")
 
+    def accepts_year(self, year: Column) -> Column:
+        return F.length(year) == 4
+
     def parse_slash_date(self, text: Column) -> Column:
         return dates.parse_month_first_12h(text)
 
@@ -201,9 +208,9 @@ class PriceRules(IndicatorRules):
     def tests(self) -> dict[str, Column]:
         return {
             "code": ~self.code.isin(*PLACEHOLDERS, *PRICE_CODE_HEADERS),
-            "name": ~normalize(self.own_name).isin(*PRICE_NAME_HEADERS),
+            "name": ~normalizes_to(self.own_name, PRICE_NAME_HEADERS),
             "value": is_number(self.value_text),
-            "year": F.length(self.year) == 4,
+            "year": self.accepts_year(self.year),
         }
 
 
@@ -219,6 +226,9 @@ class UnemploymentRules(IndicatorRules):
     def year_in_label(self, period: Column) -> Column:
         return F.regexp_extract(period, dates.YEAR, 0)
 
+    def accepts_year(self, year: Column) -> Column:
+        return matches(year, r"\p{Zs}*+[0-9+-][0-9]{3}\p{Zs}*+")
+
     def parse_slash_date(self, text: Column) -> Column:
         return dates.parse_month_first_24h(text)
 
@@ -239,7 +249,7 @@ class UnemploymentRules(IndicatorRules):
             "code": self.code != "",
             "name": F.col(self.table.name_column).isNotNull(),
             "value": is_number(self.value_text),
-            "year": matches(trim_spaces(self.year), "[0-9+-][0-9]{3}"),
+            "year": self.accepts_year(self.year),
         }
 
 

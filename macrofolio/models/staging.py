@@ -9,8 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from macrofolio.functions.numbers import parse_number
 from macrofolio.models.countries import Countries
 from macrofolio.models.rules import CPI, PROJECTS, UNEMPLOYMENT, IndicatorRules, SourceRules
+from macrofolio.operators.frames import with_computed
 from macrofolio.sources.readers import Source, read_table
 from macrofolio.sources.schemas import LOAD_STAMP
 from macrofolio.sources.warehouse import Warehouse
@@ -58,12 +60,14 @@ def stage_projects(raw: DataFrame, countries: Countries, *carried: str) -> DataF
 
 def stage_indicator(raw: DataFrame, rules: IndicatorRules, countries: Countries) -> DataFrame:
     """The typed observations that have a country, a readable value and a year."""
-    return with_country(raw.where(rules.passes()), rules, countries).select(
+    located = with_country(raw.where(rules.passes("code", "name")), rules, countries)
+    typed = with_computed(located, year=rules.year, number=parse_number(rules.value_text))
+    return typed.where(F.col("number").isNotNull() & rules.accepts_year(F.col("year"))).select(
         "country_name",
         "country_code",
-        rules.year.alias("year"),
+        "year",
         rules.record_date.alias("record_date"),
-        rules.value.alias(rules.measure),
+        F.col("number").alias(rules.measure),
         F.col(LOAD_STAMP).alias("loaded_at"),
     )
 
