@@ -64,7 +64,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in JOBS.items():
         purpose = inspect.getdoc(job)
-        _add_options(commands.add_parser(name, help=purpose.splitlines()[0], description=purpose), job)
+        command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
+        _add_options(command, job)
     return parser
 
 

@@ -27,6 +27,8 @@ _DAY_MONTH_FIRST = f"({_FIELD})/({_FIELD})/({_CALENDAR_YEAR})"
 _CLOCK_24 = rf"\s*+{_DAY_MONTH_FIRST} ({_FIELD}:{_FIELD}:{_FIELD})\s*+"
 _CLOCK_12 = rf"\s*+{_DAY_MONTH_FIRST} ((?:1[0-2]|0?[1-9]):{_FIELD}:{_FIELD}) [AaPp][Mm]\s*+"
 _CLOCK_24_WIDTH = len("MM/DD/YYYY hh:mm:ss")
+_SLASHED_DAY = rf"\s*+{_DAY_MONTH_FIRST}(?:{_TIME}(?: [AaPp][Mm])?)?\s*+"
+_DOTTED_DAY = rf"\s*+({_FIELD})\.({_FIELD})\.({_CALENDAR_YEAR})\s*+"
 
 
 def parse_year_first(text: Column) -> Column:
@@ -35,10 +37,13 @@ def parse_year_first(text: Column) -> Column:
     return F.replace(local, F.lit("/"), F.lit("-")).try_cast("timestamp_ntz")
 
 
+def _reorder(text: Column, pattern: str, order: str) -> Column:
+    """The pattern's groups in another order. Other text fills none, so it is no date afterwards."""
+    return F.regexp_replace(text, whole(f"{pattern}|(?s:.*+)"), order)
+
+
 def _parse_month_first(text: Column, pattern: str) -> Column:
-    # Any other text fills none of the groups, which leaves nothing that the cast accepts.
-    reordered = F.regexp_replace(text, whole(f"{pattern}|(?s:.*+)"), "$3-$1-$2 $4")
-    return reordered.try_cast("timestamp_ntz")
+    return _reorder(text, pattern, "$3-$1-$2 $4").try_cast("timestamp_ntz")
 
 
 def parse_month_first_12h(text: Column) -> Column:
@@ -55,6 +60,14 @@ def parse_month_first_24h(text: Column) -> Column:
     return _parse_month_first(F.substring(text, 1, _CLOCK_24_WIDTH), _CLOCK_24)
 
 
+def parse_year_last(text: Column) -> Column:
+    """The day of ``12/31/2020``, with or without a time, or of ``31.12.2020``."""
+    return F.coalesce(
+        _reorder(text, _SLASHED_DAY, "$3-$1-$2").try_cast("date"),
+        _reorder(text, _DOTTED_DAY, "$3-$2-$1").try_cast("date"),
+    )
+
+
 def slash_year(text: Column) -> Column:
     """The piece of a slash date that holds the year when the month comes first.
 

@@ -53,7 +53,7 @@ def hodrick_prescott(series: np.ndarray, smoothing: float) -> np.ndarray:
             bands[t + step, : 3 - step] -= factor * bands[t, step:]
             trend[t + step] -= factor * trend[t]
     for t in reversed(range(length)):
-        trend[t] = (trend[t] - bands[t, 1] * trend[t + 1] - bands[t, 2] * trend[t + 2]) / bands[t, 0]
+        trend[t] = (trend[t] - bands[t, 1:] @ trend[t + 1 : t + 3]) / bands[t, 0]
     return trend[:length].T
 
 

@@ -17,7 +17,12 @@ from macrofolio.learning.sectors import fill_missing_sector
 from macrofolio.learning.surges import investment_causal_effect
 from macrofolio.models.countries import dim_countries
 from macrofolio.models.current import current_projects, latest_indicators
-from macrofolio.models.history import indicator_vintages, project_status_history
+from macrofolio.models.history import (
+    indicator_revisions,
+    indicator_vintages,
+    project_status_history,
+    status_transitions,
+)
 from macrofolio.models.marts import (
     fact_financial_indicators,
     mart_annual_inflation,
@@ -26,9 +31,9 @@ from macrofolio.models.marts import (
 )
 from macrofolio.models.panel import country_year_panel
 from macrofolio.models.staging import stg_cpi, stg_projects, stg_unemployment
-from macrofolio.plans.build import build_all_models
+from macrofolio.plans.build import build_all_models, prepare_analysis_tables
 from macrofolio.plans.gates import gated_rebuild, quarantine_and_build
-from macrofolio.plans.landing import land_indicators, land_projects
+from macrofolio.plans.landing import land_flat_exports, land_indicators, land_projects
 from macrofolio.plans.merges import inflation_restatements, upsert_indicators, upsert_projects
 from macrofolio.plans.publishing import publish_mart_catalog, refresh_mart_catalog
 from macrofolio.plans.refresh import refresh_risk_mart
@@ -36,6 +41,7 @@ from macrofolio.plans.runs import resume_run_after_stop, run_end_to_end
 from macrofolio.portfolio.duplicates import duplicate_project_groups
 from macrofolio.portfolio.exposure import (
     active_exposure_by_risk,
+    current_country_risk,
     investment_risk_correlation,
     investment_vs_volatility,
     projects_with_indicators,
@@ -49,7 +55,7 @@ from macrofolio.portfolio.investment import (
 )
 from macrofolio.portfolio.terms import financing_mix, signature_delay
 from macrofolio.quality.audit import audit_duplicate_ids, audit_null_rows, audit_sources
-from macrofolio.quality.drift import audit_column_types, audit_document_schema
+from macrofolio.quality.drift import audit_column_types, audit_document_schema, audit_label_drift
 from macrofolio.quality.parsing import harmonize_country_codes, parse_dates, parse_numbers
 from macrofolio.quality.profile import approx_distinct_profile, approx_frequent_values
 from macrofolio.quality.reconciliation import (
@@ -58,7 +64,12 @@ from macrofolio.quality.reconciliation import (
     investment_reconciliation,
 )
 from macrofolio.quality.rejects import staging_rejects, strict_date_failures
-from macrofolio.quality.repairs import match_country_names, recover_grouped_amounts
+from macrofolio.quality.repairs import (
+    harmonize_project_labels,
+    match_country_names,
+    recover_grouped_amounts,
+    recover_project_dates,
+)
 from macrofolio.series.gaps import indicator_spikes, interpolate_series, series_gaps
 from macrofolio.series.prices import high_inflation_episodes, rebase_cpi, splice_cpi_base_changes
 from macrofolio.series.risk import approx_indicator_bands, risk_ranking, rolling_volatility
@@ -86,7 +97,9 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         run_end_to_end,
         land_projects,
         land_indicators,
+        land_flat_exports,
         build_all_models,
+        prepare_analysis_tables,
         publish_mart_catalog,
         gated_rebuild,
         quarantine_and_build,
@@ -108,6 +121,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         latest_indicators,
         project_status_history,
         indicator_vintages,
+        status_transitions,
+        indicator_revisions,
         country_year_panel,
         audit_sources,
         parse_numbers,
@@ -117,12 +132,15 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         audit_null_rows,
         audit_column_types,
         audit_document_schema,
+        audit_label_drift,
         staging_rejects,
         strict_date_failures,
         fact_key_fanout,
         investment_reconciliation,
         recover_grouped_amounts,
         match_country_names,
+        recover_project_dates,
+        harmonize_project_labels,
         country_coverage,
         approx_distinct_profile,
         approx_frequent_values,
@@ -143,6 +161,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         projects_with_indicators,
         investment_risk_correlation,
         investment_vs_volatility,
+        current_country_risk,
         investment_cube,
         investment_growth,
         top_projects,

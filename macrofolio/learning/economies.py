@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from macrofolio.functions.numbers import is_finite
 from macrofolio.models.panel import read_panel
 from macrofolio.operators.neighbours import nearest_neighbours
-from macrofolio.plans.steps import together
 from macrofolio.settings import RECENT_FROM
 from macrofolio.sources.readers import Source
 from macrofolio.sources.scratch import checkpoint
+from macrofolio.steps import together
 
 MIN_YEARS = 5
 
@@ -80,4 +80,5 @@ def approx_peer_economies(
     The search is exact; only the choice among equally distant peers is arbitrary.
     """
     points = economy_profiles(read_panel(spark, source), first_year).toDF("id", "x", "y")
-    return nearest_neighbours(points, peers).toDF("country_code", "position", "peer_code", "distance")
+    found = nearest_neighbours(points, peers)
+    return found.toDF("country_code", "position", "peer_code", "distance")

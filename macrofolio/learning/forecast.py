@@ -50,7 +50,8 @@ def _with_history(panel: DataFrame) -> DataFrame:
 
 def _fit_reversion(earlier: DataFrame) -> float:
     """The change of inflation per point of departure, by least squares over all economies."""
-    change, departure = _if_ordinary(F.col("actual_pct") - F.col("previous_pct")), F.col("departure")
+    change = _if_ordinary(F.col("actual_pct") - F.col("previous_pct"))
+    departure = F.col("departure")
     # The 1 is a ridge that keeps the slope near 0 until there is evidence for it.
     slope = F.sum(departure * change) / (F.sum(departure**2) + 1)
     # Rounded, so that the order in which tasks add up the products leaves no trace.

@@ -15,6 +15,7 @@ from macrofolio.functions.statistics import array_median, clip
 from macrofolio.models.current import current_projects
 from macrofolio.models.marts import COUNTRY_YEAR
 from macrofolio.models.panel import economy_years, measures_as_rows, read_panel
+from macrofolio.operators.frames import named
 from macrofolio.operators.joins import Lookup
 from macrofolio.portfolio.investment import yearly_investment
 from macrofolio.sources.readers import Source
@@ -109,7 +110,8 @@ def surge_effects(projects: DataFrame, panel: DataFrame, factor: float, horizon:
     # Two outcomes, four-digit years and a few dozen bands bound this table.
     controls = F.broadcast(_control_changes(changes, surges, horizon))
     matched = (F.col("control_band") == F.col("band")) & (F.col("controls") >= _MIN_CONTROLS)
-    best_first = Window.partitionBy(*COUNTRY_YEAR, "measure").orderBy(F.asc_nulls_last("control_band"))
+    surge_outcome = Window.partitionBy(*COUNTRY_YEAR, "measure")
+    best_first = surge_outcome.orderBy(F.asc_nulls_last("control_band"))
     effects = checkpoint(
         treated.join(controls, ["measure", "year"])
         .where(matched | F.col("control_band").isNull())
@@ -134,7 +136,7 @@ def surge_effects(projects: DataFrame, panel: DataFrame, factor: float, horizon:
         "mean_effect": F.avg("effect"),
         "mean_std_error": F.stddev_samp("effect") / F.sqrt(F.count("*")),
     }
-    per_outcome = effects.groupBy("measure").agg(*[v.alias(name) for name, v in pooled.items()])
+    per_outcome = effects.groupBy("measure").agg(*named(pooled))
     return effects.join(F.broadcast(per_outcome), "measure").select(*effects.columns, *pooled)
 
 
@@ -146,4 +148,5 @@ def investment_causal_effect(
     A surge is a year with ``factor`` times the usual investment; ``horizon`` years before and
     after it are compared, against similar economies without one.
     """
-    return surge_effects(current_projects(spark, source), read_panel(spark, source), factor, horizon)
+    projects, panel = current_projects(spark, source), read_panel(spark, source)
+    return surge_effects(projects, panel, factor, horizon)

@@ -1,6 +1,10 @@
 -- uses: country_year_panel, yearly_investment
 WITH usable AS (
-    SELECT country_code, this.unemployment_rate AS y, earlier.unemployment_rate AS x, ln(investment) AS z
+    SELECT
+        country_code,
+        this.unemployment_rate AS y,
+        earlier.unemployment_rate AS x,
+        ln(investment) AS z
     FROM country_year_panel earlier
     JOIN yearly_investment USING (country_code, year)
     JOIN country_year_panel this USING (country_code)

@@ -61,7 +61,8 @@ class Countries:
             "country_name": F.coalesce(member["country_name"], name),
             "matched_on": F.coalesce(member["matched_on"], F.lit("none")),
         }
-        joined = rows.join(self.shared(self._spellings(match_on)), code == F.col("_spelling"), "left")
+        spellings = self.shared(self._spellings(match_on))
+        joined = rows.join(spellings, code == F.col("_spelling"), "left")
         return joined.withColumns(resolved).drop("_spelling", "_member")
 
     def only_members(self, rows: DataFrame) -> DataFrame:

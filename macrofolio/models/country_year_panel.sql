@@ -17,4 +17,5 @@ SELECT
     (this.cpi_value - earlier.cpi_value) / earlier.cpi_value * 100 AS inflation_pct,
     this.rate * 0.4 + inflation_pct * 0.6 AS risk_index
 FROM levels this
-LEFT JOIN levels earlier ON earlier.country_code = this.country_code AND earlier.year = this.year - 1
+LEFT JOIN levels earlier
+    ON earlier.country_code = this.country_code AND earlier.year = this.year - 1

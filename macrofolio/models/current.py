@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,11 +12,14 @@ from macrofolio.functions.numbers import finite_or_null, is_finite
 from macrofolio.functions.text import matches, trim_spaces
 from macrofolio.models.countries import Countries
 from macrofolio.models.rules import INDICATORS, PROJECTS, IndicatorRules
-from macrofolio.models.staging import stage_indicator, type_projects
-from macrofolio.operators.frames import greatest_row, stack
-from macrofolio.sources.readers import Source, read_table
+from macrofolio.models.staging import read_indicators, stage_indicators, type_projects
+from macrofolio.operators.frames import greatest_row
+from macrofolio.sources.readers import RawRows, Source, read_prepared, read_table
 from macrofolio.sources.schemas import LOAD_STAMP
 
+CURRENT_PROJECTS = "current_projects"
+LATEST_INDICATORS = "latest_indicators"
+
 READING_KEY = ("indicator", "country_code", "year")
 
 
@@ -37,22 +40,11 @@ def newest_projects(raw: DataFrame, countries: Countries) -> DataFrame:
     return typed.withColumns(cleaned).withColumnRenamed("approval_year", "year")
 
 
-def stack_indicators(staged: Mapping[IndicatorRules, DataFrame]) -> DataFrame:
-    """Staged tables as one long table, with ``indicator`` in front and the measure as ``value``."""
-    return stack(
-        rows.select(F.lit(rules.indicator).alias("indicator"), "*").withColumnRenamed(
-            rules.measure, "value"
-        )
-        for rules, rows in staged.items()
-    )
-
-
-def annual_readings(raw: Mapping[IndicatorRules, DataFrame], countries: Countries) -> DataFrame:
+def annual_readings(raw: RawRows, countries: Countries) -> DataFrame:
     """Every staged observation with a finite value and a numeric year, revisions included."""
-    staged = {rules: stage_indicator(rows, rules, countries) for rules, rows in raw.items()}
     year = trim_spaces("year")
     return (
-        stack_indicators(staged)
+        stage_indicators(raw, countries)
         .where(is_finite("value") & matches(year, YEAR))
         .withColumn("year", year.try_cast("int"))
     )
@@ -62,7 +54,7 @@ def read_annual_readings(
     spark: SparkSession, source: Source, indicators: Sequence[IndicatorRules] = INDICATORS
 ) -> DataFrame:
     """The :func:`annual_readings` of a source."""
-    raw = {rules: read_table(spark, source, rules.table) for rules in indicators}
+    raw = read_indicators(spark, source, indicators)
     return annual_readings(raw, Countries.read(spark, source))
 
 
@@ -81,11 +73,29 @@ def newest_readings(readings: DataFrame) -> DataFrame:
     )
 
 
+def read_latest(
+    spark: SparkSession, source: Source, indicators: Sequence[IndicatorRules]
+) -> DataFrame:
+    """The :func:`newest_readings` of a source. An indicator that is left out is not read."""
+    if (prepared := read_prepared(spark, source, LATEST_INDICATORS)) is not None:
+        return prepared.where(F.col("indicator").isin([rules.indicator for rules in indicators]))
+    return newest_readings(read_annual_readings(spark, source, indicators))
+
+
 def current_projects(spark: SparkSession, source: Source) -> DataFrame:
-    """One current, typed row per project, out of the repeated loads of the register."""
+    """One current, typed row per project, out of the repeated loads of the register.
+
+    Of an id's staged rows with a finite cost, the one loaded last counts; under the same stamp,
+    the one with the greater raw values. ``year`` is the approval year as a number, or null.
+    """
+    if (prepared := read_prepared(spark, source, CURRENT_PROJECTS)) is not None:
+        return prepared
     return newest_projects(read_table(spark, source, PROJECTS.table), Countries.read(spark, source))
 
 
 def latest_indicators(spark: SparkSession, source: Source) -> DataFrame:
-    """Both indicators in one long table, with the newest value per country and year."""
-    return newest_readings(read_annual_readings(spark, source))
+    """Both indicators in one long table, with the newest value per country and year.
+
+    Zero and negative values stay. ``observations`` counts the readings that a row stands for.
+    """
+    return read_latest(spark, source, INDICATORS)

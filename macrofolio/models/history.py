@@ -15,32 +15,41 @@ from macrofolio.models.current import (
 )
 from macrofolio.models.rules import PROJECTS
 from macrofolio.operators.frames import greatest_row, record
-from macrofolio.operators.hot_keys import find_hot_keys
+from macrofolio.operators.hot_keys import HotKeys, find_hot_keys
 from macrofolio.operators.ordered import OrderedScan
 from macrofolio.sources.readers import Source, read_table
 from macrofolio.sources.schemas import LOAD_STAMP
 
 VINTAGE_DATES = ("2025-04-01", "2025-07-01", "2025-10-01", "2026-01-01")
 
+_PROJECT = ["oper_num"]
 
-def status_versions(raw: DataFrame) -> DataFrame:
-    """One row per stretch of loads in which a project's status and cost stayed the same."""
-    project = ["oper_num"]
-    hot = find_hot_keys(raw.dropna(subset=project), project)
-    loads = greatest_row(trackable_projects(raw), [*project, LOAD_STAMP], []).select(
-        *project,
+
+def _busy_projects(raw: DataFrame) -> HotKeys | None:
+    return find_hot_keys(raw.dropna(subset=_PROJECT), _PROJECT)
+
+
+def _state_changes(raw: DataFrame, hot: HotKeys | None) -> DataFrame:
+    """The loads whose ``state`` (status and cost) differs from that of the load ``before``."""
+    loads = greatest_row(trackable_projects(raw), [*_PROJECT, LOAD_STAMP], []).select(
+        *_PROJECT,
         F.col(LOAD_STAMP).alias("valid_from"),
         record(status=F.col("publc_sts_nm"), total_cost_usd=PROJECTS.value).alias("state"),
     )
-    compare = OrderedScan(project, ["valid_from"], previous={"before": F.col("state")})
-    changes = compare.apply(loads, hot).where(~F.col("state").eqNullSafe(F.col("before")))
+    compare = OrderedScan(_PROJECT, ["valid_from"], previous={"before": F.col("state")})
+    return compare.apply(loads, hot).where(~F.col("state").eqNullSafe(F.col("before")))
+
+
+def status_versions(raw: DataFrame) -> DataFrame:
+    """One row per stretch of loads in which a project's status and cost stayed the same."""
+    hot = _busy_projects(raw)
     number = OrderedScan(
-        project,
+        _PROJECT,
         ["valid_from"],
         following={"valid_to": F.col("valid_from")},
         running={"version": F.lit(1)},
     )
-    return number.apply(changes.drop("before"), hot).select(
+    return number.apply(_state_changes(raw, hot).drop("before"), hot).select(
         F.col("oper_num").alias("project_id"),
         F.col("version").cast("int"),
         "state.*",
@@ -49,6 +58,42 @@ def status_versions(raw: DataFrame) -> DataFrame:
     )
 
 
+def count_transitions(raw: DataFrame) -> DataFrame:
+    """Per pair of statuses, how often a project went from one to the other, and at what cost."""
+    old, new = F.col("before"), F.col("state")
+    cost_change = new["total_cost_usd"] - old["total_cost_usd"]
+    return (
+        _state_changes(raw, _busy_projects(raw))
+        .where(old.isNotNull())
+        .groupBy(old["status"].alias("from_status"), new["status"].alias("to_status"))
+        .agg(
+            F.count("*").alias("transitions"),
+            F.count_if(cost_change > 0).alias("cost_increases"),
+            F.count_if(cost_change < 0).alias("cost_cuts"),
+            F.sum(cost_change).alias("cost_change_usd"),
+        )
+    )
+
+
+def count_revisions(readings: DataFrame) -> DataFrame:
+    """Per indicator and year, how the values now in force differ from those first loaded."""
+    earliness = F.lit("1970-01-01").cast("timestamp_ntz") - F.col("loaded_at")
+    first_release = F.max(F.struct(earliness, "record_date", "value", "loaded_at"))
+    first, now = F.col("first"), F.col("now")
+    days = F.datediff(now["loaded_at"].cast("date"), first["loaded_at"].cast("date"))
+    return (
+        readings.groupBy(*READING_KEY)
+        .agg(first_release.alias("first"), newest_reading().alias("now"))
+        .groupBy("indicator", "year")
+        .agg(
+            F.count("*").alias("economies"),
+            F.count_if(now["value"] > first["value"]).alias("revised_up"),
+            F.count_if(now["value"] < first["value"]).alias("revised_down"),
+            F.avg(F.when(now["value"] != first["value"], days)).alias("mean_days_to_revision"),
+        )
+    )
+
+
 def vintages(readings: DataFrame, dates: Sequence[str]) -> DataFrame:
     """Each series' last year as it was known at the start of each date, and as it is now."""
     days = [F.lit(date).cast("date") for date in dict.fromkeys(dates)]
@@ -85,3 +130,16 @@ def indicator_vintages(
 ) -> DataFrame:
     """Each economy's newest reading as it was known at past dates, beside the value known now."""
     return vintages(read_annual_readings(spark, source), dates)
+
+
+def status_transitions(spark: SparkSession, source: Source) -> DataFrame:
+    """Count how projects move between statuses, and how their cost changes when they do.
+
+    A row with the same status on both sides stands for changes of cost alone.
+    """
+    return count_transitions(read_table(spark, source, PROJECTS.table))
+
+
+def indicator_revisions(spark: SparkSession, source: Source) -> DataFrame:
+    """Show how far first releases can be trusted: how many are revised, which way and how late."""
+    return count_revisions(read_annual_readings(spark, source))

@@ -15,12 +15,20 @@ from macrofolio.functions.numbers import round_half_away
 from macrofolio.functions.text import normalize, surrogate_key
 from macrofolio.models.countries import Countries
 from macrofolio.models.rules import CPI, UNEMPLOYMENT
-from macrofolio.models.staging import staged_indicator, staged_projects
+from macrofolio.models.staging import (
+    one_indicator,
+    stage_indicators,
+    stage_projects,
+    staged_indicator,
+    staged_projects,
+)
 from macrofolio.operators.hot_keys import find_hot_keys
 from macrofolio.operators.joins import Lookup, skew_join
 from macrofolio.operators.ordered import OrderedScan
 from macrofolio.settings import RUN_YEAR, TRAILING_YEARS
-from macrofolio.sources.readers import Source
+from macrofolio.sources.readers import RawRows, Source, read_raw
+from macrofolio.sources.schemas import RAW_PROJECTS
+from macrofolio.sources.scratch import checkpoint
 from macrofolio.sources.warehouse import Warehouse
 
 COUNTRY_DIMENSION = "dim_countries"
@@ -76,6 +84,17 @@ def pair_indicators(unemployment: DataFrame, cpi: DataFrame) -> DataFrame:
     )
 
 
+def fact_inputs(raw: RawRows, countries: Countries) -> DataFrame:
+    """Both indicators, staged and stacked, with just what the fact table takes from them."""
+    staged = stage_indicators(raw, countries)
+    return staged.select("indicator", *country_year(), "value", "loaded_at")
+
+
+def pair_stacked(inputs: DataFrame) -> DataFrame:
+    """The fact rows of :func:`fact_inputs`."""
+    return pair_indicators(one_indicator(inputs, UNEMPLOYMENT), one_indicator(inputs, CPI))
+
+
 def annual_inflation(cpi: DataFrame, run_year: int) -> DataFrame:
     """Each recent staged price row against the row before it in its country's history.
 
@@ -112,27 +131,38 @@ def total_projects(projects: DataFrame) -> DataFrame:
     )
 
 
-def country_risk(facts: DataFrame, projects: DataFrame, countries: Countries) -> DataFrame:
-    """The members' fact rows with that year's project totals, null where there are none."""
+def member_totals(projects: DataFrame, countries: Countries) -> DataFrame:
+    """The members' project totals, under the ``year`` by which they meet the facts."""
     totals = countries.only_members(total_projects(projects))
-    by_year = Lookup(totals.withColumnRenamed("approval_year", "year"), COUNTRY_YEAR)
+    return totals.withColumnRenamed("approval_year", "year")
+
+
+def member_readings(raw: RawRows, countries: Countries) -> DataFrame:
+    """The members' :func:`fact_inputs`. Other economies are dropped before any shuffle."""
+    return countries.only_members(fact_inputs(raw, countries))
+
+
+def country_risk(facts: DataFrame, totals: DataFrame, countries: Countries) -> DataFrame:
+    """The members' fact rows with that year's :func:`member_totals`, null where there are none."""
+    joined = Lookup(totals, COUNTRY_YEAR).attach(countries.name_members(facts))
     risk = simple_risk_index(F.col("unemployment_rate"), F.col("cpi_value"))
-    return by_year.attach(countries.name_members(facts)).select(
+    return joined.select(
         "country_name",
         *COUNTRY_YEAR,
         "unemployment_rate",
         "cpi_value",
-        *totals.drop("country_code", "approval_year").columns,
+        *totals.drop(*COUNTRY_YEAR).columns,
         risk.alias("simple_risk_index"),
     )
 
 
-def risk_from_staged(
-    unemployment: DataFrame, cpi: DataFrame, projects: DataFrame, countries: Countries
-) -> DataFrame:
-    """The risk mart without a stored fact table. Only the members' rows are shuffled."""
-    facts = pair_indicators(countries.only_members(unemployment), countries.only_members(cpi))
-    return country_risk(facts, projects, countries)
+def risk_from_raw(raw: RawRows, countries: Countries, within: Lookup | None = None) -> DataFrame:
+    """The risk mart in one pass over each raw table, optionally ``within`` some country-years."""
+    readings = member_readings(raw, countries)
+    totals = member_totals(stage_projects(raw[RAW_PROJECTS], countries), countries)
+    if within is not None:
+        readings, totals = within.restrict(readings), within.restrict(totals)
+    return country_risk(pair_stacked(checkpoint(readings)), totals, countries)
 
 
 def fact_financial_indicators(
@@ -163,11 +193,10 @@ def project_totals(spark: SparkSession, source: Source) -> DataFrame:
 def mart_country_financial_risk(
     spark: SparkSession, source: Source, output: str | None = None
 ) -> DataFrame:
-    """Store the central report: each member's indicators, investment and risk index by year."""
-    risk = risk_from_staged(
-        staged_indicator(spark, source, UNEMPLOYMENT),
-        staged_indicator(spark, source, CPI),
-        staged_projects(spark, source),
-        Countries.read(spark, source),
-    )
+    """Store the central report: each member's indicators, investment and risk index by year.
+
+    There is one row per fact row of a member, and each repeats its country-year's project
+    totals. Projects of a year without indicators do not appear.
+    """
+    risk = risk_from_raw(read_raw(spark, source), Countries.read(spark, source))
     return Warehouse(spark, output).write(RISK_MART, risk)

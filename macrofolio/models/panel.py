@@ -15,8 +15,9 @@ from macrofolio.functions.economics import percent_change, risk_index
 from macrofolio.models.countries import Countries
 from macrofolio.models.current import newest_reading, read_annual_readings
 from macrofolio.models.rules import INDICATORS, IndicatorRules
-from macrofolio.sources.readers import Source
+from macrofolio.sources.readers import Source, read_prepared
 
+PANEL = "panel"
 MEASURES = ("unemployment_rate", "inflation_pct", "risk_index")
 
 
@@ -56,7 +57,8 @@ def build_panel(readings: DataFrame) -> DataFrame:
     return (
         readings.groupBy("country_code", "year")
         .agg(*newest)
-        .withColumns({"cpi_value": plausible_index(price), "unemployment_rate": plausible_rate(rate)})
+        .withColumn("cpi_value", plausible_index(price))
+        .withColumn("unemployment_rate", plausible_rate(rate))
         .withColumn("inflation_pct", yearly_change(price))
         .withColumn("risk_index", risk_index(rate, F.col("inflation_pct")))
     )
@@ -65,7 +67,9 @@ def build_panel(readings: DataFrame) -> DataFrame:
 def read_panel(
     spark: SparkSession, source: Source, indicators: Sequence[IndicatorRules] = INDICATORS
 ) -> DataFrame:
-    """The panel of all economies. An indicator that is left out is not read, and stays null."""
+    """The panel of all economies. The raw table of an indicator that is left out is not read."""
+    if (prepared := read_prepared(spark, source, PANEL)) is not None:
+        return prepared
     return build_panel(read_annual_readings(spark, source, indicators))
 
 
@@ -73,8 +77,10 @@ def read_member_panel(
     spark: SparkSession, source: Source, indicators: Sequence[IndicatorRules] = INDICATORS
 ) -> DataFrame:
     """The panel of the member countries. Other economies are dropped before any shuffle."""
-    readings = read_annual_readings(spark, source, indicators)
-    return build_panel(Countries.read(spark, source).only_members(readings))
+    countries = Countries.read(spark, source)
+    if (prepared := read_prepared(spark, source, PANEL)) is not None:
+        return countries.only_members(prepared)
+    return build_panel(countries.only_members(read_annual_readings(spark, source, indicators)))
 
 
 def measures_as_rows(panel: DataFrame) -> DataFrame:
@@ -84,6 +90,10 @@ def measures_as_rows(panel: DataFrame) -> DataFrame:
 
 
 def country_year_panel(spark: SparkSession, source: Source) -> DataFrame:
-    """One row per economy and year, with year-on-year inflation and a risk index based on it."""
+    """One row per economy and year, with year-on-year inflation and a risk index based on it.
+
+    A price index that is not positive and a rate outside 0 to 100 count as unknown. Inflation is
+    null unless the calendar year before has a price too, so it never spans a gap.
+    """
     panel = Countries.read(spark, source).flag_members(read_panel(spark, source))
     return panel.select("country_code", "year", "is_member", "cpi_value", *MEASURES)

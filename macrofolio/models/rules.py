@@ -89,7 +89,8 @@ class SourceRules(ABC):
     @cached_property
     def reject_reason(self) -> Column:
         """The name of the first test that a row fails; null if it is staged."""
-        return F.coalesce(*[F.when(test, None).otherwise(name) for name, test in self.tests.items()])
+        failed = [F.when(test, None).otherwise(name) for name, test in self.tests.items()]
+        return F.coalesce(*failed)
 
 
 class ProjectRules(SourceRules):

@@ -6,14 +6,23 @@ Repeated rows and superseded versions all stay.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macrofolio.functions.numbers import parse_number
 from macrofolio.models.countries import Countries
-from macrofolio.models.rules import CPI, PROJECTS, UNEMPLOYMENT, IndicatorRules, SourceRules
-from macrofolio.operators.frames import with_computed
-from macrofolio.sources.readers import Source, read_table
+from macrofolio.models.rules import (
+    CPI,
+    INDICATORS,
+    PROJECTS,
+    UNEMPLOYMENT,
+    IndicatorRules,
+    SourceRules,
+)
+from macrofolio.operators.frames import named, stack, with_computed
+from macrofolio.sources.readers import RawRows, Source, read_table
 from macrofolio.sources.schemas import LOAD_STAMP
 from macrofolio.sources.warehouse import Warehouse
 
@@ -48,9 +57,7 @@ def type_projects(usable: DataFrame, countries: Countries, *carried: str) -> Dat
         "status_code": F.col("sts_cd"),
         "loaded_at": F.col(LOAD_STAMP),
     }
-    return with_country(usable, PROJECTS, countries).select(
-        *carried, *[value.alias(name) for name, value in typed.items()]
-    )
+    return with_country(usable, PROJECTS, countries).select(*carried, *named(typed))
 
 
 def stage_projects(raw: DataFrame, countries: Countries, *carried: str) -> DataFrame:
@@ -72,6 +79,35 @@ def stage_indicator(raw: DataFrame, rules: IndicatorRules, countries: Countries)
     )
 
 
+def stack_indicators(staged: Mapping[IndicatorRules, DataFrame]) -> DataFrame:
+    """Staged tables as one long table, with ``indicator`` in front and the measure as ``value``."""
+    return stack(
+        rows.select(F.lit(rules.indicator).alias("indicator"), "*").withColumnRenamed(
+            rules.measure, "value"
+        )
+        for rules, rows in staged.items()
+    )
+
+
+def one_indicator(stacked: DataFrame, rules: IndicatorRules) -> DataFrame:
+    """One indicator's rows of a stacked table, shaped like its staging table."""
+    rows = stacked.where(F.col("indicator") == rules.indicator)
+    return rows.drop("indicator").withColumnRenamed("value", rules.measure)
+
+
+def stage_indicators(raw: RawRows, countries: Countries) -> DataFrame:
+    """The indicator tables among ``raw``, staged and stacked."""
+    given = [rules for rules in INDICATORS if rules.table in raw]
+    return stack_indicators({r: stage_indicator(raw[r.table], r, countries) for r in given})
+
+
+def read_indicators(
+    spark: SparkSession, source: Source, indicators: Sequence[IndicatorRules] = INDICATORS
+) -> RawRows:
+    """The raw tables of the given indicators."""
+    return {rules.table: read_table(spark, source, rules.table) for rules in indicators}
+
+
 def unreadable_dates(raw: DataFrame, rules: IndicatorRules) -> DataFrame:
     """The raw rows that would be staged, but whose date strict mode refuses."""
     return raw.where(rules.passes() & rules.stops_strict_staging)

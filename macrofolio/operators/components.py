@@ -17,7 +17,7 @@ from macrofolio.sources.scratch import checkpoint
 
 
 def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
-    """One row per ``node`` linked to another: its ``component`` (least node) and that's ``size``."""
+    """One row per ``node`` linked to another, with the least node and size of its component."""
     edges = edges.where(F.col(left) != F.col(right)).select(
         F.greatest(left, right).alias("high"), F.least(left, right).alias("low")
     )
@@ -39,16 +39,18 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
 
 def _both_ways(edges: DataFrame) -> DataFrame:
     high, low = F.col("high"), F.col("low")
-    return edges.select(F.inline(F.array(record(node=high, other=low), record(node=low, other=high))))
+    directions = F.array(record(node=high, other=low), record(node=low, other=high))
+    return edges.select(F.inline(directions))
 
 
 def _inspect(edges: DataFrame) -> tuple[bool, HotKeys | None]:
     """Whether every component is a star around its least node, and which nodes are hubs."""
     degree, lesser = F.col("_rows"), F.col("lesser")
+    downwards = F.col("other") < F.col("node")
     degrees = (
         _both_ways(edges)
         .groupBy("node")
-        .agg(F.count("*").alias("_rows"), F.count_if(F.col("other") < F.col("node")).alias("lesser"))
+        .agg(F.count("*").alias("_rows"), F.count_if(downwards).alias("lesser"))
     )
     unsettled, widest = degrees.agg(F.count_if((lesser > 0) & (degree > 1)), F.max(degree)).first()
     if (widest or 0) <= settings.rows_per_task(edges.sparkSession):

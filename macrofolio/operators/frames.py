@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
@@ -12,7 +12,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
-def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
+def literal_rows(
+    spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
+) -> DataFrame:
     """A few rows as a table whose size Spark knows, and that needs no Python worker to be read."""
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
@@ -25,9 +27,14 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def named(columns: Mapping[str, Column]) -> list[Column]:
+    """The expressions, each under its name."""
+    return [value.alias(name) for name, value in columns.items()]
+
+
 def record(**fields: Column) -> Column:
     """A struct with the given field names."""
-    return F.struct(*[value.alias(name) for name, value in fields.items()])
+    return F.struct(*named(fields))
 
 
 def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:

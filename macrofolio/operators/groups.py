@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from macrofolio.operators.frames import named
 from macrofolio.operators.hot_keys import HotKeys
 
 
@@ -24,5 +25,5 @@ def with_group_aggregates(
         return rows.withColumns(windowed)
     ordinary = rows.join(hot.table, keys, "left_anti").withColumns(windowed)
     heavy = rows.join(hot.table, keys, "left_semi")
-    results = heavy.groupBy(keys).agg(*[value.alias(name) for name, value in aggregates.items()])
+    results = heavy.groupBy(keys).agg(*named(aggregates))
     return ordinary.unionByName(heavy.join(F.broadcast(results), keys))

@@ -38,6 +38,10 @@ class Lookup:
             return rows.join(F.broadcast(self._table), self._keys, how)
         return skew_join(rows, self._table, self._keys, how)
 
+    def restrict(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key is in the table, which must not repeat a key."""
+        return self.attach(rows, "inner").select(rows.columns)
+
 
 def skew_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An ``inner``, ``left``, ``right`` or ``full`` join that spreads hot keys over many tasks.
@@ -88,7 +92,8 @@ def _hot_join_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Ho
 def _grids(hot: HotKeys, keys: Sequence[str]) -> DataFrame:
     """A grid per hot key, shaped like the two sides so that the fewest rows are copied."""
     spark = hot.table.sparkSession
-    cells = F.least(F.ceil(F.col("_rows") / settings.rows_per_task(spark)), F.lit(max_pieces(spark)))
+    needed = F.ceil(F.col("_rows") / settings.rows_per_task(spark))
+    cells = F.least(needed, F.lit(max_pieces(spark)))
     balanced = F.floor(F.sqrt(cells * F.col("_left") / F.col("_right")))
     height = F.least(cells, F.greatest(balanced, F.lit(1)))
     return hot.table.select(

@@ -71,7 +71,8 @@ def nearest(queries: np.ndarray, points: np.ndarray, count: int) -> tuple[np.nda
         for leaf, asking in tree.reach(queries, radii):
             offsets = queries[asking, None, :] - points[residents[leaf]]
             measured = np.hypot(offsets[..., 0], offsets[..., 1])
-            candidates = np.hstack([found[asking], np.broadcast_to(residents[leaf], measured.shape)])
+            offered = np.broadcast_to(residents[leaf], measured.shape)
+            candidates = np.hstack([found[asking], offered])
             measured = np.hstack([distances[asking], measured])
             best = np.argsort(measured, axis=1, kind="stable")[:, :count]
             found[asking] = np.take_along_axis(candidates, best, axis=1)

@@ -73,7 +73,8 @@ def _draw_tiles(points: DataFrame) -> KdTree:
     """Tile borders from a few points per tile. They balance the work and change no distance."""
     spark = points.sparkSession
     total = points.count()
-    tiles = max(math.ceil(total / settings.rows_per_task(spark)), settings.shuffle_partitions(spark))
-    rate = min(tiles, max_pieces(spark)) * _DRAWN_PER_TILE / max(total, 1)
+    needed = math.ceil(total / settings.rows_per_task(spark))
+    tiles = min(max(needed, settings.shuffle_partitions(spark)), max_pieces(spark))
+    rate = tiles * _DRAWN_PER_TILE / max(total, 1)
     drawn = points.select(_PLACE).sample(min(rate, 0.5), seed=0).collect()
     return KdTree(np.array(drawn).reshape(-1, 2), _DRAWN_PER_TILE)

@@ -13,13 +13,22 @@ from pyspark.sql import functions as F
 
 from macrofolio.models import marts
 from macrofolio.models.countries import Countries
+from macrofolio.models.current import (
+    CURRENT_PROJECTS,
+    LATEST_INDICATORS,
+    annual_readings,
+    newest_projects,
+    newest_readings,
+)
+from macrofolio.models.panel import PANEL, build_panel
 from macrofolio.models.rules import CPI, INDICATORS, PROJECTS, UNEMPLOYMENT, IndicatorRules
 from macrofolio.models.staging import define_view, stage_indicator, stage_projects
-from macrofolio.operators.frames import stack
-from macrofolio.plans.steps import together
+from macrofolio.operators.frames import literal_rows, stack
 from macrofolio.settings import RUN_YEAR
 from macrofolio.sources.readers import RawRows, Source, read_raw
+from macrofolio.sources.schemas import COUNTRY_MAPPING
 from macrofolio.sources.warehouse import Warehouse
+from macrofolio.steps import together
 
 MAPPING_VIEW = "stg_country_mapping"
 VIEWS = (MAPPING_VIEW, PROJECTS.model)
@@ -43,23 +52,28 @@ def build_staging(raw: RawRows, countries: Countries, warehouse: Warehouse) -> M
     return views | {rules.model: rows for rules, rows in zip(INDICATORS, tables)}
 
 
-def build_marts(staged: Models, countries: Countries, warehouse: Warehouse, run_year: int) -> Models:
+def build_marts(
+    staged: Models, countries: Countries, warehouse: Warehouse, run_year: int
+) -> Models:
     """Store the four marts."""
     cpi, unemployment = staged[CPI.model], staged[UNEMPLOYMENT.model]
 
-    def facts_then_risk() -> None:
-        _, facts = together(
-            warehouse.spark,
-            lambda: warehouse.write(marts.COUNTRY_DIMENSION, countries.dimension),
-            lambda: warehouse.write(marts.INDICATOR_FACTS, marts.pair_indicators(unemployment, cpi)),
-        )
-        risk = marts.country_risk(facts, staged[PROJECTS.model], countries)
+    def dimension() -> None:
+        warehouse.write(marts.COUNTRY_DIMENSION, countries.dimension)
+
+    def facts() -> None:
+        warehouse.write(marts.INDICATOR_FACTS, marts.pair_indicators(unemployment, cpi))
+
+    def risk_and_its_inputs() -> None:
+        together(warehouse.spark, dimension, facts)
+        totals = marts.member_totals(staged[PROJECTS.model], countries)
+        risk = marts.country_risk(warehouse.read(marts.INDICATOR_FACTS), totals, countries)
         warehouse.write(marts.RISK_MART, risk)
 
     def inflation() -> None:
         warehouse.write(marts.INFLATION_MART, marts.annual_inflation(cpi, run_year))
 
-    together(warehouse.spark, facts_then_risk, inflation)
+    together(warehouse.spark, risk_and_its_inputs, inflation)
     return {name: warehouse.read(name) for name in marts.MARTS}
 
 
@@ -69,25 +83,64 @@ def build_models(raw: RawRows, countries: Countries, warehouse: Warehouse, run_y
     return staged | build_marts(staged, countries, warehouse, run_year)
 
 
-def describe_models(models: Models) -> DataFrame:
-    """One row per model: where it belongs, and how many rows and countries it holds."""
+def count_models(spark: SparkSession, models: Models) -> DataFrame:
+    """One row per ``model``, with the number of its rows and of its countries."""
 
-    def describe(name: str, rows: DataFrame) -> DataFrame:
-        code = "iso3_code" if name == MAPPING_VIEW else "country_code"
-        return rows.agg(
-            F.lit(name).alias("model"),
-            F.lit("marts" if name in marts.MARTS else "staging").alias("layer"),
-            F.lit("view" if name in VIEWS else "table").alias("materialization"),
-            F.count("*").alias("row_count"),
-            F.count_distinct(code).alias("country_count"),
-        )
+    def codes(name: str, rows: DataFrame) -> DataFrame:
+        code = F.col("iso3_code" if name == MAPPING_VIEW else "country_code")
+        return rows.select(F.lit(name).alias("model"), code.alias("code"), F.lit(1).alias("rows"))
 
-    return stack(describe(name, rows) for name, rows in models.items())
+    # A row of no weight per model, so that an empty model is listed too.
+    listed = [(name, None, 0) for name in models]
+    return (
+        stack(codes(name, rows) for name, rows in models.items())
+        .unionByName(literal_rows(spark, listed, "model string, code string, rows int"))
+        .groupBy("model")
+        .agg(F.sum("rows").alias("row_count"), F.count_distinct("code").alias("country_count"))
+    )
 
 
 def build_all_models(
     spark: SparkSession, source: Source, output: str | None = None, run_year: int = RUN_YEAR
 ) -> DataFrame:
-    """Rebuild all staging models and marts from the raw tables, without an audit."""
+    """Rebuild all staging models and marts from the raw tables, without an audit.
+
+    Returns one row per model: its layer, whether it is a view or a table, and what it holds.
+    """
     countries, warehouse = Countries.read(spark, source), Warehouse(spark, output)
-    return describe_models(build_models(read_raw(spark, source), countries, warehouse, run_year))
+    models = build_models(read_raw(spark, source), countries, warehouse, run_year)
+    model = F.col("model")
+    return count_models(spark, models).select(
+        model,
+        F.when(model.isin(*marts.MARTS), "marts").otherwise("staging").alias("layer"),
+        F.when(model.isin(*VIEWS), "view").otherwise("table").alias("materialization"),
+        "row_count",
+        "country_count",
+    )
+
+
+def prepare_analysis_tables(
+    spark: SparkSession, source: Source, output: str | None = None
+) -> DataFrame:
+    """Store the current projects, newest indicators and panel that the analyses start from.
+
+    Cleaning and deduplicating is most of the cost of any analysis. One that is given the source
+    ``prepared:<output>`` reads these tables instead. Returns what each table holds.
+    """
+    raw, countries = read_raw(spark, source), Countries.read(spark, source)
+    warehouse = Warehouse(spark, output)
+
+    def projects() -> None:
+        warehouse.write(COUNTRY_MAPPING.name, countries.mapping)
+        warehouse.write(CURRENT_PROJECTS, newest_projects(raw[PROJECTS.table], countries))
+
+    def indicators() -> None:
+        readings = annual_readings(raw, countries)
+        latest = warehouse.write(LATEST_INDICATORS, newest_readings(readings))
+        # With one reading left per key, there are no ties for a date to break.
+        undated = latest.withColumn("record_date", F.lit(None).cast("timestamp_ntz"))
+        warehouse.write(PANEL, build_panel(undated))
+
+    together(spark, projects, indicators)
+    names = (CURRENT_PROJECTS, LATEST_INDICATORS, PANEL)
+    return count_models(spark, {name: warehouse.read(name) for name in names})

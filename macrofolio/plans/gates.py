@@ -15,7 +15,6 @@ from macrofolio.operators.hot_keys import find_hot_keys
 from macrofolio.operators.ordered import OrderedScan
 from macrofolio.plans.build import Models, build_models
 from macrofolio.plans.publishing import publish_marts
-from macrofolio.plans.steps import together
 from macrofolio.quality.audit import (
     EXPECTATIONS,
     AuditFailed,
@@ -27,6 +26,7 @@ from macrofolio.settings import RUN_YEAR
 from macrofolio.sources.readers import RawRows, Source, read_raw
 from macrofolio.sources.schemas import LOAD_STAMP, RawTable
 from macrofolio.sources.warehouse import Warehouse
+from macrofolio.steps import together
 
 log = logging.getLogger(__name__)
 
@@ -70,7 +70,9 @@ def quarantine(raw: RawRows, warehouse: Warehouse) -> RawRows:
     return dict(zip(raw, together(warehouse.spark, *[partial(set_aside, table) for table in raw])))
 
 
-def audited_build(raw: RawRows, countries: Countries, warehouse: Warehouse, run_year: int) -> Models:
+def audited_build(
+    raw: RawRows, countries: Countries, warehouse: Warehouse, run_year: int
+) -> Models:
     """Build and publish all models, or raise :class:`AuditFailed` before anything is written."""
     require_passed(audit_report(raw))
     models = build_models(raw, countries, warehouse, run_year)

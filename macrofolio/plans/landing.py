@@ -1,4 +1,4 @@
-"""Importing the two feeds into all-text raw tables.
+"""Importing the two feeds, or flat exports, into all-text raw tables.
 
 An import replaces its raw tables with what the feed holds, so repeating it never adds a row
 twice. Nothing is cleaned here; records that cannot be read at all go to a quarantine table.
@@ -6,18 +6,27 @@ twice. Nothing is cleaned here; records that cannot be read at all go to a quara
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macrofolio.operators.frames import stack
-from macrofolio.plans.steps import together, with_retries
 from macrofolio.sources.documents import decode_documents, landed_projects, unreadable_documents
 from macrofolio.sources.lines import DATASETS, FIELDS, landed_indicator, unreadable_lines
-from macrofolio.sources.readers import Source, read_table
-from macrofolio.sources.schemas import INDICATOR_LINES, LOAD_STAMP, PROJECT_DOCUMENTS, RAW_PROJECTS
+from macrofolio.sources.readers import Source, read_as_stored, read_table
+from macrofolio.sources.schemas import (
+    INDICATOR_LINES,
+    LOAD_STAMP,
+    PROJECT_DOCUMENTS,
+    RAW_PROJECTS,
+    RAW_TABLES,
+    RawTable,
+)
+from macrofolio.sources.scratch import cached
 from macrofolio.sources.warehouse import Warehouse
+from macrofolio.steps import together, with_retries
 
 DOCUMENT_QUARANTINE = "quarantine_project_documents"
 LINE_QUARANTINE = "quarantine_indicator_lines"
@@ -27,14 +36,11 @@ RETRY_DELAY_SECONDS = 5.0
 
 
 def _import_documents(documents: DataFrame, warehouse: Warehouse) -> DataFrame:
-    landed = landed_projects(decode_documents(documents.dropDuplicates(["record_id"])))
-    unreadable = unreadable_documents(decode_documents(documents)).dropDuplicates(["record_id"])
-    stored, _ = together(
-        warehouse.spark,
-        partial(warehouse.write, RAW_PROJECTS.name, landed),
-        partial(warehouse.write, DOCUMENT_QUARANTINE, unreadable),
-    )
-    return stored
+    decoded = decode_documents(documents.dropDuplicates(["record_id"]))
+    body_if_unreadable = F.when(F.col("fields").isNull(), F.col("body"))
+    with cached(decoded.withColumn("body", body_if_unreadable)) as records:
+        warehouse.write(DOCUMENT_QUARANTINE, unreadable_documents(records))
+        return warehouse.write(RAW_PROJECTS.name, landed_projects(records))
 
 
 def _import_lines(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -82,3 +88,35 @@ def land_indicators(
         IMPORT_RETRIES,
         retry_delay,
     )
+
+
+def as_raw_table(export: DataFrame, table: RawTable, loaded_at: str) -> DataFrame:
+    """A flat export as the table's text columns; rows without a load stamp get ``loaded_at``."""
+    stamp = F.lit(loaded_at).cast("timestamp_ntz")
+    if LOAD_STAMP in export.columns:
+        stamp = F.coalesce(F.col(LOAD_STAMP).cast("timestamp_ntz"), stamp)
+    texts = [F.col(name).cast("string") for name in table.text_columns]
+    return export.select(*texts, stamp.alias(LOAD_STAMP))
+
+
+def land_flat_exports(
+    spark: SparkSession, source: Source, output: str | None = None, loaded_at: str | None = None
+) -> DataFrame:
+    """Import the three sources from flat tables, such as downloaded CSV files or a database.
+
+    Typed columns become text and undeclared ones are left out. Rows without a load stamp get
+    ``loaded_at``, by default the present time in UTC. Returns the rows and stamps of each table.
+    """
+    warehouse = Warehouse(spark, output)
+    loaded_at = loaded_at or datetime.now(UTC).isoformat()
+
+    def land(table: RawTable) -> DataFrame:
+        rows = as_raw_table(read_as_stored(spark, source, table), table, loaded_at)
+        return warehouse.write(table.name, rows).agg(
+            F.lit(table.name).alias("source"),
+            F.count("*").alias("row_count"),
+            F.min(LOAD_STAMP).alias("first_loaded_at"),
+            F.max(LOAD_STAMP).alias("last_loaded_at"),
+        )
+
+    return stack(together(spark, *[partial(land, table) for table in RAW_TABLES]))

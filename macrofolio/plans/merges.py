@@ -13,7 +13,7 @@ from macrofolio.models.current import (
     annual_readings,
     latest_indicators,
     newest_readings,
-    read_annual_readings,
+    read_latest,
 )
 from macrofolio.models.panel import plausible_index, yearly_change
 from macrofolio.models.rules import CPI, INDICATORS, IndicatorRules
@@ -87,7 +87,7 @@ def released_readings(
     lines: DataFrame, countries: Countries, indicators: Sequence[IndicatorRules] = INDICATORS
 ) -> DataFrame:
     """The newest value per indicator, country and year among exported lines; also for streams."""
-    raw = {rules: landed_indicator(lines, rules.indicator) for rules in indicators}
+    raw = {rules.table: landed_indicator(lines, rules.indicator) for rules in indicators}
     return newest_readings(annual_readings(raw, countries)).drop("observations")
 
 
@@ -157,6 +157,6 @@ def inflation_restatements(spark: SparkSession, source: Source) -> DataFrame:
     """Show which annual inflation figures a new indicator release adds, removes or changes."""
     lines = read_table(spark, source, INDICATOR_LINES)
     return restatements(
-        newest_readings(read_annual_readings(spark, source, [CPI])),
+        read_latest(spark, source, [CPI]),
         released_readings(lines, Countries.read(spark, source), [CPI]),
     )

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macrofolio.models import marts
 from macrofolio.models.countries import Countries
-from macrofolio.models.marts import COUNTRY_YEAR, RISK_MART, country_year
-from macrofolio.models.rules import CPI, UNEMPLOYMENT, IndicatorRules
-from macrofolio.models.staging import stage_indicator, stage_projects
+from macrofolio.models.marts import (
+    COUNTRY_YEAR,
+    RISK_MART,
+    member_readings,
+    member_totals,
+    risk_from_raw,
+)
+from macrofolio.models.staging import stage_projects
 from macrofolio.operators.frames import stack
 from macrofolio.operators.joins import Lookup
 from macrofolio.sources.readers import RawRows, Source, read_raw
@@ -21,50 +23,20 @@ from macrofolio.sources.warehouse import Warehouse
 DEFAULT_CUTOFF = "2025-11-24"
 
 
-@dataclass(frozen=True)
-class _RiskInputs:
-    """The members' staged rows that feed the risk mart, each under its normalized country-year."""
-
-    unemployment: DataFrame
-    cpi: DataFrame
-    projects: DataFrame
-
-    @classmethod
-    def stage(cls, raw: RawRows, countries: Countries) -> _RiskInputs:
-        def filed(rows: DataFrame, year: str) -> DataFrame:
-            return countries.only_members(rows.withColumns(dict(zip(COUNTRY_YEAR, country_year(year)))))
-
-        def indicator(rules: IndicatorRules) -> DataFrame:
-            return filed(stage_indicator(raw[rules.table], rules, countries), "year")
-
-        projects = stage_projects(raw[RAW_PROJECTS], countries).where(marts.has_approval_year())
-        return cls(indicator(UNEMPLOYMENT), indicator(CPI), filed(projects, "approval_year"))
-
-    def country_years(self) -> DataFrame:
-        parts = (self.unemployment, self.cpi, self.projects)
-        return stack(rows.select(*COUNTRY_YEAR) for rows in parts).distinct()
-
-    def within(self, country_years: Lookup) -> _RiskInputs:
-        parts = (self.unemployment, self.cpi, self.projects)
-        return _RiskInputs(*[country_years.attach(rows, "inner") for rows in parts])
-
-    def risk(self, countries: Countries) -> DataFrame:
-        return marts.risk_from_staged(self.unemployment, self.cpi, self.projects, countries)
+def _split_at(raw: RawRows, cutoff: str) -> tuple[RawRows, RawRows]:
+    """The rows loaded before the cutoff, and the others. The scans skip files by their stamps."""
+    is_old = F.col(LOAD_STAMP) < F.lit(cutoff).cast("timestamp_ntz")
+    return (
+        {table: rows.where(is_old) for table, rows in raw.items()},
+        {table: rows.where(~is_old) for table, rows in raw.items()},
+    )
 
 
-def refresh_since(raw: RawRows, countries: Countries, warehouse: Warehouse, cutoff: str) -> DataFrame:
-    """Recompute the stored country-years that have rows loaded at or after ``cutoff``.
-
-    The raw tables only grow, so no other country-year can have changed. Returns the whole mart,
-    with ``refreshed`` marking the rows that were replaced.
-    """
-    is_new = F.col(LOAD_STAMP) >= F.lit(cutoff).cast("timestamp_ntz")
-    arrivals = _RiskInputs.stage({table: rows.where(is_new) for table, rows in raw.items()}, countries)
-    affected = Lookup(arrivals.country_years().withColumn("refreshed", F.lit(True)), COUNTRY_YEAR)
-    recomputed = _RiskInputs.stage(raw, countries).within(affected).risk(countries)
-    warehouse.upsert(RISK_MART, recomputed, COUNTRY_YEAR)
-    mart = warehouse.read(RISK_MART)
-    return affected.attach(mart).select(*mart.columns, "refreshed").fillna(False, ["refreshed"])
+def _affected_years(arrivals: RawRows, countries: Countries) -> DataFrame:
+    """The members' country-years to which any of the rows contributes."""
+    totals = member_totals(stage_projects(arrivals[RAW_PROJECTS], countries), countries)
+    contributions = (member_readings(arrivals, countries), totals)
+    return stack(rows.select(*COUNTRY_YEAR) for rows in contributions).distinct()
 
 
 def refresh_risk_mart(
@@ -72,13 +44,20 @@ def refresh_risk_mart(
 ) -> DataFrame:
     """Bring the stored risk mart up to date after new syncs, with the result of a full rebuild.
 
-    The stored mart must reflect all rows stamped before ``cutoff``; choose it early enough to
+    The raw tables only grow, so just the country-years with rows loaded at or after ``cutoff``
+    are recomputed and written. Returns the whole mart, with those rows marked ``refreshed``.
+
+    The stored mart must reflect all rows stamped before the cutoff; choose it early enough to
     cover rows that arrived late. An output without a mart first gets one as of the cutoff.
     """
     raw, countries = read_raw(spark, source), Countries.read(spark, source)
     warehouse = Warehouse(spark, output)
+    earlier, arrivals = _split_at(raw, cutoff)
     if not warehouse.exists(RISK_MART):
-        is_old = F.col(LOAD_STAMP) < F.lit(cutoff).cast("timestamp_ntz")
-        earlier = {table: rows.where(is_old) for table, rows in raw.items()}
-        warehouse.write(RISK_MART, _RiskInputs.stage(earlier, countries).risk(countries))
-    return refresh_since(raw, countries, warehouse, cutoff)
+        warehouse.write(RISK_MART, risk_from_raw(earlier, countries))
+
+    changed = _affected_years(arrivals, countries).withColumn("refreshed", F.lit(True))
+    affected = Lookup(changed, COUNTRY_YEAR)
+    warehouse.upsert(RISK_MART, risk_from_raw(raw, countries, within=affected), COUNTRY_YEAR)
+    mart = warehouse.read(RISK_MART)
+    return affected.attach(mart).select(*mart.columns, "refreshed").fillna(False, ["refreshed"])

@@ -14,12 +14,12 @@ from macrofolio.operators.frames import literal_rows
 from macrofolio.plans.build import build_marts, build_staging
 from macrofolio.plans.landing import land_indicators, land_projects
 from macrofolio.plans.publishing import publish_marts, refresh_mart_catalog
-from macrofolio.plans.steps import with_retries
 from macrofolio.quality.audit import AuditFailed, audit_report, require_passed
 from macrofolio.settings import RUN_YEAR
 from macrofolio.sources.files import Journal, Record
 from macrofolio.sources.readers import Source, read_raw
 from macrofolio.sources.warehouse import Warehouse
+from macrofolio.steps import with_retries
 
 log = logging.getLogger(__name__)
 
@@ -97,7 +97,8 @@ class Run:
         if earlier is not None:
             if earlier["run_year"] != self._run_year:
                 raise ValueError(f"the run to resume is for the year {earlier['run_year']}")
-            done = {name: step for name, step in earlier["steps"].items() if step["status"] == "done"}
+            steps = earlier["steps"].items()
+            done = {name: step for name, step in steps if step["status"] == "done"}
             progress |= {"attempt": earlier["attempt"] + 1, "steps": done}
         self._journal.add(progress)
         return progress
@@ -160,7 +161,11 @@ def run_end_to_end(
 def resume_run_after_stop(
     spark: SparkSession, source: Source, output: str | None = None, run_year: int = RUN_YEAR
 ) -> DataFrame:
-    """Rehearse a recovery: stop a run between staging and marts, resume it, and report its steps."""
+    """Rehearse a recovery: stop a run between staging and marts, and resume it.
+
+    Returns one row per step, with its status, the attempt that completed it and its rows. After
+    a real stop, call :func:`run_end_to_end` with ``resume``.
+    """
 
     def stop() -> None:
         raise RunStopped("stopped after staging")

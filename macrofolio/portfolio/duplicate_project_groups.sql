@@ -1,6 +1,8 @@
 -- uses: current_projects
 WITH RECURSIVE projects AS MATERIALIZED (
-    SELECT *, nullif(trim(regexp_replace(upper(project_name), '[[:space:]]+', ' ', 'g'), ' '), '') AS name
+    SELECT
+        *,
+        nullif(trim(regexp_replace(upper(project_name), '[[:space:]]+', ' ', 'g'), ' '), '') AS name
     FROM current_projects
 ),
 links(a, b) AS MATERIALIZED (

@@ -10,8 +10,14 @@ from macrofolio.functions.statistics import correlation
 from macrofolio.models.countries import Countries
 from macrofolio.models.current import current_projects
 from macrofolio.models.marts import COUNTRY_YEAR
-from macrofolio.models.panel import economy_years, measures_as_rows, read_member_panel, read_panel
-from macrofolio.operators.frames import record
+from macrofolio.models.panel import (
+    MEASURES,
+    economy_years,
+    measures_as_rows,
+    read_member_panel,
+    read_panel,
+)
+from macrofolio.operators.frames import named, record
 from macrofolio.operators.joins import Lookup
 from macrofolio.portfolio.investment import yearly_investment
 from macrofolio.settings import RUN_YEAR, TRAILING_YEARS
@@ -41,6 +47,22 @@ def indicators_as_of_approval(projects: DataFrame, panel: DataFrame) -> DataFram
     return attached.select(*projects.columns, *answers.drop(*COUNTRY_YEAR).columns)
 
 
+def member_years(projects: DataFrame, panel: DataFrame, countries: Countries) -> DataFrame:
+    """One row per member and year that has measures or projects, with both."""
+    totals = {
+        "projects": F.count("*"),
+        "active_projects": F.count_if(is_active(F.col("status"))),
+        "investment": F.sum("total_cost_usd"),
+    }
+    invested = projects.dropna(subset="year").groupBy(*COUNTRY_YEAR).agg(*named(totals))
+    return countries.name_members(panel.join(invested, list(COUNTRY_YEAR), "full")).select(
+        "country_name",
+        *COUNTRY_YEAR,
+        *MEASURES,
+        *[F.coalesce(name, F.lit(0)).alias(name) for name in totals],
+    )
+
+
 def lagged_correlations(projects: DataFrame, panel: DataFrame, max_lag: int) -> DataFrame:
     """Per economy of the panel, how investment correlates with each measure some years later."""
     shifted = (
@@ -119,6 +141,16 @@ def projects_with_indicators(spark: SparkSession, source: Source) -> DataFrame:
     return indicators_as_of_approval(current_projects(spark, source), read_panel(spark, source))
 
 
+def current_country_risk(spark: SparkSession, source: Source) -> DataFrame:
+    """The risk report without double counting: one row per member and year, safe to add up.
+
+    Unlike the risk mart it takes the newest reading and the newest version of each project,
+    bases risk on inflation instead of the price level, and keeps years that have only projects.
+    """
+    projects, panel = current_projects(spark, source), read_member_panel(spark, source)
+    return member_years(projects, panel, Countries.read(spark, source))
+
+
 def investment_risk_correlation(spark: SparkSession, source: Source, max_lag: int = 3) -> DataFrame:
     """Correlate each member's investment with its indicators in the same and following years."""
     panel = read_member_panel(spark, source)

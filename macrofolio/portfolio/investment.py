@@ -12,6 +12,7 @@ from macrofolio.models.current import current_projects
 from macrofolio.models.marts import COUNTRY_YEAR
 from macrofolio.models.panel import economy_years
 from macrofolio.models.staging import staged_projects
+from macrofolio.operators.frames import named
 from macrofolio.sources.readers import Source
 
 _SHARE_TIE = 1e-12
@@ -35,10 +36,11 @@ def cube(projects: DataFrame) -> DataFrame:
         "investment": F.sum("total_cost_usd"),
     }
     # The cube copies its input eight times, so it is given the finest totals and not the projects.
-    finest = projects.groupBy(dimensions).agg(*[total.alias(name) for name, total in measures.items()])
+    finest = projects.groupBy(dimensions).agg(*named(measures))
+    totals = {name: F.sum(name) for name in measures}
     return (
         finest.cube(*dimensions)
-        .agg(F.grouping_id().cast("int").alias("level"), *[F.sum(name).alias(name) for name in measures])
+        .agg(F.grouping_id().cast("int").alias("level"), *named(totals))
         .select("level", *dimensions, *measures)
         .withColumn("avg_cost", F.col("investment") / F.col("projects"))
     )
@@ -46,18 +48,19 @@ def cube(projects: DataFrame) -> DataFrame:
 
 def growth(projects: DataFrame) -> DataFrame:
     """Every year from a country's first to its last project, with running total and growth."""
-    years, year = economy_years(), F.col("year")
+    years, year, investment = economy_years(), F.col("year"), F.col("investment")
 
     def or_zero(name: str) -> Column:
-        return F.when(F.col("covered") == year, F.col(name)).otherwise(0).alias(name)
+        return F.when(F.col("covered") == year, F.col(name)).otherwise(0)
 
     return (
         yearly_investment(projects)
         .withColumn("until", F.coalesce(F.lead(year).over(years) - 1, year))
         .withColumn("covered", F.explode(F.sequence(year, "until")))
-        .select("country_code", F.col("covered").alias("year"), or_zero("projects"), or_zero("investment"))
-        .withColumn("cumulative_investment", F.sum("investment").over(years))
-        .withColumn("growth_pct", percent_change(F.col("investment"), F.lag("investment").over(years)))
+        .withColumns({name: or_zero(name) for name in ("projects", "investment")})
+        .select("country_code", F.col("covered").alias("year"), "projects", investment)
+        .withColumn("cumulative_investment", F.sum(investment).over(years))
+        .withColumn("growth_pct", percent_change(investment, F.lag(investment).over(years)))
     )
 
 

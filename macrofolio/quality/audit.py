@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from macrofolio.operators.frames import record, stack
+from macrofolio.operators.frames import named, record, stack
 from macrofolio.sources.readers import RawRows, Source, read_raw, read_table
 from macrofolio.sources.schemas import LOAD_STAMP, RAW_CPI, RAW_PROJECTS, RAW_UNEMPLOYMENT, RawTable
 from macrofolio.sources.scratch import checkpoint
@@ -63,7 +63,7 @@ def _audit_table(table: RawTable, rows: DataFrame) -> DataFrame:
     tests = [("not_null", name) for name in expected.not_null]
 
     if expected.unique:
-        rows = rows.groupBy(expected.unique).agg(*[n.alias(name) for name, n in counts.items()])
+        rows = rows.groupBy(expected.unique).agg(*named(counts))
         counts = {name: F.coalesce(F.sum(name), F.lit(0)) for name in counts}
         repeated = F.col(expected.unique).isNotNull() & (F.col("rows_checked") > 1)
         counts[f"unique_{expected.unique}"] = F.count_if(repeated)
@@ -79,7 +79,7 @@ def _audit_table(table: RawTable, rows: DataFrame) -> DataFrame:
         )
         for test, name in tests
     ]
-    totals = rows.agg(*[n.alias(name) for name, n in counts.items()])
+    totals = rows.agg(*named(counts))
     return totals.select(F.lit(table.name).alias("source"), F.inline(F.array(*results)))
 
 

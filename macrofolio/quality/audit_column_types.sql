@@ -1,4 +1,4 @@
--- For tables that have rows and are stored as declared.
+-- For tables that are stored as declared.
 -- uses: raw_cells
 WITH classified AS (
     SELECT *, upper(regexp_replace(raw_text, '^\p{Zs}+|\p{Zs}+$', '', 'g')) AS normalized, CASE
@@ -12,6 +12,13 @@ WITH classified AS (
         ELSE 'text'
     END AS kind
     FROM raw_cells
+),
+declared AS (
+    SELECT 'raw_projects' AS source, column_name FROM (DESCRIBE raw_projects)
+    UNION ALL
+    SELECT 'raw_cpi', column_name FROM (DESCRIBE raw_cpi)
+    UNION ALL
+    SELECT 'raw_unemployment', column_name FROM (DESCRIBE raw_unemployment)
 )
 SELECT
     source,
@@ -23,5 +30,7 @@ SELECT
     count(*) FILTER (kind = 'number') AS number_rows,
     count(*) FILTER (kind = 'text') AS text_rows,
     max(length(raw_text))::INTEGER AS max_length
-FROM classified
+FROM declared
+LEFT JOIN classified USING (source, column_name)
+WHERE column_name <> '_airbyte_extracted_at'
 GROUP BY source, column_name

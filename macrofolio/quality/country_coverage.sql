@@ -7,7 +7,9 @@ SELECT
     count(DISTINCT year) AS years_covered,
     11 - count(DISTINCT year) FILTER (year BETWEEN 2016 AND 2026) AS recent_years_missing,
     max(loaded_at) AS last_loaded_at
-FROM (SELECT country_code, unnest(['cpi', 'unemployment', 'projects']) AS dataset FROM dim_countries)
+FROM (
+    SELECT country_code, unnest(['cpi', 'unemployment', 'projects']) AS dataset FROM dim_countries
+)
 LEFT JOIN (
     SELECT indicator AS dataset, country_code, year, loaded_at FROM latest_indicators
     UNION ALL

@@ -1,8 +1,10 @@
-"""Schema drift: raw tables and incoming documents against their declared shape."""
+"""Drift: tables and documents against their declared shape, and loads against each other."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -10,10 +12,20 @@ from macrofolio.functions.numbers import commas_as_dots, is_number
 from macrofolio.functions.text import PLACEHOLDERS, normalize
 from macrofolio.operators.frames import record, stack
 from macrofolio.sources.documents import decode_documents, with_field_types
-from macrofolio.sources.readers import Source, read_table, stored_schema
-from macrofolio.sources.schemas import PROJECT_DOCUMENTS, RAW_PROJECTS, RAW_TABLES, RawTable, Table
+from macrofolio.sources.readers import Source, read_as_stored, read_table
+from macrofolio.sources.schemas import (
+    LOAD_STAMP,
+    PROJECT_DOCUMENTS,
+    RAW_PROJECTS,
+    RAW_TABLES,
+    RawTable,
+    Table,
+)
+
+log = logging.getLogger(__name__)
 
 CONTENT_CLASSES = ("null", "placeholder", "header", "number", "text")
+LABEL_COLUMNS = ("cntry_cd", "publc_sts_nm", "sector_nm", "opertyp_nm", "envmntl_clssfctn_cd")
 
 
 class SchemaDrift(RuntimeError):
@@ -93,27 +105,67 @@ def document_fields(documents: DataFrame) -> DataFrame:
     )
 
 
+def weekly_label_drift(raw: DataFrame) -> DataFrame:
+    """Per label column and week of loading, how its mix of labels departs from the whole table's.
+
+    The windows hold one row per week, however many rows carry a label.
+    """
+    week, rows = F.col("load_week"), F.col("count")
+    counts = (
+        raw.withColumn("load_week", F.trunc(F.col(LOAD_STAMP).cast("date"), "week"))
+        .unpivot("load_week", list(LABEL_COLUMNS), "column_name", "label")
+        .groupBy("column_name", "label", week)
+        .count()
+    )
+    weeks = (
+        counts.groupBy("column_name", week)
+        .agg(F.sum(rows).alias("row_count"))
+        .withColumn("table_rows", F.sum("row_count").over(Window.partitionBy("column_name")))
+    )
+    label = Window.partitionBy("column_name", "label")
+    overall = {"label_rows": F.sum(rows).over(label), "first_week": F.min(week).over(label)}
+    excess = rows / F.col("row_count") - F.col("label_rows") / F.col("table_rows")
+    return (
+        counts.withColumns(overall)
+        .join(weeks, ["column_name", "load_week"])
+        .groupBy("column_name", week, "row_count")
+        .agg(
+            F.count_if(week == F.col("first_week")).alias("new_labels"),
+            F.sum(F.greatest(excess, F.lit(0.0))).alias("drift"),
+        )
+    )
+
+
 def audit_column_types(spark: SparkSession, source: Source, enforce: bool = False) -> DataFrame:
     """Check that each raw column is stored as declared, and count what content it holds.
 
     With ``enforce``, which the command line sets, a missing or retyped column (the load stamp
     too) raises :class:`SchemaDrift`.
     """
-    stored = {table: stored_schema(spark, source, table) for table in RAW_TABLES}
+    stored = {table: read_as_stored(spark, source, table) for table in RAW_TABLES}
     problems = [
         f"{table.name}.{name} {problem}"
-        for table, schema in stored.items()
-        for name, problem in drifted_columns(table, schema).items()
+        for table, rows in stored.items()
+        for name, problem in drifted_columns(table, rows.schema).items()
     ]
     if problems and enforce:
         raise SchemaDrift("; ".join(problems))
-    return stack(
-        classify_columns(table, read_table(spark, source, Table(table.name, schema)))
-        for table, schema in stored.items()
-    )
+    for problem in problems:
+        log.error("%s", problem)
+    return stack(classify_columns(table, rows) for table, rows in stored.items())
 
 
 def audit_document_schema(spark: SparkSession, source: Source) -> DataFrame:
     """Detect new, missing and retyped fields in the incoming project documents."""
     documents = read_table(spark, source, PROJECT_DOCUMENTS)
     return document_fields(documents.dropDuplicates(["record_id"]))
+
+
+def audit_label_drift(spark: SparkSession, source: Source) -> DataFrame:
+    """Spot project syncs whose countries, statuses, sectors or types look unlike the others.
+
+    A sync that loses a country or respells a status passes every null and uniqueness test. There
+    is one row per column and week. ``drift`` is the share of the week's rows that would need
+    another label to match the whole table; ``new_labels`` counts those that no earlier week has.
+    """
+    return weekly_label_drift(read_table(spark, source, RAW_PROJECTS))

@@ -13,7 +13,10 @@ codes AS (
 known AS (
     SELECT *, upper(regexp_replace(written, '^\p{Zs}+|\p{Zs}+$', '', 'g')) AS code
     FROM (
-        SELECT *, unnest(['bid_code', 'iso3_code']) AS kind, unnest([bid_code, iso3_code]) AS written
+        SELECT
+            *,
+            unnest(['bid_code', 'iso3_code']) AS kind,
+            unnest([bid_code, iso3_code]) AS written
         FROM country_mapping
     )
 )

@@ -19,7 +19,9 @@ traced AS (
     END AS outcome
     FROM projects
     LEFT JOIN (
-        SELECT country_code, year, count(*) AS mart_rows FROM mart_country_financial_risk GROUP BY ALL
+        SELECT country_code, year, count(*) AS mart_rows
+        FROM mart_country_financial_risk
+        GROUP BY ALL
     ) USING (country_code, year)
 )
 SELECT

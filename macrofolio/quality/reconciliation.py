@@ -7,15 +7,10 @@ from pyspark.sql import functions as F
 
 from macrofolio.functions.numbers import parse_number
 from macrofolio.models.countries import Countries
-from macrofolio.models.current import (
-    current_projects,
-    newest_readings,
-    read_annual_readings,
-    stack_indicators,
-)
+from macrofolio.models.current import current_projects, latest_indicators
 from macrofolio.models.marts import COUNTRY_YEAR, country_year, has_approval_year
 from macrofolio.models.rules import INDICATORS, PROJECTS
-from macrofolio.models.staging import staged_indicator, with_country
+from macrofolio.models.staging import read_indicators, stage_indicators, with_country
 from macrofolio.settings import RUN_YEAR, TRAILING_YEARS
 from macrofolio.sources.readers import Source, read_table
 
@@ -23,7 +18,7 @@ DATASETS = ("cpi", "unemployment", "projects")
 
 
 def _staged_indicators(spark: SparkSession, source: Source) -> DataFrame:
-    return stack_indicators({rules: staged_indicator(spark, source, rules) for rules in INDICATORS})
+    return stage_indicators(read_indicators(spark, source), Countries.read(spark, source))
 
 
 def fact_row_counts(staged: DataFrame) -> DataFrame:
@@ -117,6 +112,5 @@ def investment_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
 
 def country_coverage(spark: SparkSession, source: Source, run_year: int = RUN_YEAR) -> DataFrame:
     """Show for each member country how complete and how fresh each of the three sources is."""
-    countries = Countries.read(spark, source)
-    latest = newest_readings(countries.only_members(read_annual_readings(spark, source)))
-    return member_coverage(latest, current_projects(spark, source), countries, run_year)
+    latest, projects = latest_indicators(spark, source), current_projects(spark, source)
+    return member_coverage(latest, projects, Countries.read(spark, source), run_year)

@@ -1,4 +1,4 @@
-"""Suggested repairs for project rows that staging drops or cannot place."""
+"""Suggested repairs for project rows that staging drops, reads in part or cannot place."""
 
 from __future__ import annotations
 
@@ -8,14 +8,19 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from macrofolio.functions.dates import parse_year_last
 from macrofolio.functions.numbers import parse_grouped_amount
-from macrofolio.functions.text import normalize
+from macrofolio.functions.text import fold_name, normalize
 from macrofolio.models.countries import Countries
+from macrofolio.models.current import current_projects
 from macrofolio.models.rules import PROJECTS
 from macrofolio.models.staging import staged_projects
+from macrofolio.operators.frames import with_computed
 from macrofolio.sources.readers import Source, read_table
 from macrofolio.sources.schemas import LOAD_STAMP
 
+PROJECT_LABELS = ("status", "sector", "subsector", "operation_type")
+
 
 def _comparable(name: str) -> Column:
     """A name without accents, outer spaces or case. Spark has no Unicode decomposition."""
@@ -58,6 +63,22 @@ def suggest_members(projects: DataFrame, countries: Countries, max_distance: int
     )
 
 
+def usual_spellings(projects: DataFrame) -> DataFrame:
+    """Per label column and spelling, the commonest spelling that is the same once folded."""
+    spellings = (
+        projects.unpivot([], list(PROJECT_LABELS), "column_name", "label")
+        .dropna(subset="label")
+        .groupBy("column_name", "label")
+        .agg(F.count("*").alias("projects"))
+        .withColumn("folded", fold_name(_comparable("label")))
+    )
+    usual = spellings.groupBy("column_name", "folded").agg(
+        F.max_by("label", F.struct("projects", "label")).alias("usual_label")
+    )
+    joined = spellings.join(usual, ["column_name", "folded"])
+    return joined.select("column_name", "label", "projects", "usual_label")
+
+
 def recover_grouped_amounts(spark: SparkSession, source: Source) -> DataFrame:
     """Recover the costs that staging drops for their thousands separators or currency sign."""
     unreadable = read_table(spark, source, PROJECTS.table).where(~PROJECTS.passes("value"))
@@ -73,3 +94,28 @@ def match_country_names(spark: SparkSession, source: Source, max_distance: int =
     """Suggest a member country, by similar name, for projects whose code is not in the mapping."""
     countries = Countries.read(spark, source)
     return suggest_members(staged_projects(spark, source), countries, max_distance)
+
+
+def recover_project_dates(spark: SparkSession, source: Source) -> DataFrame:
+    """Recover the approval and signature dates that staging loses because their year comes last.
+
+    Slashes mean month first and dots mean day first. There is one row per raw row and recovered
+    date; impossible dates give none.
+    """
+    texts = read_table(spark, source, PROJECTS.table).unpivot(
+        ["oper_num", LOAD_STAMP], list(PROJECTS.date_readers), "column_name", "raw_text"
+    )
+    return (
+        with_computed(texts, recovered_date=parse_year_last(F.col("raw_text")))
+        .dropna(subset="recovered_date")
+        .withColumnRenamed(LOAD_STAMP, "loaded_at")
+    )
+
+
+def harmonize_project_labels(spark: SparkSession, source: Source) -> DataFrame:
+    """Map each spelling of a status, sector, subsector or type to the usual one.
+
+    Reports compare labels exactly, so a lost accent splits a sector or hides an active project.
+    Spellings belong together if they differ only in case, accents and spaces.
+    """
+    return usual_spellings(current_projects(spark, source))

@@ -1,6 +1,10 @@
 -- uses: judged_indicators
 WITH readings AS (
-    SELECT country_code, try_cast(raw_period[:4] AS INTEGER) AS year, length(raw_period) AS width, value
+    SELECT
+        country_code,
+        try_cast(raw_period[:4] AS INTEGER) AS year,
+        length(raw_period) AS width,
+        value
     FROM judged_indicators
     WHERE NOT is_price
         AND ifnull(reason, 'year') = 'year'

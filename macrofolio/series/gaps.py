@@ -93,7 +93,9 @@ def series_gaps(spark: SparkSession, source: Source) -> DataFrame:
     return find_gaps(latest_indicators(spark, source))
 
 
-def indicator_spikes(spark: SparkSession, source: Source, factor: float = SPIKE_FACTOR) -> DataFrame:
+def indicator_spikes(
+    spark: SparkSession, source: Source, factor: float = SPIKE_FACTOR
+) -> DataFrame:
     """Flag values that parse as numbers but look like placeholders or slipped decimal marks."""
     return flag_spikes(latest_indicators(spark, source), factor)
 

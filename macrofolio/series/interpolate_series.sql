@@ -22,7 +22,8 @@ bracketed AS (
 )
 SELECT indicator, country_code, wanted AS year, CASE
     WHEN a.year = wanted THEN a.value
-    WHEN indicator = 'cpi' THEN a.value * pow(b.value / a.value, (wanted - a.year) / (b.year - a.year))
+    WHEN indicator = 'cpi'
+        THEN a.value * pow(b.value / a.value, (wanted - a.year) / (b.year - a.year))
     ELSE (a.value * (b.year - wanted) + b.value * (wanted - a.year)) / (b.year - a.year)
 END AS value, a.year <> wanted AS filled
 FROM bracketed

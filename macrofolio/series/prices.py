@@ -83,7 +83,8 @@ def _with_jumps(prices: DataFrame) -> DataFrame:
     spread = F.median(F.abs("jump")).over(Window.partitionBy("country_code")) * _MAD_TO_SIGMA
     return (
         prices.withColumn("outlier", kind.isNotNull())
-        .withColumns({"change": since_last_sound(F.log(value)), "span": since_last_sound(F.col("year"))})
+        .withColumn("change", since_last_sound(F.log(value)))
+        .withColumn("span", since_last_sound(F.col("year")))
         .withColumn("around", F.sort_array(around))
         .withColumn("trend", array_median(F.col("around")))
         .withColumn("jump", F.col("change") - F.col("trend") * F.col("span"))

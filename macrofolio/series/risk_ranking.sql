@@ -13,4 +13,5 @@ WITH ranked AS (
 )
 SELECT this.*, earlier.risk_rank - this.risk_rank AS rank_change
 FROM ranked this
-LEFT JOIN ranked earlier ON earlier.country_code = this.country_code AND earlier.year = this.year - 1
+LEFT JOIN ranked earlier
+    ON earlier.country_code = this.country_code AND earlier.year = this.year - 1

@@ -16,7 +16,10 @@ trends AS (
     GROUP BY ALL
 ),
 factors AS (
-    SELECT country_code, month, if(count(raw) OVER code = 12, raw / avg(raw) OVER code, NULL) AS factor
+    SELECT
+        country_code,
+        month,
+        if(count(raw) OVER code = 12, raw / avg(raw) OVER code, NULL) AS factor
     FROM (SELECT country_code, month, avg(cpi_value / trend) AS raw FROM trends GROUP BY ALL)
     WINDOW code AS (PARTITION BY country_code)
 )

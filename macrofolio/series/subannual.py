@@ -51,7 +51,8 @@ def monthly_changes(prices: DataFrame) -> DataFrame:
     """Add the change on the month before and on the same month a year before."""
 
     def change_over(months: int) -> Column:
-        return percent_change(F.col("cpi_value"), F.max("cpi_value").over(_months(-months, -months)))
+        earlier = F.max("cpi_value").over(_months(-months, -months))
+        return percent_change(F.col("cpi_value"), earlier)
 
     return prices.withColumns({"monthly_pct": change_over(1), "yearly_pct": change_over(12)})
 
@@ -89,7 +90,9 @@ def annual_rates(raw: DataFrame, countries: Countries) -> DataFrame:
         .when(matches(period, QUARTER), 4)
         .when(matches(period, MONTH), 12)
     )
-    frequency = F.when(per_year == 1, "annual").when(per_year == 4, "quarterly").otherwise("monthly")
+    frequency = (
+        F.when(per_year == 1, "annual").when(per_year == 4, "quarterly").otherwise("monthly")
+    )
     wanted = periods_per_year.isNotNull() & plausible_rate(UNEMPLOYMENT.value).isNotNull()
     # A year has at most seventeen periods, so this window is small.
     coarsest = F.min(per_year).over(Window.partitionBy("country_code", "year"))
@@ -125,4 +128,5 @@ def seasonally_adjust_cpi(spark: SparkSession, source: Source) -> DataFrame:
 
 def annual_mean_unemployment(spark: SparkSession, source: Source) -> DataFrame:
     """Turn mixed annual, quarterly and monthly unemployment readings into one annual rate."""
-    return annual_rates(read_table(spark, source, UNEMPLOYMENT.table), Countries.read(spark, source))
+    raw = read_table(spark, source, UNEMPLOYMENT.table)
+    return annual_rates(raw, Countries.read(spark, source))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from macrofolio.functions.kernels import by_length, hodrick_prescott
-from macrofolio.models.current import newest_readings, read_annual_readings
+from macrofolio.models.current import read_latest
 from macrofolio.models.panel import read_panel
 from macrofolio.models.rules import UNEMPLOYMENT
 from macrofolio.operators.frames import literal_rows
@@ -66,11 +66,12 @@ def _year_equations(rates: DataFrame) -> pd.DataFrame:
                 }
             )
 
+    entries = "year int, other int, overlap double, rows double, excess double"
     return (
         rates.groupBy("country_code")
         .agg(F.collect_list(F.struct("year", "unemployment_rate")).alias("series"))
         .selectExpr("series.year AS years", "series.unemployment_rate AS rates")
-        .mapInPandas(partial_sums, "year int, other int, overlap double, rows double, excess double")
+        .mapInPandas(partial_sums, entries)
         .groupBy("year", "other")
         .agg(*[F.sum(name).alias(name) for name in ("overlap", "rows", "excess")])
         .toArrow()
@@ -116,7 +117,7 @@ def split_levels_and_years(panel: DataFrame) -> DataFrame:
 
 def unemployment_trend(spark: SparkSession, source: Source, smoothing: float = 100.0) -> DataFrame:
     """Separate the long-run trend of each unemployment series from the business cycle."""
-    filled = fill_gaps(newest_readings(read_annual_readings(spark, source, [UNEMPLOYMENT])))
+    filled = fill_gaps(read_latest(spark, source, [UNEMPLOYMENT]))
     return smooth(filled, smoothing).withColumnRenamed("value", "unemployment_rate")
 
 

@@ -6,11 +6,12 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# These affect speed only: results are the same in any time zone and with ANSI mode on or off.
+# These affect cost only: results are the same in any time zone and with ANSI mode on or off.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 RUN_YEAR = 2026
-"""The reporting year where a caller names none. No job reads the clock, so reruns agree."""
+"""The reporting year where a caller names none. No model reads the clock, so reruns agree."""
 
 TRAILING_YEARS = 10
 """Reports on "recent" years cover the run year and this many before it."""

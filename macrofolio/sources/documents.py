@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from macrofolio.operators.frames import with_computed
+from macrofolio.operators.frames import record, with_computed
 from macrofolio.sources.schemas import LOAD_STAMP, RAW_PROJECTS
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
@@ -87,9 +87,12 @@ def with_field_types(documents: DataFrame) -> DataFrame:
             .when(initial.isin("t", "f"), "boolean")
             .otherwise("number")
         )
-        return F.struct(F.substr(entry["key"], F.lit(2)).alias("field"), json_type.alias("json_type"))
+        return record(field=F.substr(entry["key"], F.lit(2)), json_type=json_type)
 
-    last_only = F.filter("_entries", lambda entry, at: F.array_position(keys, entry["key"]) == at + 1)
+    def is_last(entry: Column, from_end: Column) -> Column:
+        return F.array_position(keys, entry["key"]) == from_end + 1
+
+    last_only = F.filter("_entries", is_last)
     return with_computed(documents, _entries=entries).select(
         *documents.columns, F.transform(last_only, describe).alias("field_types")
     )

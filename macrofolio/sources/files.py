@@ -37,7 +37,8 @@ class Journal:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._file_system, self._folder = _resolve(spark, folder)
+        self.folder = folder
+        self._file_system, self._root = _resolve(spark, folder)
 
     def __len__(self) -> int:
         # A stream adds a record per batch, so the end is searched for instead of listed.
@@ -62,7 +63,7 @@ class Journal:
 
     def add(self, record: Record) -> None:
         """Put a new record in force."""
-        draft = self._folder.suffix(f"/.draft-{uuid.uuid4().hex}")
+        draft = self._root.suffix(f"/.draft-{uuid.uuid4().hex}")
         stream = self._file_system.create(draft, False)
         try:
             stream.write(json.dumps(record).encode())
@@ -73,7 +74,7 @@ class Journal:
             raise OSError(f"could not commit {target}: is another job writing there?")
 
     def _path(self, number: int):
-        return self._folder.suffix(f"/{number:08d}.json")
+        return self._root.suffix(f"/{number:08d}.json")
 
     def _has(self, number: int) -> bool:
         return self._file_system.exists(self._path(number))

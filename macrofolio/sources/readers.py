@@ -3,8 +3,10 @@
 A *source* is one location, or several that are searched in order. A location is
 
 * a folder with a file or folder ``<table>.parquet``, ``.orc``, ``.json`` or ``.csv``,
-* the output folder of an earlier job, such as an import, or
-* ``catalog:<database>``, for tables in any catalog that the session is configured with.
+* the output folder of an earlier job, such as an import,
+* ``catalog:<database>``, for tables in any catalog that the session is configured with, or
+* ``prepared:<folder>``, the output of ``prepare_analysis_tables``, whose tables then take the
+  place of cleaning and deduplicating the raw rows again.
 """
 
 from __future__ import annotations
@@ -28,12 +30,19 @@ Source = str | Sequence[str]
 RawRows = dict[RawTable, DataFrame]
 
 _CATALOG = "catalog:"
+_PREPARED = "prepared:"
 _TYPED_FORMATS = ("parquet", "orc")
 _FORMAT_OPTIONS: dict[str, dict[str, str]] = {
     "parquet": {},
     "orc": {},
     "json": {"mode": "FAILFAST"},
-    "csv": {"mode": "FAILFAST", "header": "true", "multiLine": "true", "escape": '"'},
+    "csv": {
+        "mode": "FAILFAST",
+        "header": "true",
+        "enforceSchema": "false",
+        "multiLine": "true",
+        "escape": '"',
+    },
 }
 
 
@@ -41,20 +50,25 @@ class MissingTable(FileNotFoundError):
     """No location of a source holds the table."""
 
 
+def _locations(source: Source) -> Sequence[str]:
+    return [source] if isinstance(source, str) else source
+
+
 def _locate(spark: SparkSession, source: Source, table: Table) -> tuple[str, str]:
     """How the table is stored (a file format, ``warehouse`` or ``catalog``), and where."""
-    for location in [source] if isinstance(source, str) else source:
+    for location in _locations(source):
         if location.startswith(_CATALOG):
             name = f"{location.removeprefix(_CATALOG)}.{table.name}"
             if spark.catalog.tableExists(name):
                 return "catalog", name
             continue
+        folder = location.removeprefix(_PREPARED)
         for file_format in _FORMAT_OPTIONS:
-            path = f"{location.rstrip('/')}/{table.name}.{file_format}"
+            path = f"{folder.rstrip('/')}/{table.name}.{file_format}"
             if files.exists(spark, path):
                 return file_format, path
-        if Warehouse(spark, location).exists(table.name):
-            return "warehouse", location
+        if Warehouse(spark, folder).exists(table.name):
+            return "warehouse", folder
     raise MissingTable(f"no table {table.name} in {source}")
 
 
@@ -66,15 +80,39 @@ def _conform(rows: DataFrame, table: Table) -> DataFrame:
     return rows.select([F.col(column.name).cast(column.dataType) for column in table.schema])
 
 
+def _stored_schema(spark: SparkSession, kind: str, place: str, table: Table) -> StructType:
+    """The columns that files really have. Text formats store no types, so they get the declared."""
+    found = spark.read.load(place, kind, **_FORMAT_OPTIONS[kind]).schema
+    if kind in _TYPED_FORMATS:
+        return found
+    declared = {column.name: column for column in table.schema}
+    return StructType([declared.get(column.name, column) for column in found])
+
+
+def _scan_schema(spark: SparkSession, kind: str, place: str, table: Table) -> StructType:
+    """The declared columns. Spark matches those of CSV by position, so they follow its header."""
+    return _stored_schema(spark, kind, place, table) if kind == "csv" else table.schema
+
+
 def read_table(spark: SparkSession, source: Source, table: Table) -> DataFrame:
     """Read a table against its declared schema."""
     kind, place = _locate(spark, source, table)
     if kind not in _FORMAT_OPTIONS:
         return _conform(_open_named(spark, kind, place, table), table)
-    rows = spark.read.load(place, kind, table.schema, **_FORMAT_OPTIONS[kind])
+    schema = _scan_schema(spark, kind, place, table)
+    rows = spark.read.load(place, kind, schema, **_FORMAT_OPTIONS[kind])
     return rows.selectExpr(*table.schema.names)
 
 
+def read_as_stored(spark: SparkSession, source: Source, table: Table) -> DataFrame:
+    """Read a table with the columns and types that it really has, declared or not."""
+    kind, place = _locate(spark, source, table)
+    if kind not in _FORMAT_OPTIONS:
+        return _open_named(spark, kind, place, table)
+    schema = _stored_schema(spark, kind, place, table)
+    return spark.read.load(place, kind, schema, **_FORMAT_OPTIONS[kind])
+
+
 def read_raw(spark: SparkSession, source: Source) -> RawRows:
     """Read the three raw tables."""
     return {table: read_table(spark, source, table) for table in RAW_TABLES}
@@ -90,6 +128,14 @@ def read_mapping(spark: SparkSession, source: Source) -> DataFrame:
         return spark.tvf.inline(members).toDF(*COUNTRY_MAPPING.schema.names)
 
 
+def read_prepared(spark: SparkSession, source: Source, name: str) -> DataFrame | None:
+    """A derived table from the source's ``prepared:`` location; None if it has no such location."""
+    for location in _locations(source):
+        if location.startswith(_PREPARED):
+            return Warehouse(spark, location.removeprefix(_PREPARED)).read(name)
+    return None
+
+
 def stream_table(
     spark: SparkSession, source: Source, table: Table, files_per_batch: int
 ) -> DataFrame:
@@ -104,16 +150,6 @@ def stream_table(
     pattern = re.sub(r"(\w)$", r"[\1]", place)
     # Spark would otherwise skip files that are dated a week before the newest one it has seen.
     reader = reader.option("maxFileAge", "36500d")
-    rows = reader.load(pattern, kind, table.schema, **_FORMAT_OPTIONS[kind])
+    schema = _scan_schema(spark, kind, place, table)
+    rows = reader.load(pattern, kind, schema, **_FORMAT_OPTIONS[kind])
     return rows.selectExpr(*table.schema.names)
-
-
-def stored_schema(spark: SparkSession, source: Source, table: Table) -> StructType:
-    """The columns that a table really has. Text formats store names, but no types."""
-    kind, place = _locate(spark, source, table)
-    if kind not in _FORMAT_OPTIONS:
-        return _open_named(spark, kind, place, table).schema
-    found = spark.read.load(place, kind, **_FORMAT_OPTIONS[kind]).schema
-    if kind in _TYPED_FORMATS:
-        return found
-    return StructType([column for column in table.schema if column.name in found.names])

@@ -6,26 +6,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macrofolio.models.countries import Countries
-from macrofolio.models.current import READING_KEY
+from macrofolio.models.current import LATEST_INDICATORS, READING_KEY
 from macrofolio.models.marts import (
     COUNTRY_YEAR,
     FACT_SCHEMA,
     INDICATOR_FACTS,
-    country_year,
-    pair_indicators,
+    fact_inputs,
+    pair_stacked,
     total_projects,
 )
-from macrofolio.models.rules import CPI, UNEMPLOYMENT
 from macrofolio.models.staging import stage_projects
 from macrofolio.operators.joins import Lookup
 from macrofolio.plans.merges import released_readings
 from macrofolio.sources.lines import unreadable_lines
 from macrofolio.sources.readers import Source
 from macrofolio.sources.schemas import INDICATOR_LINES, RAW_PROJECTS
-from macrofolio.streaming.runner import CATCH_UP, Pace, StreamJob, cached
-from macrofolio.streaming.staging import one_indicator, staged_indicator_stream
+from macrofolio.sources.scratch import cached
+from macrofolio.streaming.runner import CATCH_UP, Pace, StreamJob, first_deliveries
+from macrofolio.streaming.staging import indicator_streams
 
-LATEST_INDICATORS = "latest_indicators"
 UNREADABLE_LINES = "unreadable_indicator_lines"
 FACT_INPUTS = "fact_inputs"
 PROJECT_TOTALS = "project_totals"
@@ -38,7 +37,7 @@ def stream_latest_indicators(
     job = StreamJob("latest_indicators", spark, source, output, pace)
     lines = job.read(INDICATOR_LINES)
     newest = released_readings(lines, Countries.read(spark, source))
-    unreadable = unreadable_lines(lines).dropDuplicates(["line_id"])
+    unreadable = first_deliveries(unreadable_lines(lines), "line_id")
 
     def take_batch(batch: DataFrame, batch_id: int) -> None:
         is_reading = F.col("indicator").isNotNull()
@@ -65,21 +64,21 @@ def stream_fact_indicators(
     """
     job = StreamJob("fact_indicators", spark, source, output, pace)
     warehouse = job.warehouse
-    staged = staged_indicator_stream(job, Countries.read(spark, source)).select(
-        "indicator", *country_year(), "value", "loaded_at", F.lit(0).cast("bigint").alias("batch_id")
-    )
+    staged = fact_inputs(indicator_streams(job), Countries.read(spark, source))
+
+    def numbered(rows: DataFrame, batch_id: int) -> DataFrame:
+        return rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
 
     def take_batch(batch: DataFrame, batch_id: int) -> None:
-        this_batch = F.lit(batch_id).cast("bigint")
-        warehouse.append(FACT_INPUTS, batch.withColumn("batch_id", this_batch), batch_id)
+        warehouse.append(FACT_INPUTS, numbered(batch, batch_id), batch_id)
         inputs = warehouse.read(FACT_INPUTS)
         if batch_id > 0:
-            touched = inputs.where(F.col("batch_id") == this_batch).select(*COUNTRY_YEAR).distinct()
-            inputs = Lookup(touched, COUNTRY_YEAR).attach(inputs, "inner")
-        facts = pair_indicators(one_indicator(inputs, UNEMPLOYMENT), one_indicator(inputs, CPI))
-        warehouse.upsert(INDICATOR_FACTS, facts, COUNTRY_YEAR, batch_id)
+            touched = inputs.where(F.col("batch_id") == batch_id).select(*COUNTRY_YEAR).distinct()
+            inputs = Lookup(touched, COUNTRY_YEAR).restrict(inputs)
+        warehouse.upsert(INDICATOR_FACTS, pair_stacked(inputs), COUNTRY_YEAR, batch_id)
 
-    job.run(staged, {FACT_INPUTS: staged.schema, INDICATOR_FACTS: FACT_SCHEMA}, take_batch)
+    tables = {FACT_INPUTS: numbered(staged, 0).schema, INDICATOR_FACTS: FACT_SCHEMA}
+    job.run(staged, tables, take_batch)
     return warehouse.read(INDICATOR_FACTS)
 
 

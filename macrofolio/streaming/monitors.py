@@ -91,7 +91,8 @@ def stream_sync_sessions(
     name = f"sync_slots_{gap_minutes}_minutes"
     job = StreamJob(name, spark, source, output, pace)
     stamps = stack(
-        job.read(table).select(F.lit(table.name).alias("source"), LOAD_STAMP) for table in RAW_TABLES
+        job.read(table).select(F.lit(table.name).alias("source"), LOAD_STAMP)
+        for table in RAW_TABLES
     )
     slots = stamps.groupBy("source", F.window(LOAD_STAMP, f"{gap_minutes} minutes")).agg(
         F.min(LOAD_STAMP).alias("started_at"),

@@ -11,11 +11,14 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from macrofolio.sources.readers import Source, stream_table
 from macrofolio.sources.schemas import Table
+from macrofolio.sources.scratch import cached
 from macrofolio.sources.warehouse import Warehouse
 
 # State that is never evicted belongs on disk, not on the executors' heap.
@@ -46,7 +49,9 @@ CATCH_UP = Pace()
 class StreamJob:
     """One named stream, with its progress saved beside the tables that it maintains."""
 
-    def __init__(self, name: str, spark: SparkSession, source: Source, output: str | None, pace: Pace):
+    def __init__(
+        self, name: str, spark: SparkSession, source: Source, output: str | None, pace: Pace
+    ):
         self.warehouse = Warehouse(spark, output)
         self._name = name
         self._spark = spark
@@ -120,13 +125,19 @@ class StreamJob:
             )
 
 
-@contextmanager
-def cached(batch: DataFrame) -> Iterator[DataFrame]:
-    """Keep a micro-batch while several tables are written from it."""
-    try:
-        yield batch.persist()
-    finally:
-        batch.unpersist()
+def first_deliveries(records: DataFrame, id_column: str) -> DataFrame:
+    """Each record of a stream once, however much later it is delivered again.
+
+    Unlike an aggregation, streaming deduplication does not combine rows before its shuffle, so
+    all copies of a record would meet in one task. Tasks therefore drop their own copies first.
+    """
+
+    def without_copies(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks:
+            _, firsts = np.unique(chunk[id_column].to_numpy(), return_index=True)
+            yield chunk.take(firsts)
+
+    return records.mapInArrow(without_copies, records.schema).dropDuplicates([id_column])
 
 
 @contextmanager

@@ -3,32 +3,27 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from macrofolio.models.countries import Countries
-from macrofolio.models.current import stack_indicators
-from macrofolio.models.rules import INDICATORS, IndicatorRules
-from macrofolio.models.staging import stage_indicator, stage_projects
+from macrofolio.models.rules import INDICATORS
+from macrofolio.models.staging import (
+    one_indicator,
+    stack_indicators,
+    stage_indicators,
+    stage_projects,
+)
 from macrofolio.sources.documents import decode_documents, landed_projects, unreadable_documents
-from macrofolio.sources.readers import Source
+from macrofolio.sources.readers import RawRows, Source
 from macrofolio.sources.schemas import PROJECT_DOCUMENTS
-from macrofolio.streaming.runner import CATCH_UP, Pace, StreamJob
+from macrofolio.streaming.runner import CATCH_UP, Pace, StreamJob, first_deliveries
 
 STAGED_DOCUMENTS = "stg_project_documents"
 UNREADABLE_DOCUMENTS = "unreadable_project_documents"
 
 
-def staged_indicator_stream(job: StreamJob, countries: Countries) -> DataFrame:
-    """Both raw indicator streams, staged and stacked."""
-    return stack_indicators(
-        {rules: stage_indicator(job.read(rules.table), rules, countries) for rules in INDICATORS}
-    )
-
-
-def one_indicator(stacked: DataFrame, rules: IndicatorRules) -> DataFrame:
-    """One indicator's rows of a stacked table, shaped like its staging table."""
-    rows = stacked.where(F.col("indicator") == rules.indicator)
-    return rows.drop("indicator").withColumnRenamed("value", rules.measure)
+def indicator_streams(job: StreamJob) -> RawRows:
+    """The rows of both raw indicator tables as they arrive."""
+    return {rules.table: job.read(rules.table) for rules in INDICATORS}
 
 
 def stream_land_and_stage_projects(
@@ -44,7 +39,8 @@ def stream_land_and_stage_projects(
             UNREADABLE_DOCUMENTS: unreadable_documents(decoded),
         }
 
-    job.append_all(decode_documents(job.read(PROJECT_DOCUMENTS).dropDuplicates(["record_id"])), split)
+    documents = first_deliveries(job.read(PROJECT_DOCUMENTS), "record_id")
+    job.append_all(decode_documents(documents), split)
     return job.warehouse.read(STAGED_DOCUMENTS)
 
 
@@ -54,7 +50,7 @@ def stream_stage_indicators(
     """Clean both indicator sources as raw rows arrive, appending to the two staging tables."""
     job = StreamJob("stage_indicators", spark, source, output, pace)
     job.append_all(
-        staged_indicator_stream(job, Countries.read(spark, source)),
+        stage_indicators(indicator_streams(job), Countries.read(spark, source)),
         lambda stacked: {rules.model: one_indicator(stacked, rules) for rules in INDICATORS},
     )
     return stack_indicators({rules: job.warehouse.read(rules.model) for rules in INDICATORS})

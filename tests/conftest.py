@@ -10,9 +10,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from macrofolio import settings
 from macrofolio.session import open_session
 from tests.messy import messy_tables
-from tests.support import write_source
+from tests.support import configured, write_source
 
 
 @pytest.fixture(scope="session")
@@ -21,8 +22,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "macrofolio tests",
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+            "spark.buffer.pageSize": "1m",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.enabled": "false",
@@ -59,3 +61,11 @@ def source_of(tmp_path: Path) -> Callable[..., str]:
 @pytest.fixture
 def output(tmp_path: Path) -> str:
     return str(tmp_path / "output")
+
+
+@pytest.fixture
+def crowded(spark: SparkSession) -> Iterator[None]:
+    """Treat small tables as if they were huge: 20 rows fill a task, and nothing is small."""
+    limits = {settings.ROWS_PER_TASK: 20, settings.BROADCAST_BYTES: 0}
+    with configured(spark, limits | {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        yield

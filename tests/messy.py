@@ -32,10 +32,12 @@ ODD_DATES = (
     *("12/31/2020 13:30:00", "12/31/2020 13:30:00 PM"),
 )
 ODD_LABELS = (None, "", " ", "implementación", "Implementación", "Ａ", "😀")
+ODD_TITLES = (None, "", " ", " obra\t1 ", "Óbra 1")
 ODD_BODIES = (
     *(None, "", " ", "null", "12", '"text"', "[]", '[{"oper_num": "D1"}]', '{"oper_num": "D1"'),
     *("{'oper_num': 'D1'}", '{"oper_num": "D1"} trailing', '{"a": 1}{"b": 2}', '{"a": 1},{"b": 2}'),
 )
+ODD_FIELDS = ({"totl_cost_orig": 12.5}, {"sts_cd": [1, {"a": True}], "x": 1})
 ODD_LINES = (
     *(None, "", "END OF EXPORT", "a,b,c,d", "a,b,c,d,e,f", 'a"b,XAA,2020,,1', '"a"b,XAA,2020,,1'),
     *('"open,XAA,2020,,1', ' "a",XAA,2020,,1', "name,code,period,date,value", 'a,"",,,""'),
@@ -66,7 +68,7 @@ def _projects(dice: _Spoiler, count: int) -> Iterator[tuple]:
         yield project(
             dice.mostly(f"P{dice.randrange(count // 2)}", (None, "", "p1", "HOT", "HOT", "HOT")),
             dice.choice(STAMPS),
-            oper_nm=dice.mostly(f"Obra {dice.randrange(12)}", (None, "", " ", " obra\t1 ", "Óbra 1")),
+            oper_nm=dice.mostly(f"Obra {dice.randrange(12)}", ODD_TITLES),
             apprvl_dt=dice.mostly(f"{year}-06-1{dice.randrange(2)}", ODD_DATES),
             sign_dt=dice.mostly(f"{year}-0{dice.randint(5, 9)}-11 23:00:00", ODD_DATES),
             cntry_cd=dice.mostly(code, ODD_CODES),
@@ -88,8 +90,9 @@ def _readings(dice: _Spoiler, is_price: bool, years: range) -> Iterator[tuple]:
         for year in years:
             level = level * dice.choice([1.02, 1.05, 1.3]) if is_price else dice.uniform(2, 20)
             for _ in range(dice.choice([0, 1, 1, 1, 1, 2, 2, 3, 6])):
+                spelling = dice.choice([code, "AA"]) if code == "XAA" else code
                 yield reading(
-                    dice.mostly(dice.choice([code, "AA"]) if code == "XAA" else code, ODD_CODES, 0.06),
+                    dice.mostly(spelling, ODD_CODES, 0.06),
                     dice.mostly(year, ODD_PERIODS),
                     dice.mostly(round(level * dice.choice([1, 1, 1.01]), 2), ODD_NUMBERS),
                     dice.mostly(f"{year}-12-31", ODD_DATES, 0.4),
@@ -106,7 +109,7 @@ def _documents(dice: _Spoiler, count: int) -> Iterator[tuple]:
     """Readable documents that pass the audit, and unreadable ones."""
     for number, (*texts, stamp) in enumerate(_projects(dice, count)):
         fields = dict(dice.sample(list(zip(RAW_PROJECTS.text_columns, texts)), len(texts) - 1))
-        fields |= dice.choice([{}, {}, {"totl_cost_orig": 12.5}, {"sts_cd": [1, {"a": True}], "x": 1}])
+        fields |= dice.choice([{}, {}, *ODD_FIELDS])
         fields |= {"oper_num": f"P{number * 3}", "cntry_cd": fields.get("cntry_cd") or "AA"}
         yield json.dumps(fields, ensure_ascii=number % 2 == 0), stamp
     yield from ((body, STAMPS[0]) for body in ODD_BODIES)

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import io
 import math
+from bisect import bisect_left, bisect_right
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
+from itertools import count
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -15,8 +20,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from macrofolio.sources import schemas
+from macrofolio.sources.files import Journal
 from macrofolio.specs import spec_sql
 
+Rows = DataFrame | Iterable[Sequence]
+
 TABLES = {
     table.name: table
     for table in (
@@ -87,6 +95,19 @@ def write_source(folder: Path, **tables: Iterable[Sequence]) -> str:
     return str(folder)
 
 
+def deliver(source: str, name: str, rows: Iterable[Sequence]) -> None:
+    """Add a file to a table that is a folder, as a sync would."""
+    folder = Path(source, f"{name}.parquet")
+    folder.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(name, rows), folder / f"part-{len(list(folder.iterdir()))}.parquet")
+
+
+def plan_of(result: DataFrame, mode: str = "simple") -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain(mode)
+    return printed.getvalue()
+
+
 def run_sql(source: str, sql: str) -> duckdb.DuckDBPyRelation:
     """Run a statement in an in-process DuckDB, with the source's tables as views."""
     connection = duckdb.connect()
@@ -105,11 +126,11 @@ def _order(row: tuple) -> tuple:
     """Sort by the exact columns first, so that rounding noise cannot reorder rows."""
     exact = [repr(value) for value in row if not isinstance(value, float)]
     floats = [value for value in row if isinstance(value, float)]
-    coarse = [(math.isnan(value), 0 if math.isnan(value) else float(f"{value:.8g}")) for value in floats]
+    coarse = [(1, 0) if math.isnan(value) else (0, float(f"{value:.8g}")) for value in floats]
     return exact, [value is None for value in row], coarse
 
 
-def rows_of(result: DataFrame | Iterable[Sequence], *columns: str) -> list[tuple]:
+def rows_of(result: Rows, *columns: str) -> list[tuple]:
     """The rows as tuples in a fixed order, optionally of some columns only."""
     if isinstance(result, DataFrame):
         result = (result.select(*columns) if columns else result).collect()
@@ -123,7 +144,7 @@ def _same(got: object, wanted: object) -> bool:
     return got == wanted
 
 
-def assert_rows(got: DataFrame | Iterable[Sequence], wanted: DataFrame | Iterable[Sequence]) -> None:
+def assert_rows(got: Rows, wanted: Rows) -> None:
     """The same rows equally often, in any order; doubles may differ by summation order."""
     got, wanted = rows_of(got), rows_of(wanted)
     for left, right in zip(got, wanted):
@@ -151,3 +172,35 @@ def configured(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+@contextmanager
+def failing_writes(table: str, times: float = math.inf) -> Iterator[None]:
+    """Let writes to a stored table fail after their files are written, as a crash would."""
+    add, failures = Journal.add, count(1)
+
+    def add_or_fail(journal: Journal, record: dict) -> None:
+        concerned = f"/{table}/" in journal.folder and record.get("folders")
+        if concerned and next(failures) <= times:
+            raise OSError(f"made-up outage while writing {table}")
+        add(journal, record)
+
+    with mock.patch.object(Journal, "add", add_or_fail):
+        yield
+
+
+def assert_quantiles(estimates: Mapping[float, float], values: Iterable[float]) -> None:
+    """Each estimate is one of the values, within half a percent of its quantile's rank."""
+    ordered = sorted(values)
+    for quantile, estimate in estimates.items():
+        first, last = bisect_left(ordered, estimate) + 1, bisect_right(ordered, estimate)
+        slack = 0.005 * len(ordered) + 1
+        assert first <= last and first - slack <= quantile * len(ordered) <= last + slack
+
+
+def grouped(rows: Iterable[Sequence], width: int = 1) -> dict:
+    """The rest of each row, listed under its first column or first ``width`` columns."""
+    groups = defaultdict(list)
+    for row in rows:
+        groups[row[0] if width == 1 else tuple(row[:width])].append(tuple(row[width:]))
+    return dict(groups)

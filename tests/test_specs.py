@@ -36,7 +36,8 @@ def comparisons(request, spark, small_source, messy_source, tmp_path_factory):
             session.conf.set(key, value)
         assert_matches_spec(JOBS[job](session, sources[tables]), sources[tables], job)
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in selected]
     with ThreadPoolExecutor(6) as pool:
         yield {(case["job"], case["tables"]): pool.submit(compare, **case) for case in cases}
         pool.shutdown(cancel_futures=True)
