@@ -19,6 +19,7 @@ from macrofolio.operators.hot_keys import HotKeys, find_hot_keys
 from macrofolio.operators.ordered import OrderedScan
 from macrofolio.sources.readers import Source, read_table
 from macrofolio.sources.schemas import LOAD_STAMP
+from macrofolio.sources.scratch import checkpoint
 
 VINTAGE_DATES = ("2025-04-01", "2025-07-01", "2025-10-01", "2026-01-01")
 
@@ -37,7 +38,8 @@ def _state_changes(raw: DataFrame, hot: HotKeys | None) -> DataFrame:
         record(status=F.col("publc_sts_nm"), total_cost_usd=PROJECTS.value).alias("state"),
     )
     compare = OrderedScan(_PROJECT, ["valid_from"], previous={"before": F.col("state")})
-    return compare.apply(loads, hot).where(~F.col("state").eqNullSafe(F.col("before")))
+    compared = compare.apply(checkpoint(loads) if hot else loads, hot)
+    return compared.where(~F.col("state").eqNullSafe(F.col("before")))
 
 
 def status_versions(raw: DataFrame) -> DataFrame:
@@ -49,7 +51,8 @@ def status_versions(raw: DataFrame) -> DataFrame:
         following={"valid_to": F.col("valid_from")},
         running={"version": F.lit(1)},
     )
-    return number.apply(_state_changes(raw, hot).drop("before"), hot).select(
+    changes = _state_changes(raw, hot).drop("before")
+    return number.apply(checkpoint(changes) if hot else changes, hot).select(
         F.col("oper_num").alias("project_id"),
         F.col("version").cast("int"),
         "state.*",

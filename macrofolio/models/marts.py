@@ -30,6 +30,7 @@ from macrofolio.sources.readers import RawRows, Source, read_raw
 from macrofolio.sources.schemas import RAW_PROJECTS
 from macrofolio.sources.scratch import checkpoint
 from macrofolio.sources.warehouse import Warehouse
+from macrofolio.steps import together
 
 COUNTRY_DIMENSION = "dim_countries"
 INDICATOR_FACTS = "fact_financial_indicators"
@@ -142,16 +143,15 @@ def member_readings(raw: RawRows, countries: Countries) -> DataFrame:
     return countries.only_members(fact_inputs(raw, countries))
 
 
-def country_risk(facts: DataFrame, totals: DataFrame, countries: Countries) -> DataFrame:
+def country_risk(facts: DataFrame, totals: Lookup, countries: Countries) -> DataFrame:
     """The members' fact rows with that year's :func:`member_totals`, null where there are none."""
-    joined = Lookup(totals, COUNTRY_YEAR).attach(countries.name_members(facts))
     risk = simple_risk_index(F.col("unemployment_rate"), F.col("cpi_value"))
-    return joined.select(
+    return totals.attach(countries.name_members(facts)).select(
         "country_name",
         *COUNTRY_YEAR,
         "unemployment_rate",
         "cpi_value",
-        *totals.drop(*COUNTRY_YEAR).columns,
+        *totals.value_columns,
         risk.alias("simple_risk_index"),
     )
 
@@ -162,7 +162,12 @@ def risk_from_raw(raw: RawRows, countries: Countries, within: Lookup | None = No
     totals = member_totals(stage_projects(raw[RAW_PROJECTS], countries), countries)
     if within is not None:
         readings, totals = within.restrict(readings), within.restrict(totals)
-    return country_risk(pair_stacked(checkpoint(readings)), totals, countries)
+    facts, by_year = together(
+        readings.sparkSession,
+        lambda: pair_stacked(checkpoint(readings)),
+        lambda: Lookup(totals, COUNTRY_YEAR),
+    )
+    return country_risk(facts, by_year, countries)
 
 
 def fact_financial_indicators(

@@ -28,6 +28,7 @@ class Lookup:
     def __init__(self, table: DataFrame, keys: Sequence[str]):
         self._table = checkpoint(table)
         self._keys = list(keys)
+        self.value_columns = [name for name in table.columns if name not in keys]
         row_bytes = F.octet_length(F.concat_ws("", *table.columns)) + 8 * len(table.columns)
         size = self._table.agg(F.sum(row_bytes)).first()[0] or 0
         self._small = size <= settings.broadcast_bytes(table.sparkSession)

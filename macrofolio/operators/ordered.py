@@ -34,7 +34,10 @@ class OrderedScan:
     running: Mapping[str, Column] = field(default_factory=dict)
 
     def apply(self, rows: DataFrame, hot: HotKeys | None) -> DataFrame:
-        """Add the columns to ``rows``, slicing the groups that ``hot`` names."""
+        """Add the columns to ``rows``, slicing the groups that ``hot`` names.
+
+        With hot groups, ``rows`` is evaluated three times; checkpoint it if that is costly.
+        """
         if hot is None:
             return self._scan_whole(rows)
         keys = list(self.keys)

@@ -22,8 +22,14 @@ from macrofolio.models.current import (
 )
 from macrofolio.models.panel import PANEL, build_panel
 from macrofolio.models.rules import CPI, INDICATORS, PROJECTS, UNEMPLOYMENT, IndicatorRules
-from macrofolio.models.staging import define_view, stage_indicator, stage_projects
+from macrofolio.models.staging import (
+    define_view,
+    require_readable_dates,
+    stage_indicator,
+    stage_projects,
+)
 from macrofolio.operators.frames import literal_rows, stack
+from macrofolio.operators.joins import Lookup
 from macrofolio.settings import RUN_YEAR
 from macrofolio.sources.readers import RawRows, Source, read_raw
 from macrofolio.sources.schemas import COUNTRY_MAPPING
@@ -61,14 +67,15 @@ def build_marts(
     def dimension() -> None:
         warehouse.write(marts.COUNTRY_DIMENSION, countries.dimension)
 
-    def facts() -> None:
-        warehouse.write(marts.INDICATOR_FACTS, marts.pair_indicators(unemployment, cpi))
+    def facts() -> DataFrame:
+        return warehouse.write(marts.INDICATOR_FACTS, marts.pair_indicators(unemployment, cpi))
+
+    def totals() -> Lookup:
+        return Lookup(marts.member_totals(staged[PROJECTS.model], countries), marts.COUNTRY_YEAR)
 
     def risk_and_its_inputs() -> None:
-        together(warehouse.spark, dimension, facts)
-        totals = marts.member_totals(staged[PROJECTS.model], countries)
-        risk = marts.country_risk(warehouse.read(marts.INDICATOR_FACTS), totals, countries)
-        warehouse.write(marts.RISK_MART, risk)
+        _, stored_facts, by_year = together(warehouse.spark, dimension, facts, totals)
+        warehouse.write(marts.RISK_MART, marts.country_risk(stored_facts, by_year, countries))
 
     def inflation() -> None:
         warehouse.write(marts.INFLATION_MART, marts.annual_inflation(cpi, run_year))
@@ -101,14 +108,22 @@ def count_models(spark: SparkSession, models: Models) -> DataFrame:
 
 
 def build_all_models(
-    spark: SparkSession, source: Source, output: str | None = None, run_year: int = RUN_YEAR
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    run_year: int = RUN_YEAR,
+    strict: bool = False,
 ) -> DataFrame:
     """Rebuild all staging models and marts from the raw tables, without an audit.
 
     Returns one row per model: its layer, whether it is a view or a table, and what it holds.
+    With ``strict``, an unreadable indicator date stops the job before anything is written.
     """
-    countries, warehouse = Countries.read(spark, source), Warehouse(spark, output)
-    models = build_models(read_raw(spark, source), countries, warehouse, run_year)
+    raw = read_raw(spark, source)
+    if strict:
+        for rules in INDICATORS:
+            require_readable_dates(raw[rules.table], rules)
+    models = build_models(raw, Countries.read(spark, source), Warehouse(spark, output), run_year)
     model = F.col("model")
     return count_models(spark, models).select(
         model,

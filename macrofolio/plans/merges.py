@@ -1,4 +1,8 @@
-"""Merging a new extract into a stored table, where the later load stamp wins."""
+"""Merging a new extract into a stored table, where the later load stamp wins.
+
+A merge first stores the incoming rows, each with its action, as ``<table>_changes``. It then
+writes only the accepted ones to the table, so it writes as much as the extract holds.
+"""
 
 from __future__ import annotations
 
@@ -25,49 +29,30 @@ from macrofolio.sources.schemas import INDICATOR_LINES, LOAD_STAMP, PROJECT_DOCU
 from macrofolio.sources.warehouse import Warehouse
 
 PROJECT_REGISTER = "project_register"
+PROJECT_CHANGES = "project_register_changes"
 INDICATOR_SERIES = "indicator_series"
+INDICATOR_CHANGES = "indicator_series_changes"
 
 _PROJECT_KEY = ("oper_num",)
 _RESTATEMENT_TOLERANCE = 1e-9
 
 
-def compare_versions(
-    stored: DataFrame, incoming: DataFrame, keys: Sequence[str], stamp: str, how: str
-) -> DataFrame:
-    """Join two tables that have one row per key, and decide which row is to be kept.
-
-    Gives the keys, the other columns as the structs ``stored`` and ``kept``, and the ``action``:
-    inserted, updated, stale (the incoming row is not newer) or untouched.
-    """
-    values = F.struct(*[name for name in incoming.columns if name not in keys])
-    old, new = F.col("stored"), F.col("incoming")
-    action = (
-        F.when(new.isNull(), "untouched")
-        .when(old.isNull(), "inserted")
-        .when(new[stamp] > old[stamp], "updated")
-        .otherwise("stale")
-    )
-    kept = F.when(action.isin("inserted", "updated"), new).otherwise(old)
+def _merge_action(stamp: str) -> Column:
+    """What becomes of an incoming row, given the ``stored_at`` of its key."""
+    stored_at = F.col("stored_at")
     return (
-        stored.select(*keys, values.alias("stored"))
-        .join(incoming.select(*keys, values.alias("incoming")), list(keys), how)
-        .select(*keys, old, kept.alias("kept"), action.alias("action"))
+        F.when(stored_at.isNull(), "inserted")
+        .when(F.col(stamp) > stored_at, "updated")
+        .otherwise("stale")
     )
 
 
-def _start(warehouse: Warehouse, name: str, rows: DataFrame) -> None:
-    warehouse.write(name, rows.withColumns({"action": F.lit("untouched"), "merge_id": F.lit(0)}))
-
-
 def _apply(warehouse: Warehouse, name: str, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Write only the rows that a merge concerns, and read the whole table back.
-
-    Each row remembers the merge that last concerned it; for any later merge it is untouched.
-    """
-    merge_id = warehouse.version_number(name)
-    warehouse.upsert(name, changes.withColumn("merge_id", F.lit(merge_id)), keys)
-    action = F.when(F.col("merge_id") == merge_id, F.col("action")).otherwise("untouched")
-    return warehouse.read(name).withColumn("action", action).drop("merge_id")
+    """Write the changes that are not stale, and read the table back with what they say of it."""
+    warehouse.upsert(name, changes.where(F.col("action") != "stale"), keys)
+    merged = warehouse.read(name)
+    notes = changes.select(*keys, *changes.drop(*merged.columns).columns)
+    return merged.join(notes, list(keys), "left").fillna("untouched", ["action"])
 
 
 def _one_row_per_project(raw: DataFrame) -> DataFrame:
@@ -77,9 +62,13 @@ def _one_row_per_project(raw: DataFrame) -> DataFrame:
 def merge_projects(warehouse: Warehouse, documents: DataFrame) -> DataFrame:
     """Merge project documents into the stored register, and return it with each row's action."""
     incoming = _one_row_per_project(landed_projects(decode_documents(documents)).drop("record_id"))
-    stored = warehouse.read(PROJECT_REGISTER)
-    compared = compare_versions(stored, incoming, _PROJECT_KEY, LOAD_STAMP, "right")
-    changes = compared.select(*_PROJECT_KEY, "kept.*", "action")
+    stamps = warehouse.read(PROJECT_REGISTER).select(
+        *_PROJECT_KEY, F.col(LOAD_STAMP).alias("stored_at")
+    )
+    judged = incoming.join(stamps, list(_PROJECT_KEY), "left").select(
+        *incoming.columns, _merge_action(LOAD_STAMP).alias("action")
+    )
+    changes = warehouse.write(PROJECT_CHANGES, judged)
     return _apply(warehouse, PROJECT_REGISTER, changes, _PROJECT_KEY)
 
 
@@ -91,28 +80,35 @@ def released_readings(
     return newest_readings(annual_readings(raw, countries)).drop("observations")
 
 
+def _as_previous(stored: DataFrame) -> DataFrame:
+    """Stored readings, named so that they can stand beside released ones."""
+    return stored.select(
+        *READING_KEY, F.col("value").alias("previous_value"), F.col("loaded_at").alias("stored_at")
+    )
+
+
 def merge_indicators(warehouse: Warehouse, release: DataFrame) -> DataFrame:
     """Merge released values into the stored series, and return it with what was revised."""
-    stored = warehouse.read(INDICATOR_SERIES)
-    action, previous = F.col("action"), F.col("stored.value")
-    updated = F.when(F.col("kept.value") == previous, "confirmed").otherwise("revised")
-    changes = compare_versions(stored, release, READING_KEY, "loaded_at", "right").select(
-        *READING_KEY,
-        "kept.*",
-        previous.alias("previous_value"),
-        F.when(action == "updated", updated).otherwise(action).alias("action"),
+    stored = _as_previous(warehouse.read(INDICATOR_SERIES))
+    outcome = _merge_action("loaded_at")
+    action = (
+        F.when(outcome != "updated", outcome)
+        .when(F.col("value") == F.col("previous_value"), "confirmed")
+        .otherwise("revised")
     )
-    before = F.when(action == "untouched", F.col("value")).otherwise(F.col("previous_value"))
+    judged = release.join(stored, list(READING_KEY), "left").select(
+        *release.columns, "previous_value", action.alias("action")
+    )
+    changes = warehouse.write(INDICATOR_CHANGES, judged)
     merged = _apply(warehouse, INDICATOR_SERIES, changes, READING_KEY)
-    return merged.withColumn("previous_value", before)
+    unchanged = F.when(F.col("action") == "untouched", F.col("value"))
+    return merged.withColumn("previous_value", F.coalesce(unchanged, "previous_value"))
 
 
 def restatements(stored: DataFrame, release: DataFrame) -> DataFrame:
     """The inflation figures that differ once a release of price readings is merged in."""
-
-    def inflation(version: str) -> Column:
-        return yearly_change(plausible_index(F.col(f"{version}.value")))
-
+    before = F.col("previous_value")
+    after = F.when(_merge_action("loaded_at") == "stale", before).otherwise(F.col("value"))
     old, new = F.col("old_pct"), F.col("new_pct")
     change = (
         F.when(old.eqNullSafe(new), None)
@@ -121,8 +117,13 @@ def restatements(stored: DataFrame, release: DataFrame) -> DataFrame:
         .when(F.abs(new - old) > _RESTATEMENT_TOLERANCE, "restated")
     )
     return (
-        compare_versions(stored, release, READING_KEY, "loaded_at", "full")
-        .withColumns({"old_pct": inflation("stored"), "new_pct": inflation("kept")})
+        release.join(_as_previous(stored), list(READING_KEY), "full")
+        .withColumns(
+            {
+                "old_pct": yearly_change(plausible_index(before)),
+                "new_pct": yearly_change(plausible_index(after)),
+            }
+        )
         .select("country_code", "year", old, new, change.alias("change"))
         .dropna(subset="change")
     )
@@ -131,32 +132,37 @@ def restatements(stored: DataFrame, release: DataFrame) -> DataFrame:
 def upsert_projects(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Merge a new extract of project documents into the stored register, one row per id.
 
+    Returns the whole register. A row's ``action`` is ``inserted``, ``updated`` (a later stamp
+    replaced it whole), ``stale`` (its document is no newer) or ``untouched`` (it has none).
     An output that has no register yet starts it from the raw project table.
     """
     warehouse = Warehouse(spark, output)
     if not warehouse.exists(PROJECT_REGISTER):
-        register = _one_row_per_project(read_table(spark, source, RAW_PROJECTS))
-        _start(warehouse, PROJECT_REGISTER, register)
+        raw = read_table(spark, source, RAW_PROJECTS)
+        warehouse.write(PROJECT_REGISTER, _one_row_per_project(raw))
     return merge_projects(warehouse, read_table(spark, source, PROJECT_DOCUMENTS))
 
 
 def upsert_indicators(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Merge a new release of indicator values into the stored series, recording revisions.
 
+    Returns the whole series with each value before the merge. The actions are those of
+    :func:`upsert_projects`, except that a later stamp gives ``revised`` or ``confirmed``.
     An output that has no series yet starts it from the raw indicator tables.
     """
     warehouse = Warehouse(spark, output)
     if not warehouse.exists(INDICATOR_SERIES):
-        series = latest_indicators(spark, source).drop("observations")
-        _start(warehouse, INDICATOR_SERIES, series.withColumn("previous_value", F.col("value")))
+        warehouse.write(INDICATOR_SERIES, latest_indicators(spark, source).drop("observations"))
     lines = read_table(spark, source, INDICATOR_LINES)
     return merge_indicators(warehouse, released_readings(lines, Countries.read(spark, source)))
 
 
 def inflation_restatements(spark: SparkSession, source: Source) -> DataFrame:
-    """Show which annual inflation figures a new indicator release adds, removes or changes."""
+    """Show which annual inflation figures a new indicator release adds, removes or changes.
+
+    Nothing is stored, so a release can be judged before it is merged. A revised index can
+    restate its own year and the next.
+    """
     lines = read_table(spark, source, INDICATOR_LINES)
-    return restatements(
-        read_latest(spark, source, [CPI]),
-        released_readings(lines, Countries.read(spark, source), [CPI]),
-    )
+    release = released_readings(lines, Countries.read(spark, source), [CPI])
+    return restatements(read_latest(spark, source, [CPI]), release)

@@ -35,7 +35,7 @@ def _restore_numbers(text: Column) -> Column:
 
 
 def decode_documents(documents: DataFrame) -> DataFrame:
-    """Add ``fields``: the project's columns as text, null unless the body is one JSON object."""
+    """Add ``fields``: the project's texts in table order, null unless the body is one object."""
     # Spark's parser stops after the first value and overlooks what follows. Parsing the body
     # between two guards shows whether it is exactly one value.
     guard = f'{{"{_MARK}":true}}'
@@ -46,9 +46,11 @@ def decode_documents(documents: DataFrame) -> DataFrame:
     schema = f"items array<struct<{columns}, {_MARK} boolean>>, malformed string"
     parsed = with_computed(documents, _parsed=F.from_json(enclosed, schema, _STRICT_JSON))
 
-    items = F.col("_parsed.items")
-    intact = F.col("_parsed.malformed").isNull() & F.get(items, 0)[_MARK] & F.get(items, 2)[_MARK]
-    return parsed.select(*documents.columns, F.when(intact, F.get(items, 1)).alias("fields"))
+    before, document, after = (F.get("_parsed.items", at) for at in range(3))
+    intact = F.col("_parsed.malformed").isNull() & before[_MARK] & after[_MARK]
+    texts = F.array(*[document[name] for name in RAW_PROJECTS.text_columns])
+    fields = F.when(intact & document.isNotNull(), F.transform(texts, _restore_numbers))
+    return with_computed(parsed, fields=fields).drop("_parsed")
 
 
 def landed_projects(decoded: DataFrame) -> DataFrame:
@@ -56,7 +58,7 @@ def landed_projects(decoded: DataFrame) -> DataFrame:
     fields = F.col("fields")
     return decoded.where(fields.isNotNull()).select(
         "record_id",
-        *[_restore_numbers(fields[name]).alias(name) for name in RAW_PROJECTS.text_columns],
+        *[fields[at].alias(name) for at, name in enumerate(RAW_PROJECTS.text_columns)],
         F.col("emitted_at").alias(LOAD_STAMP),
     )
 

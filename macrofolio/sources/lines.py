@@ -28,15 +28,12 @@ def _unquote(field: Column) -> Column:
 
 def landed_indicator(lines: DataFrame, dataset: str) -> DataFrame:
     """The readable lines of one dataset as rows of its raw table, with their ``line_id``."""
-    line = F.col("line")
+    line, columns = F.col("line"), DATASETS[dataset].text_columns
     readable = lines.where((F.col("dataset") == dataset) & _is_record(line))
     fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
-    return with_computed(readable, _fields=fields).select(
+    return with_computed(readable, _fields=F.transform(fields, _unquote)).select(
         "line_id",
-        *[
-            _unquote(F.get("_fields", at)).alias(name)
-            for at, name in enumerate(DATASETS[dataset].text_columns)
-        ],
+        *[F.get("_fields", at).alias(name) for at, name in enumerate(columns)],
         F.col("emitted_at").alias(LOAD_STAMP),
     )
 

@@ -10,6 +10,7 @@ import pytest
 
 from macrofolio.jobs import JOBS
 from macrofolio.models.marts import INDICATOR_FACTS, INFLATION_MART, MARTS, RISK_MART
+from macrofolio.models.staging import UnreadableDate
 from macrofolio.plans import build, gates, landing, merges, publishing, refresh, runs
 from macrofolio.quality.audit import AuditFailed
 from macrofolio.sources.schemas import RAW_TABLES
@@ -122,6 +123,13 @@ def test_a_failed_model_stops_only_those_that_read_it(spark, source_of, output,
     assert [name for name in MARTS if not warehouse.exists(name)] == [INDICATOR_FACTS, RISK_MART]
 
 
+def test_a_strict_build_stops_before_any_model(spark, source_of, output, warehouse):
+    source = source_of(**RAW, raw_unemployment=[reading("XAA", 2020, 5, "12/31/2020")])
+    with pytest.raises(UnreadableDate):
+        build.build_all_models(spark, source, output, strict=True)
+    assert not any(map(warehouse.exists, ["stg_cpi", *MARTS]))
+
+
 def test_quarantined_rows_are_kept_whole_with_their_test(spark, source_of, output, warehouse):
     newest, older = project(loaded=LATER, totl_cost_orig="5"), project()
     uncoded, nameless = project(loaded=LATER, cntry_cd=None), reading("XAA", 2020, 1, name=None)
@@ -154,7 +162,7 @@ def test_a_merge_survives_a_stop_and_can_be_repeated(spark, source_of, output, w
     source = source_of(project_documents=extract)
     with failing_writes(merges.PROJECT_REGISTER), pytest.raises(OSError):
         merges.upsert_projects(spark, source, output)
-    assert_rows(warehouse.read(merges.PROJECT_REGISTER).drop("action", "merge_id"), register)
+    assert_rows(warehouse.read(merges.PROJECT_REGISTER), register)
 
     merged = merges.upsert_projects(spark, source, output)
     actions = {"old": "untouched", "newer": "updated", "stale": "stale", "new": "inserted"}
