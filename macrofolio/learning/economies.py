@@ -68,16 +68,20 @@ def cluster_profiles(profiles: DataFrame, clusters: int) -> DataFrame:
 def economy_clusters(
     spark: SparkSession, source: Source, clusters: int = 4, first_year: int = RECENT_FROM
 ) -> DataFrame:
-    """Group economies into risk profiles by their recent unemployment and inflation."""
+    """Sort economies into ``clusters`` by median unemployment and inflation since ``first_year``.
+
+    Cluster 0 is the mildest. An economy needs five years of each measure.
+    """
     return cluster_profiles(economy_profiles(read_panel(spark, source), first_year), clusters)
 
 
 def approx_peer_economies(
     spark: SparkSession, source: Source, peers: int = 5, first_year: int = RECENT_FROM
 ) -> DataFrame:
-    """Find for every economy the peers with the most similar recent unemployment and inflation.
+    """Name for each economy the ``peers`` to compare it with, nearest first.
 
-    The search is exact; only the choice among equally distant peers is arbitrary.
+    Economies are near if their median unemployment and inflation since ``first_year`` are. The
+    search is exact; only the choice among equally distant peers is arbitrary.
     """
     points = economy_profiles(read_panel(spark, source), first_year).toDF("id", "x", "y")
     found = nearest_neighbours(points, peers)

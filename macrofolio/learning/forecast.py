@@ -94,5 +94,8 @@ def backtest(panel: DataFrame, first_year: int) -> DataFrame:
 def forecast_inflation(
     spark: SparkSession, source: Source, first_year: int = RECENT_FROM
 ) -> DataFrame:
-    """Forecast each economy's inflation one year ahead, beside what really happened."""
+    """Predict every year's inflation from ``first_year`` on, knowing only the years before.
+
+    The real figure and the previous year's stand beside each forecast, to judge it by.
+    """
     return backtest(read_panel(spark, source, [CPI]), first_year)

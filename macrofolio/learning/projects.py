@@ -105,12 +105,19 @@ def score_cancellation(projects: DataFrame, first_year: int) -> DataFrame:
 def predict_project_cost(
     spark: SparkSession, source: Source, first_year: int = RECENT_FROM
 ) -> DataFrame:
-    """Learn what a project of a given kind usually costs, to judge the amounts of newer ones."""
+    """Set the cost of each project from ``first_year`` on beside the usual cost of its kind.
+
+    The model knows only the earlier projects, by country, sector, type, category and year.
+    """
     return estimate_costs(current_projects(spark, source), first_year)
 
 
 def predict_cancellation(
     spark: SparkSession, source: Source, first_year: int = RECENT_FROM
 ) -> DataFrame:
-    """Score newer projects by their risk of being cancelled, learning from finished ones."""
+    """Give each project from ``first_year`` on the probability that it ends cancelled.
+
+    The model learns from the earlier projects that were closed or cancelled. ``cancelled`` is the
+    real outcome, null while the project runs.
+    """
     return score_cancellation(current_projects(spark, source), first_year)

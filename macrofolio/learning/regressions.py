@@ -99,11 +99,19 @@ def regress_on_investment(projects: DataFrame, panel: DataFrame) -> DataFrame:
 
 
 def inflation_unemployment_fit(spark: SparkSession, source: Source) -> DataFrame:
-    """Fit, for every economy, an outlier-resistant line of inflation against unemployment."""
+    """Give each economy's trade-off between unemployment and inflation as a straight line.
+
+    The line rests on medians, so a year of hyperinflation cannot tilt it. It needs five years, and
+    is null if unemployment never changes.
+    """
     return fit_resistant_lines(read_panel(spark, source))
 
 
 def unemployment_investment_regression(spark: SparkSession, source: Source) -> DataFrame:
-    """Estimate per member whether bank investment helps to explain next year's unemployment."""
+    """Test per member whether unemployment is lower in the years after higher investment.
+
+    ``investment_effect`` is in points per unit of log investment, beyond the ``persistence`` of
+    last year's rate. It needs five years, and is null if the fit is not unique.
+    """
     panel = read_member_panel(spark, source, [UNEMPLOYMENT])
     return regress_on_investment(current_projects(spark, source), panel)

@@ -61,5 +61,9 @@ def suggest_sectors(projects: DataFrame, first_year: int) -> DataFrame:
 def fill_missing_sector(
     spark: SparkSession, source: Source, first_year: int = RECENT_FROM
 ) -> DataFrame:
-    """Suggest a project's sector from its name, so that projects without one enter the reports."""
+    """Guess sectors from project names, learning from the projects before ``first_year``.
+
+    Every other named project is returned with its stated ``sector``, so the guess can fill a
+    missing one and be checked where there is one.
+    """
     return suggest_sectors(current_projects(spark, source), first_year)

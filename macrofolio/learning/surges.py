@@ -143,10 +143,11 @@ def surge_effects(projects: DataFrame, panel: DataFrame, factor: float, horizon:
 def investment_causal_effect(
     spark: SparkSession, source: Source, factor: float = 2.0, horizon: int = 3
 ) -> DataFrame:
-    """Estimate how a surge in bank investment changed a country's unemployment and inflation.
+    """Compare what followed each jump in investment with what happened in economies without.
 
-    A surge is a year with ``factor`` times the usual investment; ``horizon`` years before and
-    after it are compared, against similar economies without one.
+    A surge is a year with ``factor`` times the usual investment; ``horizon`` years before and after
+    it are compared. There is one row per surge and outcome, with the ``effect`` in points. Single
+    effects are noisy, so read them beside the pooled ``mean_effect``.
     """
     projects, panel = current_projects(spark, source), read_panel(spark, source)
     return surge_effects(projects, panel, factor, horizon)

@@ -124,14 +124,22 @@ def vintages(readings: DataFrame, dates: Sequence[str]) -> DataFrame:
 
 
 def project_status_history(spark: SparkSession, source: Source) -> DataFrame:
-    """The history of each project's status and cost, with validity intervals."""
+    """Tell from the repeated loads when each project had which status and cost.
+
+    A version begins at the load where either changes and is valid up to the next version; the last
+    has no ``valid_to``. Going back to an earlier state begins a new version too.
+    """
     return status_versions(read_table(spark, source, PROJECTS.table))
 
 
 def indicator_vintages(
     spark: SparkSession, source: Source, dates: Sequence[str] = VINTAGE_DATES
 ) -> DataFrame:
-    """Each economy's newest reading as it was known at past dates, beside the value known now."""
+    """Show what an analyst would have seen as each series' last reading on past dates.
+
+    Per date, indicator and economy, it gives the latest year loaded before that day, the value it
+    had then and the value it has now.
+    """
     return vintages(read_annual_readings(spark, source), dates)
 
 

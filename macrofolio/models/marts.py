@@ -173,7 +173,11 @@ def risk_from_raw(raw: RawRows, countries: Countries, within: Lookup | None = No
 def fact_financial_indicators(
     spark: SparkSession, source: Source, output: str | None = None
 ) -> DataFrame:
-    """Store unemployment and prices by country and year, keeping rows that have only one."""
+    """Store unemployment beside prices, by economy and year.
+
+    A reading without a partner stays, with a null. Repeated readings multiply: two rates and three
+    prices of one year give six rows. ``loaded_at`` is the later of the two stamps.
+    """
     facts = pair_indicators(
         staged_indicator(spark, source, UNEMPLOYMENT), staged_indicator(spark, source, CPI)
     )
@@ -183,7 +187,12 @@ def fact_financial_indicators(
 def mart_annual_inflation(
     spark: SparkSession, source: Source, output: str | None = None, run_year: int = RUN_YEAR
 ) -> DataFrame:
-    """Store inflation for the run year and the ten before; returned by country, newest first."""
+    """Store each price row of the last eleven years with its change on the row before.
+
+    ``cpi_actual`` is the index, ``cpi_anterior`` the preceding one in the country's whole history
+    and ``inflacion_anual_pct`` the change in percent, to two decimals. The returned rows are sorted
+    by country, newest year first.
+    """
     inflation = annual_inflation(staged_indicator(spark, source, CPI), run_year)
     stored = Warehouse(spark, output).write(INFLATION_MART, inflation)
     # The last sort key lets the rows of one huge country-year spread over several tasks.
@@ -191,7 +200,11 @@ def mart_annual_inflation(
 
 
 def project_totals(spark: SparkSession, source: Source) -> DataFrame:
-    """Projects and their cost by country and approval year; every loaded version counts."""
+    """Count and total the staged projects of each country and approval year.
+
+    Every loaded version of a project counts, and countries outside the mapping stay. A row without
+    an id adds to the cost but not to the number of projects.
+    """
     return total_projects(staged_projects(spark, source))
 
 

@@ -145,16 +145,21 @@ def define_view(name: str, rows: DataFrame) -> DataFrame:
 
 
 def stg_projects(spark: SparkSession, source: Source) -> DataFrame:
-    """Define the view of clean, typed project rows."""
+    """Define the view of typed project rows under business names, and return it.
+
+    A row needs a readable total cost and a country code that is no placeholder; any other text that
+    cannot be read becomes null. Members get their standard code and official name.
+    """
     return define_view(PROJECTS.model, staged_projects(spark, source))
 
 
 def stg_cpi(
     spark: SparkSession, source: Source, output: str | None = None, strict: bool = False
 ) -> DataFrame:
-    """Store the clean, typed annual price rows.
+    """Store the price rows that have a country, a readable value and a four-character year.
 
-    With ``strict``, an unreadable date stops the job before anything is written.
+    Header lines drop out, and so do most monthly and quarterly rows. An unreadable date becomes
+    null; with ``strict`` it stops the job before anything is written.
     """
     return Warehouse(spark, output).write(CPI.model, staged_indicator(spark, source, CPI, strict))
 
@@ -162,9 +167,10 @@ def stg_cpi(
 def stg_unemployment(
     spark: SparkSession, source: Source, output: str | None = None, strict: bool = False
 ) -> DataFrame:
-    """Store the clean, typed unemployment rows.
+    """Store the unemployment rows that have a country, a readable value and a numeric year.
 
-    With ``strict``, an unreadable slash date stops the job before anything is written.
+    Monthly and quarterly rows count for their year. An unreadable date becomes null; with
+    ``strict``, one that contains a slash stops the job before anything is written.
     """
     staged = staged_indicator(spark, source, UNEMPLOYMENT, strict)
     return Warehouse(spark, output).write(UNEMPLOYMENT.model, staged)

@@ -83,7 +83,11 @@ def audited_build(
 def quarantine_and_build(
     spark: SparkSession, source: Source, output: str | None = None, run_year: int = RUN_YEAR
 ) -> DataFrame:
-    """Set aside the raw rows that fail the audit, build from the rest and return the risk mart."""
+    """Publish in spite of a failing audit, by building from the rows that pass it.
+
+    The other rows are kept whole in ``quarantine_<table>``, with the test they broke. Of several
+    rows with one project id, the newest stays. Returns the risk mart.
+    """
     warehouse = Warehouse(spark, output)
     kept = quarantine(read_raw(spark, source), warehouse)
     return audited_build(kept, Countries.read(spark, source), warehouse, run_year)[RISK_MART]

@@ -66,7 +66,12 @@ def land_projects(
     output: str | None = None,
     retry_delay: float = RETRY_DELAY_SECONDS,
 ) -> DataFrame:
-    """Import project documents into the flat raw table, each record once, with its load stamp."""
+    """Flatten the feed of JSON documents into ``raw_projects``, and return that table.
+
+    A record that was delivered several times lands once, stamped with its time of extraction.
+    Fields keep their text as written; missing ones are null and unknown ones are left out. A body
+    that is not exactly one JSON object goes to the quarantine. A failed import is retried.
+    """
     warehouse = Warehouse(spark, output)
     return with_retries(
         lambda: _import_documents(read_table(spark, source, PROJECT_DOCUMENTS), warehouse),
@@ -81,7 +86,12 @@ def land_indicators(
     output: str | None = None,
     retry_delay: float = RETRY_DELAY_SECONDS,
 ) -> DataFrame:
-    """Import exported CSV records into the raw price and unemployment tables; returns both."""
+    """Split the feed of CSV lines into ``raw_cpi`` and ``raw_unemployment``, and return both.
+
+    A line that was delivered several times lands once, stamped with its time of extraction. Lines
+    of another dataset, or without exactly five well-quoted fields, go to the quarantine. A failed
+    import is retried.
+    """
     warehouse = Warehouse(spark, output)
     return with_retries(
         lambda: _import_lines(read_table(spark, source, INDICATOR_LINES), warehouse),

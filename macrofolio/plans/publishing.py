@@ -69,7 +69,11 @@ def publish_mart_catalog(
     run_year: int = RUN_YEAR,
     database: str | None = None,
 ) -> DataFrame:
-    """Build and publish the four marts, and return the refreshed catalog of their columns."""
+    """Build the marts, make them readable by name, and return the catalog of their columns.
+
+    The catalog tells a dashboard tool what is really stored: one row per column, with its type and
+    its numbers of rows and nulls. A ``database`` makes the names permanent views there.
+    """
     warehouse = Warehouse(spark, output)
     build_models(read_raw(spark, source), Countries.read(spark, source), warehouse, run_year)
     publish_marts(warehouse, database)

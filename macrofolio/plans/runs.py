@@ -142,10 +142,11 @@ def run_end_to_end(
     resume: bool = False,
     enforce: bool = False,
 ) -> DataFrame:
-    """Import both feeds, audit the sources, build all models and publish the marts.
+    """Take both feeds all the way to published marts: import, audit, build, publish.
 
-    Returns the stored risk mart. A failed audit marks the run failed before anything is built
-    and gives no rows; with ``enforce``, which the command line sets, it raises instead.
+    Returns the stored risk mart. A failed audit marks the run failed before anything is built and
+    gives no rows; with ``enforce``, which the command line sets, it raises instead. With
+    ``resume``, the steps that the last run in ``output`` finished are not done again.
     """
     warehouse = Warehouse(spark, output)
     try:

@@ -47,5 +47,9 @@ def group_duplicates(projects: DataFrame) -> DataFrame:
 
 
 def duplicate_project_groups(spark: SparkSession, source: Source) -> DataFrame:
-    """Find operations registered under several ids, which the uniqueness test misses."""
+    """Group the current projects that look like one operation under several ids.
+
+    They pass the uniqueness test but count their cost more than once. Only projects with a twin are
+    returned; ``group_id`` is the least id of the group.
+    """
     return group_duplicates(current_projects(spark, source))

@@ -137,7 +137,11 @@ def weigh_active_projects(projects: DataFrame, panel: DataFrame) -> DataFrame:
 
 
 def projects_with_indicators(spark: SparkSession, source: Source) -> DataFrame:
-    """Attach to every project its country's latest indicators as of the approval year."""
+    """Give each current project the economic setting in which it was approved.
+
+    Price index and unemployment rate are each the last known up to the approval year, however old,
+    and come with their own year. A project without any keeps nulls.
+    """
     return indicators_as_of_approval(current_projects(spark, source), read_panel(spark, source))
 
 
@@ -152,7 +156,11 @@ def current_country_risk(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def investment_risk_correlation(spark: SparkSession, source: Source, max_lag: int = 3) -> DataFrame:
-    """Correlate each member's investment with its indicators in the same and following years."""
+    """Show per member whether investment moves with the economy, up to ``max_lag`` years later.
+
+    There is one row per measure and lag. The Pearson correlation is null with fewer than three
+    ``pairs`` of years or if either side never changes.
+    """
     panel = read_member_panel(spark, source)
     return lagged_correlations(current_projects(spark, source), panel, max_lag)
 
@@ -160,7 +168,11 @@ def investment_risk_correlation(spark: SparkSession, source: Source, max_lag: in
 def investment_vs_volatility(
     spark: SparkSession, source: Source, run_year: int = RUN_YEAR
 ) -> DataFrame:
-    """Set each member country's recent bank investment against the volatility of its economy."""
+    """Show whether recent money went to steady or to turbulent members.
+
+    There is one row per member for the run year and the ten before: its projects and share of the
+    investment, the standard deviations of inflation and unemployment, and its mean risk.
+    """
     return member_volatility(
         current_projects(spark, source),
         read_member_panel(spark, source),
@@ -170,5 +182,9 @@ def investment_vs_volatility(
 
 
 def active_exposure_by_risk(spark: SparkSession, source: Source) -> DataFrame:
-    """Weigh the active portfolio by its countries' latest risk, per sector and category."""
+    """Show how risky the countries are in which each sector's running projects lie.
+
+    Per sector and environmental category, it gives the approved amounts and their weighted mean of
+    the countries' last known risk index. ``unrated_usd`` is the part in countries without one.
+    """
     return weigh_active_projects(current_projects(spark, source), read_panel(spark, source))

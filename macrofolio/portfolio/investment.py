@@ -118,25 +118,43 @@ def cost_quantiles(staged: DataFrame) -> DataFrame:
 
 
 def investment_cube(spark: SparkSession, source: Source) -> DataFrame:
-    """Project counts and investment for every combination of country, sector and year."""
+    """Precompute project totals for any grouping by country, sector and year.
+
+    ``level`` adds 4, 2 and 1 for the three that are summed over, which tells a subtotal from a
+    group whose sector or year is unknown.
+    """
     return cube(current_projects(spark, source))
 
 
 def investment_growth(spark: SparkSession, source: Source) -> DataFrame:
-    """Follow each country's yearly and cumulative bank investment and its growth."""
+    """Give each country's investment year by year, with a running total and its growth.
+
+    Years without projects between its first and last count as 0, and growth from 0 is null.
+    """
     return growth(current_projects(spark, source))
 
 
 def top_projects(spark: SparkSession, source: Source, count: int = 10) -> DataFrame:
-    """List the costliest projects behind each country's yearly investment."""
+    """List the ``count`` costliest projects of each country and year.
+
+    ``share`` is a project's part of the whole country-year, not only of those listed.
+    """
     return costliest(current_projects(spark, source), count)
 
 
 def sector_concentration(spark: SparkSession, source: Source) -> DataFrame:
-    """Measure how strongly each country's yearly investment is concentrated in few sectors."""
+    """Show how much each country-year's investment depends on a single sector.
+
+    ``concentration`` is the sum of the squared sector shares, 1 if there is only one. Projects
+    without a sector or a positive cost are left out.
+    """
     return concentration(current_projects(spark, source))
 
 
 def approx_cost_quantiles(spark: SparkSession, source: Source) -> DataFrame:
-    """Estimate typical and extreme project costs per country, where the tail distorts the mean."""
+    """Give each country's median, 90th and 99th percentile of cost, from a mergeable sketch.
+
+    A few huge projects set the mean, so it says little about the usual one. Every loaded version
+    counts.
+    """
     return cost_quantiles(staged_projects(spark, source))

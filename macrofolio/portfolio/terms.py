@@ -56,10 +56,18 @@ def summarize_delays(projects: DataFrame) -> DataFrame:
 
 
 def financing_mix(spark: SparkSession, source: Source) -> DataFrame:
-    """Split project cost into the bank's and the local part, and count amounts that disagree."""
+    """Show per country and type of operation how much the bank pays and how much the country.
+
+    Only projects that state both parts enter the sums. Those whose parts miss the total by more
+    than a dollar are counted as unbalanced.
+    """
     return split_financing(current_projects(spark, source))
 
 
 def signature_delay(spark: SparkSession, source: Source) -> DataFrame:
-    """Measure how long projects wait between approval and signature, by country and type."""
+    """Show per country and type of operation how many days pass from approval to signature.
+
+    Projects signed before their approval are data errors; they are only counted, as
+    ``signed_early``.
+    """
     return summarize_delays(current_projects(spark, source))

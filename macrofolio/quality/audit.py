@@ -112,7 +112,11 @@ def audit_sources(spark: SparkSession, source: Source, enforce: bool = False) ->
 
 
 def audit_duplicate_ids(spark: SparkSession, source: Source) -> DataFrame:
-    """The project ids that occur more than once, telling plain repeats from differing versions."""
+    """Name the project ids behind a failed uniqueness test.
+
+    ``n_records`` counts an id's rows and ``n_versions`` those that differ in more than their load
+    stamp, so 1 means that the same row was merely loaded again.
+    """
     return (
         read_table(spark, source, RAW_PROJECTS)
         .where(F.col("oper_num").isNotNull())
@@ -125,7 +129,10 @@ def audit_duplicate_ids(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def audit_null_rows(spark: SparkSession, source: Source) -> DataFrame:
-    """The raw rows that break a not-null test, once per test, for tracing them at the source."""
+    """Show the raw rows behind a failed not-null test, with the texts to find them by.
+
+    A row that lacks two required columns appears once for each.
+    """
 
     def offenders(table: RawTable, rows: DataFrame) -> DataFrame:
         lacking = [F.when(F.col(name).isNull(), name) for name in EXPECTATIONS[table].not_null]

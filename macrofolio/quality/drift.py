@@ -156,7 +156,12 @@ def audit_column_types(spark: SparkSession, source: Source, enforce: bool = Fals
 
 
 def audit_document_schema(spark: SparkSession, source: Source) -> DataFrame:
-    """Detect new, missing and retyped fields in the incoming project documents."""
+    """Compare the fields of the project documents with those that the import expects.
+
+    There is one row per top-level field and JSON type, with ``missing`` as the type of an absent
+    field. The ``verdict`` marks unexpected fields and expected ones that are not text, and
+    ``first_seen`` tells when the change began.
+    """
     documents = read_table(spark, source, PROJECT_DOCUMENTS)
     return document_fields(documents.dropDuplicates(["record_id"]))
 

@@ -35,7 +35,11 @@ def _read_texts(
 
 
 def parse_numbers(spark: SparkSession, source: Source) -> DataFrame:
-    """Show how every distinct amount or indicator text is read as a number, and which are lost."""
+    """List each distinct amount or indicator text with the number that staging makes of it.
+
+    A null ``number`` marks a spelling that is lost, and ``row_count`` tells how much it matters.
+    Columns differ: only the total cost and the indicator values may have a decimal comma.
+    """
     return stack(
         _read_texts(read_table(spark, source, rules.table), rules, rules.number_readers, "number")
         for rules in SOURCES
@@ -43,7 +47,11 @@ def parse_numbers(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def parse_dates(spark: SparkSession, source: Source) -> DataFrame:
-    """Show how every distinct date text is read as a timestamp, and which are lost."""
+    """List each distinct date text with the timestamp that staging makes of it.
+
+    A null ``parsed`` marks a spelling that is lost, and ``row_count`` tells how much it matters.
+    Month-first dates are read in the indicator tables only, and there only with a time.
+    """
     return stack(
         _read_texts(read_table(spark, source, rules.table), rules, rules.date_readers, "parsed")
         for rules in SOURCES
@@ -51,7 +59,11 @@ def parse_dates(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def harmonize_country_codes(spark: SparkSession, source: Source) -> DataFrame:
-    """Resolve every spelling of a country code to its member, and show those left unmapped."""
+    """List each country code as a source spells it, with the member that it resolves to.
+
+    ``matched_on`` names the column of the mapping that fitted, or is ``none``. Projects match on
+    the bank's code only; indicators on the standard code too.
+    """
     countries = Countries.read(spark, source)
 
     def spellings(rules: SourceRules) -> DataFrame:

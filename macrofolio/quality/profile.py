@@ -30,7 +30,10 @@ def _profile(
 
 
 def approx_distinct_profile(spark: SparkSession, source: Source) -> DataFrame:
-    """Estimate the number of distinct values in every raw column."""
+    """Count each raw column's values and, to about a percent, its different values.
+
+    A key with too few of them, or a label with too many, shows up without a shuffle of the rows.
+    """
 
     def aggregates(text: Column) -> dict[str, Column]:
         # The sketch would skip empty strings, so it is given hashes instead.

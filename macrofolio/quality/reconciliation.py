@@ -97,12 +97,19 @@ def member_coverage(
 
 
 def fact_key_fanout(spark: SparkSession, source: Source) -> DataFrame:
-    """Find the country-years whose repeated indicator rows multiply in the fact table."""
+    """List the country-years that occur more than once in the fact table, without building it.
+
+    ``conflicting`` tells different values of a measure from harmless copies.
+    """
     return fact_row_counts(_staged_indicators(spark, source)).where(F.col("fact_rows") > 1)
 
 
 def investment_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
-    """Account for every raw project row and its cost: lost, reported or multiplied in the mart."""
+    """Explain the gap between the raw project costs and the investment in the risk mart.
+
+    Each raw row is counted under the first obstacle it meets, or as ``reported``. For those,
+    ``mart_cost_usd`` is what the mart adds up to once repeated indicator rows have multiplied them.
+    """
     return trace_projects(
         read_table(spark, source, PROJECTS.table),
         _staged_indicators(spark, source),
@@ -111,6 +118,10 @@ def investment_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def country_coverage(spark: SparkSession, source: Source, run_year: int = RUN_YEAR) -> DataFrame:
-    """Show for each member country how complete and how fresh each of the three sources is."""
+    """Report per member and dataset which years there are data for, and when they last came.
+
+    A member without any data is listed too. ``recent_years_missing`` looks at the run year and the
+    ten before.
+    """
     latest, projects = latest_indicators(spark, source), current_projects(spark, source)
     return member_coverage(latest, projects, Countries.read(spark, source), run_year)

@@ -24,13 +24,20 @@ def rejected_rows(raw: DataFrame, rules: SourceRules) -> DataFrame:
 
 
 def staging_rejects(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Store the junk rows that staging drops silently, each with the reason."""
+    """Store every raw row that staging leaves out, so that nothing vanishes unseen.
+
+    The ``reason`` is the first test it fails: ``code``, ``name``, ``value`` or ``year``. Staged and
+    rejected rows add up to the raw table.
+    """
     rejects = stack(rejected_rows(read_table(spark, source, r.table), r) for r in SOURCES)
     return Warehouse(spark, output).write("staging_rejects", rejects)
 
 
 def strict_date_failures(spark: SparkSession, source: Source) -> DataFrame:
-    """List the date texts that stop strict staging of the indicators; none means it succeeds."""
+    """List the indicator dates that have to be mended before strict staging can succeed.
+
+    There is one row per table and text, with its number of rows and when it first arrived.
+    """
     failing = stack(
         unreadable_dates(read_table(spark, source, rules.table), rules).select(
             F.lit(rules.table.name).alias("source"), F.col("date").alias("raw_date"), LOAD_STAMP

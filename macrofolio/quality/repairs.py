@@ -80,7 +80,10 @@ def usual_spellings(projects: DataFrame) -> DataFrame:
 
 
 def recover_grouped_amounts(spark: SparkSession, source: Source) -> DataFrame:
-    """Recover the costs that staging drops for their thousands separators or currency sign."""
+    """Read the costs like ``US$ 1.234.567,89`` for which staging drops a project row.
+
+    There is one row per raw row whose cost can be recovered beyond doubt.
+    """
     unreadable = read_table(spark, source, PROJECTS.table).where(~PROJECTS.passes("value"))
     return unreadable.select(
         "oper_num",
@@ -91,7 +94,11 @@ def recover_grouped_amounts(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def match_country_names(spark: SparkSession, source: Source, max_distance: int = 2) -> DataFrame:
-    """Suggest a member country, by similar name, for projects whose code is not in the mapping."""
+    """Propose a member for each unknown country code, going by the name that comes with it.
+
+    Case and accents are ignored. The suggestion is null if every member's name is more than
+    ``max_distance`` edits away.
+    """
     countries = Countries.read(spark, source)
     return suggest_members(staged_projects(spark, source), countries, max_distance)
 

@@ -89,17 +89,27 @@ def fill_gaps(latest: DataFrame) -> DataFrame:
 
 
 def series_gaps(spark: SparkSession, source: Source) -> DataFrame:
-    """Find the missing years in each series, where a yearly change would span several years."""
+    """List the runs of years that an indicator series skips, with the values on either side.
+
+    The inflation mart reports the change across such a gap as if it were one year's.
+    """
     return find_gaps(latest_indicators(spark, source))
 
 
 def indicator_spikes(
     spark: SparkSession, source: Source, factor: float = SPIKE_FACTOR
 ) -> DataFrame:
-    """Flag values that parse as numbers but look like placeholders or slipped decimal marks."""
+    """List the newest readings that are numbers but cannot be right.
+
+    The ``flag`` is ``non_positive`` for stand-ins like 0 and -99. It is ``spike`` or ``dip`` for a
+    value that is over ``factor`` times above or below both its nearest positive neighbours.
+    """
     return flag_spikes(latest_indicators(spark, source), factor)
 
 
 def interpolate_series(spark: SparkSession, source: Source) -> DataFrame:
-    """Fill the gaps inside each annual series, marking the filled years."""
+    """Give each annual series without holes, for methods that need consecutive years.
+
+    Estimated years are marked ``filled``. Nothing is added before the first or after the last.
+    """
     return fill_gaps(latest_indicators(spark, source))

@@ -137,17 +137,28 @@ def splice(panel: DataFrame) -> DataFrame:
 
 
 def rebase_cpi(spark: SparkSession, source: Source, base_year: int = 2015) -> DataFrame:
-    """Put all price indices on a common base year, so that their levels can be compared."""
+    """Rescale every price series to 100 in ``base_year``; raw levels are not comparable.
+
+    A series without that year uses the nearest it has, and says so in ``base_year``.
+    """
     return rebase(read_panel(spark, source, [CPI]), base_year)
 
 
 def high_inflation_episodes(
     spark: SparkSession, source: Source, threshold_pct: float = 20.0
 ) -> DataFrame:
-    """Find each spell of consecutive high-inflation years, with its peak and total price rise."""
+    """List each economy's runs of years with inflation of ``threshold_pct`` or more.
+
+    A run ends at a calmer or unknown year. ``cumulative_pct`` is the rise of prices over all of it.
+    """
     return high_spells(read_panel(spark, source, [CPI]), threshold_pct)
 
 
 def splice_cpi_base_changes(spark: SparkSession, source: Source) -> DataFrame:
-    """Detect unannounced changes of base year and link each price series into one index."""
+    """Make one continuous index of each price series that silently restarted from 100.
+
+    Left alone, such a restart reads as a collapse of prices. Every known year is returned, with
+    ``base_change`` marking the first of a new ``segment`` and ``spliced_cpi`` giving its price on
+    the newest base. ``outlier`` marks slipped decimal marks, which are no change of base.
+    """
     return splice(read_panel(spark, source, [CPI]))

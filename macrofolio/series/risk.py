@@ -79,15 +79,25 @@ def yearly_bands(panel: DataFrame) -> DataFrame:
 
 
 def rolling_volatility(spark: SparkSession, source: Source, years: int = 5) -> DataFrame:
-    """Track each economy's five-year mean and volatility of inflation and unemployment."""
+    """Give every panel row the mean and spread of both measures over its last ``years``.
+
+    The span is counted in calendar years, so gaps shorten it; the ``_years`` columns say by how
+    much.
+    """
     return trailing_statistics(read_panel(spark, source), years)
 
 
 def risk_ranking(spark: SparkSession, source: Source) -> DataFrame:
-    """Rank all economies by risk in each year, and show how far they moved."""
+    """Order each year's economies from the riskiest down, overall and among the members.
+
+    Ties share a rank. A positive ``rank_change`` means a riskier place than the year before.
+    """
     return rank_by_risk(country_year_panel(spark, source))
 
 
 def approx_indicator_bands(spark: SparkSession, source: Source) -> DataFrame:
-    """Estimate the yearly spread of unemployment, inflation and risk across all economies."""
+    """Give the range that is normal for each measure in each year, to hold a country against.
+
+    The 10th, 50th and 90th percentile over all economies come from a mergeable sketch.
+    """
     return yearly_bands(read_panel(spark, source))

@@ -117,16 +117,28 @@ def _read_monthly_prices(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def monthly_inflation(spark: SparkSession, source: Source) -> DataFrame:
-    """Compute month-on-month and twelve-month inflation from the monthly price rows."""
+    """Give each monthly price with its change on the month and on the year before.
+
+    Annual staging drops these rows. The newest positive value of a month counts, and a change is
+    null if the earlier month is missing.
+    """
     return monthly_changes(_read_monthly_prices(spark, source))
 
 
 def seasonally_adjust_cpi(spark: SparkSession, source: Source) -> DataFrame:
-    """Remove the seasonal pattern from each monthly price series."""
+    """Divide each monthly price by what is usual for its calendar month in that economy.
+
+    The twelve factors average 1. They are null for an economy whose series is too short or too
+    broken to give a ``trend`` for every calendar month.
+    """
     return remove_seasons(_read_monthly_prices(spark, source))
 
 
 def annual_mean_unemployment(spark: SparkSession, source: Source) -> DataFrame:
-    """Turn mixed annual, quarterly and monthly unemployment readings into one annual rate."""
+    """Give one unemployment rate per economy and year, whatever frequency it is reported in.
+
+    An annual figure wins; else quarters are averaged, else months. ``complete`` tells whether the
+    year has all of them.
+    """
     raw = read_table(spark, source, UNEMPLOYMENT.table)
     return annual_rates(raw, Countries.read(spark, source))

@@ -116,11 +116,19 @@ def split_levels_and_years(panel: DataFrame) -> DataFrame:
 
 
 def unemployment_trend(spark: SparkSession, source: Source, smoothing: float = 100.0) -> DataFrame:
-    """Separate the long-run trend of each unemployment series from the business cycle."""
+    """Smooth each unemployment series, after filling its gaps, with the Hodrick-Prescott filter.
+
+    What the rate has above the ``trend`` is cyclical. A greater ``smoothing`` straightens the
+    trend.
+    """
     filled = fill_gaps(read_latest(spark, source, [UNEMPLOYMENT]))
     return smooth(filled, smoothing).withColumnRenamed("value", "unemployment_rate")
 
 
 def unemployment_year_effects(spark: SparkSession, source: Source) -> DataFrame:
-    """Split unemployment into each economy's own level and a yearly effect shared by all."""
+    """Tell an economy's own level of unemployment from the ups and downs that all share.
+
+    A plain mean would flatter an economy whose series happens to cover good years. Here levels and
+    year effects are fitted together; ``fitted_rate`` is their sum.
+    """
     return split_levels_and_years(read_panel(spark, source, [UNEMPLOYMENT]))

@@ -33,7 +33,11 @@ PROJECT_TOTALS = "project_totals"
 def stream_latest_indicators(
     spark: SparkSession, source: Source, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep the newest value per indicator, country and year current from exported lines."""
+    """Maintain the newest value per indicator, country and year as exported lines arrive.
+
+    The time of extraction decides, not that of arrival, so a late line never overwrites a newer
+    value. Unreadable lines go to a table of their own.
+    """
     job = StreamJob("latest_indicators", spark, source, output, pace)
     lines = job.read(INDICATOR_LINES)
     newest = released_readings(lines, Countries.read(spark, source))
@@ -85,7 +89,10 @@ def stream_fact_indicators(
 def stream_project_totals(
     spark: SparkSession, source: Source, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep project counts and investment per country and approval year current."""
+    """Maintain the totals per country and approval year as project rows arrive.
+
+    They always equal ``project_totals`` over the rows so far; a batch writes only those it changes.
+    """
     job = StreamJob("project_totals", spark, source, output, pace)
     totals = total_projects(stage_projects(job.read(RAW_PROJECTS), Countries.read(spark, source)))
     return job.keep_current(PROJECT_TOTALS, totals, ["country_code", "approval_year"])

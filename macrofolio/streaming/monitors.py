@@ -18,7 +18,11 @@ from macrofolio.streaming.runner import CATCH_UP, Pace, StreamJob
 def stream_audit_by_day(
     spark: SparkSession, source: Source, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Watch the volume and quality of each source by load day, to spot a broken sync."""
+    """Maintain counts of all, incomplete and rejected rows per source and day of loading.
+
+    A broken sync shows as a day that is unlike the others. A late row counts on the day of its
+    stamp.
+    """
     job = StreamJob("audit_by_day", spark, source, output, pace)
     findings = stack(
         job.read(rules.table).select(
@@ -42,7 +46,10 @@ def stream_audit_by_day(
 def stream_duplicate_ids(
     spark: SparkSession, source: Source, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Run the uniqueness test on project ids continuously; an id is never forgotten."""
+    """Maintain the list of project ids that were loaded more than once.
+
+    An id is never forgotten, so two rows are duplicates however far apart they arrive.
+    """
     job = StreamJob("duplicate_ids", spark, source, output, pace)
     repeated = (
         job.read(RAW_PROJECTS)
@@ -82,11 +89,11 @@ def stream_sync_sessions(
     pace: Pace = CATCH_UP,
     gap_minutes: int = 30,
 ) -> DataFrame:
-    """Reconstruct each source's sync runs from load stamps, with their duration and size.
+    """Tell each source's syncs apart by the pauses between load stamps, and size them.
 
-    A session window would send all rows of a source to one task. Rows are instead counted per
-    slot of ``gap_minutes``, inside which no session can end, and sessions are joined from the
-    slots, of which there are 48 a day by default however many rows arrive.
+    A session window would send all rows of a source to one task. Rows are instead counted per slot
+    of ``gap_minutes``, inside which no session can end, and sessions are joined from the slots, of
+    which there are 48 a day by default however many rows arrive.
     """
     name = f"sync_slots_{gap_minutes}_minutes"
     job = StreamJob(name, spark, source, output, pace)

@@ -29,7 +29,11 @@ def indicator_streams(job: StreamJob) -> RawRows:
 def stream_land_and_stage_projects(
     spark: SparkSession, source: Source, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Land and clean project documents as they arrive; a record delivered again appears once."""
+    """Append typed project rows to a stored table as their documents arrive.
+
+    A record that is delivered again, however much later, appears once. Unreadable documents go to a
+    table of their own.
+    """
     job = StreamJob("land_and_stage_projects", spark, source, output, pace)
     countries = Countries.read(spark, source)
 
@@ -47,7 +51,10 @@ def stream_land_and_stage_projects(
 def stream_stage_indicators(
     spark: SparkSession, source: Source, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Clean both indicator sources as raw rows arrive, appending to the two staging tables."""
+    """Append to ``stg_cpi`` and ``stg_unemployment`` as raw rows arrive.
+
+    Returns both tables stacked, with the ``indicator`` in front.
+    """
     job = StreamJob("stage_indicators", spark, source, output, pace)
     job.append_all(
         stage_indicators(indicator_streams(job), Countries.read(spark, source)),
