@@ -34,7 +34,7 @@ def _add_options(parser: argparse.ArgumentParser, job: Callable[..., DataFrame])
             "--source",
             action="append",
             required=True,
-            help="a folder of input tables, or catalog:DATABASE; repeat it to search several",
+            help="a folder, catalog:DATABASE or prepared:FOLDER; repeat it to search several",
         )
     if "output" in parameters:
         parser.add_argument("--output", required=True, help="the folder of the job's tables")
@@ -64,7 +64,12 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in JOBS.items():
         purpose = inspect.getdoc(job)
-        command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
+        command = commands.add_parser(
+            name,
+            help=purpose.splitlines()[0],
+            description=purpose,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         _add_options(command, job)
     return parser
 

@@ -2,20 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A quantile's rank is off by at most the group's size divided by this.
-_QUANTILE_ACCURACY = 2000
-
-
-def approximate_quantiles(value: Column | str, quantiles: Mapping[str, float]) -> list[Column]:
-    """Named quantiles from one mergeable sketch, whose size barely grows with the group."""
-    estimates = F.percentile_approx(value, list(quantiles.values()), _QUANTILE_ACCURACY)
-    return [estimates[at].alias(name) for at, name in enumerate(quantiles)]
-
 
 def varies(value: Column | str) -> Column:
     """Whether a group has two different values; exact, unlike a test on the variance."""

@@ -8,14 +8,13 @@ level (coarsened exact matching), so surges are never paired with single economi
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from macrofolio.functions.statistics import array_median, clip
 from macrofolio.models.current import current_projects
 from macrofolio.models.marts import COUNTRY_YEAR
 from macrofolio.models.panel import economy_years, measures_as_rows, read_panel
-from macrofolio.operators.frames import named
 from macrofolio.operators.joins import Lookup
 from macrofolio.portfolio.investment import yearly_investment
 from macrofolio.sources.readers import Source
@@ -51,28 +50,32 @@ def find_surges(projects: DataFrame, factor: float, horizon: int) -> DataFrame:
 
 
 def _changes(panel: DataFrame, horizon: int) -> DataFrame:
-    """Per economy, year and outcome: its median over the years ``before`` and ``after``."""
+    """Per economy, year and outcome: its median over the years ``before`` and ``after``.
+
+    ``earlier`` is that of the years before those. A median needs most of its years.
+    """
     outcomes = measures_as_rows(panel).where(F.col("measure").isin(*OUTCOMES))
     series = Window.partitionBy("country_code", "measure").orderBy("year")
-    spans = {"before": series.rangeBetween(-horizon, -1), "after": series.rangeBetween(1, horizon)}
-    value = clip(F.col("value"), -_OUTCOME_LIMIT, _OUTCOME_LIMIT)
+    spans = {
+        "earlier": series.rangeBetween(-2 * horizon, -horizon - 1),
+        "before": series.rangeBetween(-horizon, -1),
+        "after": series.rangeBetween(1, horizon),
+    }
+    values = F.collect_list(clip(F.col("value"), -_OUTCOME_LIMIT, _OUTCOME_LIMIT))
     return (
-        outcomes.select(
-            *COUNTRY_YEAR,
-            "measure",
-            *[F.sort_array(F.collect_list(value).over(span)).alias(n) for n, span in spans.items()],
-        )
-        .where(F.least(F.size("before"), F.size("after")) > horizon // 2)
-        .withColumns({name: array_median(F.col(name)) for name in spans})
+        outcomes.withColumns({n: F.sort_array(values.over(span)) for n, span in spans.items()})
+        .withColumns({n: F.when(F.size(n) > horizon // 2, array_median(F.col(n))) for n in spans})
+        .dropna(subset=["before", "after"])
         .withColumn("band", F.floor(F.asinh("before") / _BAND_WIDTH))
+        .drop("value")
     )
 
 
 def _control_changes(changes: DataFrame, surges: DataFrame, horizon: int) -> DataFrame:
-    """The mean change per outcome, year and band among economies untouched by a surge.
+    """The mean changes per outcome, year and band among the countries untouched by a surge.
 
-    A null band stands for all bands together. A local area, coded ``<country>-<number>``, is
-    touched by the surges of its country.
+    A null band stands for all bands together. Local areas, coded ``<country>-<number>``, share
+    their country's surges and shocks, so together with it they count as one control.
     """
     year = F.col("year")
     touched = surges.select(
@@ -81,18 +84,46 @@ def _control_changes(changes: DataFrame, surges: DataFrame, horizon: int) -> Dat
         F.lit(True).alias("touched"),
     ).distinct()
     located = changes.withColumn("country", F.substring_index("country_code", "-", 1))
-    change = F.col("after") - F.col("before")
+    country = ["measure", "year", "country"]
     return (
         Lookup(touched, ["country", "year"])
         .attach(located)
         .where(F.col("touched").isNull())
-        .groupingSets([["measure", "year", "band"], ["measure", "year"]], "measure", "year", "band")
+        .groupingSets([[*country, "band"], country], *country, "band")
+        .agg(
+            F.avg(F.col("after") - F.col("before")).alias("change"),
+            F.avg(F.col("before") - F.col("earlier")).alias("run_up"),
+        )
+        .groupBy("measure", "year", F.col("band").alias("control_band"))
         .agg(
             F.count("*").alias("controls"),
-            F.avg(change).alias("control_change"),
-            F.stddev_samp(change).alias("control_spread"),
+            F.avg("change").alias("control_change"),
+            F.stddev_samp("change").alias("control_spread"),
+            F.avg("run_up").alias("control_run_up"),
+        )
+    )
+
+
+def _pooled(effects: DataFrame) -> DataFrame:
+    """One row per outcome, over all surges. The error allows for surges of a country to agree."""
+    total, surges, countries = F.col("total"), F.col("surges"), F.count("*")
+    mean = F.sum(total) / F.sum(surges)
+    scatter = F.sum(total**2) - 2 * mean * F.sum(total * surges) + mean**2 * F.sum(surges**2)
+    variance = F.try_divide(F.abs(scatter) * countries, countries - 1) / F.sum(surges) ** 2
+    return (
+        effects.groupBy("measure", "country_code")
+        .agg(
+            F.count("*").alias("surges"),
+            F.sum("effect").alias("total"),
+            F.count("placebo").alias("placebos"),
+            F.sum("placebo").alias("placebo_total"),
+        )
+        .groupBy("measure")
+        .agg(
+            mean.alias("mean_effect"),
+            F.sqrt(variance).alias("mean_std_error"),
+            F.try_divide(F.sum("placebo_total"), F.sum("placebos")).alias("mean_placebo"),
         )
-        .withColumnRenamed("band", "control_band")
     )
 
 
@@ -101,7 +132,8 @@ def surge_effects(projects: DataFrame, panel: DataFrame, factor: float, horizon:
 
     ``matched`` is false where the surge's band had too few controls and all of that year's were
     used. ``std_error`` is how far an economy without a surge would stray from its controls.
-    ``mean_effect`` and ``mean_std_error`` pool all surges of the outcome.
+    ``placebo`` is the same comparison for the years that led up to the surge; far from 0, it
+    warns that the two were drifting apart anyway.
     """
     surges = checkpoint(find_surges(projects, factor, horizon))
     changes = checkpoint(_changes(panel, horizon))
@@ -130,14 +162,11 @@ def surge_effects(projects: DataFrame, panel: DataFrame, factor: float, horizon:
             "control_change",
             (F.col("after") - F.col("before") - F.col("control_change")).alias("effect"),
             (F.col("control_spread") * F.sqrt(1 + 1 / F.col("controls"))).alias("std_error"),
+            (F.col("before") - F.col("earlier") - F.col("control_run_up")).alias("placebo"),
         )
     )
-    pooled: dict[str, Column] = {
-        "mean_effect": F.avg("effect"),
-        "mean_std_error": F.stddev_samp("effect") / F.sqrt(F.count("*")),
-    }
-    per_outcome = effects.groupBy("measure").agg(*named(pooled))
-    return effects.join(F.broadcast(per_outcome), "measure").select(*effects.columns, *pooled)
+    pooled = F.broadcast(_pooled(effects))
+    return effects.join(pooled, "measure").select(*effects.columns, *pooled.drop("measure").columns)
 
 
 def investment_causal_effect(

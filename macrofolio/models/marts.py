@@ -6,6 +6,8 @@ multiplies with its partners; ``models.current`` holds the deduplicated alternat
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,19 +16,19 @@ from macrofolio.functions.economics import is_active, percent_change, simple_ris
 from macrofolio.functions.numbers import round_half_away
 from macrofolio.functions.text import normalize, surrogate_key
 from macrofolio.models.countries import Countries
-from macrofolio.models.rules import CPI, UNEMPLOYMENT
+from macrofolio.models.rules import CPI, UNEMPLOYMENT, IndicatorRules
 from macrofolio.models.staging import (
     one_indicator,
+    stage_indicator,
     stage_indicators,
     stage_projects,
-    staged_indicator,
     staged_projects,
 )
-from macrofolio.operators.hot_keys import find_hot_keys
+from macrofolio.operators.hot_keys import find_hot_keys, probe_of
 from macrofolio.operators.joins import Lookup, skew_join
 from macrofolio.operators.ordered import OrderedScan
 from macrofolio.settings import RUN_YEAR, TRAILING_YEARS
-from macrofolio.sources.readers import RawRows, Source, read_raw
+from macrofolio.sources.readers import RawRows, Source, read_raw, read_table
 from macrofolio.sources.schemas import RAW_PROJECTS
 from macrofolio.sources.scratch import checkpoint
 from macrofolio.sources.warehouse import Warehouse
@@ -65,15 +67,20 @@ def has_approval_year() -> Column:
     return F.length("approval_year") == 4
 
 
-def pair_indicators(unemployment: DataFrame, cpi: DataFrame) -> DataFrame:
-    """Both staged indicators side by side; a row without a partner stays, with a null."""
+def _fact_sides(unemployment: DataFrame, cpi: DataFrame) -> tuple[DataFrame, DataFrame]:
     stamp = F.col("loaded_at")
-    paired = skew_join(
+    return (
         unemployment.select(*country_year(), "unemployment_rate", stamp.alias("rate_stamp")),
         cpi.select(*country_year(), "cpi_value", stamp.alias("cpi_stamp")),
-        COUNTRY_YEAR,
-        "full",
     )
+
+
+def pair_indicators(
+    unemployment: DataFrame, cpi: DataFrame, probes: Sequence[DataFrame] | None = None
+) -> DataFrame:
+    """Both staged indicators side by side; a row without a partner stays, with a null."""
+    rates, prices = _fact_sides(unemployment, cpi)
+    paired = skew_join(rates, prices, COUNTRY_YEAR, "full", probes and _fact_sides(*probes))
     never = F.lit(NEVER_LOADED).cast("timestamp_ntz")
     stamps = [F.coalesce(side, never) for side in ("rate_stamp", "cpi_stamp")]
     return paired.select(
@@ -96,7 +103,7 @@ def pair_stacked(inputs: DataFrame) -> DataFrame:
     return pair_indicators(one_indicator(inputs, UNEMPLOYMENT), one_indicator(inputs, CPI))
 
 
-def annual_inflation(cpi: DataFrame, run_year: int) -> DataFrame:
+def annual_inflation(cpi: DataFrame, run_year: int, probe: DataFrame | None = None) -> DataFrame:
     """Each recent staged price row against the row before it in its country's history.
 
     That row may lie across a gap, or in the same year if the year was loaded more than once.
@@ -106,7 +113,7 @@ def annual_inflation(cpi: DataFrame, run_year: int) -> DataFrame:
         keys=["country_code"],
         order=["year", undated, "record_date", "loaded_at", "cpi_value", "country_name"],
         previous={"cpi_anterior": F.col("cpi_value")},
-    ).apply(cpi, find_hot_keys(cpi, ["country_code"]))
+    ).apply(cpi, find_hot_keys(cpi, ["country_code"], probe))
     change = percent_change(F.col("cpi_value"), F.col("cpi_anterior"))
     return history.where(year_number(F.col("year")) >= run_year - TRAILING_YEARS).select(
         "country_name",
@@ -170,6 +177,14 @@ def risk_from_raw(raw: RawRows, countries: Countries, within: Lookup | None = No
     return country_risk(facts, by_year, countries)
 
 
+def _staged_with_probe(
+    spark: SparkSession, source: Source, rules: IndicatorRules
+) -> tuple[DataFrame, DataFrame]:
+    """A staged indicator, and a probe of it that does not have to parse every row."""
+    raw, countries = read_table(spark, source, rules.table), Countries.read(spark, source)
+    return stage_indicator(raw, rules, countries), stage_indicator(probe_of(raw), rules, countries)
+
+
 def fact_financial_indicators(
     spark: SparkSession, source: Source, output: str | None = None
 ) -> DataFrame:
@@ -178,9 +193,9 @@ def fact_financial_indicators(
     A reading without a partner stays, with a null. Repeated readings multiply: two rates and three
     prices of one year give six rows. ``loaded_at`` is the later of the two stamps.
     """
-    facts = pair_indicators(
-        staged_indicator(spark, source, UNEMPLOYMENT), staged_indicator(spark, source, CPI)
-    )
+    rates, rate_probe = _staged_with_probe(spark, source, UNEMPLOYMENT)
+    prices, price_probe = _staged_with_probe(spark, source, CPI)
+    facts = pair_indicators(rates, prices, (rate_probe, price_probe))
     return Warehouse(spark, output).write(INDICATOR_FACTS, facts)
 
 
@@ -193,7 +208,8 @@ def mart_annual_inflation(
     and ``inflacion_anual_pct`` the change in percent, to two decimals. The returned rows are sorted
     by country, newest year first.
     """
-    inflation = annual_inflation(staged_indicator(spark, source, CPI), run_year)
+    prices, probe = _staged_with_probe(spark, source, CPI)
+    inflation = annual_inflation(prices, run_year, probe)
     stored = Warehouse(spark, output).write(INFLATION_MART, inflation)
     # The last sort key lets the rows of one huge country-year spread over several tasks.
     return stored.orderBy("country_code", F.desc("year"), "_metadata.row_index")

@@ -29,12 +29,24 @@ class HotKeys:
     rows: float
 
 
-def weighted_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A sample of the keys, in which ``_rows`` adds up to an estimate of each key's size."""
+def _sampling_rate(spark: SparkSession) -> float:
     # A join key is too large once both sides have the square root of a task's rows; the rate
     # is such that a key of this size is seen about thirty times.
-    rate = min(1.0, 30 / math.sqrt(settings.rows_per_task(rows.sparkSession)))
-    return rows.select(*keys, F.lit(1 / rate).alias("_rows")).sample(rate, seed=0)
+    return min(1.0, 30 / math.sqrt(settings.rows_per_task(spark)))
+
+
+def probe_of(rows: DataFrame) -> DataFrame:
+    """The rows from which key sizes are estimated.
+
+    Operators draw it themselves. Where their input is costly and made row by row, it is cheaper
+    to draw it beforehand, put it through the same steps and pass it in.
+    """
+    return rows.sample(_sampling_rate(rows.sparkSession), seed=0)
+
+
+def weighted_keys(probe: DataFrame, keys: Sequence[str], weight: str = "_rows") -> DataFrame:
+    """The keys of a probe, with a ``weight`` that adds up to an estimate of each key's size."""
+    return probe.select(*keys, F.lit(1 / _sampling_rate(probe.sparkSession)).alias(weight))
 
 
 def heaviest(sizes: DataFrame) -> HotKeys | None:
@@ -52,9 +64,12 @@ def heaviest(sizes: DataFrame) -> HotKeys | None:
     return HotKeys(table, sum(row["_rows"] for row in found))
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
+def find_hot_keys(
+    rows: DataFrame, keys: Sequence[str], probe: DataFrame | None = None
+) -> HotKeys | None:
     """The keys with more rows than one task should handle, if any."""
-    return heaviest(weighted_keys(rows, keys).groupBy(*keys).agg(F.sum("_rows").alias("_rows")))
+    weighted = weighted_keys(probe_of(rows) if probe is None else probe, keys)
+    return heaviest(weighted.groupBy(*keys).agg(F.sum("_rows").alias("_rows")))
 
 
 def max_pieces(spark: SparkSession) -> int:

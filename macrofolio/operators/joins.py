@@ -8,7 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from macrofolio import settings
-from macrofolio.operators.hot_keys import HotKeys, heaviest, max_pieces, weighted_keys, with_serial
+from macrofolio.operators.hot_keys import (
+    HotKeys,
+    heaviest,
+    max_pieces,
+    probe_of,
+    weighted_keys,
+    with_serial,
+)
 from macrofolio.sources.scratch import checkpoint
 
 
@@ -44,7 +51,13 @@ class Lookup:
         return self.attach(rows, "inner").select(rows.columns)
 
 
-def skew_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def skew_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    probes: Sequence[DataFrame] | None = None,
+) -> DataFrame:
     """An ``inner``, ``left``, ``right`` or ``full`` join that spreads hot keys over many tasks.
 
     Adaptive execution does not split full outer joins, and it judges skew by a join's input,
@@ -52,7 +65,8 @@ def skew_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str)
     a left row goes to every cell of one grid row and a right row to every cell of one grid
     column, so each match is made in exactly one cell. Without hot keys this is a plain join.
     """
-    hot = _hot_join_keys(left, right, keys)
+    left_probe, right_probe = probes or (probe_of(left), probe_of(right))
+    hot = _hot_join_keys(left_probe, right_probe, keys)
     if hot is None:
         return left.join(right, list(keys), how)
 
@@ -76,14 +90,9 @@ def skew_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str)
 
 
 def _hot_join_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> HotKeys | None:
-    """The keys that produce too many joined rows, with the estimated size of either side."""
-    both = (
-        weighted_keys(left, keys)
-        .withColumnRenamed("_rows", "_left")
-        .unionByName(
-            weighted_keys(right, keys).withColumnRenamed("_rows", "_right"),
-            allowMissingColumns=True,
-        )
+    """From two probes, the keys that give too many joined rows, with the size of either side."""
+    both = weighted_keys(left, keys, "_left").unionByName(
+        weighted_keys(right, keys, "_right"), allowMissingColumns=True
     )
     sides = [F.greatest(F.sum(side), F.lit(1.0)).alias(side) for side in ("_left", "_right")]
     sizes = both.dropna(subset=list(keys)).groupBy(*keys).agg(*sides)

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from macrofolio.functions.economics import is_active, percent_change
 from macrofolio.functions.numbers import is_finite, share
-from macrofolio.functions.statistics import approximate_quantiles
 from macrofolio.models.current import current_projects
 from macrofolio.models.marts import COUNTRY_YEAR
 from macrofolio.models.panel import economy_years
 from macrofolio.models.staging import staged_projects
 from macrofolio.operators.frames import named
+from macrofolio.operators.sketches import approximate_quantiles
 from macrofolio.sources.readers import Source
 
 _SHARE_TIE = 1e-12
@@ -110,11 +110,9 @@ def concentration(projects: DataFrame) -> DataFrame:
 def cost_quantiles(staged: DataFrame) -> DataFrame:
     """The estimated median, ninetieth and ninety-ninth percentile of each country's costs."""
     quantiles = {"p50_cost": 0.5, "p90_cost": 0.9, "p99_cost": 0.99}
-    return (
-        staged.where(is_finite("total_cost_usd"))
-        .groupBy("country_code")
-        .agg(F.count("*").alias("projects"), *approximate_quantiles("total_cost_usd", quantiles))
-    )
+    finite = staged.where(is_finite("total_cost_usd"))
+    estimates = approximate_quantiles(finite, ["country_code"], "total_cost_usd", quantiles)
+    return estimates.withColumnRenamed("count", "projects")
 
 
 def investment_cube(spark: SparkSession, source: Source) -> DataFrame:

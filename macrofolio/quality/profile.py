@@ -8,25 +8,25 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macrofolio.operators.frames import record, stack
-from macrofolio.sources.readers import Source, read_raw
+from macrofolio.operators.frames import literal_rows, record, stack
+from macrofolio.operators.sketches import by_lane
+from macrofolio.sources.readers import RawRows, Source, read_raw
+from macrofolio.sources.schemas import RAW_TABLES, RawTable
 
+_COLUMN = ["source", "column_name"]
 # 2**15 HyperLogLog registers give a standard error of 0.6%.
 _REGISTER_BITS = 15
 
 
-def _profile(
-    spark: SparkSession, source: Source, aggregates: Callable[[Column], dict[str, Column]]
-) -> DataFrame:
-    """One row per raw text column, with the aggregates computed on it."""
-    return stack(
-        rows.agg(
-            F.array(
-                *[record(column_name=F.lit(c), **aggregates(F.col(c))) for c in table.text_columns]
-            ).alias("columns")
-        ).select(F.lit(table.name).alias("source"), F.inline("columns"))
-        for table, rows in read_raw(spark, source).items()
-    )
+def _sketch_columns(raw: RawRows, aggregates: Callable[[Column], dict[str, Column]]) -> DataFrame:
+    """Several rows per raw text column, each with the aggregates of a part of its values."""
+
+    def sketch(table: RawTable, rows: DataFrame) -> DataFrame:
+        columns = [record(column_name=F.lit(c), **aggregates(F.col(c))) for c in table.text_columns]
+        parts = by_lane(rows).agg(F.array(*columns).alias("columns"))
+        return parts.select(F.lit(table.name).alias("source"), F.inline("columns"))
+
+    return stack(sketch(table, rows) for table, rows in raw.items())
 
 
 def approx_distinct_profile(spark: SparkSession, source: Source) -> DataFrame:
@@ -38,34 +38,48 @@ def approx_distinct_profile(spark: SparkSession, source: Source) -> DataFrame:
     def aggregates(text: Column) -> dict[str, Column]:
         # The sketch would skip empty strings, so it is given hashes instead.
         hashed = F.when(text.isNotNull(), F.xxhash64(text))
-        return {"non_null_rows": F.count(text), "sketch": F.hll_sketch_agg(hashed, _REGISTER_BITS)}
-
-    # A merged sketch estimates from its registers alone, so row order and repeats do not matter.
-    estimate = F.hll_sketch_estimate(F.hll_union("sketch", "sketch"))
-    return _profile(spark, source, aggregates).select(
-        "source", "column_name", "non_null_rows", estimate.alias("approx_distinct")
+        return {"rows": F.count(text), "sketch": F.hll_sketch_agg(hashed, _REGISTER_BITS)}
+
+    # A part without rows per column, so that an empty table still lists its columns.
+    declared = [(table.name, name, 0) for table in RAW_TABLES for name in table.text_columns]
+    listed = literal_rows(spark, declared, "source string, column_name string, rows bigint")
+    # Once merged with itself, even a lone sketch estimates from its registers alone, so that the
+    # order of the rows does not matter.
+    merged = F.hll_union(F.hll_union_agg("sketch"), F.hll_union_agg("sketch"))
+    return (
+        _sketch_columns(read_raw(spark, source), aggregates)
+        .unionByName(listed, allowMissingColumns=True)
+        .groupBy(_COLUMN)
+        .agg(
+            F.sum("rows").alias("non_null_rows"),
+            F.hll_sketch_estimate(merged).alias("approx_distinct"),
+        )
     )
 
 
 def approx_frequent_values(
     spark: SparkSession, source: Source, min_share: float = 0.002
 ) -> DataFrame:
-    """Find the values that dominate each raw column: placeholders, header text and hot keys.
+    """List each raw column's commonest values, among which placeholders and hot keys show.
 
     Every value in more than ``min_share`` of a table's rows is listed, and none in less than
     half that share. Counts are off by less than an eighth of that share of the rows.
     """
     # A frequent-items sketch that tracks m values miscounts by less than 3.5 / m of the rows.
-    listed, tracked = math.ceil(2 / min_share), math.ceil(28 / min_share)
+    listed, tracked = F.lit(math.ceil(2 / min_share)), F.lit(math.ceil(28 / min_share))
 
     def aggregates(text: Column) -> dict[str, Column]:
-        frequent = F.call_function("approx_top_k", text, F.lit(listed), F.lit(tracked))
-        return {"table_rows": F.count("*"), "frequent": frequent}
+        sketch = F.call_function("approx_top_k_accumulate", text, tracked)
+        return {"rows": F.count("*"), "sketch": sketch}
 
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
+    frequent = F.call_function("approx_top_k_estimate", F.col("sketch"), listed)
     return (
-        _profile(spark, source, aggregates)
-        .select("*", F.inline("frequent").alias("raw_value", "approx_rows"))
+        _sketch_columns(read_raw(spark, source), aggregates)
+        .groupBy(_COLUMN)
+        .agg(F.sum("rows").alias("table_rows"), merged.alias("sketch"))
+        .select("*", F.inline(frequent).alias("raw_value", "approx_rows"))
         .where(F.col("raw_value").isNotNull())
         .where(F.col("approx_rows") > 0.75 * min_share * F.col("table_rows"))
-        .select("source", "column_name", "raw_value", "approx_rows")
+        .select(*_COLUMN, "raw_value", "approx_rows")
     )

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macrofolio.functions.statistics import approximate_quantiles
 from macrofolio.models.panel import (
     country_year_panel,
     economy_years,
@@ -16,6 +15,7 @@ from macrofolio.models.panel import (
 from macrofolio.operators.hot_keys import find_hot_keys
 from macrofolio.operators.joins import skew_join
 from macrofolio.operators.ordered import OrderedScan
+from macrofolio.operators.sketches import approximate_quantiles
 from macrofolio.sources.readers import Source
 from macrofolio.sources.scratch import checkpoint
 
@@ -73,9 +73,9 @@ def rank_by_risk(panel: DataFrame) -> DataFrame:
 
 def yearly_bands(panel: DataFrame) -> DataFrame:
     """The estimated tenth, fiftieth and ninetieth percentile of each measure in each year."""
-    bands = approximate_quantiles("value", {"p10": 0.1, "p50": 0.5, "p90": 0.9})
-    by_year = measures_as_rows(panel).groupBy("year", "measure")
-    return by_year.agg(F.count("*").alias("economies"), *bands)
+    quantiles = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
+    bands = approximate_quantiles(measures_as_rows(panel), ["year", "measure"], "value", quantiles)
+    return bands.withColumnRenamed("count", "economies")
 
 
 def rolling_volatility(spark: SparkSession, source: Source, years: int = 5) -> DataFrame:

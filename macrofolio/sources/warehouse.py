@@ -7,6 +7,9 @@ Every write goes to a new folder and takes effect when the table's journal lists
 
 A job that stops midway therefore leaves the earlier contents readable, and a job may read the
 table that it is replacing. Nothing is deleted here; see :meth:`Warehouse.folders`.
+
+Every 32 appends or upserts are merged into one folder, every 32 of those again, and so on. A
+table thus keeps few folders, and a small change never causes all of it to be rewritten.
 """
 
 from __future__ import annotations
@@ -33,15 +36,17 @@ class Version:
     """If given, a key's rows in a later folder supersede its rows in earlier ones."""
     batch_id: int | None = None
     """The last micro-batch taken in, for a table that a stream maintains."""
+    changes: int = 0
+    """The appends or upserts since the table last was a single folder."""
 
 
 class Warehouse:
     """The tables under one root folder; without a root, a new one in the checkpoint folder."""
 
-    def __init__(self, spark: SparkSession, root: str | None = None, max_upserts: int = 32):
+    def __init__(self, spark: SparkSession, root: str | None = None, merge_every: int = 32):
         self.spark = spark
         self.root = qualify(spark, root or new_folder(spark))
-        self._max_upserts = max_upserts
+        self._merge_every = merge_every
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table's contents, and return them as stored."""
@@ -64,18 +69,15 @@ class Warehouse:
     ) -> None:
         """Replace all stored rows of the keys that occur in ``rows``, and add the new keys.
 
-        Only the given rows are written. After ``max_upserts`` changes the table is rewritten
-        as one folder, so reading stays cheap. A batch already taken in is skipped.
+        Only the given rows are written. A batch that the table has already taken in is skipped.
         """
-        version = self._extend(name, rows, list(keys), batch_id)
-        if len(version.folders) > self._max_upserts:
-            self.compact(name)
+        self._extend(name, rows, list(keys), batch_id)
 
     def compact(self, name: str) -> str:
         """Make the table one plain Parquet folder that any tool can read, and return its path."""
         version = self.version(name)
         if len(version.folders) != 1:
-            version = replace(version, folders=[self._store(name, self._rows(name, version))])
+            version = replace(self._merge_last(name, version, len(version.folders)), changes=0)
             self._commit(name, version)
         return self._paths(name, version.folders)[0]
 
@@ -117,16 +119,25 @@ class Warehouse:
         rows.write.parquet(f"{self.root}/{name}/{folder}")
         return folder
 
-    def _extend(self, name: str, rows: DataFrame, keys: list[str], batch_id: int | None) -> Version:
+    def _extend(self, name: str, rows: DataFrame, keys: list[str], batch_id: int | None) -> None:
         current = self.version(name)
         if None not in (batch_id, current.batch_id) and batch_id <= current.batch_id:
-            return current
+            return
         if len(current.folders) > 1 and keys != current.keys:
             raise ValueError(f"{name} is kept by keys {current.keys}, not {keys}")
         folder = self._store(name, rows.select(StructType.fromJson(current.schema).names))
-        version = Version(current.schema, [*current.folders, folder], keys, batch_id)
+        changes = current.changes + 1 if current.folders else 0
+        version = Version(current.schema, [*current.folders, folder], keys, batch_id, changes)
+        while changes and changes % self._merge_every == 0:
+            version = self._merge_last(name, version, self._merge_every)
+            changes //= self._merge_every
         self._commit(name, version)
-        return version
+
+    def _merge_last(self, name: str, version: Version, count: int) -> Version:
+        """Rewrite the last ``count`` folders as one."""
+        last = replace(version, folders=version.folders[-count:])
+        merged = self._store(name, self._rows(name, last))
+        return replace(version, folders=[*version.folders[:-count], merged])
 
     def _rows(self, name: str, version: Version) -> DataFrame:
         schema = StructType.fromJson(version.schema)

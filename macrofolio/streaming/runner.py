@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from macrofolio.sources import files
 from macrofolio.sources.readers import Source, stream_table
 from macrofolio.sources.schemas import Table
 from macrofolio.sources.scratch import cached
@@ -53,7 +54,7 @@ class StreamJob:
         self, name: str, spark: SparkSession, source: Source, output: str | None, pace: Pace
     ):
         self.warehouse = Warehouse(spark, output)
-        self._name = name
+        self._progress = f"{self.warehouse.root}/_streams/{name}"
         self._spark = spark
         self._source = source
         self._pace = pace
@@ -84,7 +85,7 @@ class StreamJob:
         writer = (
             rows.writeStream.outputMode(mode)
             .foreachBatch(take_once)
-            .option("checkpointLocation", f"{self.warehouse.root}/_streams/{self._name}")
+            .option("checkpointLocation", self._progress)
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
         )
         with _default_settings(self._spark, _STATE_SETTINGS):
@@ -118,11 +119,17 @@ class StreamJob:
     def _open_table(self, name: str, schema: StructType | str) -> None:
         if not self.warehouse.exists(name):
             self.warehouse.create(name, schema, _BEFORE_FIRST_BATCH)
-        elif self.warehouse.version(name).batch_id is None:
+        last_batch = self.warehouse.version(name).batch_id
+        if last_batch is None:
             raise ValueError(
                 f"{name} in {self.warehouse.root} was written by a batch job;"
                 " a stream would double its rows and needs an output of its own"
             )
+        if last_batch != _BEFORE_FIRST_BATCH and not files.exists(self._spark, self._progress):
+            raise ValueError(
+                f"{name} holds batches, but {self._progress} is gone;"
+                " restore it or start again in a new output"
+            )
 
 
 def first_deliveries(records: DataFrame, id_column: str) -> DataFrame:

@@ -14,8 +14,11 @@ from datetime import datetime, timedelta
 from macrofolio.sources.schemas import RAW_PROJECTS
 from tests.support import MEMBERS, project, reading
 
-ODD_CODES = (None, "", " ", "NULL", "na", "ISO", "cntry_cd", " aa", "xbb ", "\tAA", "ZZ", "XAA")
-ODD_NAMES = (None, "", "valor", " Country_Name", "ALFONIA", "Alfónia ", "Betalya", "Otra 🌍")
+ODD_CODES = (
+    *(None, "", " ", "NULL", "na", "ISO", "cntry_cd"),
+    *(" aa", "xbb\u00a0", "\tAA", "ZZ", "XAA"),
+)
+ODD_NAMES = (None, "", "valor", " Country_Name", "ALFONIA", "Alfo\u0301nia ", "Betalya", "Otra 🌍")
 ODD_NUMBERS = (
     *(None, "", "NA", "valor", "NaN", "-nan", "inf", "-Infinity", "1e999", "0", "-99", "1.", ".5"),
     *("12,5", "1 2,5", "\t7\n", "1.5d", "1_000", "1e2", "1,234,567.89", "US$ 1.234,5", "5%", "٣"),
@@ -31,7 +34,7 @@ ODD_DATES = (
     *("12/31/2020 01:30:00 pm", "1/31/2020 1:30:00 PM", "02/30/2020 12:00:00 AM"),
     *("12/31/2020 13:30:00", "12/31/2020 13:30:00 PM"),
 )
-ODD_LABELS = (None, "", " ", "implementación", "Implementación", "Ａ", "😀")
+ODD_LABELS = (None, "", " ", "implementación", "Implementacio\u0301n", "Ａ", "😀")
 ODD_TITLES = (None, "", " ", " obra\t1 ", "Óbra 1")
 ODD_BODIES = (
     *(None, "", " ", "null", "12", '"text"', "[]", '[{"oper_num": "D1"}]', '{"oper_num": "D1"'),

@@ -40,7 +40,7 @@ def test_the_space_separators_are_those_of_unicode():
 
 
 def test_normalizing_strips_invisible_spaces_but_not_tabs(check):
-    cases = {" aa ": "AA", "  aa　": "AA", "\taa\n": "\tAA\n", " ñ b ": "Ñ B", "  ": ""}
+    cases = {" aa ": "AA", "\u00a0 aa\u3000": "AA", "\taa\n": "\tAA\n", " ñ b ": "Ñ B", "  ": ""}
     check(text.normalize, cases | {None: None})
     check(lambda given: text.normalize(text.normalize(given)), cases)
 
@@ -48,13 +48,13 @@ def test_normalizing_strips_invisible_spaces_but_not_tabs(check):
 def test_header_words_are_recognized_exactly_as_normalizing_would(check):
     check(
         lambda given: text.normalizes_to(given, ["ISO", "A.B"]),
-        {"　iso ": True, "ıſo": True, "İSO": False, "\tISO": False, "AxB": False, None: None},
+        {"\u3000iso ": True, "ıſo": True, "İSO": False, "\tISO": False, "AxB": False, None: None},
     )
 
 
 def test_numbers(check):
     readable = {"1.": 1.0, ".5": 0.5, "\t-2E+03\n": -2000.0, "+inf": INF, "-NaN": NAN, "1e999": INF}
-    unreadable = ("", ".", "NA", "1.5d", "1f", "0x1p3", "1_000", "1,5", "1 2", " 1", "٣", None)
+    unreadable = ("", ".", "NA", "1.5d", "1f", "0x1p3", "1_000", "1,5", "1 2", "\u00a01", "٣", None)
     check(numbers.parse_number, readable | dict.fromkeys(unreadable))
 
 

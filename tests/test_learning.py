@@ -163,6 +163,7 @@ def test_a_planted_effect_is_told_from_a_shock_that_all_share(spark, source_of):
         raw_unemployment=[
             *rates("XAA", 10, -2),
             *rates("XAA-00001", 10, -2),
+            *rates("E0-00001", 10, 0),
             *rates("UNLIKE", 40, 5),
             *[row for control in range(6) for row in rates(f"E{control}", 10, 0)],
         ],
@@ -171,6 +172,7 @@ def test_a_planted_effect_is_told_from_a_shock_that_all_share(spark, source_of):
     assert (found.country_code, found.surge_year) == ("XAA", 2010)
     assert (found.matched, found.controls, found.control_change) == (True, 6, 3.0)
     assert found.effect == found.mean_effect == -2.0
+    assert found.placebo == found.mean_placebo == 0.0
 
 
 @pytest.mark.parametrize(

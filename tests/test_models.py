@@ -16,7 +16,7 @@ LATER = datetime(2025, 9, 1)
 
 def test_projects_need_a_code_and_a_cost(spark, source_of):
     rows = [
-        project("mapped", cntry_cd=" aa ", totl_cost_orig="12,5", loc_cntrprt="2,5"),
+        project("mapped", cntry_cd="\u00a0aa ", totl_cost_orig="12,5", loc_cntrprt="2,5"),
         project("standard code", cntry_cd="xaa", cntry_nm=" as is ", apprvl_dt="01/15/2019"),
         project("day as year", apprvl_dt="2019/01/15"),
         *[project(cntry_cd=code) for code in (None, " ", "null", "NA", "cntry_cd")],

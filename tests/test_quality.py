@@ -112,7 +112,7 @@ def test_profiles_of_empty_tables(spark, source_of):
 
 
 def test_names_are_compared_by_code_point_without_case_or_accents(spark, source_of):
-    wanted = [(" ALFÓNIA", "XAA", 0), ("Betalia🌍🌍", "XBB", 2), ("Beta", None, None)]
+    wanted = [(" ALFO\u0301NIA", "XAA", 0), ("Betalia🌍🌍", "XBB", 2), ("Beta", None, None)]
     rows = [project(cntry_cd="ZZ", cntry_nm=name) for name, _, _ in wanted]
     found = repairs.match_country_names(spark, source_of(raw_projects=rows))
     assert_rows(found.select("country_name", "suggested_code", "distance"), wanted)

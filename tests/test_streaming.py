@@ -93,3 +93,9 @@ def test_a_stream_refuses_a_table_that_a_batch_job_wrote(spark, inbox, output):
     stg_cpi(spark, inbox, output)
     with pytest.raises(ValueError, match="output of its own"):
         staging.stream_stage_indicators(spark, inbox, output)
+
+
+def test_a_stream_refuses_a_table_whose_progress_is_lost(spark, inbox, output):
+    Warehouse(spark, output).create(marts.PROJECT_TOTALS, "country_code string", batch_id=7)
+    with pytest.raises(ValueError, match="is gone"):
+        marts.stream_project_totals(spark, inbox, output)

@@ -16,7 +16,7 @@ SCHEMA = "key string, value int"
 
 @pytest.fixture
 def warehouse(spark, output):
-    return Warehouse(spark, output, max_upserts=3)
+    return Warehouse(spark, output, merge_every=3)
 
 
 @pytest.fixture
@@ -61,8 +61,22 @@ def test_an_upsert_replaces_all_rows_of_its_keys(warehouse, table):
     assert_rows(warehouse.read("t"), wanted)
 
     warehouse.upsert("t", table(), ["key"])
-    (compacted,) = warehouse.folders("t")
-    assert_rows(warehouse.spark.read.parquet(compacted), wanted)
+    assert len(warehouse.folders("t")) == 2
+    assert_rows(warehouse.read("t"), wanted)
+
+    assert [warehouse.compact("t")] == warehouse.folders("t")
+    assert_rows(warehouse.spark.read.parquet(*warehouse.folders("t")), wanted)
+
+
+def test_many_appends_leave_few_folders_and_the_first_as_it_was(warehouse, table):
+    warehouse.write("t", table(("a", 0)))
+    (first,), counts = warehouse.folders("t"), []
+    for number in range(1, 11):
+        warehouse.append("t", table(("a", number)))
+        counts.append(len(warehouse.folders("t")))
+    assert counts == [2, 3, 2, 3, 4, 3, 4, 5, 2, 3]
+    assert warehouse.folders("t")[0] == first
+    assert_rows(warehouse.read("t"), [("a", number) for number in range(11)])
 
 
 def test_a_replayed_batch_is_skipped(warehouse, table):
