@@ -1,6 +1,7 @@
 """The command line: ``python -m macrofolio JOB --source FOLDER [--output FOLDER] [options]``.
 
-A job's options are the parameters of its function. The exit status is 1 if an audit fails.
+A job's options are the parameters of its function. The exit status is 1 if an input is missing
+or fails a check; the report of a failed audit is still shown or stored.
 """
 
 from __future__ import annotations
@@ -13,10 +14,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from macrofolio.errors import BadInput
 from macrofolio.jobs import JOBS
-from macrofolio.models.staging import UnreadableDate
-from macrofolio.quality.audit import AuditFailed
-from macrofolio.quality.drift import SchemaDrift
 from macrofolio.session import open_session
 from macrofolio.sources.warehouse import Warehouse
 from macrofolio.streaming.runner import CATCH_UP, Pace
@@ -34,7 +33,7 @@ def _add_options(parser: argparse.ArgumentParser, job: Callable[..., DataFrame])
             "--source",
             action="append",
             required=True,
-            help="a folder, catalog:DATABASE or prepared:FOLDER; repeat it to search several",
+            help="FOLDER, catalog:DATABASE, TABLE=FILE or prepared:FOLDER; may be repeated",
         )
     if "output" in parameters:
         parser.add_argument("--output", required=True, help="the folder of the job's tables")
@@ -86,13 +85,18 @@ def main(argv: Sequence[str] | None = None) -> int:
         options["pace"] = Pace(options.pop("files_per_batch"), options.pop("interval"))
 
     spark = open_session(f"macrofolio {name}")
+
+    def hand_over(result: DataFrame) -> None:
+        if store_in:
+            Warehouse(spark, store_in).write(name, result)
+        else:
+            result.show(50, truncate=40)
+
     try:
-        result = JOBS[name](spark, **options)
-    except (AuditFailed, SchemaDrift, UnreadableDate) as finding:
-        log.error("%s", finding)
+        hand_over(JOBS[name](spark, **options))
+    except BadInput as refusal:
+        if refusal.report is not None:
+            hand_over(refusal.report)
+        log.error("%s", refusal)
         return 1
-    if store_in:
-        Warehouse(spark, store_in).write(name, result)
-    else:
-        result.show(50)
     return 0

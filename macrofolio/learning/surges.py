@@ -165,6 +165,7 @@ def surge_effects(projects: DataFrame, panel: DataFrame, factor: float, horizon:
             (F.col("before") - F.col("earlier") - F.col("control_run_up")).alias("placebo"),
         )
     )
+    # One row per outcome.
     pooled = F.broadcast(_pooled(effects))
     return effects.join(pooled, "measure").select(*effects.columns, *pooled.drop("measure").columns)
 

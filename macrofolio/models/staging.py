@@ -11,6 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from macrofolio.errors import BadInput
 from macrofolio.functions.numbers import parse_number
 from macrofolio.models.countries import Countries
 from macrofolio.models.rules import (
@@ -27,7 +28,7 @@ from macrofolio.sources.schemas import LOAD_STAMP
 from macrofolio.sources.warehouse import Warehouse
 
 
-class UnreadableDate(ValueError):
+class UnreadableDate(BadInput):
     """Strict staging met a date that it cannot read."""
 
 

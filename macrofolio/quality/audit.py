@@ -8,10 +8,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from macrofolio.operators.frames import named, record, stack
+from macrofolio.errors import BadInput
+from macrofolio.operators.frames import literal_rows, named, record, stack
 from macrofolio.sources.readers import RawRows, Source, read_raw, read_table
 from macrofolio.sources.schemas import LOAD_STAMP, RAW_CPI, RAW_PROJECTS, RAW_UNEMPLOYMENT, RawTable
-from macrofolio.sources.scratch import checkpoint
 
 
 @dataclass(frozen=True)
@@ -29,13 +29,13 @@ EXPECTATIONS = {
 }
 
 
-class AuditFailed(RuntimeError):
+class AuditFailed(BadInput):
     """The sources break at least one test; ``failed`` holds those rows of the report."""
 
-    def __init__(self, failed: Sequence[Row]):
+    def __init__(self, failed: Sequence[Row], report: DataFrame):
         self.failed = list(failed)
         findings = (f"{t.test} on {t.source}.{t.column_name}: {t.failures}" for t in failed)
-        super().__init__(f"the source audit failed ({'; '.join(findings)})")
+        super().__init__(f"the source audit failed ({'; '.join(findings)})", report)
 
 
 def first_null_column(table: RawTable) -> Column:
@@ -88,27 +88,23 @@ def audit_report(raw: RawRows) -> DataFrame:
     return stack(_audit_table(table, rows) for table, rows in raw.items())
 
 
-def failed_tests(report: DataFrame) -> list[Row]:
-    """The rows of an audit report that did not pass."""
-    return [test for test in report.collect() if not test.passed]
-
-
-def require_passed(report: DataFrame) -> None:
-    """The gate in front of a build: raise :class:`AuditFailed` if any test failed."""
-    if failed := failed_tests(report):
-        raise AuditFailed(failed)
+def require_passed(report: DataFrame) -> DataFrame:
+    """The gate in front of a build: evaluate a report, and raise :class:`AuditFailed` on a miss."""
+    tests = report.collect()
+    evaluated = literal_rows(report.sparkSession, tests, report.schema)
+    if failed := [test for test in tests if not test.passed]:
+        raise AuditFailed(failed, evaluated)
+    return evaluated
 
 
 def audit_sources(spark: SparkSession, source: Source, enforce: bool = False) -> DataFrame:
-    """Run the uniqueness and not-null tests on the raw sources.
+    """Test that project ids are unique, and that ids and countries are never null.
 
+    There is one row per test. Its ``failures`` are null rows, or ids that occur more than once.
     With ``enforce``, which the command line sets, a failing test raises :class:`AuditFailed`.
     """
     report = audit_report(read_raw(spark, source))
-    if enforce:
-        report = checkpoint(report)
-        require_passed(report)
-    return report
+    return require_passed(report) if enforce else report
 
 
 def audit_duplicate_ids(spark: SparkSession, source: Source) -> DataFrame:

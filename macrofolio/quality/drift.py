@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from macrofolio.errors import BadInput
 from macrofolio.functions.numbers import commas_as_dots, is_number
 from macrofolio.functions.text import PLACEHOLDERS, normalize
 from macrofolio.operators.frames import record, stack
@@ -28,7 +29,7 @@ CONTENT_CLASSES = ("null", "placeholder", "header", "number", "text")
 LABEL_COLUMNS = ("cntry_cd", "publc_sts_nm", "sector_nm", "opertyp_nm", "envmntl_clssfctn_cd")
 
 
-class SchemaDrift(RuntimeError):
+class SchemaDrift(BadInput):
     """A raw table lacks a declared column, or stores it as another type."""
 
 
@@ -137,8 +138,9 @@ def weekly_label_drift(raw: DataFrame) -> DataFrame:
 
 
 def audit_column_types(spark: SparkSession, source: Source, enforce: bool = False) -> DataFrame:
-    """Check that each raw column is stored as declared, and count what content it holds.
+    """Test that the raw columns are stored as declared, and sort their values into kinds.
 
+    Each row counts as the first that fits: null, placeholder, header, number or other text.
     With ``enforce``, which the command line sets, a missing or retyped column (the load stamp
     too) raises :class:`SchemaDrift`.
     """
@@ -148,11 +150,12 @@ def audit_column_types(spark: SparkSession, source: Source, enforce: bool = Fals
         for table, rows in stored.items()
         for name, problem in drifted_columns(table, rows.schema).items()
     ]
+    report = stack(classify_columns(table, rows) for table, rows in stored.items())
     if problems and enforce:
-        raise SchemaDrift("; ".join(problems))
+        raise SchemaDrift("; ".join(problems), report)
     for problem in problems:
         log.error("%s", problem)
-    return stack(classify_columns(table, rows) for table, rows in stored.items())
+    return report
 
 
 def audit_document_schema(spark: SparkSession, source: Source) -> DataFrame:

@@ -4,7 +4,8 @@ A *source* is one location, or several that are searched in order. A location is
 
 * a folder with a file or folder ``<table>.parquet``, ``.orc``, ``.json`` or ``.csv``,
 * the output folder of an earlier job, such as an import,
-* ``catalog:<database>``, for tables in any catalog that the session is configured with, or
+* ``catalog:<database>``, for tables in any catalog that the session is configured with,
+* ``<table>=<file>`` or ``<table>=catalog:<name>``, for one table that goes by another name, or
 * ``prepared:<folder>``, the output of ``prepare_analysis_tables``, whose tables then take the
   place of cleaning and deduplicating the raw rows again.
 """
@@ -19,9 +20,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from macrofolio.errors import BadInput
 from macrofolio.sources import files
 from macrofolio.sources.members import DEFAULT_MEMBERS
-from macrofolio.sources.schemas import COUNTRY_MAPPING, RAW_TABLES, RawTable, Table
+from macrofolio.sources.schemas import COUNTRY_MAPPING, INPUTS, RAW_TABLES, RawTable, Table
 from macrofolio.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -46,7 +48,7 @@ _FORMAT_OPTIONS: dict[str, dict[str, str]] = {
 }
 
 
-class MissingTable(FileNotFoundError):
+class MissingTable(BadInput):
     """No location of a source holds the table."""
 
 
@@ -54,21 +56,36 @@ def _locations(source: Source) -> Sequence[str]:
     return [source] if isinstance(source, str) else source
 
 
+def _candidates(location: str, table: Table) -> list[tuple[str, str]]:
+    """The ways in which a location may hold a table, in the terms of :func:`_locate`."""
+    name, _, place = location.partition("=")
+    if place and name in INPUTS:
+        if name != table.name:
+            return []
+        if place.startswith(_CATALOG):
+            return [("catalog", place.removeprefix(_CATALOG))]
+        return [(kind, place) for kind in _FORMAT_OPTIONS if place.endswith(f".{kind}")]
+    if location.startswith(_CATALOG):
+        return [("catalog", f"{location.removeprefix(_CATALOG)}.{table.name}")]
+    folder = location.removeprefix(_PREPARED).rstrip("/")
+    as_files = [(kind, f"{folder}/{table.name}.{kind}") for kind in _FORMAT_OPTIONS]
+    return [*as_files, ("warehouse", folder)]
+
+
 def _locate(spark: SparkSession, source: Source, table: Table) -> tuple[str, str]:
     """How the table is stored (a file format, ``warehouse`` or ``catalog``), and where."""
+
+    def is_there(kind: str, place: str) -> bool:
+        if kind == "catalog":
+            return spark.catalog.tableExists(place)
+        if kind == "warehouse":
+            return Warehouse(spark, place).exists(table.name)
+        return files.exists(spark, place)
+
     for location in _locations(source):
-        if location.startswith(_CATALOG):
-            name = f"{location.removeprefix(_CATALOG)}.{table.name}"
-            if spark.catalog.tableExists(name):
-                return "catalog", name
-            continue
-        folder = location.removeprefix(_PREPARED)
-        for file_format in _FORMAT_OPTIONS:
-            path = f"{folder.rstrip('/')}/{table.name}.{file_format}"
-            if files.exists(spark, path):
-                return file_format, path
-        if Warehouse(spark, folder).exists(table.name):
-            return "warehouse", folder
+        for kind, place in _candidates(location, table):
+            if is_there(kind, place):
+                return kind, place
     raise MissingTable(f"no table {table.name} in {source}")
 
 

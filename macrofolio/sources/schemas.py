@@ -98,3 +98,8 @@ COUNTRY_MAPPING = Table(
 )
 PROJECT_DOCUMENTS = Table("project_documents", _feed_schema("record_id", "body"))
 INDICATOR_LINES = Table("indicator_lines", _feed_schema("line_id", "dataset", "line"))
+
+INPUTS = {
+    table.name: table
+    for table in (*RAW_TABLES, COUNTRY_MAPPING, PROJECT_DOCUMENTS, INDICATOR_LINES)
+}

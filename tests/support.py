@@ -19,22 +19,12 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from macrofolio.sources import schemas
 from macrofolio.sources.files import Journal
+from macrofolio.sources.schemas import INPUTS
 from macrofolio.specs import spec_sql
 
 Rows = DataFrame | Iterable[Sequence]
 
-TABLES = {
-    table.name: table
-    for table in (
-        *schemas.RAW_TABLES,
-        schemas.COUNTRY_MAPPING,
-        schemas.PROJECT_DOCUMENTS,
-        schemas.INDICATOR_LINES,
-    )
-}
-
 # All countries, projects and figures in the tests are made up.
 MEMBERS = [("AA", "XAA", "Alfónia"), ("BB", "XBB", "Betalia"), ("CC", "XCC", "Gamora del Sur")]
 LOADED = datetime(2025, 3, 1)
@@ -83,14 +73,14 @@ def series(code: str, first_year: int, values: Iterable[float | None]) -> list[t
 
 
 def arrow_table(name: str, rows: Iterable[Sequence]) -> pa.Table:
-    schema = to_arrow_schema(TABLES[name].schema)
+    schema = to_arrow_schema(INPUTS[name].schema)
     return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
 
 
 def write_source(folder: Path, **tables: Iterable[Sequence]) -> str:
     """Write all input tables; those not given are empty, and the mapping lists ``MEMBERS``."""
     folder.mkdir(parents=True, exist_ok=True)
-    for name, rows in (dict.fromkeys(TABLES, ()) | {"country_mapping": MEMBERS} | tables).items():
+    for name, rows in (dict.fromkeys(INPUTS, ()) | {"country_mapping": MEMBERS} | tables).items():
         pq.write_table(arrow_table(name, rows), folder / f"{name}.parquet")
     return str(folder)
 
@@ -111,7 +101,7 @@ def plan_of(result: DataFrame, mode: str = "simple") -> str:
 def run_sql(source: str, sql: str) -> duckdb.DuckDBPyRelation:
     """Run a statement in an in-process DuckDB, with the source's tables as views."""
     connection = duckdb.connect()
-    for name in TABLES:
+    for name in INPUTS:
         path = Path(source, f"{name}.parquet")
         files = path / "*.parquet" if path.is_dir() else path
         connection.read_parquet(str(files)).create_view(name)

@@ -44,9 +44,12 @@ def test_a_stream_catches_up_and_ends(spark, source_of, output):
     assert Warehouse(spark, output).read("project_totals").count() == 1
 
 
-def test_findings_set_the_exit_status(source_of, output):
+def test_findings_set_the_exit_status(spark, source_of, output):
     clean = source_of(raw_projects=[project()])
     dirty = source_of(raw_projects=[project(None)], raw_cpi=[reading("XAA", 2020, 1, "ayer")])
     assert main(["audit_sources", "--source", clean]) == 0
-    assert main(["audit_sources", "--source", dirty]) == 1
+    assert main(["audit_sources", "--source", output]) == 1
     assert main(["stg_cpi", "--source", dirty, "--output", output, "--strict"]) == 1
+    assert main(["audit_sources", "--source", dirty, "--output", output]) == 1
+    report = Warehouse(spark, output).read("audit_sources")
+    assert_rows(report.groupBy("passed").count(), [(True, 4), (False, 1)])

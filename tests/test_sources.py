@@ -54,6 +54,16 @@ def test_tables_are_read_from_a_catalog(spark):
     assert_rows(readers.read_table(spark, "catalog:landing", RAW_CPI), READINGS)
 
 
+def test_a_table_may_go_by_another_name(spark, source_of, tmp_path):
+    rows = literal_rows(spark, READINGS, RAW_CPI.schema)
+    rows.write.orc(f"{tmp_path}/day=1/prices.orc")
+    rows.createOrReplaceTempView("prices")
+    for place in (f"{tmp_path}/day=1/prices.orc", "catalog:prices"):
+        source = [f"raw_cpi={place}", source_of()]
+        assert_rows(readers.read_table(spark, source, RAW_CPI), READINGS)
+        assert readers.read_table(spark, source, INDICATOR_LINES).isEmpty()
+
+
 def test_the_first_location_that_has_a_table_wins(spark, source_of, tmp_path):
     locations = [str(tmp_path), source_of(raw_cpi=READINGS), source_of()]
     assert_rows(readers.read_table(spark, locations, RAW_CPI), READINGS)
