@@ -53,6 +53,9 @@ RISK_SCHEMA = (
 
 COUNTRY_YEAR = ("country_code", "year")
 
+# What the project totals are made of. Unlike a mean, these can be added up from parts.
+PROJECT_SUMS = ("rows", "ids", "cost", "active")
+
 # The load stamp that a fact row assumes for an indicator it lacks.
 NEVER_LOADED = "1900-01-01"
 
@@ -124,25 +127,39 @@ def annual_inflation(cpi: DataFrame, run_year: int, probe: DataFrame | None = No
     )
 
 
-def total_projects(projects: DataFrame) -> DataFrame:
-    """Counts and costs of staged projects by country and approval year; also for streams."""
+def project_sums(projects: DataFrame, *further_keys: Column) -> DataFrame:
+    """The :data:`PROJECT_SUMS` of staged projects by country and approval ``year``."""
     return (
         projects.where(has_approval_year())
-        .groupBy(*country_year("approval_year"))
+        .groupBy(*country_year("approval_year"), *further_keys)
         .agg(
-            F.count("project_id").alias("total_projects_bid"),
-            F.sum("total_cost_usd").alias("total_investment_bid"),
-            F.avg("total_cost_usd").alias("avg_project_cost_bid"),
-            F.count_if(is_active(F.col("status"))).alias("active_projects"),
+            F.count("*").alias("rows"),
+            F.count("project_id").alias("ids"),
+            F.sum("total_cost_usd").alias("cost"),
+            F.count_if(is_active(F.col("status"))).alias("active"),
         )
-        .withColumnRenamed("year", "approval_year")
     )
 
 
-def member_totals(projects: DataFrame, countries: Countries) -> DataFrame:
-    """The members' project totals, under the ``year`` by which they meet the facts."""
-    totals = countries.only_members(total_projects(projects))
-    return totals.withColumnRenamed("approval_year", "year")
+def as_totals(sums: DataFrame) -> DataFrame:
+    """The sums of each country-year, as the marts report them."""
+    return sums.select(
+        *COUNTRY_YEAR,
+        F.col("ids").alias("total_projects_bid"),
+        F.col("cost").alias("total_investment_bid"),
+        (F.col("cost") / F.col("rows")).alias("avg_project_cost_bid"),
+        F.col("active").alias("active_projects"),
+    )
+
+
+def total_projects(projects: DataFrame) -> DataFrame:
+    """Counts and costs of staged projects by country and approval year; also for streams."""
+    return as_totals(project_sums(projects)).withColumnRenamed("year", "approval_year")
+
+
+def member_totals(projects: DataFrame, countries: Countries) -> Lookup:
+    """The members' project totals, ready to be joined to the facts."""
+    return Lookup(countries.only_members(as_totals(project_sums(projects))), COUNTRY_YEAR)
 
 
 def member_readings(raw: RawRows, countries: Countries) -> DataFrame:
@@ -163,18 +180,15 @@ def country_risk(facts: DataFrame, totals: Lookup, countries: Countries) -> Data
     )
 
 
-def risk_from_raw(raw: RawRows, countries: Countries, within: Lookup | None = None) -> DataFrame:
-    """The risk mart in one pass over each raw table, optionally ``within`` some country-years."""
-    readings = member_readings(raw, countries)
-    totals = member_totals(stage_projects(raw[RAW_PROJECTS], countries), countries)
-    if within is not None:
-        readings, totals = within.restrict(readings), within.restrict(totals)
-    facts, by_year = together(
-        readings.sparkSession,
-        lambda: pair_stacked(checkpoint(readings)),
-        lambda: Lookup(totals, COUNTRY_YEAR),
+def risk_from_raw(raw: RawRows, countries: Countries) -> DataFrame:
+    """The risk mart without stored staging or fact tables, in one pass over each raw table."""
+    projects = stage_projects(raw[RAW_PROJECTS], countries)
+    facts, totals = together(
+        projects.sparkSession,
+        lambda: pair_stacked(checkpoint(member_readings(raw, countries))),
+        lambda: member_totals(projects, countries),
     )
-    return country_risk(facts, by_year, countries)
+    return country_risk(facts, totals, countries)
 
 
 def _staged_with_probe(

@@ -29,7 +29,6 @@ from macrofolio.models.staging import (
     stage_projects,
 )
 from macrofolio.operators.frames import literal_rows, stack
-from macrofolio.operators.joins import Lookup
 from macrofolio.settings import RUN_YEAR
 from macrofolio.sources.readers import RawRows, Source, read_raw
 from macrofolio.sources.schemas import COUNTRY_MAPPING
@@ -70,10 +69,8 @@ def build_marts(
     def facts() -> DataFrame:
         return warehouse.write(marts.INDICATOR_FACTS, marts.pair_indicators(unemployment, cpi))
 
-    def totals() -> Lookup:
-        return Lookup(marts.member_totals(staged[PROJECTS.model], countries), marts.COUNTRY_YEAR)
-
     def risk_and_its_inputs() -> None:
+        totals = partial(marts.member_totals, staged[PROJECTS.model], countries)
         _, stored_facts, by_year = together(warehouse.spark, dimension, facts, totals)
         warehouse.write(marts.RISK_MART, marts.country_risk(stored_facts, by_year, countries))
 

@@ -1,63 +1,100 @@
-"""Bringing the stored risk mart up to date without rebuilding it."""
+"""Bringing the stored risk mart up to date without reading the old raw rows again.
+
+Beside the mart lie its ingredients, by day of loading: the members' indicator readings and their
+project sums. A refresh adds those of the new raw rows, and recomputes from the ingredients only
+the country-years that gained any.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from macrofolio.models import marts
 from macrofolio.models.countries import Countries
-from macrofolio.models.marts import (
-    COUNTRY_YEAR,
-    RISK_MART,
-    member_readings,
-    member_totals,
-    risk_from_raw,
-)
+from macrofolio.models.marts import COUNTRY_YEAR, RISK_MART
 from macrofolio.models.staging import stage_projects
 from macrofolio.operators.frames import stack
 from macrofolio.operators.joins import Lookup
+from macrofolio.sources.files import Journal
 from macrofolio.sources.readers import RawRows, Source, read_raw
 from macrofolio.sources.schemas import LOAD_STAMP, RAW_PROJECTS
 from macrofolio.sources.warehouse import Warehouse
+from macrofolio.steps import together
 
 DEFAULT_CUTOFF = "2025-11-24"
 
+READINGS = "risk_readings_by_day"
+SUMS = "risk_project_sums_by_day"
+
+Ingredients = dict[str, DataFrame]
+
+
+def _ingredients(raw: RawRows, loaded: Column, countries: Countries) -> Ingredients:
+    """The ingredients from the raw rows whose stamp meets a condition, which the scans apply."""
+    chosen = {table: rows.where(loaded) for table, rows in raw.items()}
+    load_day = F.col("loaded_at").cast("date").alias("load_day")
+    sums = marts.project_sums(stage_projects(chosen[RAW_PROJECTS], countries), load_day)
+    return {
+        READINGS: marts.member_readings(chosen, countries).select("*", load_day),
+        SUMS: countries.only_members(sums),
+    }
 
-def _split_at(raw: RawRows, cutoff: str) -> tuple[RawRows, RawRows]:
-    """The rows loaded before the cutoff, and the others. The scans skip files by their stamps."""
-    is_old = F.col(LOAD_STAMP) < F.lit(cutoff).cast("timestamp_ntz")
-    return (
-        {table: rows.where(is_old) for table, rows in raw.items()},
-        {table: rows.where(~is_old) for table, rows in raw.items()},
-    )
 
+def _store(ingredients: Ingredients, warehouse: Warehouse) -> Ingredients:
+    writes = [partial(warehouse.write, name, rows) for name, rows in ingredients.items()]
+    return dict(zip(ingredients, together(warehouse.spark, *writes)))
 
-def _affected_years(arrivals: RawRows, countries: Countries) -> DataFrame:
-    """The members' country-years to which any of the rows contributes."""
-    totals = member_totals(stage_projects(arrivals[RAW_PROJECTS], countries), countries)
-    contributions = (member_readings(arrivals, countries), totals)
-    return stack(rows.select(*COUNTRY_YEAR) for rows in contributions).distinct()
+
+def _risk(ingredients: Ingredients, countries: Countries) -> DataFrame:
+    over_all_days = [F.sum(name).alias(name) for name in marts.PROJECT_SUMS]
+    sums = ingredients[SUMS].groupBy(*COUNTRY_YEAR).agg(*over_all_days)
+    totals = Lookup(marts.as_totals(sums), COUNTRY_YEAR)
+    return marts.country_risk(marts.pair_stacked(ingredients[READINGS]), totals, countries)
+
+
+def _affected(ingredients: Ingredients, first_day: date) -> Lookup:
+    """The country-years that have ingredients from ``first_day`` on, marked ``refreshed``."""
+    new = (rows.where(F.col("load_day") >= first_day) for rows in ingredients.values())
+    years = stack(rows.select(*COUNTRY_YEAR) for rows in new).distinct()
+    return Lookup(years.withColumn("refreshed", F.lit(True)), COUNTRY_YEAR)
 
 
 def refresh_risk_mart(
     spark: SparkSession, source: Source, output: str | None = None, cutoff: str = DEFAULT_CUTOFF
 ) -> DataFrame:
-    """Bring the stored risk mart up to date after new syncs, with the result of a full rebuild.
+    """Take the raw rows loaded since the day ``cutoff`` into the stored risk mart.
 
-    The raw tables only grow, so just the country-years with rows loaded at or after ``cutoff``
-    are recomputed and written. Returns the whole mart, with those rows marked ``refreshed``.
+    The raw tables only grow, so this gives what a full rebuild would. Returns the whole mart,
+    with the rows that were replaced marked ``refreshed``.
 
     The stored mart must reflect all rows stamped before the cutoff; choose it early enough to
-    cover rows that arrived late. An output without a mart first gets one as of the cutoff.
+    cover rows that arrived late. An output without a mart first gets one as of the cutoff. The
+    older raw rows are read only then, and after another job has written the mart.
     """
     raw, countries = read_raw(spark, source), Countries.read(spark, source)
     warehouse = Warehouse(spark, output)
-    earlier, arrivals = _split_at(raw, cutoff)
-    if not warehouse.exists(RISK_MART):
-        warehouse.write(RISK_MART, risk_from_raw(earlier, countries))
+    refreshes = Journal(spark, f"{warehouse.root}/_refreshes")
+    first_day = date.fromisoformat(cutoff)
+    is_old = F.col(LOAD_STAMP) < F.lit(first_day).cast("timestamp_ntz")
+
+    if refreshes.latest() != {"mart_version": warehouse.version_number(RISK_MART)}:
+        earlier = _store(_ingredients(raw, is_old, countries), warehouse)
+        if not warehouse.exists(RISK_MART):
+            warehouse.write(RISK_MART, _risk(earlier, countries))
+
+    extended = {
+        name: warehouse.read(name).where(F.col("load_day") < first_day).unionByName(arrived)
+        for name, arrived in _ingredients(raw, ~is_old, countries).items()
+    }
+    stored = _store(extended, warehouse)
+    affected = _affected(stored, first_day)
+    needed = {name: affected.restrict(rows) for name, rows in stored.items()}
+    warehouse.upsert(RISK_MART, _risk(needed, countries), COUNTRY_YEAR)
+    refreshes.add({"mart_version": warehouse.version_number(RISK_MART)})
 
-    changed = _affected_years(arrivals, countries).withColumn("refreshed", F.lit(True))
-    affected = Lookup(changed, COUNTRY_YEAR)
-    warehouse.upsert(RISK_MART, risk_from_raw(raw, countries, within=affected), COUNTRY_YEAR)
     mart = warehouse.read(RISK_MART)
     return affected.attach(mart).select(*mart.columns, "refreshed").fillna(False, ["refreshed"])

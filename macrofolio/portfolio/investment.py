@@ -68,6 +68,7 @@ def costliest(projects: DataFrame, count: int) -> DataFrame:
     """The ``count`` costliest projects of each country-year, with their share of its total.
 
     Each task keeps only its own top rows before the shuffle, so no country-year is gathered.
+    Spark does so for a ``count`` of up to 1,000.
     """
     cost = F.col("total_cost_usd")
     by_cost = Window.partitionBy(*COUNTRY_YEAR).orderBy(cost.desc(), "project_id")

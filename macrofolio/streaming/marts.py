@@ -58,10 +58,19 @@ def stream_latest_indicators(
     return job.warehouse.read(LATEST_INDICATORS)
 
 
+def _touched_by(inputs: DataFrame, batch_id: int) -> DataFrame:
+    """All stored rows of the country-years that occur in one batch."""
+    touched = inputs.where(F.col("batch_id") == batch_id).select(*COUNTRY_YEAR)
+    # The files are sorted by year, so the scan skips the years outside this range.
+    first, last = touched.agg(F.min("year"), F.max("year")).first()
+    in_range = inputs.where(F.col("year").between(F.lit(first), F.lit(last)))
+    return Lookup(touched.distinct(), COUNTRY_YEAR).restrict(in_range)
+
+
 def stream_fact_indicators(
     spark: SparkSession, source: Source, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep the country-year fact table current from two indicator streams.
+    """Maintain the fact table as price and unemployment rows arrive, in any order.
 
     A join of streams cannot take back a lone row when its partner arrives. So staged rows are
     kept in a table, and each batch rebuilds the country-years that it touches from that table.
@@ -74,11 +83,11 @@ def stream_fact_indicators(
         return rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
 
     def take_batch(batch: DataFrame, batch_id: int) -> None:
-        warehouse.append(FACT_INPUTS, numbered(batch, batch_id), batch_id)
+        by_year = batch.sortWithinPartitions("year")
+        warehouse.append(FACT_INPUTS, numbered(by_year, batch_id), batch_id)
         inputs = warehouse.read(FACT_INPUTS)
         if batch_id > 0:
-            touched = inputs.where(F.col("batch_id") == batch_id).select(*COUNTRY_YEAR).distinct()
-            inputs = Lookup(touched, COUNTRY_YEAR).restrict(inputs)
+            inputs = _touched_by(inputs, batch_id)
         warehouse.upsert(INDICATOR_FACTS, pair_stacked(inputs), COUNTRY_YEAR, batch_id)
 
     tables = {FACT_INPUTS: numbered(staged, 0).schema, INDICATOR_FACTS: FACT_SCHEMA}

@@ -9,7 +9,13 @@ from pathlib import Path
 import pytest
 
 from macrofolio.jobs import JOBS
-from macrofolio.models.marts import INDICATOR_FACTS, INFLATION_MART, MARTS, RISK_MART
+from macrofolio.models.marts import (
+    INDICATOR_FACTS,
+    INFLATION_MART,
+    MARTS,
+    RISK_MART,
+    mart_country_financial_risk,
+)
 from macrofolio.models.staging import UnreadableDate
 from macrofolio.plans import build, gates, landing, merges, publishing, refresh, runs
 from macrofolio.quality.audit import AuditFailed
@@ -191,6 +197,21 @@ def test_a_refresh_writes_only_the_affected_years(spark, source_of, output, ware
     assert rows_of(spark.read.parquet(warehouse.folders(RISK_MART)[-1]), "year") == [("2020",)]
 
 
+def test_a_refresh_reads_old_raw_rows_only_after_a_rebuild(spark, source_of, output):
+    def investment(*raw_projects: tuple) -> list[tuple]:
+        source = source_of(**RAW | {"raw_projects": raw_projects})
+        mart = refresh.refresh_risk_mart(spark, source, output)
+        return rows_of(mart.where("year = '2020'"), "total_investment_bid", "avg_project_cost_bid")
+
+    new = project(None, LATER, totl_cost_orig="40")
+    assert investment(project()) == [(100.0, 100.0)]
+    assert investment(new) == [(140.0, 70.0)]
+
+    corrected = [project(), project("overlooked")]
+    mart_country_financial_risk(spark, source_of(**RAW | {"raw_projects": corrected}), output)
+    assert investment(*corrected, new) == [(240.0, 80.0)]
+
+
 @pytest.fixture(scope="module")
 def prepared(spark, messy_source, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("prepared"))

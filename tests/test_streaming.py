@@ -65,7 +65,9 @@ def test_a_lone_fact_row_is_replaced_when_its_partner_arrives(spark, inbox, outp
     deliver(inbox, "raw_cpi", [reading("XAA", 2020, 100)])
     assert_rows(marts.stream_fact_indicators(spark, inbox, output)[measures], [(None, 100.0)])
     deliver(inbox, "raw_unemployment", [reading("AA", 2020, 5)])
-    assert_rows(marts.stream_fact_indicators(spark, inbox, output)[measures], [(5.0, 100.0)])
+    deliver(inbox, "raw_unemployment", [reading("AA", 2020, "a batch of nothing but junk")])
+    facts = marts.stream_fact_indicators(spark, inbox, output, Pace(files_per_batch=1))
+    assert_rows(facts[measures], [(5.0, 100.0)])
 
 
 def test_a_late_line_neither_overwrites_nor_is_quarantined_twice(spark, inbox, output):
