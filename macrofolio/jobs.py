@@ -75,6 +75,7 @@ from macrofolio.series.prices import high_inflation_episodes, rebase_cpi, splice
 from macrofolio.series.risk import approx_indicator_bands, risk_ranking, rolling_volatility
 from macrofolio.series.subannual import (
     annual_mean_unemployment,
+    check_annual_prices,
     monthly_inflation,
     seasonally_adjust_cpi,
 )
@@ -151,6 +152,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         monthly_inflation,
         seasonally_adjust_cpi,
         annual_mean_unemployment,
+        check_annual_prices,
         interpolate_series,
         rolling_volatility,
         high_inflation_episodes,

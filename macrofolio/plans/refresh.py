@@ -2,7 +2,7 @@
 
 Beside the mart lie its ingredients, by day of loading: the members' indicator readings and their
 project sums. A refresh adds those of the new raw rows, and recomputes from the ingredients only
-the country-years that gained any.
+the country-years that gained any. The other rows are copied, so the mart stays one plain folder.
 """
 
 from __future__ import annotations
@@ -63,6 +63,10 @@ def _affected(ingredients: Ingredients, first_day: date) -> Lookup:
     return Lookup(years.withColumn("refreshed", F.lit(True)), COUNTRY_YEAR)
 
 
+def _marked(mart: DataFrame, affected: Lookup) -> DataFrame:
+    return affected.attach(mart).select(*mart.columns, "refreshed").fillna(False, ["refreshed"])
+
+
 def refresh_risk_mart(
     spark: SparkSession, source: Source, output: str | None = None, cutoff: str = DEFAULT_CUTOFF
 ) -> DataFrame:
@@ -93,8 +97,7 @@ def refresh_risk_mart(
     stored = _store(extended, warehouse)
     affected = _affected(stored, first_day)
     needed = {name: affected.restrict(rows) for name, rows in stored.items()}
-    warehouse.upsert(RISK_MART, _risk(needed, countries), COUNTRY_YEAR)
+    kept = _marked(warehouse.read(RISK_MART), affected).where("NOT refreshed").drop("refreshed")
+    mart = warehouse.write(RISK_MART, kept.unionByName(_risk(needed, countries)))
     refreshes.add({"mart_version": warehouse.version_number(RISK_MART)})
-
-    mart = warehouse.read(RISK_MART)
-    return affected.attach(mart).select(*mart.columns, "refreshed").fillna(False, ["refreshed"])
+    return _marked(mart, affected)

@@ -14,6 +14,7 @@ from macrofolio.models.staging import staged_projects
 from macrofolio.operators.frames import named
 from macrofolio.operators.sketches import approximate_quantiles
 from macrofolio.sources.readers import Source
+from macrofolio.sources.scratch import checkpoint
 
 _SHARE_TIE = 1e-12
 
@@ -72,11 +73,13 @@ def costliest(projects: DataFrame, count: int) -> DataFrame:
     """
     cost = F.col("total_cost_usd")
     by_cost = Window.partitionBy(*COUNTRY_YEAR).orderBy(cost.desc(), "project_id")
+    dated = checkpoint(
+        projects.dropna(subset="year").select(*COUNTRY_YEAR, "project_id", "project_name", cost)
+    )
     return (
-        projects.dropna(subset="year")
-        .withColumn("position", F.row_number().over(by_cost))
+        dated.withColumn("position", F.row_number().over(by_cost))
         .where(F.col("position") <= count)
-        .join(yearly_investment(projects), list(COUNTRY_YEAR))
+        .join(yearly_investment(dated), list(COUNTRY_YEAR))
         .select(*COUNTRY_YEAR, "position", "project_id", "project_name", cost, "investment")
         .withColumn("share", share(cost, F.col("investment")))
         .drop("investment")

@@ -10,6 +10,7 @@ from macrofolio.functions.economics import percent_change
 from macrofolio.functions.numbers import is_finite
 from macrofolio.functions.text import matches
 from macrofolio.models.countries import Countries
+from macrofolio.models.current import read_latest
 from macrofolio.models.panel import plausible_index, plausible_rate
 from macrofolio.models.rules import CPI, UNEMPLOYMENT, IndicatorRules
 from macrofolio.models.staging import with_country
@@ -112,6 +113,28 @@ def annual_rates(raw: DataFrame, countries: Countries) -> DataFrame:
     )
 
 
+def compare_with_months(latest: DataFrame, prices: DataFrame, tolerance_pct: float) -> DataFrame:
+    """Each annual price whose twelve months are known, and whether it lies within their range."""
+    months = (
+        prices.groupBy("country_code", "year")
+        .agg(
+            F.count("*").alias("months"),
+            F.min("cpi_value").alias("lowest_month"),
+            F.avg("cpi_value").alias("mean_month"),
+            F.max("cpi_value").alias("highest_month"),
+        )
+        .where(F.col("months") == 12)
+        .drop("months")
+    )
+    slack = 1 + tolerance_pct / 100
+    low, high = F.col("lowest_month") / slack, F.col("highest_month") * slack
+    return (
+        latest.select("country_code", "year", F.col("value").alias("cpi_value"))
+        .join(months, ["country_code", "year"])
+        .withColumn("consistent", F.col("cpi_value").between(low, high))
+    )
+
+
 def _read_monthly_prices(spark: SparkSession, source: Source) -> DataFrame:
     return monthly_prices(read_table(spark, source, CPI.table), Countries.read(spark, source))
 
@@ -142,3 +165,16 @@ def annual_mean_unemployment(spark: SparkSession, source: Source) -> DataFrame:
     """
     raw = read_table(spark, source, UNEMPLOYMENT.table)
     return annual_rates(raw, Countries.read(spark, source))
+
+
+def check_annual_prices(
+    spark: SparkSession, source: Source, tolerance_pct: float = 5.0
+) -> DataFrame:
+    """Test each annual price against the monthly prices of the same year.
+
+    A mean or year-end figure has to lie within the range of its months, give or take
+    ``tolerance_pct`` for revisions. Unlike a comparison with the neighbouring years, this also
+    catches an error in a series' last year, and ``mean_month`` offers a replacement.
+    """
+    latest, prices = read_latest(spark, source, [CPI]), _read_monthly_prices(spark, source)
+    return compare_with_months(latest, prices, tolerance_pct)

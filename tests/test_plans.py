@@ -186,15 +186,16 @@ def test_each_release_is_compared_with_the_series_before_it(spark, source_of, ou
     assert release(2020, 110) == [(2019, 99.0, 99.0, "untouched"), (2020, 110, 110, "confirmed")]
 
 
-def test_a_refresh_writes_only_the_affected_years(spark, source_of, output, warehouse):
+def test_a_refresh_recomputes_only_the_affected_years(spark, source_of, output, warehouse):
     source = source_of(**RAW, raw_unemployment=[reading("XAA", 2020, 5, loaded=LATER)])
-    for _ in range(2):
+    for stored_name in ("Alfónia", "as stored"):
         mart = refresh.refresh_risk_mart(spark, source, output)
         assert_rows(
-            mart.select("year", "unemployment_rate", "total_projects_bid", "refreshed"),
-            [("2019", None, None, False), ("2020", 5.0, 1, True)],
+            mart.select("country_name", "unemployment_rate", "total_projects_bid", "refreshed"),
+            [(stored_name, None, None, False), ("Alfónia", 5.0, 1, True)],
         )
-    assert rows_of(spark.read.parquet(warehouse.folders(RISK_MART)[-1]), "year") == [("2020",)]
+        assert_rows(spark.read.parquet(*warehouse.folders(RISK_MART)), mart.drop("refreshed"))
+        warehouse.write(RISK_MART, mart.drop("refreshed").replace("Alfónia", "as stored"))
 
 
 def test_a_refresh_reads_old_raw_rows_only_after_a_rebuild(spark, source_of, output):

@@ -7,8 +7,8 @@ import random
 import numpy as np
 import pytest
 
-from macrofolio.series import prices, risk, unemployment
-from tests.support import assert_quantiles, assert_rows, grouped, rows_of, run_spec, series
+from macrofolio.series import prices, risk, subannual, unemployment
+from tests.support import assert_quantiles, assert_rows, grouped, reading, rows_of, run_spec, series
 
 
 def test_the_trend_minimizes_the_penalized_squares(spark, messy_source):
@@ -77,6 +77,20 @@ def test_planted_changes_of_base_are_found_in_noisy_series(spark, source_of):
     assert len(found ^ planted) <= 0.03 * len(planted)
 
 
+def test_an_annual_price_must_fit_its_months(spark, source_of):
+    months = [
+        reading("XAA", f"{year}-{month:02d}", 100 + month)
+        for year, count in ((2020, 12), (2021, 11), (2022, 12))
+        for month in range(1, count + 1)
+    ]
+    source = source_of(raw_cpi=months + series("XAA", 2020, [115, 1, 1065]))
+    checked = subannual.check_annual_prices(spark, source)
+    assert_rows(
+        checked.select("year", "mean_month", "consistent"),
+        [(2020, 106.5, True), (2022, 106.5, False)],
+    )
+
+
 def test_the_bands_are_close_to_the_exact_quantiles(spark, medium_source):
     measures = run_spec(medium_source, "panel_measures").select("year, measure, value")
     values = grouped(measures.fetchall(), 2)
