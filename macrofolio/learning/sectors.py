@@ -18,14 +18,25 @@ from macrofolio.sources.scratch import checkpoint
 
 # Counter-examples that every term is assumed to have, so that rare terms are not trusted.
 _DOUBT = 5
-# A term that every name has. It points to the commonest sector, and decides when no other does.
-_ANY_NAME = ""
 
 
 def _terms(words: Column) -> Column:
     """The distinct words and pairs of adjacent words of a name."""
     pairs = F.transform(words, lambda word, at: F.concat_ws(" ", word, F.get(words, at + 1)))
-    return F.array_union(F.array_append(words, _ANY_NAME), pairs)
+    return F.array_union(words, pairs)
+
+
+def _commonest_sector(examples: DataFrame, *keys: str) -> DataFrame:
+    """Per group of examples, its ``predicted_sector`` and the ``reliability`` of that."""
+    return (
+        examples.groupBy(*keys, "sector")
+        .count()
+        .groupBy(*keys)
+        .agg(
+            (F.max("count") / (F.sum("count") + _DOUBT)).alias("reliability"),
+            F.max_by("sector", F.struct("count", "sector")).alias("predicted_sector"),
+        )
+    )
 
 
 def suggest_sectors(projects: DataFrame, first_year: int) -> DataFrame:
@@ -37,24 +48,18 @@ def suggest_sectors(projects: DataFrame, first_year: int) -> DataFrame:
             "project_id", "sector", words.alias("words"), teaches.eqNullSafe(True).alias("teaches")
         )
     )
-    terms = named.withColumn("term", F.explode(_terms(F.col("words"))))
+    terms = named.withColumn("term", F.explode_outer(_terms(F.col("words"))))
 
-    decisions = (
-        terms.where("teaches")
-        .groupBy("term", "sector")
-        .count()
-        .groupBy("term")
-        .agg(
-            (F.max("count") / (F.sum("count") + _DOUBT)).alias("reliability"),
-            F.max_by("sector", F.struct("count", "sector")).alias("predicted_sector"),
-        )
-    )
+    # The commonest sector of all ends the list; a term that is less reliable would never decide.
+    reliability, default = map(F.lit, _commonest_sector(named.where("teaches")).first())
+    decisions = _commonest_sector(terms.where("teaches"), "term")
     return (
-        Lookup(decisions, ["term"])
+        Lookup(decisions.where(F.col("reliability") > reliability), ["term"])
         .attach(terms.where(~F.col("teaches")).select("project_id", "sector", "term"))
         .groupBy("project_id", "sector")
         .agg(F.max(F.struct("reliability", "predicted_sector")).alias("best"))
-        .select("project_id", "sector", "best.predicted_sector")
+        .withColumn("predicted_sector", F.coalesce("best.predicted_sector", default))
+        .drop("best")
     )
 
 

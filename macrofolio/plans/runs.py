@@ -61,7 +61,7 @@ class Run:
         }
 
     def execute(self, resume: bool = False) -> None:
-        """Do all steps, or with ``resume`` those that the last run in this output left open.
+        """Do all steps; with ``resume``, only the open ones if the last run is unfinished.
 
         A step that fails is recorded as such, and its error is raised.
         """
@@ -94,11 +94,11 @@ class Run:
     def _begin(self, resume: bool) -> Record:
         progress = {"run_year": self._run_year, "attempt": 1, "steps": {}}
         earlier = self._journal.latest() if resume else None
-        if earlier is not None:
+        steps = earlier["steps"] if earlier else {}
+        done = {name: step for name, step in steps.items() if step["status"] == "done"}
+        if earlier and done.keys() != self._steps.keys():
             if earlier["run_year"] != self._run_year:
                 raise ValueError(f"the run to resume is for the year {earlier['run_year']}")
-            steps = earlier["steps"].items()
-            done = {name: step for name, step in steps if step["status"] == "done"}
             progress |= {"attempt": earlier["attempt"] + 1, "steps": done}
         self._journal.add(progress)
         return progress
@@ -145,8 +145,10 @@ def run_end_to_end(
     """Take both feeds all the way to published marts: import, audit, build, publish.
 
     Returns the stored risk mart. A failed audit marks the run failed before anything is built and
-    gives no rows; with ``enforce``, which the command line sets, it raises instead. With
-    ``resume``, the steps that the last run in ``output`` finished are not done again.
+    gives no rows; with ``enforce``, which the command line sets, it raises instead.
+
+    With ``resume``, an unfinished run in ``output`` goes on from its first open step. That does not
+    import again, so leave it off after mending a feed that failed the audit.
     """
     warehouse = Warehouse(spark, output)
     try:

@@ -91,7 +91,8 @@ def test_a_second_run_leaves_the_same_tables(spark, source_of, output, warehouse
     assert_rows(runs.run_end_to_end(spark, source, output), FEED_MART)
     first = {name: rows_of(warehouse.read(name)) for name in [*names, publishing.MART_CATALOG]}
 
-    runs.run_end_to_end(spark, source, output, database="dashboards")
+    runs.run_end_to_end(spark, source, output, database="dashboards", resume=True)
+    assert warehouse.version_number("raw_projects") == 2
     assert {name: rows_of(warehouse.read(name)) for name in first} == first
     assert_rows(spark.table(RISK_MART), FEED_MART)
     assert_rows(spark.newSession().table(f"dashboards.{RISK_MART}"), FEED_MART)

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from macrofolio.quality import audit, drift, profile, repairs
+from macrofolio.quality import audit, drift, parsing, profile, repairs
 from macrofolio.specs import spec_sql
 from tests.support import LOADED, assert_rows, grouped, project, reading, rows_of, run_sql
 
@@ -111,6 +111,22 @@ def test_profiles_of_empty_tables(spark, source_of):
     assert rows_of(distinct, "non_null_rows", "approx_distinct") == [(0, 0)] * 25
 
 
+def test_a_code_that_fits_several_members_goes_to_one(spark, source_of):
+    source = source_of(
+        country_mapping=[("ZZ", "XAA", "Standard"), ("xaa", "XB", "Later"), ("XAA", "XC", "Won")],
+        raw_cpi=[reading(" xaa", 2020, 1), reading("xb", 2020, 1)],
+        raw_projects=[project(cntry_cd="xb")],
+    )
+    assert_rows(
+        parsing.harmonize_country_codes(spark, source),
+        [
+            ("raw_cpi", " xaa", "XC", "Won", "bid_code", 1),
+            ("raw_cpi", "xb", "XB", "Later", "iso3_code", 1),
+            ("raw_projects", "xb", "XB", None, "none", 1),
+        ],
+    )
+
+
 def test_names_are_compared_by_code_point_without_case_or_accents(spark, source_of):
     wanted = [(" ALFO\u0301NIA", "XAA", 0), ("Betalia🌍🌍", "XBB", 2), ("Beta", None, None)]
     rows = [project(cntry_cd="ZZ", cntry_nm=name) for name, _, _ in wanted]
