@@ -6,6 +6,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from macrofolio.settings import SHUFFLE_PARTITIONS, is_single_machine
+
 # These affect cost only: results are the same in any time zone and with ANSI mode on or off.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -22,6 +24,12 @@ RECOMMENDED_SETTINGS = {
 def open_session(
     app_name: str = "macrofolio", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or join a session. Master, memory and shuffle width are left to ``spark-submit``."""
+    """Start or join a session. Master, memory and shuffle width are left to ``spark-submit``.
+
+    On a single machine, a shuffle width that nobody has set becomes the number of cores.
+    """
     chosen = {**RECOMMENDED_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
+    spark = SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
+    if is_single_machine(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        spark.conf.set(SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    return spark

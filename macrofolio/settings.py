@@ -14,6 +14,7 @@ RECENT_FROM = RUN_YEAR - TRAILING_YEARS
 
 ROWS_PER_TASK = "spark.macrofolio.rowsPerTask"
 BROADCAST_BYTES = "spark.macrofolio.broadcastBytes"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def rows_per_task(spark: SparkSession) -> int:
@@ -26,6 +27,11 @@ def broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES, str(16 * 1024 * 1024)))
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether all tasks run in this process's own JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The width of a shuffle, which also bounds how far it pays to split a key."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))

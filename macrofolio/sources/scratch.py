@@ -9,6 +9,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from macrofolio.settings import is_single_machine
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 
@@ -20,7 +22,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not is_single_machine(spark):
             raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="macrofolio-")
     if context.getCheckpointDir() is None:

@@ -101,10 +101,9 @@ def plan_of(result: DataFrame, mode: str = "simple") -> str:
 def run_sql(source: str, sql: str) -> duckdb.DuckDBPyRelation:
     """Run a statement in an in-process DuckDB, with the source's tables as views."""
     connection = duckdb.connect()
-    for name in INPUTS:
-        path = Path(source, f"{name}.parquet")
+    for path in Path(source).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
-        connection.read_parquet(str(files)).create_view(name)
+        connection.read_parquet(str(files)).create_view(path.stem)
     return connection.sql(sql)
 
 

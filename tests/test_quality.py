@@ -10,10 +10,23 @@ import pytest
 
 from macrofolio.quality import audit, drift, parsing, profile, repairs
 from macrofolio.specs import spec_sql
-from tests.support import LOADED, assert_rows, grouped, project, reading, rows_of, run_sql
+from tests.support import LOADED, assert_rows, deliver, grouped, project, reading, rows_of, run_sql
 
 
-@pytest.fixture(params=["medium_source", "messy_source"])
+@pytest.fixture(scope="module")
+def varied_source(tmp_path_factory):
+    """Several files with more different codes than a sketch holds, and some near the threshold."""
+    source = str(tmp_path_factory.mktemp("varied"))
+    borderline = [f"B{size}" for size in range(10, 100, 5) for _ in range(size)]
+    for part in range(3):
+        codes = [*borderline, *(f"X{part}-{number}" for number in range(30_000))]
+        deliver(source, "raw_cpi", [reading(code, 2020, None) for code in codes])
+    deliver(source, "raw_unemployment", [reading("", None, None)])
+    deliver(source, "raw_projects", [project()])
+    return source
+
+
+@pytest.fixture(params=["medium_source", "messy_source", "varied_source"])
 def any_source(request):
     return request.getfixturevalue(request.param)
 
