@@ -49,17 +49,22 @@ def rank_by_risk(panel: DataFrame) -> DataFrame:
     levels = rated.groupBy(level).agg(
         F.count("*").alias("tied"), F.count_if(is_member).alias("tied_members")
     )
+    hot = find_hot_keys(rated, ["year"])
     counted = OrderedScan(
         keys=["year"],
         order=[~F.isnan("risk_index"), -F.col("risk_index")],
         running={"so_far": F.col("tied"), "members_so_far": F.col("tied_members")},
-    ).apply(levels, find_hot_keys(rated, ["year"]))
+    ).apply(levels, hot)
+    # Only a hot year can hold a level at which very many economies tie.
+    if hot:
+        placed = skew_join(rated, checkpoint(counted), level, "inner")
+    else:
+        placed = rated.join(counted, level)
     # At most one row per four-digit year.
     economies = F.broadcast(rated.groupBy("year").agg(F.count("*").alias("economies")))
     member_rank = F.col("members_so_far") - F.col("tied_members") + 1
     return (
-        skew_join(rated, checkpoint(counted), level, "inner")
-        .join(economies, "year")
+        placed.join(economies, "year")
         .select(
             "country_code",
             *level,
