@@ -105,13 +105,17 @@ def _control_changes(changes: DataFrame, surges: DataFrame, horizon: int) -> Dat
 
 
 def _pooled(effects: DataFrame) -> DataFrame:
-    """One row per outcome, over all surges. The error allows for surges of a country to agree."""
+    """One row per outcome. The error allows for the surges of one country to agree.
+
+    Unmatched surges are left out: they start from extreme levels, which recede by themselves.
+    """
     total, surges, countries = F.col("total"), F.col("surges"), F.count("*")
     mean = F.sum(total) / F.sum(surges)
     scatter = F.sum(total**2) - 2 * mean * F.sum(total * surges) + mean**2 * F.sum(surges**2)
     variance = F.try_divide(F.abs(scatter) * countries, countries - 1) / F.sum(surges) ** 2
     return (
-        effects.groupBy("measure", "country_code")
+        effects.where("matched")
+        .groupBy("measure", "country_code")
         .agg(
             F.count("*").alias("surges"),
             F.sum("effect").alias("total"),
@@ -167,7 +171,8 @@ def surge_effects(projects: DataFrame, panel: DataFrame, factor: float, horizon:
     )
     # One row per outcome.
     pooled = F.broadcast(_pooled(effects))
-    return effects.join(pooled, "measure").select(*effects.columns, *pooled.drop("measure").columns)
+    columns = [*effects.columns, *pooled.drop("measure").columns]
+    return effects.join(pooled, "measure", "left").select(columns)
 
 
 def investment_causal_effect(

@@ -157,18 +157,21 @@ def test_a_planted_effect_is_told_from_a_shock_that_all_share(spark, source_of):
 
     source = source_of(
         raw_projects=[
-            project(f"P{y}", apprvl_dt=f"{y}-01-01", totl_cost_orig="900" if y == 2010 else "100")
-            for y in years
+            project(f"{code}{year}", cntry_cd=code, apprvl_dt=f"{year}-01-01", totl_cost_orig=cost)
+            for year, cost in (dict.fromkeys(years, "100") | {2010: "900"}).items()
+            for code in ("AA", "BB")
         ],
         raw_unemployment=[
             *rates("XAA", 10, -2),
             *rates("XAA-00001", 10, -2),
+            *rates("XBB", 25, -15),
             *rates("E0-00001", 10, 0),
             *rates("UNLIKE", 40, 5),
             *[row for control in range(6) for row in rates(f"E{control}", 10, 0)],
         ],
     )
-    (found,) = surges.investment_causal_effect(spark, source).collect()
+    found, peerless = surges.investment_causal_effect(spark, source).sort("country_code").collect()
+    assert (peerless.country_code, peerless.matched) == ("XBB", False)
     assert (found.country_code, found.surge_year) == ("XAA", 2010)
     assert (found.matched, found.controls, found.control_change) == (True, 6, 3.0)
     assert found.effect == found.mean_effect == -2.0
