@@ -13,7 +13,7 @@ from macrofolio.functions.text import matches, trim_spaces
 from macrofolio.models.countries import Countries
 from macrofolio.models.rules import INDICATORS, PROJECTS, IndicatorRules
 from macrofolio.models.staging import read_indicators, stage_indicators, type_projects
-from macrofolio.operators.frames import greatest_row
+from macrofolio.operators.frames import greatest_row, with_computed
 from macrofolio.sources.readers import RawRows, Source, read_prepared, read_table
 from macrofolio.sources.schemas import LOAD_STAMP
 
@@ -31,13 +31,13 @@ def trackable_projects(raw: DataFrame) -> DataFrame:
 def newest_projects(raw: DataFrame, countries: Countries) -> DataFrame:
     """One typed row per project id. Versions are compared raw, and only the winner is parsed."""
     newest = greatest_row(trackable_projects(raw), ["oper_num"], [LOAD_STAMP])
-    cleaned = {
-        "approval_year": year_number(F.col("approval_year")),
-        "amount_approved_usd": finite_or_null(F.col("amount_approved_usd")),
-        "local_counterpart_usd": finite_or_null(F.col("local_counterpart_usd")),
-    }
     typed = type_projects(newest, countries)
-    return typed.withColumns(cleaned).withColumnRenamed("approval_year", "year")
+    amounts = ("amount_approved_usd", "local_counterpart_usd")
+    return (
+        with_computed(typed, year=year_number(F.col("approval_year")))
+        .withColumns({name: finite_or_null(F.col(name)) for name in amounts})
+        .select(["year" if name == "approval_year" else name for name in typed.columns])
+    )
 
 
 def annual_readings(raw: RawRows, countries: Countries) -> DataFrame:

@@ -24,6 +24,7 @@ from macrofolio.models.staging import (
     stage_projects,
     staged_projects,
 )
+from macrofolio.operators.frames import with_computed
 from macrofolio.operators.hot_keys import find_hot_keys, probe_of
 from macrofolio.operators.joins import Lookup, skew_join
 from macrofolio.operators.ordered import OrderedScan
@@ -65,9 +66,9 @@ def country_year(year: str = "year") -> list[Column]:
     return [normalize("country_code").alias("country_code"), normalize(year).alias("year")]
 
 
-def has_approval_year() -> Column:
+def has_approval_year(year: str = "approval_year") -> Column:
     """Whether a staged project counts in the yearly totals."""
-    return F.length("approval_year") == 4
+    return F.length(year) == 4
 
 
 def _fact_sides(unemployment: DataFrame, cpi: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -130,8 +131,9 @@ def annual_inflation(cpi: DataFrame, run_year: int, probe: DataFrame | None = No
 def project_sums(projects: DataFrame, *further_keys: Column) -> DataFrame:
     """The :data:`PROJECT_SUMS` of staged projects by country and approval ``year``."""
     return (
-        projects.where(has_approval_year())
-        .groupBy(*country_year("approval_year"), *further_keys)
+        with_computed(projects, year=F.col("approval_year"))
+        .where(has_approval_year("year"))
+        .groupBy(*country_year(), *further_keys)
         .agg(
             F.count("*").alias("rows"),
             F.count("project_id").alias("ids"),

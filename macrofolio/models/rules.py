@@ -124,11 +124,10 @@ class ProjectRules(SourceRules):
         readers = self.number_readers | self.date_readers
         return {name: read(F.col(name)) for name, read in readers.items()}
 
-    @cached_property
-    def approval_year(self) -> Column:
+    def approval_year(self, approval_date: Column) -> Column:
         """Unchecked text: for ``2020/01/15`` it is the day, and a time stays attached."""
         text = F.col("apprvl_dt")
-        from_date = F.year(self.parsed["apprvl_dt"]).cast("string")
+        from_date = F.year(approval_date).cast("string")
         return F.when(text.contains("/"), dates.slash_year(text)).otherwise(from_date)
 
 

@@ -39,11 +39,12 @@ def with_country(raw: DataFrame, rules: SourceRules, countries: Countries) -> Da
 
 def type_projects(usable: DataFrame, countries: Countries, *carried: str) -> DataFrame:
     """Type raw project rows that pass the tests; ``carried`` columns are kept in front."""
+    dated = usable.withColumn("approval_date", PROJECTS.parsed["apprvl_dt"])
     typed = {
         "project_id": F.col("oper_num"),
         "project_name": F.col("oper_nm"),
-        "approval_year": PROJECTS.approval_year,
-        "approval_date": PROJECTS.parsed["apprvl_dt"],
+        "approval_year": PROJECTS.approval_year(F.col("approval_date")),
+        "approval_date": F.col("approval_date"),
         "signature_date": PROJECTS.parsed["sign_dt"],
         "country_code": F.col("country_code"),
         "country_name": F.col("country_name"),
@@ -58,7 +59,7 @@ def type_projects(usable: DataFrame, countries: Countries, *carried: str) -> Dat
         "status_code": F.col("sts_cd"),
         "loaded_at": F.col(LOAD_STAMP),
     }
-    return with_country(usable, PROJECTS, countries).select(*carried, *named(typed))
+    return with_country(dated, PROJECTS, countries).select(*carried, *named(typed))
 
 
 def stage_projects(raw: DataFrame, countries: Countries, *carried: str) -> DataFrame:

@@ -43,7 +43,7 @@ def trace_projects(raw: DataFrame, staged: DataFrame, countries: Countries) -> D
     )
     groups = (
         with_country(raw, PROJECTS, countries)
-        .withColumn("approval_year", PROJECTS.approval_year)
+        .withColumn("approval_year", PROJECTS.approval_year(PROJECTS.parsed["apprvl_dt"]))
         .withColumn("dropped", dropped)
         .withColumn("year", F.when(F.col("dropped").isNull(), F.col("approval_year")))
         .groupBy("dropped", *country_year())

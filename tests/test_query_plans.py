@@ -57,6 +57,11 @@ def test_totals_read_only_the_columns_they_need(spark, small_source):
     assert re.findall(r"(\w+):", schema) == needed
 
 
+@pytest.mark.parametrize("job", ["project_totals", "investment_growth"])
+def test_filters_on_the_year_do_not_parse_the_date_again(spark, small_source, job):
+    assert plan_of(JOBS[job](spark, small_source)).count("regexp_extract(") == 1
+
+
 def test_price_analyses_do_not_read_unemployment(spark, small_source):
     assert "isoalpha3" not in plan_of(JOBS["rebase_cpi"](spark, small_source))
 
