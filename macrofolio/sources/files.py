@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -29,6 +31,29 @@ def qualify(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder under a new random name, and remove it again afterwards."""
+    folder = f"{parent.rstrip('/')}/macrofolio-{uuid.uuid4().hex}"
+    file_system, path = _resolve(spark, folder)
+    file_system.mkdirs(path)
+    try:
+        yield folder
+    finally:
+        file_system.delete(path, True)
+
+
+@contextmanager
+def new_file(spark: SparkSession, location: str) -> Iterator[Callable[[bytes], None]]:
+    """Create a file that must not exist yet, and yield a function that appends bytes to it."""
+    file_system, path = _resolve(spark, location)
+    stream = file_system.create(path, False)
+    try:
+        yield stream.write
+    finally:
+        stream.close()
+
+
 class Journal:
     """A folder of JSON records numbered from 1, of which the last is in force.
 

@@ -10,6 +10,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from macrofolio.settings import is_single_machine
+from macrofolio.sources.files import temporary_folder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -41,6 +42,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def scratch_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep bulky rows for a while in the shared folder: compressed, unlike a checkpoint."""
+    spark = rows.sparkSession
+    with temporary_folder(spark, shared_folder(spark)) as folder:
+        rows.write.parquet(f"{folder}/rows", compression="zstd")
+        yield spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows while several tables are written from them; a lost partition is recomputed."""
