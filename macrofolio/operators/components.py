@@ -9,10 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from macrofolio import settings
 from macrofolio.operators.frames import record
 from macrofolio.operators.groups import with_group_aggregates
-from macrofolio.operators.hot_keys import HotKeys, heaviest
+from macrofolio.operators.hot_keys import HotKeys, fair_share, heaviest
 from macrofolio.sources.scratch import checkpoint
 
 
@@ -52,10 +51,13 @@ def _inspect(edges: DataFrame) -> tuple[bool, HotKeys | None]:
         .groupBy("node")
         .agg(F.count("*").alias("_rows"), F.count_if(downwards).alias("lesser"))
     )
-    unsettled, widest = degrees.agg(F.count_if((lesser > 0) & (degree > 1)), F.max(degree)).first()
-    if (widest or 0) <= settings.rows_per_task(edges.sparkSession):
+    unsettled, widest, ends = degrees.agg(
+        F.count_if((lesser > 0) & (degree > 1)), F.max(degree), F.sum(degree)
+    ).first()
+    limit = fair_share(edges.sparkSession, ends or 0)
+    if (widest or 0) <= limit:
         return unsettled == 0, None
-    hubs = heaviest(degrees.select("node", degree))
+    hubs = heaviest(degrees.select("node", degree), limit)
     # The same nodes are the hot keys whichever end of an edge is grouped by.
     either_end = hubs.table.withColumns({"high": F.col("node"), "low": F.col("node")})
     return unsettled == 0, HotKeys(either_end, hubs.rows)

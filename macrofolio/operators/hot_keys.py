@@ -20,6 +20,8 @@ from macrofolio.operators.frames import literal_rows
 # ten-thousandth of the work and takes the ordinary route.
 MAX_HOT_KEYS = 10_000
 
+_NEGLIGIBLE_ROWS = 100
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -49,11 +51,11 @@ def weighted_keys(probe: DataFrame, keys: Sequence[str], weight: str = "_rows")
     return probe.select(*keys, F.lit(1 / _sampling_rate(probe.sparkSession)).alias(weight))
 
 
-def heaviest(sizes: DataFrame) -> HotKeys | None:
-    """The rows of ``sizes`` whose ``_rows`` exceeds what a task should handle, if any."""
+def heaviest(sizes: DataFrame, limit: float | None = None) -> HotKeys | None:
+    """The rows of ``sizes`` whose ``_rows`` exceeds ``limit`` or what a task should handle."""
     spark = sizes.sparkSession
     found = (
-        sizes.where(F.col("_rows") > settings.rows_per_task(spark))
+        sizes.where(F.col("_rows") > (limit or settings.rows_per_task(spark)))
         .orderBy(F.desc("_rows"))
         .limit(MAX_HOT_KEYS)
         .collect()
@@ -72,6 +74,12 @@ def find_hot_keys(
     return heaviest(weighted.groupBy(*keys).agg(F.sum("_rows").alias("_rows")))
 
 
+def fair_share(spark: SparkSession, rows: int) -> float:
+    """The rows beyond which one key makes its task a straggler in a shuffle of so many."""
+    even = max(_NEGLIGIBLE_ROWS, rows / settings.shuffle_partitions(spark))
+    return min(even, settings.rows_per_task(spark))
+
+
 def max_pieces(spark: SparkSession) -> int:
     """The number of pieces beyond which splitting work balances it no better."""
     return 4 * settings.shuffle_partitions(spark)
