@@ -18,10 +18,9 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from macrofolio import settings
 from macrofolio.llm.arrays import offsets_of, take_rows
 from macrofolio.llm.jaccard.divide_skip import InvertedIndex
 from macrofolio.llm.jaccard.prefixes import describe_sets, find_prefixes
@@ -31,6 +30,7 @@ from macrofolio.llm.sieve import Sieve
 from macrofolio.llm.workers import portions, readable_text, ship_package
 from macrofolio.operators.components import connected_components
 from macrofolio.operators.frames import record
+from macrofolio.operators.hot_keys import fair_share
 from macrofolio.sources.scratch import checkpoint
 
 _SET = ["set_key", "set_check"]
@@ -89,53 +89,58 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _components(texts: DataFrame, prefixes: DataFrame, similarity: Similarity) -> DataFrame:
     """Each linked ``node`` with its ``component`` and that component's ``size``."""
-    placed = _place(checkpoint(prefixes))
-    residents = placed.drop("prefix")
-    candidates = Sieve(residents, "node").sift(texts, "node").dropDuplicates(["node"])
-    candidates = checkpoint(candidates.join(residents.select("node", "shared"), "node"))
-    crossing = _crossing_postings(placed)
-
-    at_home = residents.select("node", "shard", F.lit(_AT_HOME).alias("turn"), *_role(True, True))
+    prefixes = checkpoint(prefixes.withColumn("load", F.col("size") + _ROW_LOAD))
+    total_load = prefixes.agg(F.sum("load")).first()[0] or 0
+    capacity = fair_share(texts.sparkSession, total_load)
+    placed = _place(prefixes, capacity)
+    candidates = Sieve(placed, "node").sift(texts, "node").dropDuplicates(["node"])
+    candidates = checkpoint(candidates.join(placed.select("node", "shared"), "node"))
+    crossing = _crossing_postings(placed, similarity)
+
+    at_home = placed.select("node", "shard", F.lit(_AT_HOME).alias("turn"), *_role(True, True))
     first_visits = _first_visits(crossing)
-    seats = at_home.unionByName(_seats(first_visits, crossing)).withColumn("label", F.col("node"))
-    known = checkpoint(connected_components(_search(candidates, seats, similarity), "node", "root"))
+    seats = at_home.unionByName(_seats(first_visits, crossing, capacity))
+    links = _search(candidates, seats.withColumn("label", F.col("node")), similarity)
+    known = checkpoint(connected_components(links, "node", "root"))
 
     visits = _remaining_visits(crossing, known).join(first_visits, ["node", "target"], "left_anti")
     visits = checkpoint(visits)
     if visits.isEmpty():
         return known
-    label = F.coalesce("component", "node")
-    seats = _seats(visits, crossing).join(known, "node", "left").withColumn("label", label)
+    seats = _seats(visits, crossing, capacity).join(known, "node", "left")
+    seats = seats.withColumn("label", F.coalesce("component", "node"))
     links = _search(candidates, seats, similarity).union(known.select("node", "component"))
     return connected_components(links, "node", "root")
 
 
-def _piece(spark: SparkSession, order: WindowSpec) -> Column:
-    """Numbers the stretches of a window whose ``load`` is about what one task should hold."""
+def _piece(order: WindowSpec, capacity: float) -> Column:
+    """Numbers the stretches of a window whose ``load`` adds up to about ``capacity``."""
     running = F.sum("load").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return F.floor((running - F.col("load")) / settings.rows_per_task(spark))
+    return F.floor((running - F.col("load")) / capacity)
 
 
-def _place(prefixes: DataFrame) -> DataFrame:
-    """Add each set's ``load`` and its home ``shard``."""
+def _place(prefixes: DataFrame, capacity: float) -> DataFrame:
+    """Add each set's home ``shard``."""
     order = [F.col("prefix")[0], F.col("node")]
-    ranged = prefixes.repartitionByRange(*order).withColumns(
-        {"range": F.spark_partition_id().cast("long"), "load": F.col("size") + _ROW_LOAD}
-    )
-    piece = _piece(prefixes.sparkSession, Window.partitionBy("range").orderBy(order))
-    return checkpoint(ranged.withColumn("shard", F.shiftleft("range", 32) + piece).drop("range"))
+    ranged = prefixes.repartitionByRange(*order).withColumn("range", F.spark_partition_id())
+    piece = _piece(Window.partitionBy("range").orderBy(order), capacity)
+    shard = F.shiftleft(F.col("range").cast("long"), 32) + piece
+    return checkpoint(ranged.withColumn("shard", shard).drop("range"))
 
 
-def _crossing_postings(placed: DataFrame) -> DataFrame:
+def _crossing_postings(placed: DataFrame, similarity: Similarity) -> DataFrame:
     """The prefix tokens that occur in several shards, with each ``node`` that has them.
 
-    ``holders`` counts those nodes, and ``main_shard`` is where most of them are. A token is never
+    ``holders`` counts those nodes, and ``main_shard`` is where most of them are. ``reach`` is the
+    largest set with which a node can link if they have no earlier token in common. A token is never
     handled in larger parts than one per shard.
     """
+    reach = similarity.largest_partner(F.col("size"), F.col("shared") - F.col("position"))
+    member = record(node=F.col("node"), load=F.col("load"), length=F.col("size"), reach=reach)
     per_shard = (
-        placed.select(F.explode("prefix").alias("token"), "shard", "node", "load")
+        placed.select("*", F.posexplode("prefix").alias("position", "token"))
         .groupBy("token", "shard")
-        .agg(F.collect_list(F.struct("node", "load")).alias("members"))
+        .agg(F.collect_list(member).alias("members"))
     )
     token, members = Window.partitionBy("token"), F.size("members")
     spread = per_shard.withColumns(
@@ -156,21 +161,34 @@ def _first_visits(crossing: DataFrame) -> DataFrame:
 
 
 def _remaining_visits(crossing: DataFrame, components: DataFrame) -> DataFrame:
-    """Send each node to every ``target`` where a larger group holds one of its tokens."""
+    """Send each node to every ``target`` where a larger group holds one of its tokens.
+
+    A token's largest group stays at home, and so do sets that are out of each other's reach.
+    """
     standing = record(size=F.coalesce("size", F.lit(1)), group=F.coalesce("component", "node"))
     parties = checkpoint(
         crossing.join(components, "node", "left")
         .groupBy("token", "shard", standing.alias("standing"))
-        .agg(F.collect_list(F.struct("node", "load")).alias("members"))
+        .agg(
+            F.collect_list(F.struct("node", "load")).alias("members"),
+            F.min("length").alias("length"),
+            F.max("reach").alias("reach"),
+        )
+    )
+    hosts = checkpoint(
+        parties.groupBy("token", F.col("shard").alias("target")).agg(
+            F.max("standing").alias("best"),
+            F.min("length").alias("host_length"),
+            F.max("reach").alias("host_reach"),
+        )
     )
-    hosts = parties.groupBy("token", F.col("shard").alias("target"))
-    hosts = checkpoint(hosts.agg(F.max("standing").alias("best")))
     highest = hosts.groupBy("token").agg(F.max("best").alias("highest"))
-    outranked = attach(parties.withColumn("_salt", F.col("shard")), highest, ["token"])
     return (
-        outranked.where("standing < highest")
+        attach(parties.withColumn("_salt", F.col("shard")), highest, ["token"])
+        .where("standing < highest")
         .join(hosts, "token")
         .where("standing < best and target != shard")
+        .where("host_length <= reach and length <= host_reach")
         .select(F.inline("members"), "shard", "target")
         .distinct()
     )
@@ -180,12 +198,12 @@ def _role(indexed: bool, asks: bool) -> list[Column]:
     return [F.lit(indexed).alias("indexed"), F.lit(asks).alias("asks")]
 
 
-def _seats(visits: DataFrame, crossing: DataFrame) -> DataFrame:
+def _seats(visits: DataFrame, crossing: DataFrame, capacity: float) -> DataFrame:
     """Who takes part in each ``turn`` of a ``shard``, which receives its visitors in portions."""
     parties = visits.groupBy("target", "shard").agg(
         F.collect_list("node").alias("nodes"), F.sum("load").alias("load")
     )
-    turn = _piece(visits.sparkSession, Window.partitionBy("target").orderBy("shard"))
+    turn = _piece(Window.partitionBy("target").orderBy("shard"), capacity)
     turns = checkpoint(parties.select("nodes", F.col("target").alias("shard"), turn.alias("turn")))
     visitors = turns.select(F.explode("nodes").alias("node"), "shard", "turn", *_role(False, True))
     hosts = crossing.select("node", "shard").distinct()

@@ -7,6 +7,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from macrofolio.llm.arrays import Ragged, offsets_of, ranges, row_sums, scramble
@@ -37,6 +39,10 @@ class Similarity:
         """What sets of these two sizes must share to link."""
         return -(-(size + other_sizes) * self.percent // (100 + self.percent))
 
+    def largest_partner(self, size: Column, overlap: Column) -> Column:
+        """The largest set that links with one of this size by sharing that much."""
+        return F.floor(overlap * (100 + self.percent) / self.percent) - size
+
     def shingle(self, texts: pa.Array) -> Ragged:
         """The set of each text, as 64-bit hashes in ascending order."""
         words = split_words(pc.ascii_lower(texts))
