@@ -41,7 +41,7 @@ _MAX_COMMON = 1 << 20
 _COMMON_IN_PORTION = 3
 
 # The values of some sets on their way to one bucket: the sets' keys, and how many each has.
-_PARCELS = "bucket long, set_keys binary, counts binary, values binary"
+_PARCELS = "bucket int, set_keys binary, counts binary, values binary"
 
 # A token orders shingles by rarity: the bit length of their count, their bucket, their 32 bits.
 _RARITY_SHIFT = 56
@@ -76,8 +76,11 @@ def find_prefixes(
         return _choose_prefixes(parcels, of_bucket, similarity)
 
     dealt = texts.select("text").mapInArrow(partial(_deal, similarity, common, buckets), _PARCELS)
-    tokens = dealt.groupBy("bucket").applyInArrow(lambda rows: _count(rows, buckets), _PARCELS)
-    homes = sets.select("node", "size", "set_key", F.pmod("set_key", buckets).alias("bucket"))
+    # Hashing the buckets onto tasks would give some tasks several and others none.
+    by_bucket = dealt.repartitionById(buckets, "bucket").groupBy("bucket")
+    tokens = by_bucket.applyInArrow(lambda rows: _count(rows, buckets), _PARCELS)
+    home = F.pmod("set_key", buckets).cast("int").alias("bucket")
+    homes = sets.select("node", "size", "set_key", home)
     node = texts.schema["node"].dataType.simpleString()
     schema = f"node {node}, size long, shared long, prefix array<long>"
     return tokens.groupBy("bucket").cogroup(homes.groupBy("bucket")).applyInArrow(choose, schema)
@@ -190,7 +193,7 @@ def _pack(bucket: np.ndarray, set_keys: np.ndarray, values: np.ndarray) -> pa.Re
     starts, sets = runs(bucket[set_starts])
     return pa.record_batch(
         {
-            "bucket": bucket[set_starts[starts]],
+            "bucket": bucket[set_starts[starts]].astype(np.int32),
             "set_keys": to_binary(set_keys[set_starts], sets),
             "counts": to_binary(counts.astype(np.int32), sets),
             "values": to_binary(values[order], row_sums(counts, sets)),
