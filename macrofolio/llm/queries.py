@@ -16,12 +16,13 @@ from macrofolio.llm.exact_dedup import comparable_text, mark_copies
 from macrofolio.llm.jaccard import link_near_copies
 from macrofolio.llm.language import fit_languages, identify_language
 from macrofolio.llm.mixing import cycling_weights, plan_mix
+from macrofolio.llm.sampling import sample_labelled
 from macrofolio.llm.token_files import read_token_store, write_token_store
 from macrofolio.llm.tokenizing import tokenizer_file
-from macrofolio.llm.toxicity import fit_toxicity, score_toxicity
+from macrofolio.llm.toxicity import MAX_TEXTS, fit_toxicity, score_toxicity
 from macrofolio.llm.url_filter import ALLOW, BLOCK, judge_urls
 from macrofolio.operators.frames import literal_rows
-from macrofolio.sources.scratch import checkpoint, new_folder
+from macrofolio.sources.scratch import new_folder
 
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
@@ -50,9 +51,9 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document for toxicity. A third is ``held_out`` from learning, for evaluation."""
     held_out = _in_fold(1, of=3)
-    docs = read_corpus_table(spark, folder, "documents").select("doc_id", "text")
-    labels = read_corpus_table(spark, folder, "labels").where(~held_out).select("doc_id", "toxic")
-    model = fit_toxicity(docs.join(checkpoint(labels.distinct()), "doc_id"))
+    docs = read_corpus_table(spark, folder, "documents")
+    labels = read_corpus_table(spark, folder, "labels").where(~held_out)
+    model = fit_toxicity(sample_labelled(docs, labels, "toxic", MAX_TEXTS))
     return score_toxicity(docs, model).select("doc_id", held_out, "score", "predicted")
 
 

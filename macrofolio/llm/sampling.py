@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from macrofolio.errors import BadInput
 from macrofolio.llm.workers import readable_text
 from macrofolio.operators.frames import literal_rows
+from macrofolio.sources.scratch import checkpoint
 
 MAX_LABELS = 1000
 
@@ -17,39 +18,51 @@ _LEVELS_PER_HALVING = 8
 def sample_per_label(rows: DataFrame, label: str, max_texts: int, max_bytes: int) -> DataFrame:
     """Different whole texts, as ``label`` and ``text``: all of a label's, or as many as fit.
 
-    A hash of the text gives it a level, each about 8 % rarer than the one below. A label keeps
-    as many of its top levels as hold at most ``max_texts`` texts and ``max_bytes`` bytes. The
-    sample thus depends neither on ids nor on partitioning, and no label is sorted or gathered.
-    Rows without a label are left out, and so is a text that exceeds ``max_bytes`` by itself.
+    A label keeps at most ``max_texts`` texts and ``max_bytes`` bytes. Rows without a label are
+    left out, and so is a text that exceeds ``max_bytes`` by itself.
     """
-    size = F.octet_length("text")
-    labelled = (
-        rows.select(F.col(label).alias("label"), readable_text())
-        .where(F.col("label").isNotNull() & (size <= max_bytes))
-        .withColumn("level", _level(F.xxhash64("text")))
-    )
+    texts = rows.select(F.col(label).alias("label"), readable_text())
+    return _draw(texts, "text", F.octet_length("text"), max_texts, max_bytes)
+
+
+def sample_labelled(docs: DataFrame, labels: DataFrame, label: str, max_ids: int) -> DataFrame:
+    """The ``text`` and ``label`` of at most ``max_ids`` documents per label, matched by ``doc_id``.
+
+    The labels are drawn first and then broadcast, so that no text is shuffled to meet them.
+    """
+    ids = labels.select(F.col(label).alias("label"), "doc_id")
+    drawn = checkpoint(_draw(ids, "doc_id", F.lit(1), max_ids, max_ids))
+    matched = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
+    return matched.select("text", F.col("label").alias(label))
+
+
+def _draw(rows: DataFrame, item: str, size: Column, max_items: int, max_size: int) -> DataFrame:
+    """Different pairs of ``label`` and ``item``, within two bounds per label.
+
+    A hash gives each item a level, each about 8 % rarer than the one below, and a label keeps as
+    many of its top levels as fit. The sample thus does not depend on partitioning, and no label's
+    rows are sorted or gathered.
+    """
+    hashed = F.xxhash64(item)
+    uniform = (F.shiftrightunsigned(hashed, 11) + 1) / float(1 << 53)
+    level = F.floor(-_LEVELS_PER_HALVING * F.log2(uniform))
+    labelled = rows.where(F.col("label").isNotNull() & (size <= max_size))
     levels = (
-        labelled.select("label", "level", F.xxhash64("text"), size.alias("size"))
+        labelled.select("label", level.alias("level"), hashed, size.alias("size"))
         .distinct()
         .groupBy("label", "level")
-        .agg(F.count("*").alias("texts"), F.sum("size").alias("size"))
+        .agg(F.count("*").alias("items"), F.sum("size").alias("size"))
     )
     from_top = Window.partitionBy("label").orderBy(F.desc("level"))
-    few = F.sum("texts").over(from_top) <= max_texts
-    small = F.sum("size").over(from_top) <= max_bytes
-    fitting = levels.withColumn("fits", few & small).where("fits")
+    fits = (F.sum("items").over(from_top) <= max_items) & (F.sum("size").over(from_top) <= max_size)
+    fitting = levels.withColumn("fits", fits).where("fits")
     lowest = fitting.groupBy("label").agg(F.min("level").alias("lowest"))
     cutoffs = lowest.orderBy("label").limit(MAX_LABELS + 1).collect()
     if len(cutoffs) > MAX_LABELS:
-        raise BadInput(f"{label} has more than {MAX_LABELS} values, too many for classes")
+        raise BadInput(f"there are more than {MAX_LABELS} labels, too many for classes")
     return (
         labelled.join(F.broadcast(literal_rows(rows.sparkSession, cutoffs, lowest.schema)), "label")
-        .where(F.col("level") >= F.col("lowest"))
-        .select("label", "text")
+        .where(level >= F.col("lowest"))
+        .select("label", item)
         .distinct()
     )
-
-
-def _level(hashed: Column) -> Column:
-    uniform = (F.shiftrightunsigned(hashed, 11) + 1) / float(1 << 53)
-    return F.floor(-_LEVELS_PER_HALVING * F.log2(uniform))

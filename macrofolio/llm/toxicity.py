@@ -36,6 +36,8 @@ from macrofolio.llm.sampling import sample_per_label
 from macrofolio.llm.words import fold_letters
 from macrofolio.llm.workers import portion_udf, readable_text
 
+MAX_TEXTS = 5000
+
 _STEM_LETTERS = (3, 4, 5, 6)
 _PORTION_BYTES = 1 << 19
 _MIN_TEXTS_PER_TERM = 3
@@ -98,7 +100,7 @@ def fit_toxicity(
     label: str = "toxic",
     rank: int = 8,
     steps: int = 1500,
-    max_texts: int = 5000,
+    max_texts: int = MAX_TEXTS,
     max_bytes: int = 16 << 20,
 ) -> FactorizationMachine:
     """Learn from the rows whose ``label`` is 0 or 1, by ``steps`` of stochastic gradient descent.

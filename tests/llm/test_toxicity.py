@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import zlib
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from macrofolio.errors import BadInput
 from macrofolio.llm.queries import read_corpus_table, toxicity_scores
-from macrofolio.llm.sampling import sample_per_label
+from macrofolio.llm.sampling import sample_labelled, sample_per_label
 from macrofolio.llm.toxicity import fit_toxicity, score_toxicity
 from macrofolio.operators.frames import literal_rows
 from tests.llm.corpus import documents, odd_rows, prose, with_clashes
@@ -67,6 +68,16 @@ def test_samples_keep_their_bounds_and_all_of_a_rare_label(spark):
         sample_per_label(examples, "text", 1, 1000)
 
 
+def test_separate_labels_reach_their_texts_without_a_shuffle_of_those(spark):
+    docs = with_clashes(documents(spark, [(n, str(n % 2)) for n in range(1000)]), "label toxic")
+    pairs = [(n, n % 2) for n in range(1000)] * 2 + [(None, 1), (1, None)]
+    labels = literal_rows(spark, pairs, "doc_id long, toxic int")
+    examples = sample_labelled(docs, labels, "toxic", max_ids=100)
+    assert "Exchange hashpartitioning" not in plan_of(examples)
+    counts = Counter(rows_of(examples))
+    assert counts.keys() == {("0", 0), ("1", 1)} and all(75 <= n <= 100 for n in counts.values())
+
+
 def test_the_report_finds_held_out_toxic_documents(spark, medium_source):
     source = str(Path(medium_source).with_name("sf0.1"))
     labels = read_corpus_table(spark, source, "labels")
