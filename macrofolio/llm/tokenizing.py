@@ -19,8 +19,9 @@ from macrofolio.llm.words import split_words
 TOKENIZER_DIR = "TOKENIZER_DIR"
 PORTION_BYTES = 2 << 20
 
-_REMEMBERED_WORDS = 400_000
+_REMEMBERED_WORDS = 800_000
 _REMEMBERED_CHARS = 32
+_WORDS_PER_CALL = 50
 _PROBE = " Two  words,\tit's 20 24 !\n\n? É ́x\r\n's\x0b\x0cend "
 
 
@@ -93,8 +94,23 @@ class LibraryEncoder(TextEncoder):
         return self._load()
 
     def _encode_strings(self, strings: list[str]) -> Ragged:
-        encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-        ids = [encoding.ids for encoding in encodings]
+        added = self._tokenizer.get_added_tokens_decoder()
+        if not (self._by_word and added):
+            return self._encode_each(strings)
+        # A call costs as much as a word, so words go in together, each closed by an added token.
+        fence_id = min(added)
+        fence, starts = added[fence_id].content, range(0, len(strings), _WORDS_PER_CALL)
+        joined = [fence.join([*strings[start : start + _WORDS_PER_CALL], ""]) for start in starts]
+        ids, _ = self._encode_each(joined)
+        fences = np.flatnonzero(ids == fence_id)
+        if len(fences) != len(strings):
+            # Some word spells that token itself.
+            return self._encode_each(strings)
+        return ids[ids != fence_id], np.diff(fences, prepend=-1) - 1
+
+    def _encode_each(self, strings: list[str]) -> Ragged:
+        encode = self._tokenizer.encode_batch_fast
+        ids = [encode([string], add_special_tokens=False)[0].ids for string in strings]
         lengths = np.fromiter(map(len, ids), np.int64, len(ids))
         return np.fromiter(chain.from_iterable(ids), self.id_type), lengths
 
