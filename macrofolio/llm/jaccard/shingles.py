@@ -46,8 +46,8 @@ class Similarity:
     def shingle(self, texts: pa.Array) -> Ragged:
         """The set of each text, as 64-bit hashes in ascending order."""
         words = split_words(pc.ascii_lower(texts))
-        hashes = map(xxh3_64_intdigest, map(str.encode, words.vocabulary))
-        running = np.fromiter(hashes, np.uint64, len(words.vocabulary)).take(words.codes)
+        spellings = words.vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)
+        running = np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64).take(words.codes)
 
         # Blank slots after each text fill up a short one, and keep it from running into the next.
         slots = offsets_of(words.counts + self.words - 1)

@@ -10,17 +10,17 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from macrofolio.errors import BadInput
-from macrofolio.llm.arrays import Ragged, row_sums, take_rows, to_binary
+from macrofolio.llm.arrays import Ragged, from_lists, row_sums, take_rows, to_lists
 from macrofolio.llm.words import split_words
 
 TOKENIZER_DIR = "TOKENIZER_DIR"
-PORTION_BYTES = 2 << 20
+PORTION_BYTES = 3 << 20
 
-_REMEMBERED_WORDS = 800_000
-_REMEMBERED_CHARS = 32
+_REMEMBERED_BYTES = 32 << 20
 _WORDS_PER_CALL = 50
 _PROBE = " Two  words,\tit's 20 24 !\n\n? É ́x\r\n's\x0b\x0cend "
 
@@ -47,7 +47,8 @@ class TextEncoder(ABC):
         self.id_limit = max(tokenizer.get_vocab().values()) + 1
         self.id_type = np.min_scalar_type(self.id_limit - 1)
         self._by_word = _splits_at_white_space(tokenizer)
-        self._remembered: dict[str, bytes] = {}
+        id_lists = pa.list_(pa.from_numpy_dtype(self.id_type))
+        self._remembered = pa.schema({"word": pa.string(), "ids": id_lists}).empty_table()
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of all texts, and how many each has."""
@@ -67,21 +68,20 @@ class TextEncoder(ABC):
         tokenizer.no_padding()
         return tokenizer
 
-    def _encode_vocabulary(self, vocabulary: np.ndarray) -> Ragged:
-        packed = list(map(self._remembered.get, vocabulary))
-        missing = [place for place, ids in enumerate(packed) if ids is None]
+    def _encode_vocabulary(self, vocabulary: pa.Array) -> Ragged:
+        places = pc.index_in(self._remembered["word"], vocabulary)
+        known, found = self._remembered.filter(places.is_valid()), places.drop_null().to_numpy()
+        missing = np.delete(np.arange(len(vocabulary)), found)
+        words = vocabulary.take(missing)
+        encoded = self._encode_strings(words.to_numpy(zero_copy_only=False).tolist())
+        new = pa.table({"word": words, "ids": to_lists(*encoded)})
         # The first words seen are mostly the common ones. They make room once they stop matching.
-        if len(self._remembered) >= _REMEMBERED_WORDS and 2 * len(missing) > len(packed):
-            self._remembered.clear()
-        has_room = len(self._remembered) < _REMEMBERED_WORDS
-        words = vocabulary[missing].tolist()
-        encoded = to_binary(*self._encode_strings(words)).to_numpy(zero_copy_only=False)
-        for place, word, ids in zip(missing, words, encoded):
-            packed[place] = ids
-            if has_room and len(word) <= _REMEMBERED_CHARS:
-                self._remembered[word] = ids
-        sizes = np.fromiter(map(len, packed), np.int64, len(packed))
-        return np.frombuffer(b"".join(packed), self.id_type), sizes // self.id_type.itemsize
+        if self._remembered.nbytes < _REMEMBERED_BYTES:
+            self._remembered = pa.concat_tables([self._remembered, new]).combine_chunks()
+        elif len(new) > len(known):
+            self._remembered = new
+        ids, lengths = from_lists(pa.concat_tables([known, new])["ids"])
+        return take_rows(ids, lengths, np.argsort(np.concatenate([found, missing])))
 
 
 class LibraryEncoder(TextEncoder):

@@ -17,7 +17,7 @@ from macrofolio.llm.arrays import Ragged, row_sums
 class Words(NamedTuple):
     """The words of many texts, so that costly work is done once per different word."""
 
-    vocabulary: np.ndarray
+    vocabulary: pa.Array
     codes: np.ndarray
     """The position in the vocabulary of each running word."""
     counts: np.ndarray
@@ -32,7 +32,7 @@ def split_words(texts: pa.Array) -> Words:
     # White space at either end of a text leaves an empty piece.
     real = codes != encoded.dictionary.index("").as_py()
     counts = row_sums(real.astype(np.int64), pieces.value_lengths().to_numpy())
-    return Words(encoded.dictionary.to_numpy(zero_copy_only=False), codes[real], counts)
+    return Words(encoded.dictionary, codes[real], counts)
 
 
 @cache

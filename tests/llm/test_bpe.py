@@ -80,7 +80,7 @@ def test_decoding_skips_null_and_unknown_ids(spark):
 
 
 def test_a_full_memory_of_words_changes_nothing(monkeypatch):
-    monkeypatch.setattr(tokenizing, "_REMEMBERED_WORDS", 50)
+    monkeypatch.setattr(tokenizing, "_REMEMBERED_BYTES", 500)
     codec = encoder(BytePairCodec, TOKENIZER)
     for text in [prose(seed // 2, 100) for seed in range(8)]:
         assert codec.encode(pa.array([text]))[0].tolist() == ids_of(text)
