@@ -29,8 +29,8 @@ from macrofolio.llm.arrays import (
     take_rows,
     to_lists,
 )
-from macrofolio.llm.tokenizing import PORTION_BYTES, TextEncoder
-from macrofolio.llm.workers import portion_udf, readable_text
+from macrofolio.llm.tokenizing import TextEncoder
+from macrofolio.llm.workers import LARGE_PORTION_BYTES, portion_udf, readable_text
 
 # Byte-level tokenizers write a printable Latin-1 byte as itself, and the others from U+0100 on.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -190,7 +190,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, round_trip: bool = Fa
         return pa.StructArray.from_arrays(columns, list(fields))
 
     schema = ", ".join(f"{name} {kind}" for name, kind in fields.items())
-    encoded = portion_udf(docs.sparkSession, encode, schema, PORTION_BYTES)(readable_text())
+    encoded = portion_udf(docs.sparkSession, encode, schema, LARGE_PORTION_BYTES)(readable_text())
     return docs.withColumns({name: encoded[name] for name in fields})
 
 

@@ -25,7 +25,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from macrofolio.llm.arrays import from_binary, from_lists, offsets_of, to_binary, unite
 from macrofolio.llm.hnsw import MAX_LINKS, NEW_LINKS, Graph, cosines
 from macrofolio.llm.salting import attach, salted
-from macrofolio.llm.workers import ship_package
+from macrofolio.llm.workers import prepare_workers
 from macrofolio.operators.components import connected_components
 from macrofolio.operators.frames import record
 from macrofolio.operators.hot_keys import max_pieces
@@ -59,7 +59,7 @@ def link_embeddings(embeddings: DataFrame, search: Search = Search()) -> DataFra
     columns are ignored, and an empty table gives an empty result.
     """
     spark = embeddings.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     vector, vec_id = F.col("embedding"), F.col("vec_id")
     digest = record(high=F.xxhash64(F.lit(0), vector), low=F.xxhash64(F.lit(1), vector))
     rows = embeddings.select(

@@ -27,7 +27,7 @@ from macrofolio.llm.jaccard.prefixes import describe_sets, find_prefixes
 from macrofolio.llm.jaccard.shingles import Similarity
 from macrofolio.llm.salting import attach, salted
 from macrofolio.llm.sieve import Sieve
-from macrofolio.llm.workers import portions, readable_text, ship_package
+from macrofolio.llm.workers import portions, prepare_workers, readable_text
 from macrofolio.operators.components import connected_components
 from macrofolio.operators.frames import record
 from macrofolio.operators.hot_keys import fair_share
@@ -68,7 +68,7 @@ def _node() -> Column:
 
 def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Every row's ``node``, ``size`` and ``group``, which is the least node linked to it."""
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     texts = docs.select(_node(), readable_text())
     described = salted(describe_sets(texts, similarity))
     can_link = (F.col("size") > 0) & F.col("node.doc_id").isNotNull()

@@ -33,9 +33,8 @@ from macrofolio.llm.arrays import (
     to_lists,
 )
 from macrofolio.llm.jaccard.shingles import Similarity, fingerprints
-from macrofolio.llm.workers import in_portions
+from macrofolio.llm.workers import LARGE_PORTION_BYTES, in_portions
 
-_PORTION_BYTES = 4 << 20
 _MIN_BUCKETS = 64
 _MAX_COMMON = 1 << 20
 _COMMON_IN_PORTION = 3
@@ -89,7 +88,7 @@ def find_prefixes(
 def _describe(
     similarity: Similarity, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for portion in in_portions(batches, "text", _PORTION_BYTES):
+    for portion in in_portions(batches, "text", LARGE_PORTION_BYTES):
         shingles, sizes = similarity.shingle(portion["text"])
         set_keys, set_checks = fingerprints(shingles, sizes)
         different = np.unique(set_keys, return_index=True)[1]
@@ -135,7 +134,7 @@ def _deal(
     A common one needs no counting. Its rank goes to a negative bucket, chosen by its set.
     """
     common_shingles, common_ranks = common.value
-    for portion in in_portions(batches, "text", _PORTION_BYTES):
+    for portion in in_portions(batches, "text", LARGE_PORTION_BYTES):
         shingles, sizes = similarity.shingle(portion["text"])
         set_keys, different = np.unique(fingerprints(shingles, sizes)[0], return_index=True)
         shingles, sizes = take_rows(shingles, sizes, different)

@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 
 from macrofolio.llm.arrays import from_binary, from_lists, offsets_of, to_binary, to_lists
 from macrofolio.llm.huffman import HuffmanCode, code_lengths
-from macrofolio.llm.tokenizing import PORTION_BYTES, LibraryEncoder
-from macrofolio.llm.workers import histogram, portion_udf, readable_text
+from macrofolio.llm.tokenizing import LibraryEncoder
+from macrofolio.llm.workers import LARGE_PORTION_BYTES, histogram, portion_udf, readable_text
 from macrofolio.operators.frames import literal_rows
 from macrofolio.sources.scratch import scratch_table
 
@@ -58,7 +58,7 @@ def write_token_store(
         return to_binary(np.insert(ids, offsets_of(counts)[1:], end_id), counts + 1)
 
     # Tokenizing costs most, so its outcome is kept between counting and coding.
-    ids_of = portion_udf(spark, tokenize, "binary", PORTION_BYTES)
+    ids_of = portion_udf(spark, tokenize, "binary", LARGE_PORTION_BYTES)
     with scratch_table(docs.select("doc_id", ids_of(readable_text()).alias("ids"))) as tokenized:
         counts = histogram(
             tokenized.select("ids"), lambda ids: from_binary(ids, id_type)[0], encoder.id_limit

@@ -18,7 +18,6 @@ from macrofolio.llm.arrays import Ragged, from_lists, row_sums, take_rows, to_li
 from macrofolio.llm.words import split_words
 
 TOKENIZER_DIR = "TOKENIZER_DIR"
-PORTION_BYTES = 3 << 20
 
 _REMEMBERED_BYTES = 32 << 20
 _WORDS_PER_CALL = 50

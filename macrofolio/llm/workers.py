@@ -20,13 +20,26 @@ from macrofolio.sources.files import new_file
 from macrofolio.sources.scratch import new_folder
 
 PORTION_BYTES = 1 << 20
+LARGE_PORTION_BYTES = 4 << 20
+"""For work that is done once per different word of a portion. A batch usually fits into one."""
 PORTION_ROWS = 4096
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ARCHIVE = "macrofolio-tasks.zip"
 _shipping = threading.Lock()
 
 
-def ship_package(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Give the workers this library, and small batches unless the session has chosen their size.
+
+    By default a batch of long texts takes tens of megabytes, both in the JVM and in the worker.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, LARGE_PORTION_BYTES * 7 // 8)
+    _ship_package(spark)
+
+
+def _ship_package(spark: SparkSession) -> None:
     """Make the library importable on the executors, unless it was submitted as an archive."""
     package = Path(macrofolio.__file__).parent
     context = spark.sparkContext
@@ -85,7 +98,7 @@ def portion_udf(
             for portion in portions(columns[0], max_bytes):
                 yield function(*(column[portion] for column in columns))
 
-    ship_package(spark)
+    prepare_workers(spark)
     return F.arrow_udf(apply, result_type)
 
 
@@ -102,7 +115,7 @@ def histogram(rows: DataFrame, codes_of: Callable[[pa.Array], np.ndarray], size:
         seen = np.flatnonzero(counts)
         yield pa.record_batch({"code": seen, "count": counts[seen]})
 
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     partial = rows.toDF("value").mapInArrow(count, "code long, count long")
     found = partial.groupBy("code").agg(F.sum("count").alias("count")).toArrow()
     totals = np.zeros(size, np.int64)
