@@ -14,24 +14,19 @@ from macrofolio.settings import RECENT_FROM
 from macrofolio.sources.readers import Source
 from macrofolio.sources.scratch import checkpoint
 
-# The usual level of an economy's inflation is its median over this many earlier years.
-_MEMORY_YEARS = 15
-# A move of more points than this is a change of regime or a data error, and teaches nothing.
-_ORDINARY_PCT = 20.0
 
+def _if_ordinary(move: Column, ordinary_pct: float) -> Column:
+    return F.when(F.abs(move) <= ordinary_pct, move)
 
-def _if_ordinary(move: Column) -> Column:
-    return F.when(F.abs(move) <= _ORDINARY_PCT, move)
 
-
-def _with_history(panel: DataFrame) -> DataFrame:
+def _with_history(panel: DataFrame, memory_years: int, ordinary_pct: float) -> DataFrame:
     """The years that can be forecast, with what was known the year before.
 
     ``departure`` is how far inflation then lay from its usual level.
     """
     years = economy_years()
-    history = F.collect_list("inflation_pct").over(years.rangeBetween(-_MEMORY_YEARS, -1))
-    departure = _if_ordinary(F.col("previous_pct") - F.col("usual_pct"))
+    history = F.collect_list("inflation_pct").over(years.rangeBetween(-memory_years, -1))
+    departure = _if_ordinary(F.col("previous_pct") - F.col("usual_pct"), ordinary_pct)
     return (
         panel.select(
             "country_code",
@@ -48,9 +43,9 @@ def _with_history(panel: DataFrame) -> DataFrame:
     )
 
 
-def _fit_reversion(earlier: DataFrame) -> float:
+def _fit_reversion(earlier: DataFrame, ordinary_pct: float) -> float:
     """The change of inflation per point of departure, by least squares over all economies."""
-    change = _if_ordinary(F.col("actual_pct") - F.col("previous_pct"))
+    change = _if_ordinary(F.col("actual_pct") - F.col("previous_pct"), ordinary_pct)
     departure = F.col("departure")
     # The 1 is a ridge that keeps the slope near 0 until there is evidence for it.
     slope = F.sum(departure * change) / (F.sum(departure**2) + 1)
@@ -58,15 +53,17 @@ def _fit_reversion(earlier: DataFrame) -> float:
     return round(earlier.where(change.isNotNull()).agg(slope).first()[0] or 0.0, 6)
 
 
-def backtest(panel: DataFrame, first_year: int) -> DataFrame:
+def backtest(
+    panel: DataFrame, first_year: int, memory_years: int = 15, ordinary_pct: float = 20.0
+) -> DataFrame:
     """Forecast every year from ``first_year`` on, with a model fitted on the years before.
 
     Inflation is expected to move part of the way back to the economy's usual level. A price
     level that leapt out of calm years is taken for a slipped decimal mark instead: it is
     expected to fall back, and the year after that to be a usual one.
     """
-    rows = checkpoint(_with_history(panel))
-    reversion = _fit_reversion(rows.where(F.col("year") < first_year))
+    rows = checkpoint(_with_history(panel, memory_years, ordinary_pct))
+    reversion = _fit_reversion(rows.where(F.col("year") < first_year), ordinary_pct)
     previous, two_back, usual = F.col("previous_pct"), F.col("two_back_pct"), F.col("usual_pct")
 
     def factor(pct: Column) -> Column:
@@ -75,7 +72,7 @@ def backtest(panel: DataFrame, first_year: int) -> DataFrame:
     def is_leap(ratio: Column) -> Column:
         return ~ratio.between(1 / SPIKE_FACTOR, SPIKE_FACTOR)
 
-    slipped = is_leap(factor(previous)) & (F.abs(two_back) <= _ORDINARY_PCT)
+    slipped = is_leap(factor(previous)) & (F.abs(two_back) <= ordinary_pct)
     fell_back = is_leap(factor(previous)) & ~is_leap(factor(previous) * factor(two_back))
     forecast = (
         F.when(slipped, (F.try_divide(factor(two_back) ** 2, factor(previous)) - 1) * 100)
@@ -92,10 +89,17 @@ def backtest(panel: DataFrame, first_year: int) -> DataFrame:
 
 
 def forecast_inflation(
-    spark: SparkSession, source: Source, first_year: int = RECENT_FROM
+    spark: SparkSession,
+    source: Source,
+    first_year: int = RECENT_FROM,
+    memory_years: int = 15,
+    ordinary_pct: float = 20.0,
 ) -> DataFrame:
     """Predict every year's inflation from ``first_year`` on, knowing only the years before.
 
-    The real figure and the previous year's stand beside each forecast, to judge it by.
+    The real figure and the previous year's stand beside each forecast, to judge it by. An
+    economy's usual inflation is its median over the last ``memory_years``. A move of more than
+    ``ordinary_pct`` points is taken for a change of regime or a data error, and the model does not
+    learn from it; with infinity it learns from all.
     """
-    return backtest(read_panel(spark, source, [CPI]), first_year)
+    return backtest(read_panel(spark, source, [CPI]), first_year, memory_years, ordinary_pct)

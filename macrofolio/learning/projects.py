@@ -28,8 +28,6 @@ LABELS = ("country_code", "sector", "subsector", "operation_type", "environmenta
 
 _HASHED_FEATURES = 2**15
 _OPTIMIZER = {"weightCol": "weight", "maxIter": 40, "tol": 1e-4}
-# Years farther than this from the first judged year are typing errors and must not steer the trend.
-_TREND_REACH_YEARS = 50
 
 
 def _with_features(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -37,10 +35,12 @@ def _with_features(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return hasher.transform(rows)
 
 
-def estimate_costs(projects: DataFrame, first_year: int) -> DataFrame:
+def estimate_costs(
+    projects: DataFrame, first_year: int, trend_years: int = 50, log_margin: float = 1.0
+) -> DataFrame:
     """The usual cost of each project from ``first_year`` on, by a ridge regression of log cost."""
     cost, is_new = F.col("total_cost_usd"), F.col("year") >= first_year
-    age = clip(F.col("year") - first_year, -_TREND_REACH_YEARS, _TREND_REACH_YEARS)
+    age = clip(F.col("year") - first_year, -trend_years, trend_years)
     inputs = [*LABELS, "age"]
     priced = checkpoint(
         projects.where(F.col("year").isNotNull() & (cost > 0)).select(
@@ -60,7 +60,7 @@ def estimate_costs(projects: DataFrame, first_year: int) -> DataFrame:
     else:
         ridge = LinearRegression(regParam=1 / examples, standardization=False, **_OPTIMIZER)
         judged = ridge.fit(_with_features(kinds, inputs)).transform(_with_features(judged, inputs))
-        log_cost = clip(F.col("prediction"), lowest - 1, highest + 1)
+        log_cost = clip(F.col("prediction"), lowest - log_margin, highest + log_margin)
     return judged.select("project_id", cost, F.exp(log_cost).alias("predicted_cost_usd"))
 
 
@@ -103,13 +103,19 @@ def score_cancellation(projects: DataFrame, first_year: int) -> DataFrame:
 
 
 def predict_project_cost(
-    spark: SparkSession, source: Source, first_year: int = RECENT_FROM
+    spark: SparkSession,
+    source: Source,
+    first_year: int = RECENT_FROM,
+    trend_years: int = 50,
+    log_margin: float = 1.0,
 ) -> DataFrame:
     """Set the cost of each project from ``first_year`` on beside the usual cost of its kind.
 
-    The model knows only the earlier projects, by country, sector, type, category and year.
+    The model knows only the earlier projects, by country, sector, type, category and year. A year
+    more than ``trend_years`` from the first counts as that far, so that typing errors do not steer
+    the trend. The logarithm of an estimate stays within ``log_margin`` of those seen in training.
     """
-    return estimate_costs(current_projects(spark, source), first_year)
+    return estimate_costs(current_projects(spark, source), first_year, trend_years, log_margin)
 
 
 def predict_cancellation(

@@ -2,16 +2,17 @@
 
 The change of a measure around a surge is compared with its change, over the same years, in
 economies that started from a similar level and had no surge. The estimate is causal only as far
-as the two would otherwise have moved alike. Controls are averaged per year and band of starting
+as the two would otherwise have moved alike. Controls are summarized per year and band of starting
 level (coarsened exact matching), so surges are never paired with single economies.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from macrofolio.functions.statistics import array_median, clip
+from macrofolio.functions.numbers import finite_or_null
+from macrofolio.functions.statistics import array_median
 from macrofolio.models.current import current_projects
 from macrofolio.models.marts import COUNTRY_YEAR
 from macrofolio.models.panel import economy_years, measures_as_rows, read_panel
@@ -25,8 +26,8 @@ OUTCOMES = ("unemployment_rate", "inflation_pct")
 _BASELINE_YEARS = 5
 _MIN_BASELINE_YEARS = 3
 _MIN_CONTROLS = 5
-# Outcomes are clipped to this many points either way, so one hyperinflation cannot set a mean.
-_OUTCOME_LIMIT = 50.0
+# The ratio of the interquartile range to the standard deviation of a normal variable.
+_IQR_PER_SIGMA = 1.349
 # Starting levels share a band if they are within about 40% of each other.
 _BAND_WIDTH = 0.35
 
@@ -61,7 +62,7 @@ def _changes(panel: DataFrame, horizon: int) -> DataFrame:
         "before": series.rangeBetween(-horizon, -1),
         "after": series.rangeBetween(1, horizon),
     }
-    values = F.collect_list(clip(F.col("value"), -_OUTCOME_LIMIT, _OUTCOME_LIMIT))
+    values = F.collect_list(finite_or_null(F.col("value")))
     return (
         outcomes.withColumns({n: F.sort_array(values.over(span)) for n, span in spans.items()})
         .withColumns({n: F.when(F.size(n) > horizon // 2, array_median(F.col(n))) for n in spans})
@@ -71,19 +72,27 @@ def _changes(panel: DataFrame, horizon: int) -> DataFrame:
     )
 
 
-def _control_changes(changes: DataFrame, surges: DataFrame, horizon: int) -> DataFrame:
-    """The mean changes per outcome, year and band among the countries untouched by a surge.
+def _control_changes(
+    changes: DataFrame, surges: DataFrame, horizon: int, area_separator: str
+) -> DataFrame:
+    """The median changes per outcome, year and band among the countries untouched by a surge.
 
-    A null band stands for all bands together. Local areas, coded ``<country>-<number>``, share
-    their country's surges and shocks, so together with it they count as one control.
+    Unlike a mean, a median is not set by one hyperinflation. A null band stands for all bands
+    together. Local areas share their country's surges and shocks, so together with it they count
+    as one control.
     """
+
+    def quantile(column: str, share: float) -> Column:
+        return F.percentile_approx(column, share)
+
     year = F.col("year")
     touched = surges.select(
         F.col("country_code").alias("country"),
         F.explode(F.sequence(year - horizon, year + horizon)).alias("year"),
         F.lit(True).alias("touched"),
     ).distinct()
-    located = changes.withColumn("country", F.substring_index("country_code", "-", 1))
+    parent = F.split_part("country_code", F.lit(area_separator), F.lit(1))
+    located = changes.withColumn("country", parent)
     country = ["measure", "year", "country"]
     return (
         Lookup(touched, ["country", "year"])
@@ -97,9 +106,9 @@ def _control_changes(changes: DataFrame, surges: DataFrame, horizon: int) -> Dat
         .groupBy("measure", "year", F.col("band").alias("control_band"))
         .agg(
             F.count("*").alias("controls"),
-            F.avg("change").alias("control_change"),
-            F.stddev_samp("change").alias("control_spread"),
-            F.avg("run_up").alias("control_run_up"),
+            quantile("change", 0.5).alias("control_change"),
+            (quantile("change", 0.75) - quantile("change", 0.25)).alias("control_range"),
+            quantile("run_up", 0.5).alias("control_run_up"),
         )
     )
 
@@ -131,7 +140,9 @@ def _pooled(effects: DataFrame) -> DataFrame:
     )
 
 
-def surge_effects(projects: DataFrame, panel: DataFrame, factor: float, horizon: int) -> DataFrame:
+def surge_effects(
+    projects: DataFrame, panel: DataFrame, factor: float, horizon: int, area_separator: str
+) -> DataFrame:
     """One row per surge and outcome, with its ``effect`` in percentage points.
 
     ``matched`` is false where the surge's band had too few controls and all of that year's were
@@ -143,11 +154,12 @@ def surge_effects(projects: DataFrame, panel: DataFrame, factor: float, horizon:
     changes = checkpoint(_changes(panel, horizon))
     treated = Lookup(surges.where("onset"), COUNTRY_YEAR).attach(changes, "inner")
 
-    # Two outcomes, four-digit years and a few dozen bands bound this table.
-    controls = F.broadcast(_control_changes(changes, surges, horizon))
+    # Two outcomes, four-digit years and bands on a logarithmic scale bound this table.
+    controls = F.broadcast(_control_changes(changes, surges, horizon, area_separator))
     matched = (F.col("control_band") == F.col("band")) & (F.col("controls") >= _MIN_CONTROLS)
     surge_outcome = Window.partitionBy(*COUNTRY_YEAR, "measure")
     best_first = surge_outcome.orderBy(F.asc_nulls_last("control_band"))
+    spread = F.when(F.col("controls") > 1, F.col("control_range") / _IQR_PER_SIGMA)
     effects = checkpoint(
         treated.join(controls, ["measure", "year"])
         .where(matched | F.col("control_band").isNull())
@@ -165,24 +177,32 @@ def surge_effects(projects: DataFrame, panel: DataFrame, factor: float, horizon:
             "controls",
             "control_change",
             (F.col("after") - F.col("before") - F.col("control_change")).alias("effect"),
-            (F.col("control_spread") * F.sqrt(1 + 1 / F.col("controls"))).alias("std_error"),
+            (spread * F.sqrt(1 + 1 / F.col("controls"))).alias("std_error"),
             (F.col("before") - F.col("earlier") - F.col("control_run_up")).alias("placebo"),
         )
     )
     # One row per outcome.
-    pooled = F.broadcast(_pooled(effects))
+    median = F.percentile_approx("effect", 0.5).alias("median_effect")
+    medians = effects.where("matched").groupBy("measure").agg(median)
+    pooled = F.broadcast(_pooled(effects).join(medians, "measure"))
     columns = [*effects.columns, *pooled.drop("measure").columns]
     return effects.join(pooled, "measure", "left").select(columns)
 
 
 def investment_causal_effect(
-    spark: SparkSession, source: Source, factor: float = 2.0, horizon: int = 3
+    spark: SparkSession,
+    source: Source,
+    factor: float = 2.0,
+    horizon: int = 3,
+    area_separator: str = "-",
 ) -> DataFrame:
     """Compare what followed each jump in investment with what happened in economies without.
 
     A surge is a year with ``factor`` times the usual investment; ``horizon`` years before and after
     it are compared. There is one row per surge and outcome, with the ``effect`` in points. Single
-    effects are noisy, so read them beside the pooled ``mean_effect``.
+    effects are noisy, so read them beside the pooled ``mean_effect`` and, as one hyperinflation can
+    set that, the ``median_effect``. A code with the ``area_separator`` in it is a local area of the
+    country whose code stands before it.
     """
     projects, panel = current_projects(spark, source), read_panel(spark, source)
-    return surge_effects(projects, panel, factor, horizon)
+    return surge_effects(projects, panel, factor, horizon, area_separator)

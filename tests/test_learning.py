@@ -178,6 +178,23 @@ def test_a_planted_effect_is_told_from_a_shock_that_all_share(spark, source_of):
     assert found.placebo == found.mean_placebo == 0.0
 
 
+def test_an_effect_at_a_very_high_level_is_measured_in_full(spark, source_of):
+    costs = dict.fromkeys(range(2000, 2016), "100") | {2010: "900"}
+    source = source_of(
+        raw_projects=[
+            project(str(year), apprvl_dt=f"{year}-01-01", totl_cost_orig=cost)
+            for year, cost in costs.items()
+        ],
+        raw_unemployment=[
+            *[row for code in ("XAA", "XAA/1") for row in series(code, 2000, [60] * 11 + [52] * 5)],
+            *[row for control in range(6) for row in series(f"E-{control}", 2000, [60] * 16)],
+        ],
+    )
+    (found,) = surges.investment_causal_effect(spark, source, area_separator="/").collect()
+    assert (found.before, found.after, found.controls) == (60, 52, 6)
+    assert found.effect == found.mean_effect == found.median_effect == -8
+
+
 @pytest.mark.parametrize(
     "job",
     [
