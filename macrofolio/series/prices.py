@@ -22,6 +22,8 @@ _MIN_NOISE = 0.01
 _SIGMAS_AT_SECOND_BASE = 1.0
 _SIGMAS_DOWN_TO_BASE = 2.0
 _SIGMAS_OTHERWISE = 5.0
+# A jump stands alone if it is this many times the range of the growth in the years around it.
+_TIMES_UNREST = 2.0
 # The ratio of the standard deviation to the median absolute deviation of a normal variable.
 _MAD_TO_SIGMA = 1.4826
 
@@ -92,13 +94,17 @@ def _with_jumps(prices: DataFrame) -> DataFrame:
     )
 
 
-def splice(panel: DataFrame) -> DataFrame:
+def splice(panel: DataFrame, max_base_age: int) -> DataFrame:
     """Link the pieces of each price index into one series on its newest base.
 
-    A base changes where an index that has been at 100 or more jumps off its own trend *and*
-    restarts from 100, in that year or, going back along the trend, in a missing year just before.
-    A real price shock does not land on 100, so it is kept. The true growth into the new base is
-    unknown and is taken to be the trend; every other year-on-year change stays as it was.
+    A base changes where an index jumps off its own trend *and* restarts from 100, in that year or,
+    going back along the trend, in a missing year just before. It also changes where the index drops
+    and the new piece, carried back along the old growth, meets 100 within ``max_base_age`` years.
+    Such a drop, and a rise to 100 from below, must be lasting and stand alone among calm years. A
+    rise to any other level is taken for a real shock and kept.
+
+    The true growth into the new base is unknown and is taken to be the trend; every other
+    year-on-year change stays as it was.
     """
     years = economy_years()
     level, trend, noise = F.log(F.col("cpi_value") / BASE_LEVEL), F.col("trend"), F.col("noise")
@@ -114,7 +120,19 @@ def splice(panel: DataFrame) -> DataFrame:
         .when(at_base & (F.col("change") < -_WELL_ABOVE_BASE), _SIGMAS_DOWN_TO_BASE)
         .otherwise(_SIGMAS_OTHERWISE)
     )
-    changed = had_reached_base & restarts & (F.abs("jump") > sigmas * noise * F.col("span"))
+    jump, span = F.col("jump"), F.col("span")
+    unrest = F.array_max("around") - F.array_min("around")
+    stands_alone = (
+        (F.abs(jump) > F.greatest(_SIGMAS_OTHERWISE * noise, _TIMES_UNREST * unrest) * span)
+        & F.lag("change").over(years).isNotNull()
+        & F.lead("change").over(years).isNotNull()
+    )
+    recent_levels = F.collect_list(level).over(years.rangeBetween(-max_base_age, -1))
+    backdated = (jump < 0) & F.exists(
+        "recent_levels", lambda earlier: F.abs(earlier + jump) <= _NEAR_BASE + 3 * noise * span
+    )
+    plain = had_reached_base & restarts & (F.abs(jump) > sigmas * noise * span)
+    changed = plain | (stands_alone & (backdated | at_base))
 
     later = Window.partitionBy("country_code").orderBy(F.desc("year"))
     later_jumps = F.sum(F.when(F.col("base_change"), F.col("jump"))).over(
@@ -122,6 +140,7 @@ def splice(panel: DataFrame) -> DataFrame:
     )
     return (
         _with_jumps(_known_prices(panel))
+        .withColumn("recent_levels", recent_levels)
         .withColumn("base_change", F.coalesce(changed, F.lit(False)))
         .select(
             "country_code",
@@ -154,11 +173,14 @@ def high_inflation_episodes(
     return high_spells(read_panel(spark, source, [CPI]), threshold_pct)
 
 
-def splice_cpi_base_changes(spark: SparkSession, source: Source) -> DataFrame:
-    """Make one continuous index of each price series that silently restarted from 100.
+def splice_cpi_base_changes(
+    spark: SparkSession, source: Source, max_base_age: int = 10
+) -> DataFrame:
+    """Make one continuous index of each price series whose base year silently changed.
 
     Left alone, such a restart reads as a collapse of prices. Every known year is returned, with
     ``base_change`` marking the first of a new ``segment`` and ``spliced_cpi`` giving its price on
-    the newest base. ``outlier`` marks slipped decimal marks, which are no change of base.
+    the newest base. ``outlier`` marks slipped decimal marks, which are no change of base. A new
+    base may lie up to ``max_base_age`` years before the year in which it is first used.
     """
-    return splice(read_panel(spark, source, [CPI]))
+    return splice(read_panel(spark, source, [CPI]), max_base_age)

@@ -2,23 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import json
 from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from macrofolio.functions.kernels import by_length, hodrick_prescott
 from macrofolio.models.current import read_latest
 from macrofolio.models.panel import read_panel
 from macrofolio.models.rules import UNEMPLOYMENT
-from macrofolio.operators.frames import literal_rows
+from macrofolio.operators.frames import literal_rows, with_computed
 from macrofolio.series.gaps import fill_gaps
 from macrofolio.sources.readers import Source
 from macrofolio.sources.scratch import checkpoint
 
+# The mean error, in points, that may remain in a year's rows.
+_TOLERANCE = 1e-11
+# Without rounding errors, one step per year would always do. Well-connected years need a dozen.
+_STEPS_PER_YEAR = 10
+
 
 def smooth(consecutive: DataFrame, smoothing: float) -> DataFrame:
     """The Hodrick-Prescott ``trend`` of each economy's ``value`` over consecutive years."""
@@ -36,77 +41,57 @@ def smooth(consecutive: DataFrame, smoothing: float) -> DataFrame:
     )
 
 
-def _year_equations(rates: DataFrame) -> pd.DataFrame:
-    """The normal equations of the year effects, after the economy levels are eliminated.
+def _year_excess(coverage: DataFrame, years: np.ndarray, effects: np.ndarray) -> np.ndarray:
+    """Per year, how far its rows would lie above their economies' means under these effects."""
+    by_offset = np.zeros(years[-1] - years[0] + 1)
+    by_offset[years - years[0]] = effects
+    table = F.from_json(F.lit(json.dumps(by_offset.tolist())), "array<double>")
 
-    One row per non-zero entry of the year-by-year matrix, so the size depends on the calendar
-    and not on the number of economies. Diagonal entries also carry the year's number of rows
-    and its right-hand side.
-    """
+    def effect(year: Column) -> Column:
+        return F.get(table, year - int(years[0]))
+
+    total = F.aggregate("years", F.lit(0.0), lambda so_far, year: so_far + effect(year))
+    rows = with_computed(coverage, mean=total / F.size("years"))
+    excess = F.sum(F.col("economies") * (effect(F.col("year")) - F.col("mean")))
+    sums = dict(rows.withColumn("year", F.explode("years")).groupBy("year").agg(excess).collect())
+    return np.array([sums[year] for year in years])
 
-    def partial_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            lengths = batch["years"].map(len).to_numpy()
-            economy = np.repeat(np.arange(len(batch)), lengths)
-            years, year = np.unique(np.concatenate(batch["years"].to_numpy()), return_inverse=True)
-            rate = np.concatenate(batch["rates"].to_numpy())
-            excess = np.bincount(year, rate - (np.bincount(economy, rate) / lengths)[economy])
-            covered = np.zeros((len(batch), len(years)))
-            covered[economy, year] = 1
-            overlap = covered.T @ (covered / lengths[:, None])
-            row, column = np.nonzero(overlap)
-            diagonal = row == column
-            yield pd.DataFrame(
-                {
-                    "year": years[row],
-                    "other": years[column],
-                    "overlap": overlap[row, column],
-                    "rows": diagonal * covered.sum(axis=0)[row],
-                    "excess": diagonal * excess[row],
-                }
-            )
-
-    entries = "year int, other int, overlap double, rows double, excess double"
-    return (
-        rates.groupBy("country_code")
-        .agg(F.collect_list(F.struct("year", "unemployment_rate")).alias("series"))
-        .selectExpr("series.year AS years", "series.unemployment_rate AS rates")
-        .mapInPandas(partial_sums, entries)
-        .groupBy("year", "other")
-        .agg(*[F.sum(name).alias(name) for name in ("overlap", "rows", "excess")])
-        .toArrow()
-        .to_pandas()
-    )
 
+def _solve_year_effects(rates: DataFrame) -> list[tuple[int, float]]:
+    """Each year's effect, by conjugate gradients: an aggregation per step, a number per year.
 
-def _solve_year_effects(equations: pd.DataFrame) -> Iterator[tuple[int, float]]:
-    """Each year's effect; they average 0 over the rows of each set of connected years."""
-    by_year = equations[equations["year"] == equations["other"]].sort_values("year")
-    years, rows, excess = (by_year[name].to_numpy() for name in ("year", "rows", "excess"))
-    matrix = np.diag(rows)
-    entries = tuple(np.searchsorted(years, equations[name]) for name in ("year", "other"))
-    matrix[entries] -= equations["overlap"].to_numpy()
-
-    unsolved = np.ones(len(years), dtype=bool)
-    while unsolved.any():
-        connected = [int(unsolved.argmax())]
-        unsolved[connected] = False
-        for year in connected:
-            reached = np.flatnonzero(unsolved & (matrix[year] != 0))
-            unsolved[reached] = False
-            connected.extend(reached)
-        # The equations leave a common shift open; adding the constraint to them closes it.
-        weights = rows[connected]
-        system = matrix[np.ix_(connected, connected)] + np.outer(weights, weights) / weights.sum()
-        effects = np.linalg.solve(system, excess[connected])
-        yield from zip(years[connected].tolist(), effects.tolist())
+    The economies' levels are eliminated, and economies that cover the same years count as one.
+    Scaling each year by its rows keeps the effects at an average of 0 over the rows of every set
+    of connected years, in all steps.
+    """
+    rate = F.col("unemployment_rate")
+    above_mean = rate - F.avg(rate).over(Window.partitionBy("country_code"))
+    per_year = rates.withColumn("excess", above_mean).groupBy("year")
+    totals = sorted(per_year.agg(F.count("*"), F.sum("excess")).collect())
+    if not totals:
+        return []
+    years, rows, residual = map(np.array, zip(*totals))
+    covered = rates.groupBy("country_code").agg(F.sort_array(F.collect_list("year")).alias("years"))
+    coverage = checkpoint(covered.groupBy("years").agg(F.count("*").alias("economies")))
+
+    effects, direction = np.zeros(len(years)), residual / rows
+    misfit = residual @ direction
+    for _ in range(_STEPS_PER_YEAR * len(years)):
+        if misfit <= _TOLERANCE**2 * rows.sum():
+            return list(zip(years.tolist(), effects.tolist()))
+        response = _year_excess(coverage, years, direction)
+        step = misfit / (direction @ response)
+        effects, residual = effects + step * direction, residual - step * response
+        misfit, before = residual @ (residual / rows), misfit
+        direction = residual / rows + misfit / before * direction
+    raise ArithmeticError("the year effects did not converge")
 
 
 def split_levels_and_years(panel: DataFrame) -> DataFrame:
     """The least-squares fit of each rate as its economy's level plus its year's effect."""
     rate, effect = F.col("unemployment_rate"), F.col("effect")
     rates = checkpoint(panel.where(rate.isNotNull()).select("country_code", "year", rate))
-    solved = _solve_year_effects(_year_equations(rates))
+    solved = _solve_year_effects(rates)
     # At most one row per four-digit year.
     effects = F.broadcast(literal_rows(panel.sparkSession, solved, "year int, effect double"))
     level = F.avg(rate - effect).over(Window.partitionBy("country_code"))

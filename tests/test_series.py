@@ -41,6 +41,30 @@ def test_effects_average_zero_within_each_connected_set(spark, source_of):
     assert_rows(fitted.select("country_code", "economy_level"), levels * 2)
 
 
+def test_very_many_years_are_fitted_too(spark, source_of):
+    rates = [5 + year % 7 for year in range(1500)]
+    rows = series("A", 1000, rates) + series("B", 2000, [rate + 2 for rate in rates[1000:1020]])
+    fitted = unemployment.unemployment_year_effects(spark, source_of(raw_unemployment=rows))
+    assert_rows(fitted.select("year", "fitted_rate"), fitted.select("year", "unemployment_rate"))
+
+
+@pytest.mark.parametrize(("start", "base_age"), [(120, 2), (120, 5), (10, 0)])
+def test_an_earlier_base_and_a_rise_from_below_are_found(spark, source_of, start, base_age):
+    dice, rows, planted = random.Random(0), [], set()
+    for economy in range(150):
+        index = start * np.cumprod([1 + dice.gauss(0.05, 0.02) for _ in range(30)])
+        at = dice.randrange(8, 28)
+        if economy % 3 == 1:
+            index[at:] *= 100 / index[at - base_age]
+            planted.add((f"E{economy}", 1990 + at))
+        elif economy % 3 == 2:
+            index[at:] *= dice.uniform(1.3, 3)
+        rows += series(f"E{economy}", 1990, index.round(2).tolist())
+    spliced = prices.splice_cpi_base_changes(spark, source_of(raw_cpi=rows))
+    found = set(rows_of(spliced.where("base_change"), "country_code", "year"))
+    assert len(found ^ planted) <= 0.03 * len(planted)
+
+
 def test_splicing_restores_a_rebased_index_and_keeps_real_shocks(spark, source_of):
     steady = [100 * 1.05**year for year in range(20)]
     rebased = [value / steady[12] * 100 if at >= 12 else value for at, value in enumerate(steady)]
