@@ -19,10 +19,16 @@ from macrofolio.operators.hot_keys import (
 from macrofolio.sources.scratch import checkpoint
 
 
+def _measured_bytes(table: DataFrame) -> int:
+    row_bytes = F.octet_length(F.concat_ws("", *table.columns)) + 8 * len(table.columns)
+    return table.agg(F.sum(row_bytes)).first()[0] or 0
+
+
 def is_small(table: DataFrame) -> bool:
-    """Whether a table is known, from the size of its files, to be fit for broadcasting."""
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= settings.broadcast_bytes(table.sparkSession)
+    """Whether a table is fit for broadcasting. Unless its statistics say so, it is measured."""
+    limit = settings.broadcast_bytes(table.sparkSession)
+    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) <= limit or _measured_bytes(table) <= limit
 
 
 class Lookup:
@@ -36,9 +42,7 @@ class Lookup:
         self._table = checkpoint(table)
         self._keys = list(keys)
         self.value_columns = [name for name in table.columns if name not in keys]
-        row_bytes = F.octet_length(F.concat_ws("", *table.columns)) + 8 * len(table.columns)
-        size = self._table.agg(F.sum(row_bytes)).first()[0] or 0
-        self._small = size <= settings.broadcast_bytes(table.sparkSession)
+        self._small = _measured_bytes(self._table) <= settings.broadcast_bytes(table.sparkSession)
 
     def attach(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Join the table to ``rows``: ``left`` keeps the rows without a match, ``inner`` not."""
@@ -63,13 +67,21 @@ def skew_join(
     Adaptive execution does not split full outer joins, and it judges skew by a join's input,
     whereas repeated keys on both sides swell its output. Here each hot key gets a grid of cells:
     a left row goes to every cell of one grid row and a right row to every cell of one grid
-    column, so each match is made in exactly one cell. Without hot keys this is a plain join.
+    column, so each match is made in exactly one cell. All other keys meet in a plain join.
     """
     left_probe, right_probe = probes or (probe_of(left), probe_of(right))
     hot = _hot_join_keys(left_probe, right_probe, keys)
+    keys = list(keys)
     if hot is None:
-        return left.join(right, list(keys), how)
+        return left.join(right, keys, how)
+    ordinary = [side.join(hot.table, keys, "left_anti") for side in (left, right)]
+    heavy = [side.join(hot.table, keys, "left_semi") for side in (left, right)]
+    return ordinary[0].join(ordinary[1], keys, how).union(_grid_join(*heavy, hot, keys, how))
 
+
+def _grid_join(
+    left: DataFrame, right: DataFrame, hot: HotKeys, keys: Sequence[str], how: str
+) -> DataFrame:
     grids = _grids(hot, keys)
     cell = [*keys, "_grid_row", "_grid_column"]
     # A fixed width stops adaptive execution from merging cells that are small but prolific.
@@ -115,10 +127,10 @@ def _deal(
     rows: DataFrame, grids: DataFrame, keys: Sequence[str], along: str, across: str, flag: str
 ) -> DataFrame:
     """Give each row one place ``along`` its key's grid, and a copy at every place ``across``."""
-    places, copies = (F.coalesce(f"{axis}s", F.lit(1)) for axis in (along, across))
+    places, copies = (F.col(f"{axis}s") for axis in (along, across))
     return (
         with_serial(rows)
-        .join(grids, list(keys), "left")
+        .join(grids, list(keys))
         .select(
             *rows.columns,
             F.pmod(F.xxhash64("_serial"), places).alias(along),

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from macrofolio import settings
-from macrofolio.operators.hot_keys import max_pieces
 from macrofolio.operators.joins import skew_join
 from macrofolio.operators.kdtree import KdTree, nearest
 from macrofolio.sources.scratch import checkpoint
@@ -74,7 +73,7 @@ def _draw_tiles(points: DataFrame) -> KdTree:
     spark = points.sparkSession
     total = points.count()
     needed = math.ceil(total / settings.rows_per_task(spark))
-    tiles = min(max(needed, settings.shuffle_partitions(spark)), max_pieces(spark))
+    tiles = max(needed, settings.shuffle_partitions(spark))
     rate = tiles * _DRAWN_PER_TILE / max(total, 1)
     drawn = points.select(_PLACE).sample(min(rate, 0.5), seed=0).collect()
     return KdTree(np.array(drawn).reshape(-1, 2), _DRAWN_PER_TILE)

@@ -70,6 +70,7 @@ def test_a_skew_join_spreads_exact_copies_over_the_tasks(spark, crowded):
     per_task = Counter(rows_of(joined.select(F.spark_partition_id())))
     assert per_task.total() == 1800
     assert max(per_task.values()) < 1800 / 3
+    assert plan_of(joined).count("LeftAnti") == 2
 
 
 def test_a_lookup_is_broadcast_only_while_it_is_small(spark, request):
