@@ -14,8 +14,14 @@ from pyspark.sql import functions as F
 
 from macrofolio.operators.frames import stack
 from macrofolio.sources.documents import decode_documents, landed_projects, unreadable_documents
-from macrofolio.sources.lines import DATASETS, FIELDS, landed_indicator, unreadable_lines
-from macrofolio.sources.readers import Source, read_as_stored, read_table
+from macrofolio.sources.lines import (
+    DATASETS,
+    FIELDS,
+    classify_lines,
+    landed_indicator,
+    unreadable_lines,
+)
+from macrofolio.sources.readers import UNREADABLE, Source, read_export, read_table
 from macrofolio.sources.schemas import (
     INDICATOR_LINES,
     LOAD_STAMP,
@@ -44,19 +50,18 @@ def _import_documents(documents: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 
 def _import_lines(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
-    def land(dataset: str) -> DataFrame:
-        records = lines.where(F.col("dataset") == dataset).dropDuplicates(["line_id"])
+    def land(records: DataFrame, dataset: str) -> DataFrame:
         stored = warehouse.write(DATASETS[dataset].name, landed_indicator(records, dataset))
         return stored.toDF("line_id", *FIELDS, LOAD_STAMP).select(
             "line_id", F.lit(dataset).alias("dataset"), *FIELDS, LOAD_STAMP
         )
 
-    unreadable = unreadable_lines(lines).dropDuplicates(["line_id"])
-    *stored, _ = together(
-        warehouse.spark,
-        *[partial(land, dataset) for dataset in DATASETS],
-        partial(warehouse.write, LINE_QUARANTINE, unreadable),
-    )
+    with cached(classify_lines(lines.dropDuplicates(["line_id"]))) as records:
+        *stored, _ = together(
+            warehouse.spark,
+            *[partial(land, records, dataset) for dataset in DATASETS],
+            partial(warehouse.write, LINE_QUARANTINE, unreadable_lines(records)),
+        )
     return stack(stored)
 
 
@@ -109,20 +114,31 @@ def as_raw_table(export: DataFrame, table: RawTable, loaded_at: str) -> DataFram
     return export.select(*texts, stamp.alias(LOAD_STAMP))
 
 
+def _import_export(
+    export: DataFrame, table: RawTable, loaded_at: str, warehouse: Warehouse
+) -> DataFrame:
+    if UNREADABLE not in export.columns:
+        return warehouse.write(table.name, as_raw_table(export, table, loaded_at))
+    broken = F.col(UNREADABLE).isNotNull()
+    with cached(export):
+        warehouse.write(f"quarantine_export_{table.name}", export.where(broken).select(UNREADABLE))
+        return warehouse.write(table.name, as_raw_table(export.where(~broken), table, loaded_at))
+
+
 def land_flat_exports(
     spark: SparkSession, source: Source, output: str | None = None, loaded_at: str | None = None
 ) -> DataFrame:
     """Import the three sources from flat tables, such as downloaded CSV files or a database.
 
     Typed columns become text and undeclared ones are left out. Rows without a load stamp get
-    ``loaded_at``, by default the present time in UTC. Returns the rows and stamps of each table.
+    ``loaded_at``, by default the present time in UTC. A field that JSON omits is null, and a broken
+    CSV or JSON record goes to a quarantine. Returns the rows and stamps of each table.
     """
     warehouse = Warehouse(spark, output)
     loaded_at = loaded_at or datetime.now(UTC).isoformat()
 
     def land(table: RawTable) -> DataFrame:
-        rows = as_raw_table(read_as_stored(spark, source, table), table, loaded_at)
-        return warehouse.write(table.name, rows).agg(
+        return _import_export(read_export(spark, source, table), table, loaded_at, warehouse).agg(
             F.lit(table.name).alias("source"),
             F.count("*").alias("row_count"),
             F.min(LOAD_STAMP).alias("first_loaded_at"),

@@ -14,6 +14,7 @@ RECENT_FROM = RUN_YEAR - TRAILING_YEARS
 
 ROWS_PER_TASK = "spark.macrofolio.rowsPerTask"
 BROADCAST_BYTES = "spark.macrofolio.broadcastBytes"
+CSV_LINE_BREAKS = "spark.macrofolio.csvLineBreaks"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
@@ -27,6 +28,11 @@ def broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES, str(16 * 1024 * 1024)))
 
 
+def csv_line_breaks(spark: SparkSession) -> str:
+    """Whether CSV values may span lines. If ``false``, a large file is read by many tasks."""
+    return spark.conf.get(CSV_LINE_BREAKS, "true")
+
+
 def is_single_machine(spark: SparkSession) -> bool:
     """Whether all tasks run in this process's own JVM."""
     return spark.sparkContext.master.partition("[")[0] == "local"

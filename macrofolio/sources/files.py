@@ -7,8 +7,9 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from typing import Any
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Record = dict[str, Any]
 
@@ -31,6 +32,21 @@ def qualify(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
+def first_and_last(rows: DataFrame) -> set[str]:
+    """Of the files that a scan would read, the first and the last by name."""
+    # Fetched as one text, since an array would cross over from the JVM element by element.
+    join = rows.sparkSession._jvm.org.apache.hadoop.util.StringUtils.join
+    names = sorted(join("\r\n", rows._jdf.inputFiles()).splitlines())
+    return set(map(unquote, names[:1] + names[-1:]))
+
+
+def subfolders(spark: SparkSession, location: str) -> list[str]:
+    """The names of the folders directly inside one."""
+    file_system, path = _resolve(spark, location)
+    entries = file_system.listStatus(path)
+    return [entry.getPath().getName() for entry in entries if entry.isDirectory()]
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """Make a folder under a new random name, and remove it again afterwards."""

@@ -26,10 +26,18 @@ def _unquote(field: Column) -> Column:
     return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
 
 
+def classify_lines(lines: DataFrame) -> DataFrame:
+    """Add ``readable``, unless it is there: a known dataset, and exactly five fields."""
+    if "readable" in lines.columns:
+        return lines
+    readable = F.col("dataset").isin(*DATASETS) & _is_record(F.col("line"))
+    return lines.withColumn("readable", F.coalesce(readable, F.lit(False)))
+
+
 def landed_indicator(lines: DataFrame, dataset: str) -> DataFrame:
     """The readable lines of one dataset as rows of its raw table, with their ``line_id``."""
     line, columns = F.col("line"), DATASETS[dataset].text_columns
-    readable = lines.where((F.col("dataset") == dataset) & _is_record(line))
+    readable = classify_lines(lines.where(F.col("dataset") == dataset)).where("readable")
     fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
     return with_computed(readable, _fields=F.transform(fields, _unquote)).select(
         "line_id",
@@ -40,5 +48,4 @@ def landed_indicator(lines: DataFrame, dataset: str) -> DataFrame:
 
 def unreadable_lines(lines: DataFrame) -> DataFrame:
     """The lines of an unknown dataset or without exactly five fields, as they were delivered."""
-    readable = F.col("dataset").isin(*DATASETS) & _is_record(F.col("line"))
-    return lines.where(~F.coalesce(readable, F.lit(False)))
+    return classify_lines(lines).where("NOT readable").drop("readable")

@@ -18,8 +18,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
+from macrofolio import settings
 from macrofolio.errors import BadInput
 from macrofolio.sources import files
 from macrofolio.sources.members import DEFAULT_MEMBERS
@@ -31,6 +32,8 @@ log = logging.getLogger(__name__)
 Source = str | Sequence[str]
 RawRows = dict[RawTable, DataFrame]
 
+UNREADABLE = "unreadable_record"
+
 _CATALOG = "catalog:"
 _PREPARED = "prepared:"
 _TYPED_FORMATS = ("parquet", "orc")
@@ -42,7 +45,6 @@ _FORMAT_OPTIONS: dict[str, dict[str, str]] = {
         "mode": "FAILFAST",
         "header": "true",
         "enforceSchema": "false",
-        "multiLine": "true",
         "escape": '"',
     },
 }
@@ -52,6 +54,15 @@ class MissingTable(BadInput):
     """No location of a source holds the table."""
 
 
+class MissingColumn(BadInput):
+    """A table lacks a declared column. Read as null, it would silently empty the marts."""
+
+
+def _options(spark: SparkSession, kind: str) -> dict[str, str]:
+    line_breaks = {"multiLine": settings.csv_line_breaks(spark)} if kind == "csv" else {}
+    return _FORMAT_OPTIONS[kind] | line_breaks
+
+
 def _locations(source: Source) -> Sequence[str]:
     return [source] if isinstance(source, str) else source
 
@@ -93,31 +104,61 @@ def _open_named(spark: SparkSession, kind: str, place: str, table: Table) -> Dat
     return spark.table(place) if kind == "catalog" else Warehouse(spark, place).read(table.name)
 
 
+def _require_columns(table: Table, present: Sequence[str], required: Sequence[str]) -> None:
+    known = {name.lower() for name in present}
+    if missing := [name for name in required if name.lower() not in known]:
+        raise MissingColumn(f"{table.name} has no column {', '.join(missing)}")
+
+
 def _conform(rows: DataFrame, table: Table) -> DataFrame:
+    _require_columns(table, rows.columns, table.schema.names)
     return rows.select([F.col(column.name).cast(column.dataType) for column in table.schema])
 
 
 def _stored_schema(spark: SparkSession, kind: str, place: str, table: Table) -> StructType:
-    """The columns that files really have. Text formats store no types, so they get the declared."""
-    found = spark.read.load(place, kind, **_FORMAT_OPTIONS[kind]).schema
+    """The columns that files really have. In a text format, text may stand for any type."""
+    found = spark.read.load(place, kind, **_options(spark, kind)).schema
     if kind in _TYPED_FORMATS:
         return found
     declared = {column.name: column for column in table.schema}
-    return StructType([declared.get(column.name, column) for column in found])
-
-
-def _scan_schema(spark: SparkSession, kind: str, place: str, table: Table) -> StructType:
-    """The declared columns. Spark matches those of CSV by position, so they follow its header."""
-    return _stored_schema(spark, kind, place, table) if kind == "csv" else table.schema
+    return StructType(
+        [
+            declared.get(column.name, column) if column.dataType == StringType() else column
+            for column in found
+        ]
+    )
+
+
+def _scan_schema(
+    spark: SparkSession, kind: str, place: str, table: Table, required: Sequence[str]
+) -> StructType:
+    """The schema to read files with, once they are seen to have the ``required`` columns.
+
+    Spark matches the columns of CSV by position, so they follow its header. Of typed files, the
+    first and the last by name are inspected. JSON leaves null fields out, so it only counts as
+    lacking one of the table's essential columns, and only if no row has it.
+    """
+    if kind == "csv":
+        schema = _stored_schema(spark, kind, place, table)
+        _require_columns(table, schema.names, required)
+        return schema
+    rows = spark.read.load(place, kind, table.schema)
+    if kind in _TYPED_FORMATS:
+        for file in files.first_and_last(rows):
+            _require_columns(table, spark.read.load(file, kind).columns, required)
+    elif not rows.isEmpty():
+        filled = [name for name in table.essential if not rows.dropna(subset=name).isEmpty()]
+        _require_columns(table, filled, table.essential)
+    return table.schema
 
 
 def read_table(spark: SparkSession, source: Source, table: Table) -> DataFrame:
-    """Read a table against its declared schema."""
+    """Read a table against its declared schema, or raise :class:`MissingColumn`."""
     kind, place = _locate(spark, source, table)
     if kind not in _FORMAT_OPTIONS:
         return _conform(_open_named(spark, kind, place, table), table)
-    schema = _scan_schema(spark, kind, place, table)
-    rows = spark.read.load(place, kind, schema, **_FORMAT_OPTIONS[kind])
+    schema = _scan_schema(spark, kind, place, table, table.schema.names)
+    rows = spark.read.load(place, kind, schema, **_options(spark, kind))
     return rows.selectExpr(*table.schema.names)
 
 
@@ -127,7 +168,23 @@ def read_as_stored(spark: SparkSession, source: Source, table: Table) -> DataFra
     if kind not in _FORMAT_OPTIONS:
         return _open_named(spark, kind, place, table)
     schema = _stored_schema(spark, kind, place, table)
-    return spark.read.load(place, kind, schema, **_FORMAT_OPTIONS[kind])
+    return spark.read.load(place, kind, schema, **_options(spark, kind))
+
+
+def read_export(spark: SparkSession, source: Source, table: RawTable) -> DataFrame:
+    """Read a flat export, which may be typed and need not have load stamps.
+
+    CSV and JSON get the column :data:`UNREADABLE`, which holds the text of each broken record.
+    """
+    kind, place = _locate(spark, source, table)
+    if kind in _TYPED_FORMATS or kind not in _FORMAT_OPTIONS:
+        rows = read_as_stored(spark, source, table)
+        _require_columns(table, rows.columns, table.text_columns)
+        return rows
+    columns = _scan_schema(spark, kind, place, table, table.text_columns)
+    schema = StructType([*columns, StructField(UNREADABLE, StringType())])
+    tolerant = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": UNREADABLE}
+    return spark.read.load(place, kind, schema, **_options(spark, kind) | tolerant)
 
 
 def read_raw(spark: SparkSession, source: Source) -> RawRows:
@@ -167,6 +224,6 @@ def stream_table(
     pattern = re.sub(r"(\w)$", r"[\1]", place)
     # Spark would otherwise skip files that are dated a week before the newest one it has seen.
     reader = reader.option("maxFileAge", "36500d")
-    schema = _scan_schema(spark, kind, place, table)
-    rows = reader.load(pattern, kind, schema, **_FORMAT_OPTIONS[kind])
+    schema = _scan_schema(spark, kind, place, table, table.schema.names)
+    rows = reader.load(pattern, kind, schema, **_options(spark, kind))
     return rows.selectExpr(*table.schema.names)

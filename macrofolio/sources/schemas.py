@@ -20,6 +20,11 @@ class Table:
     name: str
     schema: StructType = field(compare=False, repr=False)
 
+    @property
+    def essential(self) -> list[str]:
+        """The columns without which the table is of no use."""
+        return self.schema.names
+
 
 @dataclass(frozen=True)
 class RawTable(Table):
@@ -31,6 +36,11 @@ class RawTable(Table):
     value_column: str
     id_column: str | None = None
 
+    @property
+    def essential(self) -> list[str]:
+        """The columns without which no row reaches a mart."""
+        return [self.code_column, self.period_column, self.value_column]
+
     @property
     def text_columns(self) -> list[str]:
         """All columns but the load stamp, in table order."""

@@ -11,6 +11,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from macrofolio.errors import BadInput
+
 log = logging.getLogger(__name__)
 
 T = TypeVar("T")
@@ -27,10 +29,15 @@ def together(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
 
 
 def with_retries(step: Callable[[], T], retries: int, delay_seconds: float) -> T:
-    """Run a step that is safe to repeat, up to ``retries`` more times if it fails."""
+    """Run a step that is safe to repeat, up to ``retries`` more times if it breaks down.
+
+    Bad input would be as bad the next time, and is raised at once.
+    """
     for retry in range(1, retries + 1):
         try:
             return step()
+        except BadInput:
+            raise
         except Exception as error:
             log.warning("retry %d of %d in %g s after: %s", retry, retries, delay_seconds, error)
             time.sleep(delay_seconds)

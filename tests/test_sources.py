@@ -10,15 +10,17 @@ from types import SimpleNamespace
 
 import pytest
 
+from macrofolio import settings
 from macrofolio.models.countries import dim_countries
 from macrofolio.operators.frames import literal_rows
+from macrofolio.quality.drift import SchemaDrift, audit_column_types
 from macrofolio.sources import readers, scratch
 from macrofolio.sources.documents import decode_documents, landed_projects, unreadable_documents
 from macrofolio.sources.lines import landed_indicator, unreadable_lines
 from macrofolio.sources.members import DEFAULT_MEMBERS
 from macrofolio.sources.schemas import INDICATOR_LINES, PROJECT_DOCUMENTS, RAW_CPI
 from tests.messy import ODD_BODIES
-from tests.support import LOADED, assert_rows, reading
+from tests.support import LOADED, assert_rows, configured, reading
 
 READINGS = [reading("007", 2020, "1,50", name='Say "hi",\nthere'), reading(" xaa ", None, "NA")]
 
@@ -48,6 +50,34 @@ def test_columns_are_found_by_name_and_stay_text(spark, tmp_path, file_format):
     assert_rows(readers.read_table(spark, str(tmp_path), RAW_CPI), READINGS)
 
 
+@pytest.mark.parametrize("file_format", ["parquet", "orc", "json", "csv"])
+def test_a_table_without_a_declared_column_is_refused(spark, tmp_path, file_format):
+    rows = literal_rows(spark, READINGS, RAW_CPI.schema).withColumnRenamed("value", "valor")
+    rows.write.save(str(tmp_path / f"raw_cpi.{file_format}"), file_format, header=True)
+    with pytest.raises(readers.MissingColumn, match="no column value"):
+        readers.read_table(spark, str(tmp_path), RAW_CPI)
+
+
+def test_a_json_number_is_not_text(spark, source_of, tmp_path):
+    record = dict(zip(RAW_CPI.schema.names, ["Lugar", "XAA", 2020, "", 1.5, LOADED.isoformat()]))
+    (tmp_path / "raw_cpi.json").write_text(json.dumps(record))
+    source = [str(tmp_path), source_of()]
+    report = audit_column_types(spark, source).where("NOT type_ok")
+    assert_rows(report.select("column_name"), [("period",), ("value",)])
+    with pytest.raises(SchemaDrift, match="value is double"):
+        audit_column_types(spark, source, enforce=True)
+
+
+def test_a_csv_file_without_line_breaks_in_values_is_read_in_parts(spark, tmp_path):
+    text = ",".join(RAW_CPI.schema.names) + "\nLugar,XAA,2020,,1,2025-03-01T00:00:00" * 1000
+    (tmp_path / "raw_cpi.csv").write_text(text)
+    limits = {settings.CSV_LINE_BREAKS: "false", "spark.sql.files.maxPartitionBytes": 10_000}
+    with configured(spark, limits):
+        rows = readers.read_table(spark, str(tmp_path), RAW_CPI)
+        assert rows.selectExpr("spark_partition_id()").distinct().count() > 1
+        assert_rows(rows, [reading("XAA", 2020, 1)] * 1000)
+
+
 def test_tables_are_read_from_a_catalog(spark):
     spark.sql("CREATE DATABASE landing")
     literal_rows(spark, READINGS, RAW_CPI.schema).write.saveAsTable("landing.raw_cpi")
