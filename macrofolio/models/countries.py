@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from copy import copy
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,12 +29,19 @@ class Countries:
         self._small = is_small(mapping)
         # Held in one partition, a small mapping is deduplicated and grouped without a shuffle.
         self._rows = mapping.coalesce(1) if self._small else mapping
+        self._join_type = "left"
 
     @classmethod
     def read(cls, spark: SparkSession, source: Source) -> Countries:
         """The member countries of a source."""
         return cls(read_mapping(spark, source))
 
+    def exclusive(self) -> Countries:
+        """The same lookups, but :meth:`harmonize` drops the rows that match no member."""
+        members = copy(self)
+        members._join_type = "inner"
+        return members
+
     @cached_property
     def mapping(self) -> DataFrame:
         """The distinct rows of the mapping."""
@@ -62,7 +70,7 @@ class Countries:
             "matched_on": F.coalesce(member["matched_on"], F.lit("none")),
         }
         spellings = self.shared(self._spellings(match_on))
-        joined = rows.join(spellings, code == F.col("_spelling"), "left")
+        joined = rows.join(spellings, code == F.col("_spelling"), self._join_type)
         return joined.withColumns(resolved).drop("_spelling", "_member")
 
     def only_members(self, rows: DataFrame) -> DataFrame:
@@ -100,6 +108,9 @@ class Countries:
         )
 
 
-def dim_countries(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+def dim_countries(
+    spark: SparkSession, source: Source, output: str | None = None, database: str | None = None
+) -> DataFrame:
     """Store the country dimension, whose hashed key matches that of the fact table."""
-    return Warehouse(spark, output).write("dim_countries", Countries.read(spark, source).dimension)
+    dimension = Countries.read(spark, source).dimension
+    return Warehouse(spark, output).write("dim_countries", dimension, database=database)

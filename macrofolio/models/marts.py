@@ -165,8 +165,8 @@ def member_totals(projects: DataFrame, countries: Countries) -> Lookup:
 
 
 def member_readings(raw: RawRows, countries: Countries) -> DataFrame:
-    """The members' :func:`fact_inputs`. Other economies are dropped before any shuffle."""
-    return countries.only_members(fact_inputs(raw, countries))
+    """The members' :func:`fact_inputs`. Other economies are dropped before they are parsed."""
+    return fact_inputs(raw, countries.exclusive())
 
 
 def country_risk(facts: DataFrame, totals: Lookup, countries: Countries) -> DataFrame:
@@ -202,7 +202,7 @@ def _staged_with_probe(
 
 
 def fact_financial_indicators(
-    spark: SparkSession, source: Source, output: str | None = None
+    spark: SparkSession, source: Source, output: str | None = None, database: str | None = None
 ) -> DataFrame:
     """Store unemployment beside prices, by economy and year.
 
@@ -212,11 +212,15 @@ def fact_financial_indicators(
     rates, rate_probe = _staged_with_probe(spark, source, UNEMPLOYMENT)
     prices, price_probe = _staged_with_probe(spark, source, CPI)
     facts = pair_indicators(rates, prices, (rate_probe, price_probe))
-    return Warehouse(spark, output).write(INDICATOR_FACTS, facts)
+    return Warehouse(spark, output).write(INDICATOR_FACTS, facts, database=database)
 
 
 def mart_annual_inflation(
-    spark: SparkSession, source: Source, output: str | None = None, run_year: int = RUN_YEAR
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    run_year: int = RUN_YEAR,
+    database: str | None = None,
 ) -> DataFrame:
     """Store each price row of the last eleven years with its change on the row before.
 
@@ -226,7 +230,7 @@ def mart_annual_inflation(
     """
     prices, probe = _staged_with_probe(spark, source, CPI)
     inflation = annual_inflation(prices, run_year, probe)
-    stored = Warehouse(spark, output).write(INFLATION_MART, inflation)
+    stored = Warehouse(spark, output).write(INFLATION_MART, inflation, database=database)
     # The last sort key lets the rows of one huge country-year spread over several tasks.
     return stored.orderBy("country_code", F.desc("year"), "_metadata.row_index")
 
@@ -241,7 +245,7 @@ def project_totals(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def mart_country_financial_risk(
-    spark: SparkSession, source: Source, output: str | None = None
+    spark: SparkSession, source: Source, output: str | None = None, database: str | None = None
 ) -> DataFrame:
     """Store the central report: each member's indicators, investment and risk index by year.
 
@@ -249,4 +253,4 @@ def mart_country_financial_risk(
     totals. Projects of a year without indicators do not appear.
     """
     risk = risk_from_raw(read_raw(spark, source), Countries.read(spark, source))
-    return Warehouse(spark, output).write(RISK_MART, risk)
+    return Warehouse(spark, output).write(RISK_MART, risk, database=database)

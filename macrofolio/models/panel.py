@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from macrofolio.functions.economics import percent_change, risk_index
 from macrofolio.models.countries import Countries
-from macrofolio.models.current import newest_reading, read_annual_readings
+from macrofolio.models.current import annual_readings, newest_reading, read_annual_readings
 from macrofolio.models.rules import INDICATORS, IndicatorRules
+from macrofolio.models.staging import read_indicators
 from macrofolio.sources.readers import Source, read_prepared
 
 PANEL = "panel"
@@ -76,11 +77,12 @@ def read_panel(
 def read_member_panel(
     spark: SparkSession, source: Source, indicators: Sequence[IndicatorRules] = INDICATORS
 ) -> DataFrame:
-    """The panel of the member countries. Other economies are dropped before any shuffle."""
+    """The panel of the member countries. Other economies are dropped before they are parsed."""
     countries = Countries.read(spark, source)
     if (prepared := read_prepared(spark, source, PANEL)) is not None:
         return countries.only_members(prepared)
-    return build_panel(countries.only_members(read_annual_readings(spark, source, indicators)))
+    raw = read_indicators(spark, source, indicators)
+    return build_panel(annual_readings(raw, countries.exclusive()))
 
 
 def measures_as_rows(panel: DataFrame) -> DataFrame:

@@ -29,6 +29,7 @@ from macrofolio.models.staging import (
     stage_projects,
 )
 from macrofolio.operators.frames import literal_rows, stack
+from macrofolio.quality.audit import audit_report, require_passed
 from macrofolio.settings import RUN_YEAR
 from macrofolio.sources.readers import RawRows, Source, read_raw
 from macrofolio.sources.schemas import COUNTRY_MAPPING
@@ -110,17 +111,24 @@ def build_all_models(
     output: str | None = None,
     run_year: int = RUN_YEAR,
     strict: bool = False,
+    audit: bool = False,
+    database: str | None = None,
 ) -> DataFrame:
-    """Rebuild all staging models and marts from the raw tables, without an audit.
+    """Rebuild all staging models and marts from the raw tables.
 
     Returns one row per model: its layer, whether it is a view or a table, and what it holds.
-    With ``strict``, an unreadable indicator date stops the job before anything is written.
+    With ``strict``, an unreadable indicator date stops the job before anything is written; with
+    ``audit``, so does a failed source test. A ``database`` gets the marts as views.
     """
-    raw = read_raw(spark, source)
+    raw, warehouse = read_raw(spark, source), Warehouse(spark, output)
+    if audit:
+        require_passed(audit_report(raw))
     if strict:
         for rules in INDICATORS:
             require_readable_dates(raw[rules.table], rules)
-    models = build_models(raw, Countries.read(spark, source), Warehouse(spark, output), run_year)
+    models = build_models(raw, Countries.read(spark, source), warehouse, run_year)
+    for name in marts.MARTS:
+        warehouse.publish(name, database)
     model = F.col("model")
     return count_models(spark, models).select(
         model,

@@ -71,26 +71,30 @@ def quarantine(raw: RawRows, warehouse: Warehouse) -> RawRows:
 
 
 def audited_build(
-    raw: RawRows, countries: Countries, warehouse: Warehouse, run_year: int
+    raw: RawRows, countries: Countries, warehouse: Warehouse, run_year: int, database: str | None
 ) -> Models:
     """Build and publish all models, or raise :class:`AuditFailed` before anything is written."""
     require_passed(audit_report(raw))
     models = build_models(raw, countries, warehouse, run_year)
-    publish_marts(warehouse)
+    publish_marts(warehouse, database)
     return models
 
 
 def quarantine_and_build(
-    spark: SparkSession, source: Source, output: str | None = None, run_year: int = RUN_YEAR
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    run_year: int = RUN_YEAR,
+    database: str | None = None,
 ) -> DataFrame:
     """Publish in spite of a failing audit, by building from the rows that pass it.
 
     The other rows are kept whole in ``quarantine_<table>``, with the test they broke. Of several
     rows with one project id, the newest stays. Returns the risk mart.
     """
-    warehouse = Warehouse(spark, output)
+    warehouse, countries = Warehouse(spark, output), Countries.read(spark, source)
     kept = quarantine(read_raw(spark, source), warehouse)
-    return audited_build(kept, Countries.read(spark, source), warehouse, run_year)[RISK_MART]
+    return audited_build(kept, countries, warehouse, run_year, database)[RISK_MART]
 
 
 def _outcome(run: int, failed: list[Row], risk: DataFrame) -> DataFrame:
@@ -105,7 +109,11 @@ def _outcome(run: int, failed: list[Row], risk: DataFrame) -> DataFrame:
 
 
 def gated_rebuild(
-    spark: SparkSession, source: Source, output: str | None = None, run_year: int = RUN_YEAR
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    run_year: int = RUN_YEAR,
+    database: str | None = None,
 ) -> DataFrame:
     """Publish from the rows that pass the audit, then from the whole sources if they pass too.
 
@@ -118,7 +126,7 @@ def gated_rebuild(
     for run, rows in enumerate([quarantine(raw, warehouse), raw], start=1):
         failed = []
         try:
-            audited_build(rows, countries, warehouse, run_year)
+            audited_build(rows, countries, warehouse, run_year, database)
         except AuditFailed as stop:
             log.warning("run %d is stopped: %s", run, stop)
             failed = stop.failed

@@ -1,7 +1,6 @@
 """Merging a new extract into a stored table, where the later load stamp wins.
 
-A merge first stores the incoming rows, each with its action, as ``<table>_changes``. It then
-writes only the accepted ones to the table, so it writes as much as the extract holds.
+A merge is one full outer join, which writes the table anew with what became of each row.
 """
 
 from __future__ import annotations
@@ -29,9 +28,7 @@ from macrofolio.sources.schemas import INDICATOR_LINES, LOAD_STAMP, PROJECT_DOCU
 from macrofolio.sources.warehouse import Warehouse
 
 PROJECT_REGISTER = "project_register"
-PROJECT_CHANGES = "project_register_changes"
 INDICATOR_SERIES = "indicator_series"
-INDICATOR_CHANGES = "indicator_series_changes"
 
 _PROJECT_KEY = ("oper_num",)
 _RESTATEMENT_TOLERANCE = 1e-9
@@ -47,12 +44,8 @@ def _merge_action(stamp: str) -> Column:
     )
 
 
-def _apply(warehouse: Warehouse, name: str, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Write the changes that are not stale, and read the table back with what they say of it."""
-    warehouse.upsert(name, changes.where(F.col("action") != "stale"), keys)
-    merged = warehouse.read(name)
-    notes = changes.select(*keys, *changes.drop(*merged.columns).columns)
-    return merged.join(notes, list(keys), "left").fillna("untouched", ["action"])
+def _stays(action: Column) -> Column:
+    return action.isin("untouched", "stale")
 
 
 def _one_row_per_project(raw: DataFrame) -> DataFrame:
@@ -62,14 +55,18 @@ def _one_row_per_project(raw: DataFrame) -> DataFrame:
 def merge_projects(warehouse: Warehouse, documents: DataFrame) -> DataFrame:
     """Merge project documents into the stored register, and return it with each row's action."""
     incoming = _one_row_per_project(landed_projects(decode_documents(documents)).drop("record_id"))
-    stamps = warehouse.read(PROJECT_REGISTER).select(
-        *_PROJECT_KEY, F.col(LOAD_STAMP).alias("stored_at")
+    columns = RAW_PROJECTS.schema.names
+    stored = warehouse.read(PROJECT_REGISTER).select(
+        *_PROJECT_KEY, F.struct(*columns).alias("stored"), F.col(LOAD_STAMP).alias("stored_at")
     )
-    judged = incoming.join(stamps, list(_PROJECT_KEY), "left").select(
-        *incoming.columns, _merge_action(LOAD_STAMP).alias("action")
+    incoming = incoming.select(*_PROJECT_KEY, F.struct(*columns).alias("incoming"))
+    action = F.when(F.col("incoming").isNull(), "untouched")
+    action = action.otherwise(_merge_action(f"incoming.{LOAD_STAMP}"))
+    row = F.when(_stays(action), F.col("stored")).otherwise(F.col("incoming"))
+    merged = stored.join(incoming, list(_PROJECT_KEY), "full").select(
+        row.alias("row"), action.alias("action")
     )
-    changes = warehouse.write(PROJECT_CHANGES, judged)
-    return _apply(warehouse, PROJECT_REGISTER, changes, _PROJECT_KEY)
+    return warehouse.write(PROJECT_REGISTER, merged.select("row.*", "action"))
 
 
 def released_readings(
@@ -87,28 +84,37 @@ def _as_previous(stored: DataFrame) -> DataFrame:
     )
 
 
+def _release_outcome() -> Column:
+    return F.when(F.col("value").isNull(), "untouched").otherwise(_merge_action("loaded_at"))
+
+
+def _merged(released: str, stored: str) -> Column:
+    """Whichever of a released and a stored column holds after the merge."""
+    return F.when(_stays(_release_outcome()), F.col(stored)).otherwise(F.col(released))
+
+
 def merge_indicators(warehouse: Warehouse, release: DataFrame) -> DataFrame:
     """Merge released values into the stored series, and return it with what was revised."""
     stored = _as_previous(warehouse.read(INDICATOR_SERIES))
-    outcome = _merge_action("loaded_at")
+    outcome = _release_outcome()
     action = (
         F.when(outcome != "updated", outcome)
         .when(F.col("value") == F.col("previous_value"), "confirmed")
         .otherwise("revised")
     )
-    judged = release.join(stored, list(READING_KEY), "left").select(
-        *release.columns, "previous_value", action.alias("action")
+    merged = release.join(stored, list(READING_KEY), "full").select(
+        *READING_KEY,
+        _merged("value", "previous_value").alias("value"),
+        _merged("loaded_at", "stored_at").alias("loaded_at"),
+        "previous_value",
+        action.alias("action"),
     )
-    changes = warehouse.write(INDICATOR_CHANGES, judged)
-    merged = _apply(warehouse, INDICATOR_SERIES, changes, READING_KEY)
-    unchanged = F.when(F.col("action") == "untouched", F.col("value"))
-    return merged.withColumn("previous_value", F.coalesce(unchanged, "previous_value"))
+    return warehouse.write(INDICATOR_SERIES, merged)
 
 
 def restatements(stored: DataFrame, release: DataFrame) -> DataFrame:
     """The inflation figures that differ once a release of price readings is merged in."""
-    before = F.col("previous_value")
-    after = F.when(_merge_action("loaded_at") == "stale", before).otherwise(F.col("value"))
+    before, after = F.col("previous_value"), _merged("value", "previous_value")
     old, new = F.col("old_pct"), F.col("new_pct")
     change = (
         F.when(old.eqNullSafe(new), None)

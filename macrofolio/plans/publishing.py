@@ -17,27 +17,15 @@ from macrofolio.sources.warehouse import Warehouse
 MART_CATALOG = "mart_catalog"
 
 
-def _quoted(identifier: str) -> str:
-    return "`" + identifier.replace("`", "``") + "`"
-
-
 def publish_marts(warehouse: Warehouse, database: str | None = None) -> None:
     """Make the stored marts readable by name in this session.
 
     With a ``database``, they also become permanent views there, for every tool that shares the
-    metastore. Such a view shows the published contents until the marts are published again.
+    metastore. From then on, whichever job rewrites a mart also brings its view up to date.
     """
-    spark = warehouse.spark
     for name in MARTS:
         define_view(name, warehouse.read(name))
-    if database is None:
-        return
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
-    for name in MARTS:
-        spark.sql(
-            f"CREATE OR REPLACE VIEW {_quoted(database)}.{name}"
-            f" AS SELECT * FROM parquet.{_quoted(warehouse.compact(name))}"
-        )
+        warehouse.publish(name, database)
 
 
 def describe_columns(name: str, rows: DataFrame) -> DataFrame:

@@ -1,12 +1,15 @@
-"""Bringing the stored risk mart up to date without reading the old raw rows again.
+"""Bringing the stored risk mart up to date without cleaning the old raw rows again.
 
-Beside the mart lie its ingredients, by day of loading: the members' indicator readings and their
-project sums. A refresh adds those of the new raw rows, and recomputes from the ingredients only
-the country-years that gained any. The other rows are copied, so the mart stays one plain folder.
+Beside the mart lie its ingredients, one partition per day of loading: the members' indicator
+readings and their project sums. A refresh counts the raw rows of each day, from their stamps alone,
+and takes in again every day whose count has changed. From the ingredients it then recomputes only
+the country-years that those days touch.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 from datetime import date
 from functools import partial
 
@@ -15,7 +18,7 @@ from pyspark.sql import functions as F
 
 from macrofolio.models import marts
 from macrofolio.models.countries import Countries
-from macrofolio.models.marts import COUNTRY_YEAR, RISK_MART
+from macrofolio.models.marts import COUNTRY_YEAR, NEVER_LOADED, RISK_MART
 from macrofolio.models.staging import stage_projects
 from macrofolio.operators.frames import stack
 from macrofolio.operators.joins import Lookup
@@ -31,12 +34,32 @@ READINGS = "risk_readings_by_day"
 SUMS = "risk_project_sums_by_day"
 
 Ingredients = dict[str, DataFrame]
+Loads = dict[str, dict[str, int]]
 
 
-def _ingredients(raw: RawRows, loaded: Column, countries: Countries) -> Ingredients:
-    """The ingredients from the raw rows whose stamp meets a condition, which the scans apply."""
-    chosen = {table: rows.where(loaded) for table, rows in raw.items()}
-    load_day = F.col("loaded_at").cast("date").alias("load_day")
+def _day_of(stamp: str) -> Column:
+    return F.coalesce(F.col(stamp).cast("date"), F.lit(NEVER_LOADED).cast("date"))
+
+
+def _count_loads(raw: RawRows) -> Loads:
+    """The rows of each raw table by day of loading. The calendar bounds what is collected."""
+    days = stack(
+        rows.select(_day_of(LOAD_STAMP).cast("string"), F.lit(table.name)).toDF("day", "table")
+        for table, rows in raw.items()
+    )
+    loads = defaultdict(dict)
+    for day, table, count in days.groupBy("day", "table").count().collect():
+        loads[day][table] = count
+    return dict(loads)
+
+
+def _ingredients(raw: RawRows, days: Sequence[str], countries: Countries) -> Ingredients:
+    """The ingredients from the raw rows of some days. The scans skip what lies before them all."""
+    stamp, first = F.col(LOAD_STAMP), F.lit(min(days, default=None)).cast("timestamp_ntz")
+    on_those_days = _day_of(LOAD_STAMP).cast("string").isin(list(days))
+    wanted = ((stamp >= first) | stamp.isNull()) & on_those_days
+    chosen = {table: rows.where(wanted) for table, rows in raw.items()}
+    load_day = _day_of("loaded_at").alias("load_day")
     sums = marts.project_sums(stage_projects(chosen[RAW_PROJECTS], countries), load_day)
     return {
         READINGS: marts.member_readings(chosen, countries).select("*", load_day),
@@ -44,9 +67,16 @@ def _ingredients(raw: RawRows, loaded: Column, countries: Countries) -> Ingredie
     }
 
 
-def _store(ingredients: Ingredients, warehouse: Warehouse) -> Ingredients:
-    writes = [partial(warehouse.write, name, rows) for name, rows in ingredients.items()]
-    return dict(zip(ingredients, together(warehouse.spark, *writes)))
+def _store(ingredients: Ingredients, days: Sequence[str], warehouse: Warehouse) -> None:
+    writes = [
+        partial(warehouse.replace_partitions, name, rows, F.col("load_day"), days)
+        for name, rows in ingredients.items()
+    ]
+    together(warehouse.spark, *writes)
+
+
+def _stored(warehouse: Warehouse, days: Sequence[str] | None = None) -> Ingredients:
+    return {name: warehouse.read(name, days) for name in (READINGS, SUMS)}
 
 
 def _risk(ingredients: Ingredients, countries: Countries) -> DataFrame:
@@ -56,10 +86,9 @@ def _risk(ingredients: Ingredients, countries: Countries) -> DataFrame:
     return marts.country_risk(marts.pair_stacked(ingredients[READINGS]), totals, countries)
 
 
-def _affected(ingredients: Ingredients, first_day: date) -> Lookup:
-    """The country-years that have ingredients from ``first_day`` on, marked ``refreshed``."""
-    new = (rows.where(F.col("load_day") >= first_day) for rows in ingredients.values())
-    years = stack(rows.select(*COUNTRY_YEAR) for rows in new).distinct()
+def _country_years(ingredients: Iterable[DataFrame]) -> Lookup:
+    """The country-years that have any of these ingredients, marked ``refreshed``."""
+    years = stack(rows.select(*COUNTRY_YEAR) for rows in ingredients).distinct()
     return Lookup(years.withColumn("refreshed", F.lit(True)), COUNTRY_YEAR)
 
 
@@ -68,36 +97,53 @@ def _marked(mart: DataFrame, affected: Lookup) -> DataFrame:
 
 
 def refresh_risk_mart(
-    spark: SparkSession, source: Source, output: str | None = None, cutoff: str = DEFAULT_CUTOFF
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    cutoff: str = DEFAULT_CUTOFF,
+    database: str | None = None,
 ) -> DataFrame:
-    """Take the raw rows loaded since the day ``cutoff`` into the stored risk mart.
+    """Take the raw rows that have arrived since the last refresh into the stored risk mart.
 
-    The raw tables only grow, so this gives what a full rebuild would. Returns the whole mart,
-    with the rows that were replaced marked ``refreshed``.
+    The raw tables only grow, so this gives what a full rebuild would, however old the stamp of a
+    new row is. If nothing has arrived, nothing is written. The first refresh of an output starts
+    by building the mart as of the day ``cutoff``.
 
-    The stored mart must reflect all rows stamped before the cutoff; choose it early enough to
-    cover rows that arrived late. An output without a mart first gets one as of the cutoff. The
-    older raw rows are read only then, and after another job has written the mart.
+    Returns the whole mart. A row is ``refreshed`` if its country-year has data loaded since the
+    cutoff, or was recomputed now. A ``database`` gets the mart as a view.
     """
     raw, countries = read_raw(spark, source), Countries.read(spark, source)
     warehouse = Warehouse(spark, output)
     refreshes = Journal(spark, f"{warehouse.root}/_refreshes")
-    first_day = date.fromisoformat(cutoff)
-    is_old = F.col(LOAD_STAMP) < F.lit(first_day).cast("timestamp_ntz")
-
-    if refreshes.latest() != {"mart_version": warehouse.version_number(RISK_MART)}:
-        earlier = _store(_ingredients(raw, is_old, countries), warehouse)
-        if not warehouse.exists(RISK_MART):
-            warehouse.write(RISK_MART, _risk(earlier, countries))
-
-    extended = {
-        name: warehouse.read(name).where(F.col("load_day") < first_day).unionByName(arrived)
-        for name, arrived in _ingredients(raw, ~is_old, countries).items()
-    }
-    stored = _store(extended, warehouse)
-    affected = _affected(stored, first_day)
-    needed = {name: affected.restrict(rows) for name, rows in stored.items()}
-    kept = _marked(warehouse.read(RISK_MART), affected).where("NOT refreshed").drop("refreshed")
-    mart = warehouse.write(RISK_MART, kept.unionByName(_risk(needed, countries)))
-    refreshes.add({"mart_version": warehouse.version_number(RISK_MART)})
-    return _marked(mart, affected)
+    cutoff = date.fromisoformat(cutoff).isoformat()
+    loads = _count_loads(raw)
+    recent = [day for day in loads if day >= cutoff]
+
+    def commit(mart: DataFrame, taken: Loads) -> None:
+        warehouse.write(RISK_MART, mart)
+        refreshes.add({"loads": taken, "mart": warehouse.version(RISK_MART).folders})
+
+    if not len(refreshes):
+        old = {day: counts for day, counts in loads.items() if day < cutoff}
+        earlier = _ingredients(raw, list(old), countries)
+        for name, rows in earlier.items():
+            warehouse.create(name, rows.schema)
+        _store(earlier, list(old), warehouse)
+        commit(_risk(_stored(warehouse), countries), old)
+
+    last = refreshes.latest()
+    changed = [day for day in loads | last["loads"] if loads.get(day) != last["loads"].get(day)]
+    superseded = _stored(warehouse, changed)
+    if changed:
+        _store(_ingredients(raw, changed, countries), changed, warehouse)
+    # A mart that another job has written since is trusted only up to the cutoff.
+    due = changed if last["mart"] == warehouse.version(RISK_MART).folders else changed + recent
+    if due:
+        affected = _country_years([*superseded.values(), *_stored(warehouse, due).values()])
+        needed = {name: affected.restrict(rows) for name, rows in _stored(warehouse).items()}
+        kept = _marked(warehouse.read(RISK_MART), affected).where("NOT refreshed").drop("refreshed")
+        commit(kept.unionByName(_risk(needed, countries)), loads)
+
+    warehouse.publish(RISK_MART, database)
+    refreshed = _country_years(_stored(warehouse, changed + recent).values())
+    return _marked(warehouse.read(RISK_MART), refreshed)

@@ -6,25 +6,24 @@ Every write goes to a new folder and takes effect when the table's journal lists
     <root>/<table>/_versions/00000001.json
 
 A job that stops midway therefore leaves the earlier contents readable, and a job may read the
-table that it is replacing. Nothing is deleted here; see :meth:`Warehouse.folders`.
-
-Every 32 appends or upserts are merged into one folder, every 32 of those again, and so on. A
-table thus keeps few folders, and a small change never causes all of it to be rewritten.
+table that it is replacing. The listed folders are plain Parquet and hold exactly the table's rows,
+for any reader. Nothing is deleted here; see :meth:`Warehouse.folders`.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from macrofolio.sources.files import Journal, qualify
+from macrofolio.sources.files import Journal, qualify, subfolders
 from macrofolio.sources.scratch import new_folder
 
+_PARTITION = "partition"
+
 
 @dataclass(frozen=True)
 class Version:
@@ -32,65 +31,91 @@ class Version:
 
     schema: dict
     folders: list[str]
-    keys: list[str] = field(default_factory=list)
-    """If given, a key's rows in a later folder supersede its rows in earlier ones."""
     batch_id: int | None = None
     """The last micro-batch taken in, for a table that a stream maintains."""
-    changes: int = 0
-    """The appends or upserts since the table last was a single folder."""
+    databases: list[str] = field(default_factory=list)
+    """Where a view of the table's name is kept pointing at these folders."""
 
 
 class Warehouse:
-    """The tables under one root folder; without a root, a new one in the checkpoint folder."""
+    """The tables under one root folder; without a root, a new one in the checkpoint folder.
 
-    def __init__(self, spark: SparkSession, root: str | None = None, merge_every: int = 32):
+    A write that names a ``batch_id`` is skipped if the table has taken that batch in already.
+    """
+
+    def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = qualify(spark, root or new_folder(spark))
-        self._merge_every = merge_every
 
-    def write(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace a table's contents, and return them as stored."""
-        version = Version(rows.schema.jsonValue(), [self._store(name, rows)])
-        self._commit(name, version)
-        return self._rows(name, version)
+    def write(
+        self, name: str, rows: DataFrame, batch_id: int | None = None, database: str | None = None
+    ) -> DataFrame:
+        """Replace a table's contents, :meth:`publish` it if so wished, and return it as stored."""
+        if not self._has_batch(name, batch_id):
+            folders = [self._store(name, rows)]
+            self._commit(name, schema=rows.schema.jsonValue(), folders=folders, batch_id=batch_id)
+        self.publish(name, database)
+        return self.read(name)
 
     def create(self, name: str, schema: StructType | str, batch_id: int | None = None) -> None:
         """Start a table without rows."""
         if isinstance(schema, str):
             schema = StructType.fromDDL(schema)
-        self._commit(name, Version(schema.jsonValue(), [], batch_id=batch_id))
+        self._commit(name, schema=schema.jsonValue(), folders=[], batch_id=batch_id)
 
     def append(self, name: str, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Add rows to a table. A batch that the table has already taken in is skipped."""
-        self._extend(name, rows, [], batch_id)
-
-    def upsert(
-        self, name: str, rows: DataFrame, keys: Sequence[str], batch_id: int | None = None
+        """Add rows to a table, as one more folder."""
+        if not self._has_batch(name, batch_id):
+            folder = self._store(name, rows.select(self._schema(name).names))
+            self._commit(name, folders=[*self.version(name).folders, folder], batch_id=batch_id)
+
+    def replace_partitions(
+        self,
+        name: str,
+        rows: DataFrame,
+        partition: Column,
+        replaced: Collection[object],
+        batch_id: int | None = None,
     ) -> None:
-        """Replace all stored rows of the keys that occur in ``rows``, and add the new keys.
+        """Make ``rows`` the contents of the ``replaced`` partitions, and leave the others alone.
 
-        Only the given rows are written. A batch that the table has already taken in is skipped.
+        ``partition`` gives a row's partition as a number or a date, alike in every call.
         """
-        self._extend(name, rows, list(keys), batch_id)
-
-    def compact(self, name: str) -> str:
-        """Make the table one plain Parquet folder that any tool can read, and return its path."""
+        if self._has_batch(name, batch_id):
+            return
+        current = self.version(name).folders
+        if not all(f"/{_PARTITION}=" in folder for folder in current):
+            raise ValueError(f"{name} was not written by partition")
+        placed = rows.select(*self._schema(name).names, partition.alias(_PARTITION))
+        new = self._store(name, placed.hint("rebalance", _PARTITION), _PARTITION)
+        written = [f"{new}/{part}" for part in subfolders(self.spark, f"{self.root}/{name}/{new}")]
+        kept = set(current) - set(_of_partitions(current, replaced))
+        self._commit(name, folders=sorted([*kept, *written]), batch_id=batch_id)
+
+    def compact(self, name: str) -> None:
+        """Rewrite a table that many appends have scattered as one folder."""
+        self._commit(name, folders=[self._store(name, self.read(name))])
+
+    def publish(self, name: str, database: str | None) -> None:
+        """Make the table a permanent view in a database. Every later write keeps it current."""
+        if database is not None and database not in self.version(name).databases:
+            self._commit(name, databases=[*self.version(name).databases, database])
+
+    def read(self, name: str, partitions: Collection[object] | None = None) -> DataFrame:
+        """The table, or some of its partitions, as it is now. Later writes do not change that."""
         version = self.version(name)
-        if len(version.folders) != 1:
-            version = replace(self._merge_last(name, version, len(version.folders)), changes=0)
-            self._commit(name, version)
-        return self._paths(name, version.folders)[0]
-
-    def read(self, name: str) -> DataFrame:
-        """The table as it is now. Later writes do not change the returned rows."""
-        return self._rows(name, self.version(name))
+        folders = version.folders
+        if partitions is not None:
+            folders = _of_partitions(folders, partitions)
+        reader = self.spark.read.schema(StructType.fromJson(version.schema))
+        return reader.parquet(*self._paths(name, folders))
 
     def exists(self, name: str) -> bool:
         """Whether the table has been written completely at least once."""
         return self.version_number(name) > 0
 
     def version_number(self, name: str) -> int:
-        """How many writes to the table have taken effect."""
+        """How many changes to the table have taken effect."""
         return len(self._journal(name))
 
     def version(self, name: str) -> Version:
@@ -101,68 +126,47 @@ class Warehouse:
         return Version(**record)
 
     def folders(self, name: str) -> list[str]:
-        """The data folders in use. A retention job may expire the table's other data folders."""
+        """The folders in use. A retention job may expire the table's other data files."""
         return self._paths(name, self.version(name).folders)
 
     def _journal(self, name: str) -> Journal:
         return Journal(self.spark, f"{self.root}/{name}/_versions")
 
-    def _commit(self, name: str, version: Version) -> None:
-        self._journal(name).add(asdict(version))
+    def _schema(self, name: str) -> StructType:
+        return StructType.fromJson(self.version(name).schema)
 
     def _paths(self, name: str, folders: Sequence[str]) -> list[str]:
         return [f"{self.root}/{name}/{folder}" for folder in folders]
 
-    def _store(self, name: str, rows: DataFrame) -> str:
-        """Write a data folder whose name sorts after those already in the table."""
+    def _has_batch(self, name: str, batch_id: int | None) -> bool:
+        last = None if batch_id is None else self.version(name).batch_id
+        return last is not None and batch_id <= last
+
+    def _store(self, name: str, rows: DataFrame, partition: str | None = None) -> str:
         folder = f"data-{self.version_number(name) + 1:08d}-{uuid.uuid4().hex[:12]}"
-        rows.write.parquet(f"{self.root}/{name}/{folder}")
+        rows.write.parquet(f"{self.root}/{name}/{folder}", partitionBy=partition)
         return folder
 
-    def _extend(self, name: str, rows: DataFrame, keys: list[str], batch_id: int | None) -> None:
-        current = self.version(name)
-        if None not in (batch_id, current.batch_id) and batch_id <= current.batch_id:
-            return
-        if len(current.folders) > 1 and keys != current.keys:
-            raise ValueError(f"{name} is kept by keys {current.keys}, not {keys}")
-        folder = self._store(name, rows.select(StructType.fromJson(current.schema).names))
-        changes = current.changes + 1 if current.folders else 0
-        version = Version(current.schema, [*current.folders, folder], keys, batch_id, changes)
-        while changes and changes % self._merge_every == 0:
-            version = self._merge_last(name, version, self._merge_every)
-            changes //= self._merge_every
-        self._commit(name, version)
-
-    def _merge_last(self, name: str, version: Version, count: int) -> Version:
-        """Rewrite the last ``count`` folders as one."""
-        last = replace(version, folders=version.folders[-count:])
-        merged = self._store(name, self._rows(name, last))
-        return replace(version, folders=[*version.folders[:-count], merged])
-
-    def _rows(self, name: str, version: Version) -> DataFrame:
-        schema = StructType.fromJson(version.schema)
-
-        def scan(folders: Sequence[str]) -> DataFrame:
-            return self.spark.read.schema(schema).parquet(*self._paths(name, folders))
-
-        if not version.keys or len(version.folders) < 2:
-            return scan(version.folders)
-
-        # Joining on a struct treats null keys as equal, and gives the aggregated side a shuffle
-        # of its own, without which adaptive execution cannot split a skewed partition.
-        key = F.struct(*version.keys).alias("_key")
-        folder = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2)).alias("_folder")
-        changed = (
-            scan(version.folders[1:])
-            .select(*version.keys, folder)
-            .groupBy(version.keys)
-            .agg(F.max("_folder").alias("_newest"))
-            .select(key, "_newest")
-        )
-        return (
-            scan(version.folders)
-            .select("*", key, folder)
-            .join(changed, "_key", "left")
-            .where(F.col("_newest").isNull() | (F.col("_newest") == F.col("_folder")))
-            .select(schema.names)
-        )
+    def _commit(self, name: str, **changes: object) -> None:
+        journal = self._journal(name)
+        version = replace(Version(**(journal.latest() or changes)), **changes)
+        journal.add(asdict(version))
+        for database in map(_quoted, version.databases):
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+            self.spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {self._query(name)}")
+
+    def _query(self, name: str) -> str:
+        folders = self.version(name).folders
+        if not folders:
+            return f"SELECT inline(CAST(array() AS array<{self._schema(name).simpleString()}>))"
+        pattern = folders[0] if len(folders) == 1 else "{" + ",".join(folders) + "}"
+        return f"SELECT * FROM parquet.{_quoted(f'{self.root}/{name}/{pattern}')}"
+
+
+def _of_partitions(folders: Sequence[str], partitions: Collection[object]) -> list[str]:
+    wanted = set(map(str, partitions))
+    return [folder for folder in folders if folder.rpartition("=")[2] in wanted]
+
+
+def _quoted(identifier: str) -> str:
+    return "`" + identifier.replace("`", "``") + "`"

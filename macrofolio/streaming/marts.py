@@ -16,13 +16,12 @@ from macrofolio.models.marts import (
     total_projects,
 )
 from macrofolio.models.staging import stage_projects
-from macrofolio.operators.joins import Lookup
 from macrofolio.plans.merges import released_readings
 from macrofolio.sources.lines import unreadable_lines
 from macrofolio.sources.readers import Source
 from macrofolio.sources.schemas import INDICATOR_LINES, RAW_PROJECTS
 from macrofolio.sources.scratch import cached
-from macrofolio.streaming.runner import CATCH_UP, Pace, StreamJob, first_deliveries
+from macrofolio.streaming.runner import CATCH_UP, Pace, StreamJob, first_deliveries, touched_buckets
 from macrofolio.streaming.staging import indicator_streams
 
 UNREADABLE_LINES = "unreadable_indicator_lines"
@@ -46,7 +45,7 @@ def stream_latest_indicators(
     def take_batch(batch: DataFrame, batch_id: int) -> None:
         is_reading = F.col("indicator").isNotNull()
         with cached(batch):
-            job.warehouse.upsert(LATEST_INDICATORS, batch.where(is_reading), READING_KEY, batch_id)
+            job.merge(LATEST_INDICATORS, batch.where(is_reading), READING_KEY, batch_id)
             job.warehouse.append(UNREADABLE_LINES, batch.where(~is_reading), batch_id)
 
     job.run(
@@ -58,40 +57,33 @@ def stream_latest_indicators(
     return job.warehouse.read(LATEST_INDICATORS)
 
 
-def _touched_by(inputs: DataFrame, batch_id: int) -> DataFrame:
-    """All stored rows of the country-years that occur in one batch."""
-    touched = inputs.where(F.col("batch_id") == batch_id).select(*COUNTRY_YEAR)
-    # The files are sorted by year, so the scan skips the years outside this range.
-    first, last = touched.agg(F.min("year"), F.max("year")).first()
-    in_range = inputs.where(F.col("year").between(F.lit(first), F.lit(last)))
-    return Lookup(touched.distinct(), COUNTRY_YEAR).restrict(in_range)
-
-
 def stream_fact_indicators(
-    spark: SparkSession, source: Source, output: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    pace: Pace = CATCH_UP,
+    database: str | None = None,
 ) -> DataFrame:
     """Maintain the fact table as price and unemployment rows arrive, in any order.
 
     A join of streams cannot take back a lone row when its partner arrives. So staged rows are
-    kept in a table, and each batch rebuilds the country-years that it touches from that table.
+    kept in a table, in buckets by country and year, and each batch reads and rebuilds only the
+    buckets that it touches. A ``database`` gets the fact table as a view.
     """
     job = StreamJob("fact_indicators", spark, source, output, pace)
-    warehouse = job.warehouse
+    warehouse, bucket = job.warehouse, job.bucket(COUNTRY_YEAR)
     staged = fact_inputs(indicator_streams(job), Countries.read(spark, source))
 
-    def numbered(rows: DataFrame, batch_id: int) -> DataFrame:
-        return rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-
     def take_batch(batch: DataFrame, batch_id: int) -> None:
-        by_year = batch.sortWithinPartitions("year")
-        warehouse.append(FACT_INPUTS, numbered(by_year, batch_id), batch_id)
-        inputs = warehouse.read(FACT_INPUTS)
-        if batch_id > 0:
-            inputs = _touched_by(inputs, batch_id)
-        warehouse.upsert(INDICATOR_FACTS, pair_stacked(inputs), COUNTRY_YEAR, batch_id)
-
-    tables = {FACT_INPUTS: numbered(staged, 0).schema, INDICATOR_FACTS: FACT_SCHEMA}
-    job.run(staged, tables, take_batch)
+        with cached(batch):
+            touched = touched_buckets(batch, bucket)
+            inputs = warehouse.read(FACT_INPUTS, touched).unionByName(batch)
+            warehouse.replace_partitions(FACT_INPUTS, inputs, bucket, touched, batch_id)
+        facts = pair_stacked(warehouse.read(FACT_INPUTS, touched))
+        warehouse.replace_partitions(INDICATOR_FACTS, facts, bucket, touched, batch_id)
+        warehouse.publish(INDICATOR_FACTS, database)
+
+    job.run(staged, {FACT_INPUTS: staged.schema, INDICATOR_FACTS: FACT_SCHEMA}, take_batch)
     return warehouse.read(INDICATOR_FACTS)
 
 
@@ -100,8 +92,8 @@ def stream_project_totals(
 ) -> DataFrame:
     """Maintain the totals per country and approval year as project rows arrive.
 
-    They always equal ``project_totals`` over the rows so far; a batch writes only those it changes.
+    They always equal ``project_totals`` over the rows so far. Each batch stores them whole.
     """
     job = StreamJob("project_totals", spark, source, output, pace)
     totals = total_projects(stage_projects(job.read(RAW_PROJECTS), Countries.read(spark, source)))
-    return job.keep_current(PROJECT_TOTALS, totals, ["country_code", "approval_year"])
+    return job.keep_snapshot(PROJECT_TOTALS, totals)

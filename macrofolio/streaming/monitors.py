@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,8 +13,11 @@ from macrofolio.operators.frames import stack
 from macrofolio.quality.audit import first_null_column
 from macrofolio.sources.readers import Source
 from macrofolio.sources.schemas import LOAD_STAMP, RAW_PROJECTS, RAW_TABLES
+from macrofolio.sources.scratch import cached
 from macrofolio.streaming.runner import CATCH_UP, Pace, StreamJob
 
+DUPLICATE_IDS = "duplicate_ids"
+
 
 def stream_audit_by_day(
     spark: SparkSession, source: Source, output: str | None = None, pace: Pace = CATCH_UP
@@ -33,14 +37,13 @@ def stream_audit_by_day(
         )
         for rules in SOURCES
     )
-    day = ["source", "load_day"]
-    daily = findings.groupBy(day).agg(
+    daily = findings.groupBy("source", "load_day").agg(
         F.count("*").alias("row_count"),
         F.count("null_column").alias("null_rows"),
         F.count("reject_reason").alias("rejected_rows"),
         (F.count("null_column") == 0).alias("passed"),
     )
-    return job.keep_current("audit_by_day", daily, day)
+    return job.keep_snapshot("audit_by_day", daily)
 
 
 def stream_duplicate_ids(
@@ -62,7 +65,13 @@ def stream_duplicate_ids(
         )
         .where(F.col("n_records") > 1)
     )
-    return job.keep_current("duplicate_ids", repeated, ["oper_num"])
+
+    def take_batch(changed: DataFrame, batch_id: int) -> None:
+        with cached(changed):
+            job.merge(DUPLICATE_IDS, changed, ["oper_num"], batch_id)
+
+    job.run(repeated, {DUPLICATE_IDS: repeated.schema}, take_batch, mode="update")
+    return job.warehouse.read(DUPLICATE_IDS)
 
 
 def join_slots(slots: DataFrame, gap: timedelta) -> DataFrame:
@@ -92,10 +101,10 @@ def stream_sync_sessions(
     """Tell each source's syncs apart by the pauses between load stamps, and size them.
 
     A session window would send all rows of a source to one task. Rows are instead counted per slot
-    of ``gap_minutes``, inside which no session can end, and sessions are joined from the slots, of
-    which there are 48 a day by default however many rows arrive.
+    of ``gap_minutes``, inside which no session can end; by default there are 48 a day however many
+    rows arrive. Every batch joins the slots and stores the sessions.
     """
-    name = f"sync_slots_{gap_minutes}_minutes"
+    name = f"sync_sessions_{gap_minutes}_minutes"
     job = StreamJob(name, spark, source, output, pace)
     stamps = stack(
         job.read(table).select(F.lit(table.name).alias("source"), LOAD_STAMP)
@@ -106,5 +115,4 @@ def stream_sync_sessions(
         F.max(LOAD_STAMP).alias("ended_at"),
         F.count("*").alias("row_count"),
     )
-    stored = job.keep_current(name, slots, ["source", "window"])
-    return join_slots(stored, timedelta(minutes=gap_minutes))
+    return job.keep_snapshot(name, slots, partial(join_slots, gap=timedelta(minutes=gap_minutes)))

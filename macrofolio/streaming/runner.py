@@ -13,9 +13,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from macrofolio.settings import shuffle_partitions
 from macrofolio.sources import files
 from macrofolio.sources.readers import Source, stream_table
 from macrofolio.sources.schemas import Table
@@ -107,15 +109,38 @@ class StreamJob:
 
         self.run(rows, {name: part.schema for name, part in split(rows).items()}, take_batch)
 
-    def keep_current(self, name: str, aggregate: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Mirror a streaming aggregation in a table, writing only the groups a batch changes."""
+    def keep_snapshot(
+        self,
+        name: str,
+        aggregate: DataFrame,
+        finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
+        """After every batch, store what ``finish`` makes of a small streaming aggregation."""
 
-        def take_batch(changed: DataFrame, batch_id: int) -> None:
-            self.warehouse.upsert(name, changed, keys, batch_id)
+        def take_batch(groups: DataFrame, batch_id: int) -> None:
+            self.warehouse.write(name, finish(groups), batch_id)
 
-        self.run(aggregate, {name: aggregate.schema}, take_batch, mode="update")
+        self.run(aggregate, {name: finish(aggregate).schema}, take_batch, mode="complete")
         return self.warehouse.read(name)
 
+    def bucket(self, keys: Sequence[str]) -> Column:
+        """The partition of a large table in which a key lies.
+
+        Like Spark's own state, the tables keep the shuffle width of the stream's first start.
+        """
+        layout = files.Journal(self._spark, f"{self._progress}-layout")
+        if not len(layout):
+            layout.add({"buckets": shuffle_partitions(self._spark)})
+        return F.pmod(F.xxhash64(*keys), layout.latest()["buckets"])
+
+    def merge(self, name: str, changed: DataFrame, keys: Sequence[str], batch_id: int) -> None:
+        """Replace the stored rows of the changed keys, by rewriting the buckets that hold them."""
+        bucket = self.bucket(keys)
+        touched = touched_buckets(changed, bucket)
+        stored = self.warehouse.read(name, touched)
+        merged = stored.join(changed, list(keys), "left_anti").unionByName(changed[stored.columns])
+        self.warehouse.replace_partitions(name, merged, bucket, touched, batch_id)
+
     def _open_table(self, name: str, schema: StructType | str) -> None:
         if not self.warehouse.exists(name):
             self.warehouse.create(name, schema, _BEFORE_FIRST_BATCH)
@@ -132,6 +157,11 @@ class StreamJob:
             )
 
 
+def touched_buckets(rows: DataFrame, bucket: Column) -> list[int]:
+    """The buckets, of a fixed number, in which any of the rows lie."""
+    return [number for (number,) in rows.select(bucket).distinct().collect()]
+
+
 def first_deliveries(records: DataFrame, id_column: str) -> DataFrame:
     """Each record of a stream once, however much later it is delivered again.
 

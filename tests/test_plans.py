@@ -5,7 +5,9 @@ from __future__ import annotations
 import json
 from datetime import datetime
 from pathlib import Path
+from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 
 from macrofolio.jobs import JOBS
@@ -19,10 +21,12 @@ from macrofolio.models.marts import (
 from macrofolio.models.staging import UnreadableDate
 from macrofolio.plans import build, gates, landing, merges, publishing, refresh, runs
 from macrofolio.quality.audit import AuditFailed
+from macrofolio.sources.readers import MissingColumn, MissingTable
 from macrofolio.sources.schemas import RAW_TABLES
 from macrofolio.sources.warehouse import Warehouse
 from tests.support import (
     LOADED,
+    arrow_table,
     assert_matches_spec,
     assert_rows,
     failing_writes,
@@ -169,7 +173,7 @@ def test_a_merge_survives_a_stop_and_can_be_repeated(spark, source_of, output, w
     source = source_of(project_documents=extract)
     with failing_writes(merges.PROJECT_REGISTER), pytest.raises(OSError):
         merges.upsert_projects(spark, source, output)
-    assert_rows(warehouse.read(merges.PROJECT_REGISTER), register)
+    assert_rows(warehouse.read(merges.PROJECT_REGISTER).drop("action"), register)
 
     merged = merges.upsert_projects(spark, source, output)
     actions = {"old": "untouched", "newer": "updated", "stale": "stale", "new": "inserted"}
@@ -199,19 +203,69 @@ def test_a_refresh_recomputes_only_the_affected_years(spark, source_of, output,
         warehouse.write(RISK_MART, mart.drop("refreshed").replace("Alfónia", "as stored"))
 
 
-def test_a_refresh_reads_old_raw_rows_only_after_a_rebuild(spark, source_of, output):
-    def investment(*raw_projects: tuple) -> list[tuple]:
-        source = source_of(**RAW | {"raw_projects": raw_projects})
-        mart = refresh.refresh_risk_mart(spark, source, output)
-        return rows_of(mart.where("year = '2020'"), "total_investment_bid", "avg_project_cost_bid")
+def test_a_refresh_takes_in_late_rows_and_rewrites_only_their_day(
+    spark, source_of, output, warehouse
+):
+    known = [project(), project("P2", LATER, totl_cost_orig="10")]
+    refresh.refresh_risk_mart(spark, source_of(**RAW | {"raw_projects": known}), output)
+    before = warehouse.folders(refresh.SUMS)
+
+    late = project("P3", datetime(2025, 6, 1), totl_cost_orig="1000")
+    source = source_of(**RAW | {"raw_projects": [*known, late]})
+    mart = refresh.refresh_risk_mart(spark, source, output)
+    assert rows_of(mart.where("year = '2020'"), "total_investment_bid") == [(1110.0,)]
+    assert_rows(mart.drop("refreshed"), mart_country_financial_risk(spark, source))
+    assert warehouse.folders(refresh.SUMS)[:-1] == before
+
+    tables = [RISK_MART, refresh.SUMS, refresh.READINGS]
+    versions = list(map(warehouse.version_number, tables))
+    assert_rows(refresh.refresh_risk_mart(spark, source, output), mart)
+    assert list(map(warehouse.version_number, tables)) == versions
+
+
+@pytest.mark.parametrize("job", ["build_all_models", "refresh_risk_mart", RISK_MART])
+def test_a_published_name_follows_every_rebuild(spark, source_of, output, job):
+    JOBS[job](spark, source_of(**RAW), output, database=f"of_{job}")
+    JOBS[job](spark, source_of(raw_cpi=series("XAA", 2018, [90, 100, 110])), output)
+    assert spark.newSession().table(f"of_{job}.{RISK_MART}").count() == 3
+
+
+def test_an_audited_build_writes_nothing_when_a_test_fails(spark, source_of, output, warehouse):
+    with pytest.raises(AuditFailed):
+        build.build_all_models(spark, source_of(raw_projects=[project()] * 2), output, audit=True)
+    assert not any(map(warehouse.exists, ["stg_cpi", *MARTS]))
 
-    new = project(None, LATER, totl_cost_orig="40")
-    assert investment(project()) == [(100.0, 100.0)]
-    assert investment(new) == [(140.0, 70.0)]
 
-    corrected = [project(), project("overlooked")]
-    mart_country_financial_risk(spark, source_of(**RAW | {"raw_projects": corrected}), output)
-    assert investment(*corrected, new) == [(240.0, 80.0)]
+def test_a_renamed_source_column_stops_every_build(spark, source_of, output, warehouse):
+    source = source_of(**RAW)
+    before = rows_of(mart_country_financial_risk(spark, source, output))
+    renamed = arrow_table("raw_cpi", RAW["raw_cpi"]).rename_columns({"value": "valor"})
+    pq.write_table(renamed, Path(source, "raw_cpi.parquet"))
+    for job in ("build_all_models", "gated_rebuild", "refresh_risk_mart", "stream_fact_indicators"):
+        with pytest.raises(MissingColumn, match="raw_cpi has no column value"):
+            JOBS[job](spark, source, output)
+    assert_rows(warehouse.read(RISK_MART), before)
+
+
+def test_flat_exports_may_omit_fields_and_hold_broken_lines(
+    spark, source_of, tmp_path, output, warehouse
+):
+    # Made up: a trailer line, and a record that is cut off.
+    prices = "country_name,iso,period,date,value\nLugar,XAA,2020,,1\nTotal: 1 row\n"
+    rates = '{"country": "Lugar", "isoalpha3": "XAA", "period": 2020, "value": "5"}\n{"coun\n'
+    Path(tmp_path, "raw_cpi.csv").write_text(prices)
+    Path(tmp_path, "raw_unemployment.json").write_text(rates)
+    landing.land_flat_exports(spark, [str(tmp_path), source_of()], output, LOADED.isoformat())
+    assert_rows(warehouse.read("raw_cpi"), [reading("XAA", 2020, 1)])
+    assert_rows(warehouse.read("raw_unemployment"), [reading("XAA", 2020, 5)])
+    assert_rows(warehouse.read("quarantine_export_raw_cpi"), [("Total: 1 row",)])
+    assert_rows(warehouse.read("quarantine_export_raw_unemployment"), [('{"coun',)])
+
+
+def test_a_missing_feed_is_not_waited_for(spark, tmp_path):
+    with mock.patch("macrofolio.steps.time") as clock, pytest.raises(MissingTable):
+        landing.land_projects(spark, str(tmp_path))
+    assert not clock.sleep.called
 
 
 @pytest.fixture(scope="module")

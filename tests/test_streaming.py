@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from datetime import timedelta
+from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -20,7 +22,9 @@ from tests.support import (
     assert_rows,
     deliver,
     failing_writes,
+    plan_of,
     reading,
+    series,
 )
 
 # Each stream with the table that it writes last in a micro-batch.
@@ -32,7 +36,7 @@ LAST_WRITTEN = {
     "stream_project_totals": marts.PROJECT_TOTALS,
     "stream_audit_by_day": "audit_by_day",
     "stream_duplicate_ids": "duplicate_ids",
-    "stream_sync_sessions": "sync_slots_30_minutes",
+    "stream_sync_sessions": "sync_sessions_30_minutes",
 }
 
 
@@ -57,7 +61,9 @@ def test_a_crash_within_a_batch_loses_and_doubles_nothing(spark, inbox, output,
     sync(1)
     with failing_writes(LAST_WRITTEN[job]), pytest.raises(StreamingQueryException):
         JOBS[job](spark, inbox, output)
-    assert_matches_spec(JOBS[job](spark, inbox, output), inbox, job)
+    result = JOBS[job](spark, inbox, output)
+    assert_matches_spec(result, inbox, job)
+    assert not re.search("Join|Window|Aggregate", plan_of(result))
 
 
 def test_a_lone_fact_row_is_replaced_when_its_partner_arrives(spark, inbox, output):
@@ -68,6 +74,21 @@ def test_a_lone_fact_row_is_replaced_when_its_partner_arrives(spark, inbox, outp
     deliver(inbox, "raw_unemployment", [reading("AA", 2020, "a batch of nothing but junk")])
     facts = marts.stream_fact_indicators(spark, inbox, output, Pace(files_per_batch=1))
     assert_rows(facts[measures], [(5.0, 100.0)])
+    folders = Warehouse(spark, output).folders("fact_financial_indicators")
+    assert_rows(spark.read.parquet(*folders), facts)
+
+
+def test_a_small_batch_across_all_years_needs_only_its_buckets(spark, inbox, output):
+    deliver(inbox, "raw_cpi", series("XAA", 1925, [100] * 100))
+    marts.stream_fact_indicators(spark, inbox, output, database="live")
+    deliver(inbox, "raw_unemployment", [reading("XAA", year, 5) for year in (1925, 2024)])
+    with mock.patch.object(Warehouse, "read", autospec=True, side_effect=Warehouse.read) as read:
+        facts = marts.stream_fact_indicators(spark, inbox, output)
+    asked = [call.args[2] for call in read.call_args_list if call.args[1] == marts.FACT_INPUTS]
+    assert asked and all(len(buckets) <= 2 for buckets in asked)
+    assert len(Warehouse(spark, output).folders(marts.FACT_INPUTS)) == 8
+    assert (facts.count(), facts.dropna().count()) == (100, 2)
+    assert_rows(spark.newSession().table("live.fact_financial_indicators"), facts)
 
 
 def test_a_late_line_neither_overwrites_nor_is_quarantined_twice(spark, inbox, output):
@@ -84,7 +105,8 @@ def test_a_late_row_unites_two_sessions(spark, inbox, output):
     def sessions(*minutes: int) -> list[int]:
         stamps = [LOADED + timedelta(minutes=minute) for minute in minutes]
         deliver(inbox, "raw_cpi", [reading("XAA", 2020, 1, loaded=stamp) for stamp in stamps])
-        found = monitors.stream_sync_sessions(spark, inbox, output).orderBy("started_at")
+        monitors.stream_sync_sessions(spark, inbox, output)
+        found = Warehouse(spark, output).read("sync_sessions_30_minutes").orderBy("started_at")
         return [session.row_count for session in found.collect()]
 
     assert sessions(0, 60, 91) == [1, 1, 1]

@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 from macrofolio.operators.frames import literal_rows
 from macrofolio.sources.files import Journal
 from macrofolio.sources.warehouse import Warehouse
-from tests.support import assert_rows, failing_writes
+from tests.support import assert_rows, failing_writes, plan_of
 
 SCHEMA = "key string, value int"
 
 
 @pytest.fixture
 def warehouse(spark, output):
-    return Warehouse(spark, output, merge_every=3)
+    return Warehouse(spark, output)
 
 
 @pytest.fixture
@@ -48,35 +48,36 @@ def test_a_write_whose_tasks_fail_changes_nothing(warehouse, table):
 def test_files_that_were_never_committed_are_not_read(warehouse, table):
     warehouse.write("t", table(("a", 1)))
     with failing_writes("t"), pytest.raises(OSError):
-        warehouse.upsert("t", table(("a", 2)), ["key"])
-    warehouse.upsert("t", table(("b", 3)), ["key"])
+        warehouse.append("t", table(("a", 2)))
+    warehouse.append("t", table(("b", 3)))
     assert_rows(warehouse.read("t"), [("a", 1), ("b", 3)])
 
 
-def test_an_upsert_replaces_all_rows_of_its_keys(warehouse, table):
-    warehouse.write("t", table(("a", 1), ("a", 2), ("b", 3), (None, 4)))
-    warehouse.upsert("t", table(("a", 5), (None, 6), ("c", 7)), ["key"])
-    warehouse.upsert("t", table(("c", 8), ("c", 8)), ["key"])
-    wanted = [("a", 5), ("b", 3), (None, 6), ("c", 8), ("c", 8)]
-    assert_rows(warehouse.read("t"), wanted)
+def test_replaced_partitions_leave_plain_folders_and_a_current_view(spark, warehouse, table):
+    tens = F.floor(F.col("value") / 10)
+    warehouse.create("t", SCHEMA)
+    warehouse.publish("t", "parts")
+    assert spark.table("parts.t").isEmpty()
+    warehouse.replace_partitions("t", table(("a", 1), ("b", 12), ("c", 23)), tens, [0, 1, 2])
+    untouched = warehouse.read("t", [0]).inputFiles()
+    warehouse.replace_partitions("t", table((None, 14), ("e", 35)), tens, [1, 2, 3])
 
-    warehouse.upsert("t", table(), ["key"])
-    assert len(warehouse.folders("t")) == 2
+    wanted = [("a", 1), (None, 14), ("e", 35)]
     assert_rows(warehouse.read("t"), wanted)
+    assert_rows(spark.read.parquet(*warehouse.folders("t")), wanted)
+    assert_rows(spark.newSession().table("parts.t"), wanted)
+    assert warehouse.read("t", [0]).inputFiles() == untouched
+    assert "Join" not in plan_of(warehouse.read("t"))
 
-    assert [warehouse.compact("t")] == warehouse.folders("t")
-    assert_rows(warehouse.spark.read.parquet(*warehouse.folders("t")), wanted)
 
-
-def test_many_appends_leave_few_folders_and_the_first_as_it_was(warehouse, table):
-    warehouse.write("t", table(("a", 0)))
-    (first,), counts = warehouse.folders("t"), []
-    for number in range(1, 11):
-        warehouse.append("t", table(("a", number)))
-        counts.append(len(warehouse.folders("t")))
-    assert counts == [2, 3, 2, 3, 4, 3, 4, 5, 2, 3]
-    assert warehouse.folders("t")[0] == first
-    assert_rows(warehouse.read("t"), [("a", number) for number in range(11)])
+def test_compacting_makes_one_folder_and_remembers_the_batch(warehouse, table):
+    warehouse.create("t", SCHEMA)
+    for number in range(3):
+        warehouse.append("t", table(("a", number)), number)
+    warehouse.compact("t")
+    warehouse.append("t", table(("a", 2)), 2)
+    assert len(warehouse.folders("t")) == 1
+    assert_rows(warehouse.read("t"), [("a", number) for number in range(3)])
 
 
 def test_a_replayed_batch_is_skipped(warehouse, table):
@@ -87,11 +88,10 @@ def test_a_replayed_batch_is_skipped(warehouse, table):
     assert_rows(warehouse.read("t"), [("a", 0), ("a", 1)])
 
 
-def test_a_table_keeps_its_keys(warehouse, table):
+def test_a_table_that_was_written_whole_has_no_partitions_to_replace(warehouse, table):
     warehouse.write("t", table(("a", 1)))
-    warehouse.upsert("t", table(("a", 2)), ["key"])
-    with pytest.raises(ValueError, match="kept by keys"):
-        warehouse.append("t", table(("a", 3)))
+    with pytest.raises(ValueError, match="not written by partition"):
+        warehouse.replace_partitions("t", table(("a", 1)), F.col("value"), [1])
 
 
 def test_a_missing_table_is_named(warehouse):
