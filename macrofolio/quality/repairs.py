@@ -26,6 +26,8 @@ def _comparable(name: str) -> Column:
     """A name without accents, outer spaces or case. Spark has no Unicode decomposition."""
 
     def strip_marks(text: str) -> str:
+        if text.isascii():
+            return text
         decomposed = unicodedata.normalize("NFD", text)
         return "".join(c for c in decomposed if not unicodedata.category(c).startswith("M"))
 

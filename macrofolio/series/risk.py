@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from macrofolio.models.panel import (
@@ -12,7 +12,7 @@ from macrofolio.models.panel import (
     read_panel,
     year_before,
 )
-from macrofolio.operators.hot_keys import find_hot_keys
+from macrofolio.operators.hot_keys import HotKeys, find_hot_keys
 from macrofolio.operators.joins import skew_join
 from macrofolio.operators.ordered import OrderedScan
 from macrofolio.operators.sketches import approximate_quantiles
@@ -37,43 +37,49 @@ def trailing_statistics(panel: DataFrame, years: int) -> DataFrame:
 
 
 def rank_by_risk(panel: DataFrame) -> DataFrame:
-    """Each economy's rank within its year, riskiest first; ties share a rank.
-
-    A year holds a row for every economy, which is too much for one window. Ranks are instead
-    read off running counts over the year's distinct risk levels.
-    """
-    level, is_member = ["year", "risk_index"], F.col("is_member")
-    rated = checkpoint(
-        panel.where(F.col("risk_index").isNotNull()).select("country_code", *level, is_member)
-    )
+    """Each economy's rank within its year, riskiest first; ties share a rank."""
+    columns = ["country_code", "year", "risk_index"]
+    rated = checkpoint(panel.where(F.col("risk_index").isNotNull()).select(*columns, "is_member"))
+    hot = find_hot_keys(rated, ["year"])
+    ranked = _rank_in_windows(rated) if hot is None else _rank_from_counts(rated, hot)
+    return ranked.select(
+        *columns,
+        F.col("risk_rank").cast("long"),
+        F.when(F.col("is_member"), F.col("member_rank")).cast("long").alias("member_rank"),
+        "economies",
+    ).withColumn("rank_change", year_before("risk_rank") - F.col("risk_rank"))
+
+
+def _rank_in_windows(rated: DataFrame) -> DataFrame:
+    year, riskiest_first = Window.partitionBy("year"), F.desc("risk_index")
+    among_peers = Window.partitionBy("year", "is_member").orderBy(riskiest_first)
+    return rated.withColumns(
+        {
+            "risk_rank": F.rank().over(year.orderBy(riskiest_first)),
+            "economies": F.count("*").over(year),
+        }
+    ).withColumn("member_rank", F.rank().over(among_peers))
+
+
+def _rank_from_counts(rated: DataFrame, hot: HotKeys) -> DataFrame:
+    """For years too large for one window: ranks from running counts over their risk levels."""
+    level = ["year", "risk_index"]
     levels = rated.groupBy(level).agg(
-        F.count("*").alias("tied"), F.count_if(is_member).alias("tied_members")
+        F.count("*").alias("tied"), F.count_if("is_member").alias("tied_members")
     )
-    hot = find_hot_keys(rated, ["year"])
     counted = OrderedScan(
         keys=["year"],
         order=[~F.isnan("risk_index"), -F.col("risk_index")],
         running={"so_far": F.col("tied"), "members_so_far": F.col("tied_members")},
     ).apply(levels, hot)
-    # Only a hot year can hold a level at which very many economies tie.
-    if hot:
-        placed = skew_join(rated, checkpoint(counted), level, "inner")
-    else:
-        placed = rated.join(counted, level)
     # At most one row per four-digit year.
     economies = F.broadcast(rated.groupBy("year").agg(F.count("*").alias("economies")))
-    member_rank = F.col("members_so_far") - F.col("tied_members") + 1
-    return (
-        placed.join(economies, "year")
-        .select(
-            "country_code",
-            *level,
-            (F.col("so_far") - F.col("tied") + 1).alias("risk_rank"),
-            F.when(is_member, member_rank).alias("member_rank"),
-            "economies",
-        )
-        .withColumn("rank_change", year_before("risk_rank") - F.col("risk_rank"))
-    )
+    ranks = {
+        "risk_rank": F.col("so_far") - F.col("tied") + 1,
+        "member_rank": F.col("members_so_far") - F.col("tied_members") + 1,
+    }
+    placed = skew_join(rated, checkpoint(counted), level, "inner")
+    return placed.join(economies, "year").withColumns(ranks)
 
 
 def yearly_bands(panel: DataFrame) -> DataFrame:

@@ -8,9 +8,11 @@ import pytest
 
 from macrofolio.jobs import JOBS
 from macrofolio.models import marts
+from macrofolio.models.countries import Countries
 from macrofolio.models.rules import CPI, INDICATORS
-from macrofolio.models.staging import staged_indicator, staged_projects
-from tests.support import plan_of
+from macrofolio.models.staging import read_indicators, staged_indicator, staged_projects
+from macrofolio.sources.schemas import COUNTRY_MAPPING
+from tests.support import MEMBERS, plan_of
 
 SHUFFLES = {
     "project_totals": 1,
@@ -22,6 +24,7 @@ SHUFFLES = {
     "splice_cpi_base_changes": 2,
     "seasonally_adjust_cpi": 2,
     "project_status_history": 2,
+    "risk_ranking": 2,
     "investment_cube": 3,
     "recover_project_dates": 0,
     "audit_null_rows": 0,
@@ -43,6 +46,19 @@ def test_a_large_mapping_is_not_broadcast(spark, small_source, crowded):
     assert "Broadcast" not in plan_of(staged_projects(spark, small_source))
 
 
+def test_a_small_mapping_without_statistics_is_broadcast(spark, small_source):
+    spark.createDataFrame(MEMBERS, COUNTRY_MAPPING.schema).createOrReplaceTempView("unsized")
+    staged = staged_projects(spark, ["country_mapping=catalog:unsized", small_source])
+    assert re.findall(r"\w+Join", plan_of(staged)) == ["BroadcastHashJoin"]
+
+
+def test_other_economies_leave_before_their_values_are_parsed(spark, small_source):
+    raw = read_indicators(spark, small_source, [CPI])
+    plan = plan_of(marts.member_readings(raw, Countries.read(spark, small_source)))
+    above_parsing, below_parsing = plan.split("Generate ", 1)
+    assert "Join" not in above_parsing and re.search("BroadcastHashJoin.*Inner", below_parsing)
+
+
 @pytest.mark.parametrize("job", SHUFFLES)
 def test_reports_stay_in_the_jvm_and_shuffle_no_more_than_needed(spark, small_source, job):
     plan = plan_of(JOBS[job](spark, small_source))
