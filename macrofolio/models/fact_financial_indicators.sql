@@ -5,7 +5,7 @@ SELECT
     year,
     rates.value AS unemployment_rate,
     prices.value AS cpi_value,
-    list_max([ifnull(stamp, '1900-01-01') FOR stamp IN [rates.loaded_at, prices.loaded_at]])
+    greatest(coalesce(rates.loaded_at, '1900-01-01'), coalesce(prices.loaded_at, '1900-01-01'))
         AS loaded_at
 FROM (FROM filed_indicators WHERE is_price) prices
 FULL JOIN (FROM filed_indicators WHERE NOT is_price) rates USING (country_code, year)

@@ -17,7 +17,7 @@ read AS (
         CASE
             WHEN regexp_full_match(raw_period, '\d{4}') THEN raw_period
             WHEN contains(raw_date, '/') THEN ifnull(string_split(raw_date, '/')[3], '')
-            WHEN is_price THEN array_to_string(regexp_extract_all(raw_period, '\d'), '')
+            WHEN is_price THEN regexp_replace(raw_period, '\D', '', 'g')
             ELSE regexp_extract(raw_period, '\d{4}')
         END AS year,
         dates.parsed AS record_date,
