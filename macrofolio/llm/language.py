@@ -78,7 +78,8 @@ class LanguageModel:
             names[nearer], best[nearer] = language.name, cosines[nearer]
             usual[nearer] = language.usual_cosine(vectors.letters[nearer])
         scores = best.clip(0, 1)
-        rejected = (vectors.letters == 0) | (scores < min_closeness * usual)
+        doubt = 0.5 / np.sqrt(np.maximum(vectors.letters, 1))
+        rejected = (vectors.letters == 0) | (scores + doubt < min_closeness * usual)
         columns = [pa.array(names, pa.string()), pa.array(scores), pa.array(rejected)]
         return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "rejected"])
 
@@ -114,11 +115,12 @@ def identify_language(
 ) -> DataFrame:
     """Add ``lang_pred``, its cosine as ``score``, and whether the ``text`` is ``rejected``.
 
-    A text is rejected if its cosine is under ``min_closeness`` times the usual one. A null, empty
-    or letterless text is ``und``, scores 0 and is rejected. A model that has learnt no language
-    calls all other texts ``und`` too, but has no ground to reject them. Ties go to the first
-    language by name. Texts of any length are read whole, repeated rows get the same answer, an
-    empty table stays empty, and input columns with the three names are replaced.
+    A text is rejected if its cosine is under ``min_closeness`` times the usual one by more than
+    chance explains at its length. A null, empty or letterless text is ``und``, scores 0 and is
+    rejected. A model that has learnt no language calls all other texts ``und`` too, but has no
+    ground to reject them. Ties go to the first language by name. Texts of any length are read
+    whole, repeated rows get the same answer, an empty table stays empty, and input columns with
+    the three names are replaced.
     """
     answer = _prediction(docs.sparkSession, model, min_closeness)
     return docs.withColumns({name: answer[name] for name in ("lang_pred", "score", "rejected")})
