@@ -37,6 +37,7 @@ _SET = ["set_key", "set_check"]
 # What a document costs a shard besides its shingles, so that short ones are not too many either.
 _ROW_LOAD = 64
 _AT_HOME = -1
+_TURN_SALTS = 1024
 
 
 def link_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -97,8 +98,9 @@ def _components(texts: DataFrame, prefixes: DataFrame, similarity: Similarity) -
     candidates = checkpoint(candidates.join(placed.select("node", "shared"), "node"))
     crossing = _crossing_postings(placed, similarity)
 
-    at_home = placed.select("node", "shard", F.lit(_AT_HOME).alias("turn"), *_role(True, True))
-    first_visits = _first_visits(crossing)
+    home_turn = F.lit(_AT_HOME).alias("turn")
+    at_home = placed.select("node", "shard", home_turn, *_role(indexed=True, asks=True))
+    first_visits = checkpoint(_first_visits(crossing))
     seats = at_home.unionByName(_seats(first_visits, crossing, capacity))
     links = _search(candidates, seats.withColumn("label", F.col("node")), similarity)
     known = checkpoint(connected_components(links, "node", "root"))
@@ -132,25 +134,23 @@ def _crossing_postings(placed: DataFrame, similarity: Similarity) -> DataFrame:
     """The prefix tokens that occur in several shards, with each ``node`` that has them.
 
     ``holders`` counts those nodes, and ``main_shard`` is where most of them are. ``reach`` is the
-    largest set with which a node can link if they have no earlier token in common. A token is never
-    handled in larger parts than one per shard.
+    largest set with which a node can link if they have no earlier token in common. Only a token's
+    counts meet in one task; its nodes stay split by shard.
     """
+    postings = placed.select("*", F.posexplode("prefix").alias("position", "token"))
+    token = Window.partitionBy("token")
+    spread = {
+        "holders": F.sum("count").over(token),
+        "main_shard": F.max(F.struct("count", "shard")).over(token)["shard"],
+    }
+    counts = postings.groupBy("token", "shard").count().withColumns(spread)
+    tokens = checkpoint(counts.where("holders > count").drop("count"))
     reach = similarity.largest_partner(F.col("size"), F.col("shared") - F.col("position"))
-    member = record(node=F.col("node"), load=F.col("load"), length=F.col("size"), reach=reach)
-    per_shard = (
-        placed.select("*", F.posexplode("prefix").alias("position", "token"))
-        .groupBy("token", "shard")
-        .agg(F.collect_list(member).alias("members"))
+    members = postings.select(
+        "token", "shard", "node", "load", F.col("size").alias("length"), reach.alias("reach")
     )
-    token, members = Window.partitionBy("token"), F.size("members")
-    spread = per_shard.withColumns(
-        {
-            "holders": F.sum(members).over(token),
-            "main_shard": F.max(F.struct(members, "shard")).over(token)["shard"],
-        }
-    )
-    crossing = spread.where(F.col("holders") > members)
-    return checkpoint(crossing.select("*", F.inline("members")).drop("members"))
+    members = Sieve(tokens, "token").sift(members, "token")
+    return checkpoint(members.join(tokens, ["token", "shard"]))
 
 
 def _first_visits(crossing: DataFrame) -> DataFrame:
@@ -200,15 +200,17 @@ def _role(indexed: bool, asks: bool) -> list[Column]:
 
 def _seats(visits: DataFrame, crossing: DataFrame, capacity: float) -> DataFrame:
     """Who takes part in each ``turn`` of a ``shard``, which receives its visitors in portions."""
-    parties = visits.groupBy("target", "shard").agg(
-        F.collect_list("node").alias("nodes"), F.sum("load").alias("load")
-    )
+    parties = visits.groupBy("target", "shard").agg(F.sum("load").alias("load"))
     turn = _piece(Window.partitionBy("target").orderBy("shard"), capacity)
-    turns = checkpoint(parties.select("nodes", F.col("target").alias("shard"), turn.alias("turn")))
-    visitors = turns.select(F.explode("nodes").alias("node"), "shard", "turn", *_role(False, True))
-    hosts = crossing.select("node", "shard").distinct()
-    hosts = hosts.join(turns.select("shard", "turn").distinct(), "shard")
-    return visitors.unionByName(hosts.select("*", *_role(True, False)))
+    turns = checkpoint(parties.select("target", "shard", turn.alias("turn")))
+    visitors = visits.join(turns, ["target", "shard"])
+    # The hosts of a shard with very many turns are copied to them in two steps.
+    sittings = turns.select("target", "turn", (F.col("turn") % _TURN_SALTS).alias("_salt"))
+    residents = crossing.select("node", F.col("shard").alias("target")).distinct()
+    hosts = attach(sittings.distinct(), residents, ["target"])
+    seat = ["node", F.col("target").alias("shard"), "turn"]
+    asking = visitors.select(*seat, *_role(indexed=False, asks=True))
+    return asking.union(hosts.select(*seat, *_role(indexed=True, asks=False)))
 
 
 def _search(candidates: DataFrame, seats: DataFrame, similarity: Similarity) -> DataFrame:

@@ -22,7 +22,7 @@ def salted(rows: DataFrame) -> DataFrame:
 
 
 def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left-join ``facts``, one row per key, to :func:`salted` rows.
+    """Left-join ``facts``, one or a bounded few per key, to :func:`salted` rows.
 
     A fact is copied once for each salt under which its key occurs. A rare key thus costs one
     copy, and the rows of a hot key stay spread over many tasks. Nothing is broadcast.
