@@ -14,9 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 Record = dict[str, Any]
 
 
+def _java(spark: SparkSession, name: str):
+    """A JVM class, found in one call instead of one per package."""
+    return getattr(spark._jvm, name)
+
+
 def _resolve(spark: SparkSession, location: str):
     """The Hadoop file system and path of a location."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = _java(spark, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
@@ -35,11 +40,21 @@ def qualify(spark: SparkSession, location: str) -> str:
 def first_and_last(rows: DataFrame) -> set[str]:
     """Of the files that a scan would read, the first and the last by name."""
     # Fetched as one text, since an array would cross over from the JVM element by element.
-    join = rows.sparkSession._jvm.org.apache.hadoop.util.StringUtils.join
+    join = _java(rows.sparkSession, "org.apache.hadoop.util.StringUtils").join
     names = sorted(join("\r\n", rows._jdf.inputFiles()).splitlines())
     return set(map(unquote, names[:1] + names[-1:]))
 
 
+def column_names(spark: SparkSession, file: str, file_format: str) -> list[str]:
+    """The columns of one file. A Parquet footer is read directly, which spares a Spark job."""
+    if file_format != "parquet":
+        return spark.read.load(file, file_format).columns
+    reader = _java(spark, "org.apache.parquet.hadoop.ParquetFileReader")
+    footer = reader.readFooter(spark._jsc.hadoopConfiguration(), _resolve(spark, file)[1])
+    schema = footer.getFileMetaData().getSchema()
+    return [schema.getFieldName(place) for place in range(schema.getFieldCount())]
+
+
 def subfolders(spark: SparkSession, location: str) -> list[str]:
     """The names of the folders directly inside one."""
     file_system, path = _resolve(spark, location)

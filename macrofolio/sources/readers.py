@@ -145,7 +145,7 @@ def _scan_schema(
     rows = spark.read.load(place, kind, table.schema)
     if kind in _TYPED_FORMATS:
         for file in files.first_and_last(rows):
-            _require_columns(table, spark.read.load(file, kind).columns, required)
+            _require_columns(table, files.column_names(spark, file, kind), required)
     elif not rows.isEmpty():
         filled = [name for name in table.essential if not rows.dropna(subset=name).isEmpty()]
         _require_columns(table, filled, table.essential)
