@@ -34,6 +34,7 @@ from macrofolio.models.staging import stg_cpi, stg_projects, stg_unemployment
 from macrofolio.plans.build import build_all_models, prepare_analysis_tables
 from macrofolio.plans.gates import gated_rebuild, quarantine_and_build
 from macrofolio.plans.landing import land_flat_exports, land_indicators, land_projects
+from macrofolio.plans.loads import append_and_republish, append_feeds, republish_marts
 from macrofolio.plans.merges import inflation_restatements, upsert_indicators, upsert_projects
 from macrofolio.plans.publishing import publish_mart_catalog, refresh_mart_catalog
 from macrofolio.plans.refresh import refresh_risk_mart
@@ -99,6 +100,9 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         land_projects,
         land_indicators,
         land_flat_exports,
+        append_and_republish,
+        append_feeds,
+        republish_marts,
         build_all_models,
         prepare_analysis_tables,
         publish_mart_catalog,

@@ -9,11 +9,11 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from macrofolio.models.countries import Countries
-from macrofolio.models.marts import RISK_MART
-from macrofolio.operators.frames import stack
+from macrofolio.models.marts import INDICATOR_FACTS, RISK_MART
+from macrofolio.operators.frames import literal_rows, stack
 from macrofolio.operators.hot_keys import find_hot_keys
 from macrofolio.operators.ordered import OrderedScan
-from macrofolio.plans.build import Models, build_models
+from macrofolio.plans.build import Models, build_all_models, build_models
 from macrofolio.plans.publishing import publish_marts
 from macrofolio.quality.audit import (
     EXPECTATIONS,
@@ -23,7 +23,7 @@ from macrofolio.quality.audit import (
     require_passed,
 )
 from macrofolio.settings import RUN_YEAR
-from macrofolio.sources.readers import RawRows, Source, read_raw
+from macrofolio.sources.readers import MissingColumn, RawRows, Source, read_raw
 from macrofolio.sources.schemas import LOAD_STAMP, RawTable
 from macrofolio.sources.warehouse import Warehouse
 from macrofolio.steps import together
@@ -80,6 +80,48 @@ def audited_build(
     return models
 
 
+def attempt_build(
+    spark: SparkSession,
+    source: Source,
+    output: str,
+    run_year: int = RUN_YEAR,
+    audit: bool = False,
+    database: str | None = None,
+) -> DataFrame:
+    """Run :func:`build_all_models`, and report a refusal in one row instead of raising it.
+
+    ``status`` is ``bad_schema``, with the first ``missing_column``, or ``failed_audit`` or
+    ``published``. The sizes are those of the marts as stored afterwards; null if there are none.
+    """
+    status, missing_column = "published", None
+    try:
+        build_all_models(spark, source, output, run_year, audit=audit, database=database)
+    except MissingColumn as refusal:
+        log.error("nothing is built: %s", refusal)
+        status, missing_column = "bad_schema", refusal.columns[0]
+    except AuditFailed as refusal:
+        log.error("nothing is built: %s", refusal)
+        status = "failed_audit"
+    return _stored_sizes(Warehouse(spark, output)).select(
+        F.lit(status).alias("status"),
+        F.lit(missing_column).cast("string").alias("missing_column"),
+        "*",
+    )
+
+
+def _stored_sizes(warehouse: Warehouse) -> DataFrame:
+    if not (warehouse.exists(INDICATOR_FACTS) and warehouse.exists(RISK_MART)):
+        schema = "fact_rows bigint, risk_rows bigint, risk_projects bigint"
+        return literal_rows(warehouse.spark, [(None, None, None)], schema)
+    facts = warehouse.read(INDICATOR_FACTS).selectExpr("true as is_fact", "0L as projects")
+    risk = warehouse.read(RISK_MART).selectExpr("false", "total_projects_bid")
+    return facts.union(risk).agg(
+        F.count_if("is_fact").alias("fact_rows"),
+        F.count_if(~F.col("is_fact")).alias("risk_rows"),
+        F.coalesce(F.sum("projects"), F.lit(0)).alias("risk_projects"),
+    )
+
+
 def quarantine_and_build(
     spark: SparkSession,
     source: Source,

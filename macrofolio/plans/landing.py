@@ -41,10 +41,14 @@ IMPORT_RETRIES = 3
 RETRY_DELAY_SECONDS = 5.0
 
 
-def _import_documents(documents: DataFrame, warehouse: Warehouse) -> DataFrame:
-    decoded = decode_documents(documents.dropDuplicates(["record_id"]))
+def decode_for_landing(documents: DataFrame) -> DataFrame:
+    """Decode documents, keeping a ``body`` only where the quarantine will need it."""
     body_if_unreadable = F.when(F.col("fields").isNull(), F.col("body"))
-    with cached(decoded.withColumn("body", body_if_unreadable)) as records:
+    return decode_documents(documents).withColumn("body", body_if_unreadable)
+
+
+def _import_documents(documents: DataFrame, warehouse: Warehouse) -> DataFrame:
+    with cached(decode_for_landing(documents.dropDuplicates(["record_id"]))) as records:
         warehouse.write(DOCUMENT_QUARANTINE, unreadable_documents(records))
         return warehouse.write(RAW_PROJECTS.name, landed_projects(records))
 

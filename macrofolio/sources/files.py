@@ -62,16 +62,27 @@ def subfolders(spark: SparkSession, location: str) -> list[str]:
     return [entry.getPath().getName() for entry in entries if entry.isDirectory()]
 
 
+class OwnFolder:
+    """A folder under a new random name: it holds nobody else's files, so it is safe to remove."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.name = f"{prefix}-{uuid.uuid4().hex}"
+        self.path = f"{parent.rstrip('/')}/{self.name}"
+        self._file_system, self._path = _resolve(spark, self.path)
+
+    def remove(self) -> None:
+        """Remove the folder with all that was written into it."""
+        self._file_system.delete(self._path, True)
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
-    """Make a folder under a new random name, and remove it again afterwards."""
-    folder = f"{parent.rstrip('/')}/macrofolio-{uuid.uuid4().hex}"
-    file_system, path = _resolve(spark, folder)
-    file_system.mkdirs(path)
+    """Name a new folder to write into, and remove it again afterwards."""
+    folder = OwnFolder(spark, parent, "macrofolio")
     try:
-        yield folder
+        yield folder.path
     finally:
-        file_system.delete(path, True)
+        folder.remove()
 
 
 @contextmanager

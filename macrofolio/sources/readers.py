@@ -57,6 +57,10 @@ class MissingTable(BadInput):
 class MissingColumn(BadInput):
     """A table lacks a declared column. Read as null, it would silently empty the marts."""
 
+    def __init__(self, table: str, columns: Sequence[str]):
+        super().__init__(f"{table} has no column {', '.join(columns)}")
+        self.columns = [f"{table}.{column}" for column in columns]
+
 
 def _options(spark: SparkSession, kind: str) -> dict[str, str]:
     line_breaks = {"multiLine": settings.csv_line_breaks(spark)} if kind == "csv" else {}
@@ -107,7 +111,7 @@ def _open_named(spark: SparkSession, kind: str, place: str, table: Table) -> Dat
 def _require_columns(table: Table, present: Sequence[str], required: Sequence[str]) -> None:
     known = {name.lower() for name in present}
     if missing := [name for name in required if name.lower() not in known]:
-        raise MissingColumn(f"{table.name} has no column {', '.join(missing)}")
+        raise MissingColumn(table.name, missing)
 
 
 def _conform(rows: DataFrame, table: Table) -> DataFrame:

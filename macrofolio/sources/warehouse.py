@@ -7,19 +7,19 @@ Every write goes to a new folder and takes effect when the table's journal lists
 
 A job that stops midway therefore leaves the earlier contents readable, and a job may read the
 table that it is replacing. The listed folders are plain Parquet and hold exactly the table's rows,
-for any reader. Nothing is deleted here; see :meth:`Warehouse.folders`.
+for any reader. What an earlier run wrote is never deleted here; see :meth:`Warehouse.superseded`.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from macrofolio.sources.files import Journal, qualify, subfolders
+from macrofolio.sources.catalog import point_table, point_view, table_kind
+from macrofolio.sources.files import Journal, OwnFolder, qualify, subfolders
 from macrofolio.sources.scratch import new_folder
 
 _PARTITION = "partition"
@@ -35,6 +35,8 @@ class Version:
     """The last micro-batch taken in, for a table that a stream maintains."""
     databases: list[str] = field(default_factory=list)
     """Where a view of the table's name is kept pointing at these folders."""
+    table_databases: list[str] = field(default_factory=list)
+    """Where an external table is, instead."""
 
 
 class Warehouse:
@@ -46,6 +48,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = qualify(spark, root or new_folder(spark))
+        self._written: list[tuple[str, OwnFolder]] = []
 
     def write(
         self, name: str, rows: DataFrame, batch_id: int | None = None, database: str | None = None
@@ -63,6 +66,14 @@ class Warehouse:
             schema = StructType.fromDDL(schema)
         self._commit(name, schema=schema.jsonValue(), folders=[], batch_id=batch_id)
 
+    def ensure_columns(self, name: str, schema: StructType) -> None:
+        """Start a table, or add the columns that it lacks. They are null in its earlier rows."""
+        if not self.exists(name):
+            self.create(name, schema)
+        present = self._schema(name)
+        if added := [column for column in schema if column.name not in present.names]:
+            self._commit(name, schema=StructType([*present, *added]).toNullable().jsonValue())
+
     def append(self, name: str, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add rows to a table, as one more folder."""
         if not self._has_batch(name, batch_id):
@@ -98,8 +109,25 @@ class Warehouse:
 
     def publish(self, name: str, database: str | None) -> None:
         """Make the table a permanent view in a database. Every later write keeps it current."""
-        if database is not None and database not in self.version(name).databases:
-            self._commit(name, databases=[*self.version(name).databases, database])
+        if database is None:
+            return
+        version = self.version(name)
+        if database not in version.databases + version.table_databases:
+            self._commit(name, databases=[*version.databases, database])
+
+    def publish_table(self, name: str, database: str) -> None:
+        """Like :meth:`publish`, but as an external table, whose location other engines can read.
+
+        From then on the table can only be written whole.
+        """
+        if table_kind(self.spark, database, name) == "MANAGED":
+            raise ValueError(f"{database}.{name} is a managed table with data of its own")
+        version = self.version(name)
+        self._commit(
+            name,
+            databases=[other for other in version.databases if other != database],
+            table_databases=sorted({*version.table_databases, database}),
+        )
 
     def read(self, name: str, partitions: Collection[object] | None = None) -> DataFrame:
         """The table, or some of its partitions, as it is now. Later writes do not change that."""
@@ -126,9 +154,28 @@ class Warehouse:
         return Version(**record)
 
     def folders(self, name: str) -> list[str]:
-        """The folders in use. A retention job may expire the table's other data files."""
+        """The folders in use."""
         return self._paths(name, self.version(name).folders)
 
+    def superseded(self, name: str) -> list[str]:
+        """The table's folders of which nothing is in use, for a retention job to expire."""
+        stored = set(subfolders(self.spark, f"{self.root}/{name}")) - self._in_use(name)
+        return self._paths(name, sorted(folder for folder in stored if folder.startswith("data-")))
+
+    def discard_own_superseded(self) -> None:
+        """Remove the folders that this very object wrote and that are no longer in use.
+
+        Call it when no write is under way. Frames that were read from them become unusable.
+        """
+        for name, folder in list(self._written):
+            if folder.name not in self._in_use(name):
+                folder.remove()
+                self._written.remove((name, folder))
+
+    def _in_use(self, name: str) -> set[str]:
+        folders = self.version(name).folders if self.exists(name) else []
+        return {folder.partition("/")[0] for folder in folders}
+
     def _journal(self, name: str) -> Journal:
         return Journal(self.spark, f"{self.root}/{name}/_versions")
 
@@ -143,30 +190,25 @@ class Warehouse:
         return last is not None and batch_id <= last
 
     def _store(self, name: str, rows: DataFrame, partition: str | None = None) -> str:
-        folder = f"data-{self.version_number(name) + 1:08d}-{uuid.uuid4().hex[:12]}"
-        rows.write.parquet(f"{self.root}/{name}/{folder}", partitionBy=partition)
-        return folder
+        prefix = f"data-{self.version_number(name) + 1:08d}"
+        folder = OwnFolder(self.spark, f"{self.root}/{name}", prefix)
+        rows.write.parquet(folder.path, partitionBy=partition)
+        self._written.append((name, folder))
+        return folder.name
 
     def _commit(self, name: str, **changes: object) -> None:
         journal = self._journal(name)
         version = replace(Version(**(journal.latest() or changes)), **changes)
+        if version.table_databases and len(version.folders) != 1:
+            raise ValueError(f"{name} has to be written whole to serve as an external table")
         journal.add(asdict(version))
-        for database in map(_quoted, version.databases):
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-            self.spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {self._query(name)}")
-
-    def _query(self, name: str) -> str:
-        folders = self.version(name).folders
-        if not folders:
-            return f"SELECT inline(CAST(array() AS array<{self._schema(name).simpleString()}>))"
-        pattern = folders[0] if len(folders) == 1 else "{" + ",".join(folders) + "}"
-        return f"SELECT * FROM parquet.{_quoted(f'{self.root}/{name}/{pattern}')}"
+        schema, parent = StructType.fromJson(version.schema), f"{self.root}/{name}"
+        for database in version.databases:
+            point_view(self.spark, database, name, schema, parent, version.folders)
+        for database in version.table_databases:
+            point_table(self.spark, database, name, schema, f"{parent}/{version.folders[0]}")
 
 
 def _of_partitions(folders: Sequence[str], partitions: Collection[object]) -> list[str]:
     wanted = set(map(str, partitions))
     return [folder for folder in folders if folder.rpartition("=")[2] in wanted]
-
-
-def _quoted(identifier: str) -> str:
-    return "`" + identifier.replace("`", "``") + "`"
