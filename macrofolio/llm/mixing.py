@@ -3,7 +3,8 @@
 A hash puts each source's documents in a random order. The source is taken whole for as many
 epochs as its budget holds, and then in that order until the budget is spent, which cuts at most
 one document short. The running total that this needs is computed per range of the hash and
-carried from range to range, so that no task sorts a whole source.
+carried from range to range, so that no task sorts a whole source. Only keys and sizes are sorted:
+the texts learn their fate from the key at which their source is cut.
 
 The operators read ``doc_id``, ``text`` and ``source``. ``weights`` has one row per ``source`` with
 its ``weight``. Null is a source like any other; one without a positive weight gives nothing. A
@@ -18,7 +19,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from macrofolio.llm.salting import attach, salted
 from macrofolio.operators.hot_keys import max_pieces
+from macrofolio.operators.joins import is_small
 from macrofolio.sources.scratch import checkpoint
 
 # In Java's patterns, white space is the blank and the five characters from tab to return.
@@ -53,19 +56,18 @@ def mix_documents(
 
     All input columns are returned unchanged, but for the ``text`` of the one row per source
     that is cut after the budget's last word, and that row's ``n_chars`` if there is such a column.
+    No other text is shuffled, unless there are too many sources to broadcast their cuts.
     """
-    rows = docs.select(F.struct("*").alias("row"), *_measures(seed))
-    size, taken = F.col("size"), F.col("taken")
-    # One row per copy, with the words that remain to be taken when its turn comes.
-    remaining = F.explode(F.when(taken > 0, F.sequence(taken, F.lit(1), -size))).alias("remaining")
-    copies = _allot(rows, weights, share, max_epochs).select("row", "size", remaining)
-    words = F.slice(F.split("row.text", _WORD_END), 1, F.col("remaining").cast("int"))
-    shortened = F.array_join(words, "")
-    cut = F.col("row").withField("text", shortened)
-    if "n_chars" in docs.columns:
-        cut = cut.withField("n_chars", F.length(shortened).cast(docs.schema["n_chars"].dataType))
-    row = F.when(F.col("remaining") < size, cut).otherwise(F.col("row"))
-    return copies.select(row.alias("row")).select("row.*")
+    origin, size, key = _measures(seed)
+    sizes = checkpoint(docs.select(origin, size, key).groupBy("origin", "key").sum("size"))
+    allotted = _allot(sizes.toDF("origin", "key", "size"), weights, share, max_epochs)
+    rows = docs.select(F.struct("*").alias("row"), _source_name("source"), key)
+    rows = _with_cuts(rows.where(F.col("row.text").rlike(_WORD)), allotted)
+
+    at_cut = F.col("key").eqNullSafe(F.col("cut_key"))
+    times = F.col("epochs") + F.when(F.col("key") < F.col("cut_key"), 1).otherwise(0)
+    whole = rows.where(~at_cut).select(F.inline(F.array_repeat("row", times.cast("int"))))
+    return whole.union(_spend_rest(rows.where(at_cut)))
 
 
 def cycling_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
@@ -89,13 +91,59 @@ def _measures(seed: int) -> list[Column]:
     ]
 
 
+def _source_name(source: str) -> Column:
+    """A text that stands for a source in joins, and is empty only for the null source."""
+    named = F.concat(F.lit(":"), F.col(source).cast("string"))
+    return F.coalesce(named, F.lit("")).alias("source_name")
+
+
+def _with_cuts(rows: DataFrame, allotted: DataFrame) -> DataFrame:
+    """Add the source's whole ``epochs``, and the ``cut_key`` and ``rest`` of words that end it."""
+    reached = F.when(F.col("last_epoch") > 0, F.struct("key", "last_epoch"))
+    cuts = checkpoint(
+        allotted.groupBy(_source_name("origin.source")).agg(
+            F.max("epochs").alias("epochs"),
+            F.max(reached)["key"].alias("cut_key"),
+            F.max(reached)["last_epoch"].alias("rest"),
+        )
+    )
+    if is_small(cuts):
+        return rows.join(F.broadcast(cuts), "source_name")
+    return attach(salted(rows), cuts, ["source_name"])
+
+
+def _spend_rest(at_cut: DataFrame) -> DataFrame:
+    """The copies of the rows at which budgets end. Repeats of such a row stay spread by salt."""
+    size, taken, part = F.col("size"), F.col("taken"), ["source_name", "_salt"]
+    rows = salted(at_cut.withColumn("size", word_count(F.col("row.text"))))
+    earlier = _total_before("words", Window.partitionBy("source_name").orderBy("_salt"))
+    offsets = rows.groupBy(part).agg(F.sum(size).alias("words")).withColumn("earlier", earlier)
+    in_part = Window.partitionBy(part).orderBy(F.xxhash64(F.col("row").cast("string")))
+    left = F.col("rest") - F.col("earlier") - _total_before("size", in_part)
+    words = F.col("epochs") * size + F.greatest(F.lit(0), F.least(size, left))
+    # One row per copy, with the words that remain to be taken when its turn comes.
+    remaining = F.explode(F.when(taken > 0, F.sequence(taken, F.lit(1), -size))).alias("remaining")
+    copies = rows.join(offsets, part).withColumn("taken", words).select("row", "size", remaining)
+
+    kept = F.slice(F.split("row.text", _WORD_END), 1, F.col("remaining").cast("int"))
+    shortened, columns = F.array_join(kept, ""), at_cut.schema["row"].dataType
+    cut = F.col("row").withField("text", shortened)
+    if "n_chars" in columns.names:
+        cut = cut.withField("n_chars", F.length(shortened).cast(columns["n_chars"].dataType))
+    row = F.when(F.col("remaining") < size, cut).otherwise(F.col("row"))
+    return copies.select(row.alias("row")).select("row.*")
+
+
 def _total_before(column: str, order: WindowSpec) -> Column:
     running = F.sum(column).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return running - F.col(column)
 
 
 def _allot(rows: DataFrame, weights: DataFrame, share: float, max_epochs: int) -> DataFrame:
-    """Add ``source_size``, ``target`` and ``taken`` to rows with the columns of ``_measures``."""
+    """Add ``source_size``, ``target`` and ``taken`` to rows with the columns of ``_measures``.
+
+    A row is taken for its source's whole ``epochs``, and then for ``last_epoch`` more words.
+    """
     # The keys are uniform, so their top bits make even ranges without any sampling.
     range_bits = max_pieces(rows.sparkSession).bit_length()
     rows = rows.withColumn("range", F.shiftright("key", 64 - range_bits))
@@ -112,7 +160,9 @@ def _allot(rows: DataFrame, weights: DataFrame, share: float, max_epochs: int) -
     budget = F.round("target").cast("long")
     epochs = F.call_function("div", budget, source_size)
     last_epoch = F.greatest(F.lit(0), F.least(size, budget % source_size - before))
-    return rows.join(offsets, ["origin", "range"]).withColumn("taken", epochs * size + last_epoch)
+    return rows.join(offsets, ["origin", "range"]).withColumns(
+        {"epochs": epochs, "last_epoch": last_epoch, "taken": epochs * size + last_epoch}
+    )
 
 
 def _targets(sources: DataFrame, weights: DataFrame, share: float, max_epochs: int) -> DataFrame:

@@ -66,6 +66,21 @@ def test_odd_rows_are_counted_and_the_mix_holds_what_the_plan_says(spark):
     assert mixed == planned and planned.total() == sum(row.size for row in plan)
 
 
+def test_the_texts_reach_the_mix_without_a_shuffle(spark):
+    mixed = mix_documents(documents(spark, ROWS).cache(), weights_of(spark, WEIGHTS))
+    whole_rows = plan_of(mixed).partition("InMemoryTableScan")[0]
+    assert "BroadcastHashJoin" in whole_rows and "Exchange" not in whole_rows
+    spark.catalog.clearCache()
+
+
+def test_a_budget_may_end_among_many_repeats_of_one_row(spark, crowded):
+    rows = [(1, "one two three", "en", None)] * 90 + [(2, "four five", "en", "")] * 15
+    docs = with_clashes(documents(spark, rows), "epochs rest cut_key _salt").repartition(7)
+    mixed = mix_documents(docs, weights_of(spark, {None: 233.0, "": 67.0}))
+    wanted = {"one two three": 77, "one two": 1, "four five": 33, "four": 1}
+    assert Counter(row.text for row in mixed.collect()) == wanted
+
+
 def test_weights_cycle_by_code_point_with_null_last(spark):
     names = ["B", "Z", "a10", "a2", "b", "é", "～", "🙂", None]
     docs = documents(spark, [(1, "text", "en", name) for name in names * 2])
@@ -77,6 +92,7 @@ def test_weights_cycle_by_code_point_with_null_last(spark):
 def test_tables_without_any_word(spark, rows, wanted):
     docs = documents(spark, rows)
     assert_rows(plan_mix(docs, cycling_weights(docs, (1, 2))), wanted)
+    assert mix_documents(docs, cycling_weights(docs, (1, 2))).isEmpty()
 
 
 def test_the_report_meets_every_target_to_the_word(spark, medium_source):
