@@ -1,16 +1,17 @@
 """A large table of strings that workers look up in memory-mapped files.
 
-Three files hold the 64-bit xxHash digests of the keys in ascending order, and beside them the
-keys and values themselves. All workers of a machine share one copy through the page cache, and
-only the pages that a search touches are ever read.
+The 64-bit xxHash digests of the keys lie in ascending order, and beside them the keys and values
+themselves. Spark sorts them, and each task writes its own range as an uncompressed Arrow stream.
+All workers of a machine share one copy through the page cache, and only the pages that a search
+touches are ever read.
 """
 
 from __future__ import annotations
 
-import uuid
+import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -21,78 +22,96 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from macrofolio.errors import BadInput
-from macrofolio.sources.files import new_file
-from macrofolio.sources.scratch import new_folder
+from macrofolio.llm.workers import prepare_workers
+from macrofolio.sources.scratch import checkpoint, new_folder
 
 _SPARK_HASH_SEED = 42
-_ENTRIES_PER_WRITE = 50_000
-_PARTS = ("digests", "offsets", "strings")
+# An entry's digest, and the offsets of its two strings.
+_FIXED_BYTES = 16
 
 
 @dataclass(frozen=True)
 class DigestArray:
     """The handle by which tasks find the files."""
 
-    name: str
+    files: tuple[str, ...]
     digest_bits: int
 
     @classmethod
-    def build(cls, entries: DataFrame, max_bytes: int, digest_bits: int = 64) -> DigestArray:
-        """Sort rows of a unique ``key`` and a ``value`` in Spark, and hand them to all executors.
+    def build(
+        cls, entries: DataFrame, max_bytes: int, digest_bits: int = 64, file_bytes: int = 32 << 20
+    ) -> DigestArray:
+        """Store rows of a unique ``key`` and a ``value``, and hand the files to all executors.
 
-        The sorted partitions are streamed into the shared folder one by one. As every executor
-        gets a copy, files of more than ``max_bytes`` are refused.
+        No task holds more than about ``file_bytes`` of the entries. As every executor gets a copy
+        on its disk, more than ``max_bytes`` in all are refused before any file is written.
         """
         spark = entries.sparkSession
-        name = uuid.uuid4().hex
-        folder = new_folder(spark)
-        paths = [f"{folder}/{name}.{part}" for part in _PARTS]
         digest = F.shiftright(F.xxhash64("key"), 64 - digest_bits).alias("digest")
-        rows = entries.select(digest, "key", "value").orderBy("digest").toLocalIterator(True)
-        with (
-            new_file(spark, paths[0]) as write_digests,
-            new_file(spark, paths[1]) as write_offsets,
-            new_file(spark, paths[2]) as write_strings,
-        ):
-            count = end = 0
-            write_offsets(np.zeros(1, "<i8").tobytes())
-            while chunk := list(islice(rows, _ENTRIES_PER_WRITE)):
-                strings = [text.encode() for row in chunk for text in row[1:]]
-                ends = end + np.cumsum([len(string) for string in strings], dtype="<i8")
-                count, end = count + len(chunk), ends[-1]
-                if 24 * count + end > max_bytes:
-                    raise BadInput(f"the entries take more than {max_bytes} bytes")
-                write_digests(np.array([row[0] for row in chunk], "<i8").tobytes())
-                write_offsets(ends.tobytes())
-                write_strings(b"".join(strings))
+        entries = checkpoint(entries.select(digest, "key", "value"))
+        entry_bytes = F.octet_length("key") + F.octet_length("value") + _FIXED_BYTES
+        size = entries.agg(F.sum(entry_bytes)).first()[0]
+        if not size:
+            return cls((), digest_bits)
+        if size > max_bytes:
+            raise BadInput(f"the entries take {size} bytes, more than {max_bytes}")
+
+        prepare_workers(spark)
+        folder = new_folder(spark)
+        ranged = entries.repartitionByRange(math.ceil(size / file_bytes), "digest")
+        streams = ranged.sortWithinPartitions("digest").mapInArrow(_as_stream, "content binary")
+        # The text sink stores bytes as they are, and commits them safely on any file system. The
+        # line break that it adds lies behind the stream's end mark.
+        streams.select(F.col("content").cast("string")).write.text(folder, compression="none")
+        paths = spark.read.text(folder).inputFiles()
         for path in paths:
             spark.sparkContext.addFile(path)
-        return cls(name, digest_bits)
+        return cls(tuple(path.rpartition("/")[2] for path in paths), digest_bits)
 
     def get(self, keys: list[str]) -> pa.Array:
         """The value of each key, or null. A matching digest counts only if the key matches too."""
-        digests, strings = self._mapped
+        if not self.files:
+            return pa.nulls(len(keys), pa.string())
         hashes = (xxh64_intdigest(key.encode(), _SPARK_HASH_SEED) for key in keys)
         wanted = np.fromiter(hashes, np.uint64, len(keys)).view(np.int64) >> (64 - self.digest_bits)
-        asked = pa.array(keys, pa.large_string())
-        entries = np.full(len(keys), -1)
-        places = np.searchsorted(digests, wanted)
-        pending = np.arange(len(keys))
-        # Keys whose digests collide lie side by side, and are tried in turn.
-        while len(pending):
-            pending = pending[places[pending] < len(digests)]
-            pending = pending[digests[places[pending]] == wanted[pending]]
-            equal = pc.equal(strings.take(2 * places[pending]), asked.take(pending))
-            confirmed = equal.to_numpy(zero_copy_only=False)
-            entries[pending[confirmed]] = places[pending[confirmed]]
-            pending = pending[~confirmed]
-            places[pending] += 1
-        return strings.take(pa.array(2 * entries + 1, mask=entries < 0)).cast(pa.string())
+        order = np.argsort(wanted)
+        wanted, asked = wanted[order], pa.array(keys, pa.string()).take(order)
+        starts = [0, *np.searchsorted(wanted, list(self._ranges)[1:]).tolist()]
+        values = [
+            _look_up(entries, wanted[start:stop], asked[start:stop])
+            for entries, start, stop in zip(self._ranges.values(), starts, [*starts[1:], len(keys)])
+        ]
+        return pa.concat_arrays(values).take(np.argsort(order))
 
     @cached_property
-    def _mapped(self) -> tuple[np.ndarray, pa.Array]:
-        """The digests, and the strings: each key followed by its value."""
-        files = (pa.memory_map(SparkFiles.get(f"{self.name}.{part}")) for part in _PARTS)
-        digests, offsets, strings = (file.read_buffer() or pa.py_buffer(b"") for file in files)
-        ordered = np.frombuffer(digests, "<i8")
-        return ordered, pa.LargeStringArray.from_buffers(2 * len(ordered), offsets, strings)
+    def _ranges(self) -> dict[int, pa.RecordBatch]:
+        """The entries of each file, mapped and not copied, in order of their least digest."""
+        contents = (pa.memory_map(SparkFiles.get(name)).read_buffer() for name in self.files)
+        ranges = [pa.ipc.open_stream(content).read_next_batch() for content in contents if content]
+        return dict(sorted((entries["digest"][0].as_py(), entries) for entries in ranges))
+
+
+def _as_stream(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of a partition as one value, in which each column is contiguous."""
+    if batches := list(batches):
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, batches[0].schema) as stream:
+            stream.write_batch(pa.concat_batches(batches))
+        yield pa.record_batch({"content": [sink.getvalue().to_pybytes()]})
+
+
+def _look_up(entries: pa.RecordBatch, wanted: np.ndarray, keys: pa.Array) -> pa.Array:
+    digests = entries["digest"].to_numpy()
+    found = np.full(len(keys), -1)
+    places = np.searchsorted(digests, wanted)
+    pending = np.arange(len(keys))
+    # Keys whose digests collide lie side by side, and are tried in turn.
+    while len(pending):
+        pending = pending[places[pending] < len(digests)]
+        pending = pending[digests[places[pending]] == wanted[pending]]
+        equal = pc.equal(entries["key"].take(places[pending]), keys.take(pending))
+        confirmed = equal.to_numpy(zero_copy_only=False)
+        found[pending[confirmed]] = places[pending[confirmed]]
+        pending = pending[~confirmed]
+        places[pending] += 1
+    return entries["value"].take(pa.array(found, mask=found < 0)).cast(pa.string())

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
+from pyspark import SparkFiles
 
 from macrofolio.errors import BadInput
 from macrofolio.llm.digest_array import DigestArray
@@ -68,15 +71,24 @@ def test_a_malformed_rule_is_refused(spark, rule):
         judge_urls(pages_of(spark, []), rules_of(spark, [rule]))
 
 
+@pytest.mark.parametrize("file_bytes", [200_000, 1 << 30])
 @pytest.mark.parametrize("digest_bits", [10, 64])
-def test_colliding_digests_are_told_apart_by_their_keys(spark, digest_bits):
+def test_colliding_digests_are_told_apart_by_their_keys(spark, digest_bits, file_bytes):
     entries = spark.range(0, 120_000, 2).selectExpr("'kéy' || id as key", "string(id) as value")
-    index = DigestArray.build(entries, 1 << 30, digest_bits)
+    index = DigestArray.build(entries, 1 << 30, digest_bits, file_bytes)
+    assert all(os.path.getsize(SparkFiles.get(name)) < 2 * file_bytes for name in index.files)
+    assert index.get([]).to_pylist() == []
     numbers = range(0, 130_000, 37)
     wanted = [str(n) if n % 2 == 0 and n < 120_000 else None for n in numbers]
     assert index.get([f"kéy{n}" for n in numbers]).to_pylist() == wanted
 
 
+def test_ranges_without_entries_do_no_harm(spark):
+    entries = literal_rows(spark, [("a", "1"), ("", "\n"), ("c", "")], "key string, value string")
+    index = DigestArray.build(entries, 1 << 30, file_bytes=5)
+    assert index.get(["c", "b", "", "a", "c"]).to_pylist() == ["", None, "\n", "1", ""]
+
+
 def test_an_index_beyond_its_bound_is_refused(spark):
     with pytest.raises(BadInput):
         judge_urls(pages_of(spark, []), rules_of(spark, RULES), max_index_bytes=100)
