@@ -72,12 +72,12 @@ class InvertedIndex:
         order = np.argsort(-self._lengths[lists], kind="stable")
         return lists[order], weights[order]
 
-    def first_match(
+    def matches(
         self, lists: np.ndarray, weights: np.ndarray, required: np.ndarray, eligible: np.ndarray
-    ) -> int | None:
-        """The first ``eligible`` document whose overlap with a query reaches its ``required``."""
+    ) -> Iterator[int]:
+        """In order, the ``eligible`` documents that share their ``required`` with a query."""
         if not eligible.any():
-            return None
+            return
         threshold = int(required[eligible].min())
         long_weight = threshold / (_PROBE_COST * math.log2(self._lengths[lists[0]]) + 1)
         divide = np.searchsorted(np.cumsum(weights), min(long_weight, threshold - 1), "right")
@@ -87,8 +87,7 @@ class InvertedIndex:
         for document, overlap in merge_skip(short_lists, weights[divide:].tolist(), needed):
             _, on_list = find(self._postings, long_lists | document)
             if overlap + long_weights[on_list].sum() >= required[document]:
-                return document
-        return None
+                yield document
 
     def _members(self, lists: np.ndarray, eligible: np.ndarray) -> list[memoryview]:
         documents = self._documents[ranges(self._starts[lists], self._lengths[lists])]

@@ -2,8 +2,8 @@
 
 1. Documents with the same set become one node.
 2. The sets that cannot link are ruled out, and the rest get a prefix (see ``prefixes``).
-3. Those are sorted by their rarest token and cut into shards of bounded size, so that most links
-   lie within a shard. Each shard indexes and searches itself (see ``divide_skip``).
+3. Those are cut into shards of bounded size, within which most links lie (see ``shards``). Each
+   shard indexes and searches itself (see ``divide_skip``).
 4. A document whose prefix reaches into other shards visits one of them. That joins up even a huge
    group of near copies at the cost of one search per member.
 5. Where documents of different groups still have a token in common, the one in the smaller group
@@ -17,39 +17,38 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from macrofolio.llm.arrays import offsets_of, take_rows
-from macrofolio.llm.jaccard.divide_skip import InvertedIndex
+from macrofolio.llm.jaccard.links import partner_counts
 from macrofolio.llm.jaccard.prefixes import describe_sets, find_prefixes
+from macrofolio.llm.jaccard.shards import Shards, Sitting
 from macrofolio.llm.jaccard.shingles import Similarity
 from macrofolio.llm.salting import attach, salted
-from macrofolio.llm.sieve import Sieve
-from macrofolio.llm.workers import portions, prepare_workers, readable_text
+from macrofolio.llm.workers import prepare_workers, readable_text
 from macrofolio.operators.components import connected_components
 from macrofolio.operators.frames import record
-from macrofolio.operators.hot_keys import fair_share
 from macrofolio.sources.scratch import checkpoint
 
 _SET = ["set_key", "set_check"]
-# What a document costs a shard besides its shingles, so that short ones are not too many either.
-_ROW_LOAD = 64
-_AT_HOME = -1
-_TURN_SALTS = 1024
 
 
-def link_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+def link_near_copies(
+    docs: DataFrame, similarity: Similarity = Similarity(), count_links: bool = False
+) -> DataFrame:
     """For every row its ``doc_id``, ``n_shingles``, and the least id that links lead to.
 
     That id is its ``component_id``. A text that is null or has no words links with nothing, and
     neither does a row without an id, whose component is null. Texts are read whole. Repeated rows
     are copies of each other, and rows that only share an id are each judged by their own text.
     Other columns are ignored, and an empty table gives an empty result.
+
+    ``count_links`` adds ``n_links``, the exact number of other rows that link with a row directly.
+    Copies cost nothing extra, but a group of different near copies costs the square of its size.
     """
-    grouped = _grouped(docs, similarity)
-    return grouped.selectExpr("node.doc_id", "size as n_shingles", "group.doc_id as component_id")
+    columns = ["node.doc_id", "size as n_shingles", "group.doc_id as component_id"]
+    counts = ["n_links"] if count_links else []
+    return _grouped(docs, similarity, count_links).selectExpr(*columns, *counts)
 
 
 def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -67,7 +66,7 @@ def _node() -> Column:
     return record(doc_id=F.col("doc_id").cast("long"), text_hash=F.xxhash64("text")).alias("node")
 
 
-def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
+def _grouped(docs: DataFrame, similarity: Similarity, count_links: bool = False) -> DataFrame:
     """Every row's ``node``, ``size`` and ``group``, which is the least node linked to it."""
     prepare_workers(docs.sparkSession)
     texts = docs.select(_node(), readable_text())
@@ -78,81 +77,35 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
         .groupBy(*_SET, "size")
         .agg(F.min("node").alias("node"), F.count("*").alias("copies"))
     )
-    components = _components(texts, find_prefixes(texts, described, sets, similarity), similarity)
-    leaders = (
-        sets.join(components.drop("size"), "node", "left")
-        .where("copies > 1 or component is not null")
-        .select(*_SET, F.coalesce("component", "node").alias("leader"))
-    )
-    group = F.coalesce(F.when(can_link, F.col("leader")), "node")
-    return attach(described, leaders, _SET).select("node", "size", group.alias("group"))
-
-
-def _components(texts: DataFrame, prefixes: DataFrame, similarity: Similarity) -> DataFrame:
+    shards = Shards(texts, find_prefixes(texts, described, sets, similarity), similarity)
+    linked = sets.join(_components(shards, similarity).drop("size"), "node", "left")
+    facts = [F.coalesce("component", "node").alias("leader")]
+    results = [F.coalesce(F.when(can_link, F.col("leader")), "node").alias("group")]
+    if count_links:
+        linked = linked.join(partner_counts(shards, sets, similarity), "node", "left")
+        facts.append((F.coalesce("partners", F.lit(0)) + F.col("copies") - 1).alias("links"))
+        results.append(F.coalesce(F.when(can_link, F.col("links")), F.lit(0)).alias("n_links"))
+    linked = linked.where("copies > 1 or component is not null").select(*_SET, *facts)
+    return attach(described, linked, _SET).select("node", "size", *results)
+
+
+def _components(shards: Shards, similarity: Similarity) -> DataFrame:
     """Each linked ``node`` with its ``component`` and that component's ``size``."""
-    prefixes = checkpoint(prefixes.withColumn("load", F.col("size") + _ROW_LOAD))
-    total_load = prefixes.agg(F.sum("load")).first()[0] or 0
-    capacity = fair_share(texts.sparkSession, total_load)
-    placed = _place(prefixes, capacity)
-    candidates = Sieve(placed, "node").sift(texts, "node").dropDuplicates(["node"])
-    candidates = checkpoint(candidates.join(placed.select("node", "shared"), "node"))
-    crossing = _crossing_postings(placed, similarity)
-
-    home_turn = F.lit(_AT_HOME).alias("turn")
-    at_home = placed.select("node", "shard", home_turn, *_role(indexed=True, asks=True))
-    first_visits = checkpoint(_first_visits(crossing))
-    seats = at_home.unionByName(_seats(first_visits, crossing, capacity))
-    links = _search(candidates, seats.withColumn("label", F.col("node")), similarity)
+    first_visits = checkpoint(_first_visits(shards.crossing))
+    seats = shards.home_seats().unionByName(shards.visiting_seats(first_visits))
+    links = _search(shards, seats.withColumn("label", F.col("node")), similarity)
     known = checkpoint(connected_components(links, "node", "root"))
 
-    visits = _remaining_visits(crossing, known).join(first_visits, ["node", "target"], "left_anti")
-    visits = checkpoint(visits)
+    visits = _remaining_visits(shards.crossing, known)
+    visits = checkpoint(visits.join(first_visits, ["node", "target"], "left_anti"))
     if visits.isEmpty():
         return known
-    seats = _seats(visits, crossing, capacity).join(known, "node", "left")
+    seats = shards.visiting_seats(visits).join(known, "node", "left")
     seats = seats.withColumn("label", F.coalesce("component", "node"))
-    links = _search(candidates, seats, similarity).union(known.select("node", "component"))
+    links = _search(shards, seats, similarity).union(known.select("node", "component"))
     return connected_components(links, "node", "root")
 
 
-def _piece(order: WindowSpec, capacity: float) -> Column:
-    """Numbers the stretches of a window whose ``load`` adds up to about ``capacity``."""
-    running = F.sum("load").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return F.floor((running - F.col("load")) / capacity)
-
-
-def _place(prefixes: DataFrame, capacity: float) -> DataFrame:
-    """Add each set's home ``shard``."""
-    order = [F.col("prefix")[0], F.col("node")]
-    ranged = prefixes.repartitionByRange(*order).withColumn("range", F.spark_partition_id())
-    piece = _piece(Window.partitionBy("range").orderBy(order), capacity)
-    shard = F.shiftleft(F.col("range").cast("long"), 32) + piece
-    return checkpoint(ranged.withColumn("shard", shard).drop("range"))
-
-
-def _crossing_postings(placed: DataFrame, similarity: Similarity) -> DataFrame:
-    """The prefix tokens that occur in several shards, with each ``node`` that has them.
-
-    ``holders`` counts those nodes, and ``main_shard`` is where most of them are. ``reach`` is the
-    largest set with which a node can link if they have no earlier token in common. Only a token's
-    counts meet in one task; its nodes stay split by shard.
-    """
-    postings = placed.select("*", F.posexplode("prefix").alias("position", "token"))
-    token = Window.partitionBy("token")
-    spread = {
-        "holders": F.sum("count").over(token),
-        "main_shard": F.max(F.struct("count", "shard")).over(token)["shard"],
-    }
-    counts = postings.groupBy("token", "shard").count().withColumns(spread)
-    tokens = checkpoint(counts.where("holders > count").drop("count"))
-    reach = similarity.largest_partner(F.col("size"), F.col("shared") - F.col("position"))
-    members = postings.select(
-        "token", "shard", "node", "load", F.col("size").alias("length"), reach.alias("reach")
-    )
-    members = Sieve(tokens, "token").sift(members, "token")
-    return checkpoint(members.join(tokens, ["token", "shard"]))
-
-
 def _first_visits(crossing: DataFrame) -> DataFrame:
     """Send each node to the ``target`` where its most widely held token is mainly at home."""
     widest = F.max(F.struct("holders", "main_shard"))["main_shard"]
@@ -194,53 +147,22 @@ def _remaining_visits(crossing: DataFrame, components: DataFrame) -> DataFrame:
     )
 
 
-def _role(indexed: bool, asks: bool) -> list[Column]:
-    return [F.lit(indexed).alias("indexed"), F.lit(asks).alias("asks")]
-
-
-def _seats(visits: DataFrame, crossing: DataFrame, capacity: float) -> DataFrame:
-    """Who takes part in each ``turn`` of a ``shard``, which receives its visitors in portions."""
-    parties = visits.groupBy("target", "shard").agg(F.sum("load").alias("load"))
-    turn = _piece(Window.partitionBy("target").orderBy("shard"), capacity)
-    turns = checkpoint(parties.select("target", "shard", turn.alias("turn")))
-    visitors = visits.join(turns, ["target", "shard"])
-    # The hosts of a shard with very many turns are copied to them in two steps.
-    sittings = turns.select("target", "turn", (F.col("turn") % _TURN_SALTS).alias("_salt"))
-    residents = crossing.select("node", F.col("shard").alias("target")).distinct()
-    hosts = attach(sittings.distinct(), residents, ["target"])
-    seat = ["node", F.col("target").alias("shard"), "turn"]
-    asking = visitors.select(*seat, *_role(indexed=False, asks=True))
-    return asking.union(hosts.select(*seat, *_role(indexed=True, asks=False)))
-
-
-def _search(candidates: DataFrame, seats: DataFrame, similarity: Similarity) -> DataFrame:
+def _search(shards: Shards, seats: DataFrame, similarity: Similarity) -> DataFrame:
     """A spanning forest of what the searches find, as ``node`` and ``root`` among the labels."""
-    columns = ["shard", "turn", "indexed", "asks", "label", "shared", "text"]
     node = seats.schema["node"].dataType.simpleString()
-    sittings = candidates.join(seats, "node").select(columns).groupBy("shard", "turn")
-    return sittings.applyInArrow(lambda rows: _sit(rows, similarity), f"node {node}, root {node}")
+    sittings = shards.sittings(seats, "label")
+    return sittings.applyInArrow(lambda rows: _unite(rows, similarity), f"node {node}, root {node}")
 
 
-def _sit(rows: pa.Table, similarity: Similarity) -> pa.Table:
-    texts = rows["text"].combine_chunks()
-    parts = [similarity.shingle(texts[portion]) for portion in portions(texts)]
-    shingles, sizes = map(np.concatenate, zip(*parts))
-    offsets, shared = offsets_of(sizes), rows["shared"].to_numpy()
+def _unite(rows: pa.Table, similarity: Similarity) -> pa.Table:
     names = np.column_stack([part.to_numpy() for part in rows["label"].flatten()])
     _, first, labels = np.unique(names, axis=0, return_index=True, return_inverse=True)
-
-    # Documents with little of their own are the likeliest partners, so they are met first.
-    indexed = pc.indices_nonzero(rows["indexed"]).to_numpy()
-    indexed = indexed[np.argsort((sizes - shared)[indexed], kind="stable")]
-    index = InvertedIndex(*take_rows(shingles, sizes, indexed))
-    their_sizes, their_shared = sizes[indexed], shared[indexed]
-    for query in pc.indices_nonzero(rows["asks"]).to_pylist():
-        lists, weights = index.lists_of(shingles[offsets[query] : offsets[query + 1]])
-        required = similarity.required_overlap(sizes[query], their_sizes)
-        eligible = required <= np.minimum(their_shared, min(shared[query], weights.sum()))
+    sitting = Sitting(rows, similarity)
+    index, indexed = sitting.index, sitting.indexed
+    for query, lists, weights, required, eligible in sitting.queries():
         while True:
             eligible &= labels[indexed] != labels[query]
-            match = index.first_match(lists, weights, required, eligible)
+            match = next(index.matches(lists, weights, required, eligible), None)
             if match is None:
                 break
             lesser, greater = sorted((labels[query], labels[indexed[match]]))

@@ -28,7 +28,7 @@ from tests.llm.corpus import (
 from tests.support import assert_rows, configured, rows_of
 
 
-def compare_all_pairs(rows, similarity=Similarity()):
+def compare_all_pairs(rows, similarity=Similarity(), count_links=False):
     def shingles(text):
         words = words_of(ascii_lower(text))
         starts = range(max(len(words) - similarity.words + 1, min(len(words), 1)))
@@ -43,7 +43,9 @@ def compare_all_pairs(rows, similarity=Similarity()):
         and 100 * common >= similarity.percent * (len(sets[one]) + len(sets[other]) - common)
     ]
     least = least_reachable(sets, links)
-    return [(node[0], len(found), least[node][0]) for node, found in sets.items()]
+    degrees = Counter(node for link in links for node in link)
+    result = [(node[0], len(found), least[node][0], degrees[node]) for node, found in sets.items()]
+    return result if count_links else [row[:3] for row in result]
 
 
 def tangled_rows():
@@ -67,12 +69,21 @@ def test_groups_are_those_of_all_pairs_however_small_the_shards(spark, shard_loa
         assert_rows(link_near_copies(docs), compare_all_pairs(rows))
 
 
+@pytest.mark.parametrize("shard_load", [1500, 250_000])
+def test_link_counts_are_those_of_all_pairs(spark, shard_load):
+    rows = tangled_rows() + odd_rows() + [(None, prose("a", 120))]
+    docs = with_clashes(documents(spark, rows), "n_links copies partners")
+    with configured(spark, {settings.ROWS_PER_TASK: shard_load}):
+        counted = link_near_copies(docs, count_links=True)
+        assert_rows(counted, compare_all_pairs(rows, count_links=True))
+
+
 def test_other_thresholds_and_shingles_over_a_tiny_vocabulary(spark):
     chance, similarity = random.Random(1), Similarity(percent=50, words=2)
     rows = [(n, " ".join(chance.choices("abcdefg", k=chance.randint(1, 12)))) for n in range(300)]
     with configured(spark, {settings.ROWS_PER_TASK: 1000}):
-        linked = link_near_copies(documents(spark, rows), similarity)
-        assert_rows(linked, compare_all_pairs(rows, similarity))
+        linked = link_near_copies(documents(spark, rows), similarity, count_links=True)
+        assert_rows(linked, compare_all_pairs(rows, similarity, count_links=True))
 
 
 def test_dropping_keeps_the_least_id_and_counts_the_threshold_as_a_link(spark):
@@ -93,9 +104,11 @@ def test_dropping_keeps_the_least_id_and_counts_the_threshold_as_a_link(spark):
     assert_rows(left.select("doc_id", "text"), rows[1:])
 
 
+@pytest.mark.parametrize("count_links", [False, True])
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, " ")]])
-def test_tables_without_any_word(spark, rows):
-    assert_rows(link_near_copies(documents(spark, rows)), compare_all_pairs(rows))
+def test_tables_without_any_word(spark, rows, count_links):
+    linked = link_near_copies(documents(spark, rows), count_links=count_links)
+    assert_rows(linked, compare_all_pairs(rows, count_links=count_links))
 
 
 def test_the_report_agrees_with_all_pairs(spark, small_source):
@@ -112,10 +125,10 @@ def test_skipping_loses_no_document_that_is_on_enough_lists(weighted, needed):
 
 
 @given(st.lists(st.sets(st.integers(0, 15), min_size=1), min_size=2), st.integers(1, 8))
-def test_probing_long_lists_finds_the_first_document_with_the_overlap(sets, overlap):
+def test_probing_long_lists_finds_the_documents_with_the_overlap(sets, overlap):
     arrays = [np.array(sorted(members), np.uint64) for members in sets]
     index = InvertedIndex(np.concatenate(arrays), np.array([len(members) for members in sets]))
     others = np.arange(len(sets)) > 0
-    found = index.first_match(*index.lists_of(arrays[0]), np.full(len(sets), overlap), others)
+    found = index.matches(*index.lists_of(arrays[0]), np.full(len(sets), overlap), others)
     matches = [n for n in range(1, len(sets)) if len(sets[0] & sets[n]) >= overlap]
-    assert found == min(matches, default=None)
+    assert list(found) == matches
