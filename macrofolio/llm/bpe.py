@@ -2,8 +2,9 @@
 
 The symbols of all new words of a batch lie in one flat array. In each pass, every word finds its
 lowest-ranked pair by binary search over the sorted pair keys and merges all its occurrences; words
-without a mergeable pair leave the array. Only the normalizer and the splitter that the tokenizer's
-file declares are run by the ``tokenizers`` library, whose Unicode tables define them.
+without a mergeable pair leave the array. A very long word merges in many places at once, so that
+its cost stays linear. Only the normalizer and the splitter that the tokenizer's file declares are
+run by the ``tokenizers`` library, whose Unicode tables define them.
 """
 
 from __future__ import annotations
@@ -56,6 +57,10 @@ class MergeTable:
         self._ranks = np.argsort(keys)
         self._keys = keys[self._ranks]
         self._id_limit = id_limit
+        widths = [1] * id_limit
+        for first, second, merged in merges.reshape(-1, 3).tolist():
+            widths[merged] = widths[first] + widths[second]
+        self._widest = max(widths)
 
     def apply(self, symbols: np.ndarray, lengths: np.ndarray) -> Ragged:
         """Merge the symbols of each word, none of which is empty, as far as they go."""
@@ -77,7 +82,11 @@ class MergeTable:
             result[ranges(homes[words[done]], lengths[done])] = symbols[~staying]
             result_lengths[words[done]] = lengths[done]
 
-            at = _without_overlaps(np.flatnonzero(staying & (ranks == np.repeat(lowest, lengths))))
+            due = ranks == np.repeat(lowest, lengths)
+            # Looking around pays only once the short words have left.
+            if len(symbols) > self._widest * len(words):
+                due |= ranks == _lowest_nearby(ranks, self._widest)
+            at = _without_overlaps(np.flatnonzero(due & (ranks != unmergeable)), ranks)
             symbols[at] = self._merged[ranks[at]]
             staying[at + 1] = False
             stale[:] = False
@@ -87,10 +96,23 @@ class MergeTable:
         return result[ranges(homes, result_lengths)], result_lengths
 
 
-def _without_overlaps(positions: np.ndarray) -> np.ndarray:
-    """Of pairs that overlap, as in ``aaaa``, every other one from the left."""
+def _lowest_nearby(ranks: np.ndarray, reach: int) -> np.ndarray:
+    """The lowest rank in a stretch that goes at least ``reach`` places either way.
+
+    A pair with that rank need not wait for the rest of its word. Any token that took one of its
+    symbols sooner would begin with a lower-ranked pair, no farther off than the widest token.
+    """
+    blocks = np.pad(np.minimum.reduceat(ranks, np.arange(0, len(ranks), reach)), 1, "edge")
+    nearby = np.minimum.reduce([blocks[:-2], blocks[1:-1], blocks[2:]])
+    return np.repeat(nearby, reach)[: len(ranks)]
+
+
+def _without_overlaps(positions: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """Of pairs that overlap, as in ``aaaa``, every other one from the left, once that is due."""
     starts, lengths = runs(positions - np.arange(len(positions)))
-    return positions[ranges(np.zeros_like(starts), lengths) % 2 == 0]
+    leftmost = ranks[positions[starts] - 1] != ranks[positions[starts]]
+    every_other = ranges(np.zeros_like(starts), lengths) % 2 == 0
+    return positions[every_other & np.repeat(leftmost, lengths)]
 
 
 class BytePairCodec(TextEncoder):

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import json
+import random
 from functools import cache
 from hashlib import sha256
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -16,7 +18,7 @@ from tokenizers import Tokenizer
 from macrofolio.errors import BadInput
 from macrofolio.llm import tokenizing
 from macrofolio.llm.arrays import to_lists
-from macrofolio.llm.bpe import BytePairCodec, decode_documents, encode_documents
+from macrofolio.llm.bpe import BytePairCodec, MergeTable, decode_documents, encode_documents
 from macrofolio.llm.queries import TOKENIZER, read_corpus_table, token_digests
 from macrofolio.llm.tokenizing import LibraryEncoder, tokenizer_file
 from macrofolio.operators.frames import literal_rows
@@ -66,6 +68,47 @@ def test_odd_rows_are_encoded_and_decoded_in_one_pass(spark, name):
         assert row.decoded == text_of(row.token_ids, name)
 
 
+@pytest.mark.parametrize("name", [TOKENIZER, LOSSLESS])
+def test_very_long_words_are_encoded_as_the_library_does(name):
+    chance = random.Random(0)
+    stutter = "".join(chance.choice("aoz") * chance.randint(1, 700) for _ in range(100))
+    words = [stutter, *(prose(0, 10_000, lang).replace(" ", "") for lang in ("en", "ru"))]
+    encoded = encoder(BytePairCodec, name).encode(pa.array(words))
+    assert to_lists(*encoded).to_pylist() == [ids_of(word, name) for word in words]
+
+
+def merge_one_by_one(word, pairs):
+    symbols = list(word)
+    while found := [
+        (pairs.index(pair), at)
+        for at, pair in enumerate(zip(symbols, symbols[1:]))
+        if pair in pairs
+    ]:
+        at = min(found)[1]
+        symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
+    return symbols
+
+
+@pytest.mark.parametrize("seed", range(40))
+def test_merging_in_many_places_at_once_equals_merging_one_by_one(seed):
+    chance, tokens, pairs = random.Random(seed), list("abc"), []
+    while len(pairs) < 12:
+        left, right = chance.choices(tokens, k=2)
+        if left + right not in tokens and len(left + right) <= 3 + seed % 3:
+            tokens.append(left + right)
+            pairs.append((left, right))
+    merges = [tokens.index(part) for left, right in pairs for part in (left, right, left + right)]
+    words = [
+        "".join(chance.choice("abc") * chance.choice([1, 1, 2, 3, 17]) for _ in range(runs))
+        for runs in (1, 60, 3, 40)
+    ]
+    symbols = np.array([tokens.index(letter) for letter in "".join(words)])
+    table = MergeTable(np.array(merges), len(tokens))
+    merged = to_lists(*table.apply(symbols, np.array([len(word) for word in words]))).to_pylist()
+    spelt = [[tokens[symbol] for symbol in word] for word in merged]
+    assert spelt == [merge_one_by_one(word, pairs) for word in words]
+
+
 def test_a_lossless_tokenizer_gives_the_text_back(spark):
     path = tokenizer_file(LOSSLESS)
     rows = decode_documents(encode_documents(documents(spark, odd_rows()), path), path).collect()
