@@ -115,18 +115,25 @@ def _passages(rows: DataFrame) -> DataFrame:
     is_license_file = F.col("content.is_license_file")
 
     def spans_from(start: Column) -> Column:
-        return F.array(*[F.array_join(F.slice(lines, start, span), " ") for span in _SPANS])
+        # Spans that run past the last line are all the same passage.
+        counts = F.array(*[F.least(F.lit(span), F.size(lines) - start + 1) for span in _SPANS])
+        return F.transform(F.array_distinct(counts), lambda count: record(start=start, count=count))
 
     starts = F.array_compact(F.transform(lines, lambda line, at: F.when(_has_cue(line), at + 1)))
     notices = F.flatten(F.transform(starts, spans_from))
-    passages = F.when(is_license_file, F.array_append(notices, text)).otherwise(notices)
-    # Copies of a file fall together here, and all that follows stays within this one shuffle.
+    whole = record(start=F.lit(1), count=F.size(lines))
+    spans = F.when(is_license_file, F.array_append(notices, whole)).otherwise(notices)
+    passage = F.array_join(F.slice(lines, F.col("start"), F.col("count")), " ")
+    # Each passage is a row of its own, so a file that is full of notices is spread over the tasks.
+    # Copies of a file fall together here, and the cosines are computed within this one shuffle.
     return (
         rows.where(is_license_file | _has_cue(text))
         .withColumn("lines", F.split(text, _LINE_OR_SENTENCE_END))
-        .select("content", F.array_distinct(passages).alias("passages"))
-        .dropDuplicates(["content"])
-        .select("content", F.posexplode("passages").alias("number", "passage"))
+        .select("content", "lines", spans.alias("spans"))
+        .select("content", "lines", F.inline_outer("spans"))
+        .select("content", passage.alias("passage"))
+        .withColumn("number", F.xxhash64("passage"))
+        .dropDuplicates(["content", "number"])
     )
 
 

@@ -51,6 +51,13 @@ def test_notices_are_found_anywhere_and_mere_mentions_are_not(spark):
     assert_rows(scanned.select("path", "license"), wanted)
 
 
+def test_one_notice_is_found_among_thousands_of_lines_that_might_be_one(spark):
+    credits = [f"Copyright {number} {prose(number, 2)}" for number in range(3000)]
+    text = "\n".join([*credits[:2000], "Released under the MIT License.", *credits[2000:]])
+    scanned = scan_licenses(files_of(spark, [("CREDITS", text), ("copy/CREDITS", text)]))
+    assert_rows(scanned.select("license", "cosine"), [("MIT", 1.0)] * 2)
+
+
 def test_files_inherit_from_the_nearest_licence_file_above(spark):
     bsd, custom = "a/lib/COPYING.txt", "a/lib/secret/licence"
     tree = [
