@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
@@ -24,10 +25,7 @@ _KMEANS_STARTS = 3
 
 
 def economy_profiles(panel: DataFrame, first_year: int) -> DataFrame:
-    """The medians of both measures since ``first_year``, for economies with enough of each.
-
-    An economy whose median inflation overflows has no distance to any other and is left out.
-    """
+    """The medians of both measures since ``first_year``, for economies with enough of each."""
     enough = F.least(F.count("unemployment_rate"), F.count("inflation_pct")) >= MIN_YEARS
     return (
         panel.where(F.col("year") >= first_year)
@@ -37,7 +35,7 @@ def economy_profiles(panel: DataFrame, first_year: int) -> DataFrame:
             F.median("inflation_pct").alias("median_inflation"),
             enough.alias("enough"),
         )
-        .where(F.col("enough") & is_finite("median_inflation"))
+        .where("enough")
         .drop("enough")
     )
 
@@ -45,13 +43,15 @@ def economy_profiles(panel: DataFrame, first_year: int) -> DataFrame:
 def cluster_profiles(profiles: DataFrame, clusters: int) -> DataFrame:
     """Add ``cluster`` by k-means; cluster 0 has the mildest centre.
 
-    Inflation has a long tail that can trap k-means, so the best of several starts is taken.
+    Inflation has a long tail that can trap k-means, so the best of several starts is taken. An
+    economy whose median inflation overflows moves no centre, and joins the cluster at its end.
     """
     profiles = checkpoint(profiles)
-    if clusters == 1 or profiles.isEmpty():
+    finite, overflowed = _split_by_overflow(profiles)
+    if clusters == 1 or finite.isEmpty():
         return profiles.withColumn("cluster", F.lit(0))
 
-    points = profiles.withColumn("features", array_to_vector(F.array(*_MEDIANS)))
+    points = finite.withColumn("features", array_to_vector(F.array(*_MEDIANS)))
     starts = [
         KMeans(k=clusters, seed=seed, initSteps=5, maxIter=100, tol=1e-3)
         for seed in range(_KMEANS_STARTS)
@@ -62,7 +62,31 @@ def cluster_profiles(profiles: DataFrame, clusters: int) -> DataFrame:
     centres = best.clusterCenters()
     mildest_first = sorted(range(len(centres)), key=lambda cluster: centres[cluster].sum())
     number = F.array_position(F.lit(mildest_first), F.col("prediction")) - 1
-    return best.transform(points).select(*profiles.columns, number.cast("int").alias("cluster"))
+    placed = best.transform(points).select(*profiles.columns, number.cast("int").alias("cluster"))
+    outermost = F.when(F.col("median_inflation") > 0, len(centres) - 1).otherwise(0)
+    return placed.union(overflowed.withColumn("cluster", outermost))
+
+
+def profile_peers(profiles: DataFrame, peers: int) -> DataFrame:
+    """Each economy's nearest ``peers``, as ``position``, ``peer_code`` and ``distance``.
+
+    One whose median inflation overflows is infinitely far from all others. It is nobody's near
+    peer, and its own peers are the economies with the most extreme inflation.
+    """
+    profiles = checkpoint(profiles)
+    finite, overflowed = _split_by_overflow(profiles)
+    found = nearest_neighbours(finite.toDF("id", "x", "y"), peers)
+    by_extremity = profiles.orderBy(F.abs("median_inflation").desc(), "country_code")
+    extreme = F.lit([row.country_code for row in by_extremity.take(peers + 1)])
+    others = F.array_remove(extreme.cast("array<string>"), F.col("country_code"))
+    remote = overflowed.select("country_code", F.posexplode(F.slice(others, 1, peers)))
+    remote = remote.select("country_code", F.col("pos") + 1, "col", F.lit(math.inf))
+    return found.union(remote).toDF("country_code", "position", "peer_code", "distance")
+
+
+def _split_by_overflow(profiles: DataFrame) -> tuple[DataFrame, DataFrame]:
+    finite = is_finite("median_inflation")
+    return profiles.where(finite), profiles.where(~finite)
 
 
 def economy_clusters(
@@ -83,6 +107,4 @@ def approx_peer_economies(
     Economies are near if their median unemployment and inflation since ``first_year`` are. The
     search is exact; only the choice among equally distant peers is arbitrary.
     """
-    points = economy_profiles(read_panel(spark, source), first_year).toDF("id", "x", "y")
-    found = nearest_neighbours(points, peers)
-    return found.toDF("country_code", "position", "peer_code", "distance")
+    return profile_peers(economy_profiles(read_panel(spark, source), first_year), peers)

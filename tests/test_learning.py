@@ -17,6 +17,7 @@ from macrofolio.learning.projects import (
     score_cancellation,
 )
 from macrofolio.models.current import current_projects
+from macrofolio.operators.frames import literal_rows
 from macrofolio.sources.scratch import checkpoint
 from tests.messy import messy_tables
 from tests.support import assert_rows, grouped, project, rows_of, run_spec, series
@@ -138,6 +139,16 @@ def test_equal_economies_share_a_cluster(spark, source_of):
     assert_rows(clustered.select("country_code", "cluster"), [("A", 0), ("B", 0), ("C", 1)])
 
 
+def test_an_economy_whose_inflation_overflows_gets_a_cluster_and_peers(spark):
+    rows = [("A", 5.0, 1.0), ("B", 5.0, 2.0), ("C", 5.0, 90.0), ("D", 5.0, math.inf)]
+    schema = "country_code string, median_unemployment double, median_inflation double"
+    profiles = literal_rows(spark, rows, schema)
+    clustered = economies.cluster_profiles(profiles, 2).select("country_code", "cluster")
+    assert_rows(clustered, [("A", 0), ("B", 0), ("C", 1), ("D", 1)])
+    wanted = [("A", 1, "B", 1.0), ("B", 1, "A", 1.0), ("C", 1, "B", 88.0), ("D", 1, "C", math.inf)]
+    assert_rows(economies.profile_peers(profiles, 1), wanted)
+
+
 def test_peers_are_the_nearest_economies(spark, medium_source):
     profiles = run_spec(medium_source, "economy_profiles").fetchall()
     places = {code: place for code, *place in profiles}
