@@ -9,7 +9,11 @@ from contextlib import contextmanager
 from typing import Any
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from macrofolio.operators.frames import literal_rows
 
 Record = dict[str, Any]
 
@@ -37,12 +41,32 @@ def qualify(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
-def first_and_last(rows: DataFrame) -> set[str]:
-    """Of the files that a scan would read, the first and the last by name."""
+def possibly_lacking(
+    spark: SparkSession, location: str, file_format: str, columns: StructType
+) -> Iterator[str]:
+    """The files of a table that may lack one of the ``columns``; only their footers can tell.
+
+    A scan clears each file that has a value in every column. A lone file is not worth a scan.
+    """
+    # A file that cannot be read with these types gives no rows, and so is not cleared.
+    rows = spark.read.load(location, file_format, columns, ignoreCorruptFiles=True)
     # Fetched as one text, since an array would cross over from the JVM element by element.
-    join = _java(rows.sparkSession, "org.apache.hadoop.util.StringUtils").join
-    names = sorted(join("\r\n", rows._jdf.inputFiles()).splitlines())
-    return set(map(unquote, names[:1] + names[-1:]))
+    join = _java(spark, "org.apache.hadoop.util.StringUtils").join
+    names = join("\r\n", rows._jdf.inputFiles()).splitlines()
+    if len(names) <= 1:
+        return map(unquote, names)
+
+    # Spark spells the same file both as "file:///name" and as "file:/name".
+    file = F.regexp_replace("file_path", "^([^/]+:)///", "$1/").alias("file")
+    listed = literal_rows(spark, zip(names), "file_path string").select(file)
+    cleared = (
+        rows.select("_metadata.file_path", *columns.names)
+        .groupBy(file)
+        .agg(F.array_min(F.array(*map(F.count, columns.names))).alias("fewest"))
+        .where("fewest > 0")
+    )
+    others = listed.join(cleared, "file", "anti").collect()
+    return map(unquote, sorted(row.file for row in others))
 
 
 def column_names(spark: SparkSession, file: str, file_format: str) -> list[str]:

@@ -114,6 +114,13 @@ def _require_columns(table: Table, present: Sequence[str], required: Sequence[st
         raise MissingColumn(table.name, missing)
 
 
+def _require_in_every_file(
+    spark: SparkSession, kind: str, place: str, table: Table, required: StructType
+) -> None:
+    for file in files.possibly_lacking(spark, place, kind, required):
+        _require_columns(table, files.column_names(spark, file, kind), required.names)
+
+
 def _conform(rows: DataFrame, table: Table) -> DataFrame:
     _require_columns(table, rows.columns, table.schema.names)
     return rows.select([F.col(column.name).cast(column.dataType) for column in table.schema])
@@ -138,19 +145,20 @@ def _scan_schema(
 ) -> StructType:
     """The schema to read files with, once they are seen to have the ``required`` columns.
 
-    Spark matches the columns of CSV by position, so they follow its header. Of typed files, the
-    first and the last by name are inspected. JSON leaves null fields out, so it only counts as
-    lacking one of the table's essential columns, and only if no row has it.
+    Spark matches the columns of CSV by position, so they follow its header. Of typed files, every
+    one is inspected. JSON leaves null fields out, so it only counts as lacking one of the table's
+    essential columns, and only if no row has it.
     """
     if kind == "csv":
         schema = _stored_schema(spark, kind, place, table)
         _require_columns(table, schema.names, required)
         return schema
-    rows = spark.read.load(place, kind, table.schema)
     if kind in _TYPED_FORMATS:
-        for file in files.first_and_last(rows):
-            _require_columns(table, files.column_names(spark, file, kind), required)
-    elif not rows.isEmpty():
+        columns = StructType([table.schema[name] for name in required])
+        _require_in_every_file(spark, kind, place, table, columns)
+        return table.schema
+    rows = spark.read.load(place, kind, table.schema)
+    if not rows.isEmpty():
         filled = [name for name in table.essential if not rows.dropna(subset=name).isEmpty()]
         _require_columns(table, filled, table.essential)
     return table.schema
@@ -184,6 +192,9 @@ def read_export(spark: SparkSession, source: Source, table: RawTable) -> DataFra
     if kind in _TYPED_FORMATS or kind not in _FORMAT_OPTIONS:
         rows = read_as_stored(spark, source, table)
         _require_columns(table, rows.columns, table.text_columns)
+        if kind in _TYPED_FORMATS:
+            stored = rows.select(table.text_columns).schema
+            _require_in_every_file(spark, kind, place, table, stored)
         return rows
     columns = _scan_schema(spark, kind, place, table, table.text_columns)
     schema = StructType([*columns, StructField(UNREADABLE, StringType())])

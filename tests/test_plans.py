@@ -247,6 +247,22 @@ def test_a_renamed_source_column_stops_every_build(spark, source_of, output, war
     assert_rows(warehouse.read(RISK_MART), before)
 
 
+def test_one_sync_without_a_column_leaves_the_marts_as_they_are(
+    spark, source_of, tmp_path, output, warehouse
+):
+    source, table = source_of(**RAW), tmp_path / "raw_cpi.parquet"
+    build.build_all_models(spark, source, output)
+    before = {name: rows_of(warehouse.read(name)) for name in MARTS}
+    prices = arrow_table("raw_cpi", RAW["raw_cpi"])
+    table.mkdir()
+    for number, sync in enumerate([prices, prices.rename_columns({"value": "valor"}), prices]):
+        pq.write_table(sync, table / f"part-{number}.parquet")
+    (outcome,) = gates.attempt_build(spark, [str(tmp_path), source], output).collect()
+    assert (outcome.status, outcome.missing_column) == ("bad_schema", "raw_cpi.value")
+    for name, rows in before.items():
+        assert_rows(warehouse.read(name), rows)
+
+
 def test_flat_exports_may_omit_fields_and_hold_broken_lines(
     spark, source_of, tmp_path, output, warehouse
 ):

@@ -14,7 +14,7 @@ from macrofolio import settings
 from macrofolio.models.countries import dim_countries
 from macrofolio.operators.frames import literal_rows
 from macrofolio.quality.drift import SchemaDrift, audit_column_types
-from macrofolio.sources import readers, scratch
+from macrofolio.sources import files, readers, scratch
 from macrofolio.sources.documents import decode_documents, landed_projects, unreadable_documents
 from macrofolio.sources.lines import landed_indicator, unreadable_lines
 from macrofolio.sources.members import DEFAULT_MEMBERS
@@ -58,6 +58,43 @@ def test_a_table_without_a_declared_column_is_refused(spark, tmp_path, file_form
         readers.read_table(spark, str(tmp_path), RAW_CPI)
 
 
+def write_syncs(tmp_path, file_format, syncs) -> str:
+    """Store each frame as one file of ``raw_cpi``, with names in the order given."""
+    table = tmp_path / f"raw_cpi.{file_format}"
+    table.mkdir()
+    for number, rows in enumerate(syncs):
+        folder = tmp_path / f"sync-{number}"
+        rows.coalesce(1).write.save(str(folder), file_format)
+        (part,) = folder.glob("part-*")
+        (table / f"week {number}+%.{file_format}").write_bytes(part.read_bytes())
+    return str(table)
+
+
+@pytest.mark.parametrize("file_format", ["parquet", "orc"])
+@pytest.mark.parametrize("damage", ["renamed", "empty", "retyped"])
+def test_a_column_that_only_the_middle_file_lacks_is_missing(spark, tmp_path, file_format, damage):
+    rows = literal_rows(spark, READINGS, RAW_CPI.schema)
+    middle = {
+        "renamed": rows.withColumnRenamed("value", "valor"),
+        "empty": rows.drop("value").limit(0),
+        "retyped": rows.drop("value").withColumn("period", rows.period.cast("int")),
+    }
+    write_syncs(tmp_path, file_format, [rows, middle[damage], rows])
+    for read in (readers.read_table, readers.read_export):
+        with pytest.raises(readers.MissingColumn, match="no column value"):
+            read(spark, str(tmp_path), RAW_CPI)
+
+
+@pytest.mark.parametrize("file_format", ["parquet", "orc"])
+def test_a_file_with_a_column_of_nulls_passes_by_its_footer(spark, tmp_path, file_format):
+    rows = literal_rows(spark, READINGS, RAW_CPI.schema).fillna("2020-12-31", "date")
+    blank = rows.replace(["1,50", "NA"], None, "value")
+    table = write_syncs(tmp_path, file_format, [rows, blank, rows])
+    assert_rows(readers.read_table(spark, str(tmp_path), RAW_CPI), rows.union(blank).union(rows))
+    (file,) = files.possibly_lacking(spark, table, file_format, RAW_CPI.schema)
+    assert file.endswith(f"/week 1+%.{file_format}")
+
+
 def test_a_json_number_is_not_text(spark, source_of, tmp_path):
     record = dict(zip(RAW_CPI.schema.names, ["Lugar", "XAA", 2020, "", 1.5, LOADED.isoformat()]))
     (tmp_path / "raw_cpi.json").write_text(json.dumps(record))
