@@ -7,16 +7,16 @@ licence file in the nearest directory above it.
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from macrofolio.llm.license_templates import RESERVED, TEMPLATES
 from macrofolio.llm.salting import attach, salted
-from macrofolio.operators.frames import record
+from macrofolio.operators.frames import record, with_computed
 
 UNRECOGNIZED = "NOASSERTION"
 
@@ -24,27 +24,17 @@ _LICENSE_FILE = r"(?i)(^|/)((un)?licen[sc]e|copying)([-_][\w-]+(\.\d+)?)?(\.(txt
 _LINE_OR_SENTENCE_END = r"\n\s*|(?<=[.!?]) +(?=\p{Lu})"
 _TOKEN = r"\p{L}+|\d+(?:\.\d+)?"
 
-# A notice begins in a line or sentence with one of these, and goes on for one of these many.
-_CUES = (
-    "licen",
-    "copyright",
-    "rights reserved",
-    "permission",
-    "redistribut",
-    "subject to the terms",
-    "public domain",
-    "creative commons",
-    "cc by",
-    "cc-by",
-    "cc0",
-    "gpl",
-)
-_SPANS = (1, 2, 4, 8, 16, 32)
+# A notice is any run of up to this many lines or sentences.
+_MAX_LINES = 32
+# A long file is divided among tasks in blocks of this many lines.
+_BLOCK_LINES = 128
+_COSINE_DIGITS = 6
 
 # Words that introduce a licence without saying which.
-_FILLER = """a an and are as at available code content distributed document file for identifier in
-is it its licence licenced license licensed made of program project provided published released
-software spdx terms the this to under v version work""".split()
+_INTRODUCING = """available code content distributed document file identifier licence licenced
+license licensed made program project provided published released software spdx terms under version
+work""".split()
+_FILLER = _INTRODUCING + "a an and are as at for in is it its of the this to v".split()
 
 
 def scan_licenses(
@@ -57,6 +47,11 @@ def scan_licenses(
     ``inherited``) and ``license_path``, the file in which it was found. All four are null where
     no licence applies.
 
+    A notice is a run of 1 to 32 lines or sentences; a licence file is also compared as a whole.
+    Only passages that cannot reach ``min_cosine`` with any of the ``templates`` are left unscored.
+    A template that is just an acronym needs a licence file, a word that introduces a licence, or
+    capitals that are not shouted: "MIT" and "license: mit" match, the German "Mit." or "MIT!" not.
+
     A licence file that resembles no template counts as ``NOASSERTION`` and hides those above it.
     Where a file or directory has several licences, a grant beats a bare reservation of rights,
     then the closer match wins, then the greater name. A null or empty text has no notice, and a
@@ -74,7 +69,8 @@ def scan_licenses(
         F.regexp_extract(path, r"(?s)^(.*/)?", 1).alias("directory"),
     )
     vocabulary = _vocabulary(files.sparkSession, templates)
-    matches = _best_matches(_passages(rows), vocabulary, len(templates), min_cosine)
+    passages = _passages(rows, vocabulary.collect(), min_cosine)
+    matches = _best_matches(passages, vocabulary, templates, min_cosine)
 
     in_license_file = F.col("content.is_license_file")
     finding = record(
@@ -104,49 +100,147 @@ def scan_licenses(
     return resolved.select(answer.alias("row")).select("row.*")
 
 
-def _has_cue(text: Column) -> Column:
-    # As the element of an array, the text is lower-cased once for all cues.
-    return F.exists(F.array(F.lower(text)), lambda lower: reduce(or_, map(lower.contains, _CUES)))
+def _passages(rows: DataFrame, vocabulary: Sequence[Row], min_cosine: float) -> DataFrame:
+    """The different ``passage`` texts of each ``content`` that might reach ``min_cosine``."""
+    # A cosine just below the limit still reaches it by rounding.
+    floor = max(min_cosine - 10**-_COSINE_DIGITS, 0.0)
+    key_terms = _key_terms(vocabulary, floor)
+    known_terms = [entry.term for entry in vocabulary]
+    blocks = _weigh_lines(_blocks(rows, key_terms), key_terms, known_terms, floor)
 
+    def spans_from(start: Column) -> Column:
+        def has_surplus(count: Column) -> Column:
+            return F.get("balance", start - 1 + count) >= F.get("balance", start - 1)
 
-def _passages(rows: DataFrame) -> DataFrame:
-    """The different ``passage`` texts of each ``content`` that might be a licence."""
-    text, lines = F.col("text"), F.col("lines")
-    is_license_file = F.col("content.is_license_file")
+        ahead = F.slice("has_key", start, _MAX_LINES)
+        shortest = F.array_position(ahead, True).cast("int")
+        counts = F.filter(F.sequence(shortest, F.size(ahead)), has_surplus)
+        spans = F.transform(counts, lambda count: record(start=start, count=count))
+        return F.when(shortest > 0, spans)
 
-    def spans_from(start: Column) -> Column:
-        # Spans that run past the last line are all the same passage.
-        counts = F.array(*[F.least(F.lit(span), F.size(lines) - start + 1) for span in _SPANS])
-        return F.transform(F.array_distinct(counts), lambda count: record(start=start, count=count))
-
-    starts = F.array_compact(F.transform(lines, lambda line, at: F.when(_has_cue(line), at + 1)))
-    notices = F.flatten(F.transform(starts, spans_from))
-    whole = record(start=F.lit(1), count=F.size(lines))
-    spans = F.when(is_license_file, F.array_append(notices, whole)).otherwise(notices)
-    passage = F.array_join(F.slice(lines, F.col("start"), F.col("count")), " ")
-    # Each passage is a row of its own, so a file that is full of notices is spread over the tasks.
-    # Copies of a file fall together here, and the cosines are computed within this one shuffle.
+    starts = F.sequence(F.lit(1), F.least(F.size("lines"), F.lit(_BLOCK_LINES)))
+    spans = F.flatten(F.array_compact(F.transform(starts, spans_from)))
+    passage = F.array_join(F.slice("lines", F.col("start"), F.col("count")), " ")
+    # Each passage is a row of its own, and the cosines are computed within this one shuffle.
     return (
-        rows.where(is_license_file | _has_cue(text))
-        .withColumn("lines", F.split(text, _LINE_OR_SENTENCE_END))
-        .select("content", "lines", spans.alias("spans"))
-        .select("content", "lines", F.inline_outer("spans"))
+        blocks.select("content", "lines", F.inline(spans))
         .select("content", passage.alias("passage"))
         .withColumn("number", F.xxhash64("passage"))
         .dropDuplicates(["content", "number"])
     )
 
 
-def _term_weights(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The words and word pairs of each ``passage`` as ``term``, with a damped count as ``tf``."""
+def _key_terms(vocabulary: Sequence[Row], floor: float) -> list[str]:
+    """Terms of which a passage needs at least one to reach a cosine of ``floor``.
+
+    A cosine is at most the length of the part of the template's unit vector that the passage
+    shares. Terms are therefore taken from each template until the rest is shorter than ``floor``.
+    Any order would be right; pairs go first because they are rarer than words.
+    """
+    by_template = defaultdict(list)
+    for entry in vocabulary:
+        for use in entry.uses:
+            by_template[use.template].append((" " in entry.term, use.weight, entry.term))
+    chosen = set()
+    for terms in by_template.values():
+        rest = 0.0
+        for _, weight, term in sorted(terms):
+            rest += weight**2
+            if rest >= floor**2:
+                chosen.add(term)
+    return sorted(chosen)
+
+
+def _blocks(rows: DataFrame, key_terms: list[str]) -> DataFrame:
+    """The ``lines`` of each ``content`` with a key term, in blocks that overlap by a notice."""
+    text, lines = F.col("text"), F.col("lines")
+    # As the element of an array, the words are found once for all pairs.
+    has_key = F.exists(F.array(_words(text)), lambda words: _has_any(_terms(words), key_terms))
+    starts = F.sequence(F.lit(1), F.size(lines), F.lit(_BLOCK_LINES))
+    parts = F.transform(starts, lambda start: F.slice(lines, start, _BLOCK_LINES + _MAX_LINES - 1))
+    # The whole of a licence file is one more block, of a single line.
+    blocks = F.when(F.col("content.is_license_file"), F.array_append(parts, F.array(text)))
+    # Copies of a file fall together here, and a long file is spread over the tasks.
+    return (
+        rows.where(has_key)
+        .withColumn("lines", F.split(text, _LINE_OR_SENTENCE_END))
+        .select("content", F.posexplode(blocks.otherwise(parts)).alias("block", "lines"))
+        .dropDuplicates(["content", "block"])
+    )
+
+
+def _weigh_lines(
+    blocks: DataFrame, key_terms: list[str], known_terms: list[str], floor: float
+) -> DataFrame:
+    """Add for each line whether it ``has_key``, and its ``surplus`` of terms that templates know.
+
+    A passage whose surpluses add up to less than 0 stays below ``floor``. Its squared cosine is at
+    most the known terms' share of its squared length. Unknown terms have the greatest IDF, and in
+    units of its square, each different one adds at least 1 to that length. A known term that occurs
+    n times adds at most (1 + ln n)^2, which is never more than n * 4 / e.
+
+    ``balance`` holds the surplus of the first 0, 1, 2 and more lines.
+    """
+
+    def unknown_in(words: Column) -> Column:
+        # Terms that share a hash count as one, which can only let more passages through.
+        unknown = F.filter(_terms(words), lambda term: ~term.isin(known_terms))
+        return F.array_distinct(F.transform(unknown, lambda term: F.hash(term)))
+
+    def with_next_word(words: Column, at: Column) -> Column:
+        # A pair may be broken over lines, even with lines of no words in between.
+        following = F.array_compact(F.slice("first_words", at + 2, _MAX_LINES - 1))
+        return F.concat(words, F.slice(following, 1, 1))
+
+    def surplus(terms: Column, at: Column) -> Column:
+        known = F.size(F.filter(terms, lambda term: term.isin(known_terms)))
+        # Leaving out the terms of the lines before, no passage counts an unknown term twice.
+        reach = F.least(at, F.lit(_MAX_LINES - 1))
+        before = F.flatten(F.slice("unknown", at - reach + 1, reach))
+        unknown = F.get("unknown", at)
+        new = F.size(unknown) - F.size(F.array_intersect(before, unknown))
+        return (1 - floor**2) * 4 / math.e * known - floor**2 * new
+
+    def balance(count: Column) -> Column:
+        return F.aggregate(F.slice("surplus", 1, count), F.lit(0.0), lambda total, one: total + one)
+
+    blocks = with_computed(blocks, words=F.transform("lines", _words))
+    blocks = with_computed(
+        blocks,
+        first_words=F.transform("words", lambda words: F.get(words, 0)),
+        unknown=F.transform("words", unknown_in),
+    )
+    blocks = with_computed(blocks, terms=F.transform(F.transform("words", with_next_word), _terms))
+    blocks = with_computed(
+        blocks,
+        has_key=F.transform("terms", lambda terms: _has_any(terms, key_terms)),
+        surplus=F.transform("terms", surplus),
+    )
+    counts = F.sequence(F.lit(0), F.size("lines"))
+    return with_computed(blocks, balance=F.transform(counts, balance))
+
+
+def _has_any(terms: Column, wanted: list[str]) -> Column:
+    return F.exists(terms, lambda term: term.isin(wanted))
+
+
+def _words(text: Column) -> Column:
     # "GPLv3", "GPL 3" and "GPL-3.0" are to read alike.
-    plain = F.regexp_replace(F.lower("passage"), r"v(?=\d)|(?<=\d)\.0\b", " ")
+    plain = F.regexp_replace(F.lower(text), r"v(?=\d)|(?<=\d)\.0\b", " ")
     tokens = F.regexp_extract_all(plain, F.lit(_TOKEN), 0)
-    words = F.col("words")
+    return F.filter(tokens, lambda token: ~token.isin(_FILLER))
+
+
+def _terms(words: Column) -> Column:
     pairs = F.transform(words, lambda word, at: F.concat(word, F.lit(" "), F.get(words, at + 1)))
+    return F.concat(words, F.array_compact(pairs))
+
+
+def _term_weights(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The words and word pairs of each ``passage`` as ``term``, with a damped count as ``tf``."""
     return (
-        rows.select(*keys, F.filter(tokens, lambda token: ~token.isin(_FILLER)).alias("words"))
-        .select(*keys, F.explode(F.concat(words, F.array_compact(pairs))).alias("term"))
+        rows.select(*keys, _words(F.col("passage")).alias("words"))
+        .select(*keys, F.explode(_terms(F.col("words"))).alias("term"))
         .groupBy(*keys, "term")
         .agg((1 + F.log(F.count("*"))).alias("tf"))
     )
@@ -171,21 +265,39 @@ def _vocabulary(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> Da
     )
 
 
+def _homographs(templates: Sequence[tuple[str, str]]) -> Column:
+    """The numbers of the templates whose acronym can only be an ordinary word in ``passage``."""
+    passage = F.col("passage")
+    tokens = F.regexp_extract_all(F.lower(passage), F.lit(_TOKEN), 0)
+    is_introduced = F.col("content.is_license_file") | _has_any(tokens, _INTRODUCING)
+    is_shouted = passage.rlike(r"\p{L}[.,;:?]*!")
+    numbers = [
+        F.when((is_shouted | ~passage.contains(text)) & ~is_introduced, number)
+        for number, (_, text) in enumerate(templates)
+        if text.isalpha() and text.isupper()
+    ]
+    return F.array_compact(F.array(*numbers).cast("array<int>"))
+
+
 def _best_matches(
-    passages: DataFrame, vocabulary: DataFrame, templates: int, min_cosine: float
+    passages: DataFrame,
+    vocabulary: DataFrame,
+    templates: Sequence[tuple[str, str]],
+    min_cosine: float,
 ) -> DataFrame:
     """The best ``match`` of each ``content`` that has one."""
-    passage = ["content", "number"]
-    value = F.col("tf") * F.coalesce("idf", _idf(F.lit(0), templates))
+    passage = ["content", "number", "homographs"]
+    value = F.col("tf") * F.coalesce("idf", _idf(F.lit(0), len(templates)))
     norm = F.sqrt(F.sum(value * value).over(Window.partitionBy(passage)))
     # The templates are a list in the caller's hands, so their size does not follow the data.
     cosines = (
-        _term_weights(passages, passage)
+        _term_weights(passages.withColumn("homographs", _homographs(templates)), passage)
         .join(F.broadcast(vocabulary), "term", "left")
         .select(*passage, "uses", (value / norm).alias("value"))
         .select(*passage, "value", F.inline("uses"))
+        .where(~F.array_contains("homographs", F.col("template")))
         .groupBy(*passage, "template", "license")
-        .agg(F.round(F.sum(F.col("value") * F.col("weight")), 6).alias("cosine"))
+        .agg(F.round(F.sum(F.col("value") * F.col("weight")), _COSINE_DIGITS).alias("cosine"))
     )
     name, cosine = F.col("license"), F.col("cosine")
     match = record(grants=name != RESERVED, cosine=cosine, license=name)

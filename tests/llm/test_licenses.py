@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import math
+import random
 import re
+from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from macrofolio.llm.license_templates import RESERVED, TEMPLATES
 from macrofolio.llm.licenses import UNRECOGNIZED, scan_licenses
@@ -51,6 +54,71 @@ def test_notices_are_found_anywhere_and_mere_mentions_are_not(spark):
     assert_rows(scanned.select("path", "license"), wanted)
 
 
+def test_bare_and_wrapped_notices_match_in_full(spark):
+    notices = {
+        "Released under Apache-2.0.": "Apache-2.0",
+        "Distributed under BSD-3-Clause.": "BSD-3-Clause",
+        "Available under MPL-2.0.": "MPL-2.0",
+        "Released under MIT.": "MIT",
+        "# This code is released under the MIT\n# License.": "MIT",
+        "Distributed under the terms of the GNU General Public\nLicense, version 2.": "GPL-2.0",
+        "GNU Lesser\nGeneral Public\nLicense, version 3.": "LGPL-3.0",
+        "Apache\nLicense,\nversion\n2.0": "Apache-2.0",
+    }
+    rows = [(notice, f"{prose(1, 40)}\n{notice}\n{prose(2, 40)}") for notice in notices]
+    scanned = scan_licenses(files_of(spark, [*rows, *zip(notices, notices)]))
+    wanted = [(notice, name, 1.0) for notice, name in notices.items()]
+    assert_rows(scanned.select("path", "license", "cosine"), wanted * 2)
+
+
+def test_an_ordinary_word_is_not_taken_for_an_acronym(spark):
+    cases = [
+        ("order", "Mit oder ohne Zucker? Mit. Danke.", None),
+        ("both", "Mit.\nReleased under Apache-2.0.", "Apache-2.0"),
+        ("shout", "OHNE? NEIN!! MIT!!", None),
+        ("capitals", "MIT", "MIT"),
+        ("banner", "/*! MIT */", "MIT"),
+        ("field", "license: mit", "MIT"),
+        ("wrapped", "released under\nmit", "MIT"),
+        ("apart/LICENSE", "mit", "MIT"),
+    ]
+    scanned = scan_licenses(files_of(spark, [case[:2] for case in cases]))
+    assert_rows(scanned.select("path", "license"), [(path, name) for path, _, name in cases])
+
+
+def test_a_notice_of_the_callers_own_templates_is_found_on_any_line(spark):
+    rows = [(str(n), "pass\n" * n + "keep\nout\nplease\npass") for n in range(260)]
+    scanned = scan_licenses(files_of(spark, rows), [("Private", "Keep out, please.")])
+    assert_rows(scanned.select("license", "cosine"), [("Private", 1.0)] * len(rows))
+
+
+@pytest.mark.parametrize("min_cosine", [0.3, 0.75, 1.0])
+def test_the_result_is_that_of_scoring_every_run_of_lines(spark, min_cosine):
+    def every_run(rows, *_):
+        runs = (
+            rows.select("content", F.split("text", "\n").alias("lines"))
+            .selectExpr("*", "explode(sequence(1, size(lines))) as start")
+            .selectExpr("*", "explode(sequence(1, least(32, size(lines) - start + 1))) as count")
+            .selectExpr("content", "array_join(slice(lines, start, count), ' ') as passage")
+        )
+        return runs.distinct().withColumn("number", F.xxhash64("passage"))
+
+    # Made up for the test: templates with words lost, repeated and added, and wrapped at random.
+    dice, rows = random.Random(0), []
+    for number, (_, wording) in enumerate(TEMPLATES * 3):
+        others, words = prose(number, 6).split(), []
+        for word in re.split(r"[\s-]+", wording):
+            changes = [[word], [], [word] * 3, [word, dice.choice(others)]]
+            words += dice.choices(changes, [12, 1, 1, 2])[0]
+        text = "".join(word + dice.choice("     \n") for word in [*others, *words, *others])
+        rows.append((str(number), text.lower()))
+    files = files_of(spark, rows)
+    with mock.patch("macrofolio.llm.licenses._passages", every_run):
+        wanted = scan_licenses(files, min_cosine=min_cosine).collect()
+    assert any(row.license for row in wanted)
+    assert_rows(scan_licenses(files, min_cosine=min_cosine), wanted)
+
+
 def test_one_notice_is_found_among_thousands_of_lines_that_might_be_one(spark):
     credits = [f"Copyright {number} {prose(number, 2)}" for number in range(3000)]
     text = "\n".join([*credits[:2000], "Released under the MIT License.", *credits[2000:]])
