@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from macrofolio.models.current import (
@@ -98,28 +98,39 @@ def count_revisions(readings: DataFrame) -> DataFrame:
 
 
 def vintages(readings: DataFrame, dates: Sequence[str]) -> DataFrame:
-    """Each series' last year as it was known at the start of each date, and as it is now."""
-    days = [F.lit(date).cast("date") for date in dict.fromkeys(dates)]
-    known_then = [
-        record(
-            as_of=day,
-            value_then=newest_reading(F.col("loaded_at") < day.cast("timestamp_ntz"))["value"],
-        )
-        for day in days
-    ]
-    by_year = readings.groupBy(*READING_KEY).agg(
-        newest_reading()["value"].alias("value_now"), F.array(*known_then).alias("vintages")
+    """Each series' last year as it was known at the start of each date, and as it is now.
+
+    Of a year's loads between two dates only the newest can be seen, so a series is short by the
+    time it reaches one task. Readings meet the dates after the last sort, which keeps sorts narrow.
+    """
+    days = F.array_distinct(F.array(*[F.lit(date).cast("date") for date in dates]))
+    series = ["indicator", "country_code"]
+
+    def days_after(stamp: str) -> Column:
+        return F.filter(days, lambda day: F.col(stamp) < day.cast("timestamp_ntz"))
+
+    releases = (
+        readings.groupBy(*READING_KEY, F.size(days_after("loaded_at")).alias("later_days"))
+        .agg(newest_reading().alias("newest"))
+        .select(*READING_KEY, "newest.loaded_at", "newest.value")
     )
-    series = ["as_of", "indicator", "country_code"]
+    newest_first = Window.partitionBy(*READING_KEY).orderBy(F.desc("loaded_at"))
+    in_force = F.array_except(days_after("loaded_at"), days_after("replaced_at"))
     return (
-        by_year.select(*READING_KEY, "value_now", F.inline("vintages"))
-        .where(F.col("value_then").isNotNull())
-        .groupBy(series)
+        releases.repartition(*series)
+        .select(
+            "*",
+            F.lag("loaded_at").over(newest_first).alias("replaced_at"),
+            F.first("value").over(newest_first).alias("value_now"),
+        )
+        .withColumn("as_of", F.explode(in_force))
+        .groupBy("as_of", *series)
         .agg(
-            F.max(F.struct("year", "value_then", "value_now")).alias("last"),
+            F.max("year").alias("year"),
+            F.max_by("value", "year").alias("value_then"),
+            F.max_by("value_now", "year").alias("value_now"),
             F.count("*").alias("years_known"),
         )
-        .select(*series, "last.*", "years_known")
     )
 
 

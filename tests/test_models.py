@@ -165,3 +165,28 @@ def test_a_revision_is_not_known_before_it_is_loaded(spark, source_of):
         history.indicator_revisions(spark, source),
         [("cpi", 2020, 1, 1, 0, 184.0), ("cpi", 2021, 1, 0, 0, None)],
     )
+
+
+def test_each_date_sees_the_newest_reading_loaded_before_it(spark, source_of):
+    rows = [
+        reading("XAA", 2020, 109, loaded=datetime(2025, 1, 5)),
+        reading("XAA", 2020, 108, "2020-06-30", loaded=datetime(2025, 1, 20)),
+        reading("XAA", 2020, 100, "2020-12-31", loaded=datetime(2025, 1, 20)),
+        reading("XAA", 2020, 101, "2020-12-31", loaded=datetime(2025, 1, 20)),
+        reading("XAA", 2019, 90, loaded=datetime(2025, 2, 1)),
+        reading("XAA", 2020, 99, loaded=datetime(2025, 3, 1)),
+        reading("XAA", 2021, 120, loaded=datetime(2025, 4, 30, 23, 59)),
+        reading("XAA", 2020, 98, loaded=LATER),
+        reading("XAA", 2022, 130, loaded=LATER),
+    ]
+    source = source_of(raw_cpi=rows * 2, raw_unemployment=[reading("XAA", 2020, 5, loaded=LATER)])
+    dates = [f"2025-{month:02d}-01" for month in (5, 2, 4, 1, 3, 2)]
+    assert_rows(
+        history.indicator_vintages(spark, source, dates),
+        [
+            (date(2025, 2, 1), "cpi", "XAA", 2020, 101.0, 98.0, 1),
+            (date(2025, 3, 1), "cpi", "XAA", 2020, 101.0, 98.0, 2),
+            (date(2025, 4, 1), "cpi", "XAA", 2020, 99.0, 98.0, 2),
+            (date(2025, 5, 1), "cpi", "XAA", 2021, 120.0, 120.0, 3),
+        ],
+    )

@@ -7,7 +7,7 @@ import re
 import pytest
 
 from macrofolio.jobs import JOBS
-from macrofolio.models import marts
+from macrofolio.models import history, marts
 from macrofolio.models.countries import Countries
 from macrofolio.models.rules import CPI, INDICATORS
 from macrofolio.models.staging import read_indicators, staged_indicator, staged_projects
@@ -88,6 +88,15 @@ def test_recent_years_are_chosen_after_looking_back(spark, small_source):
     assert ">= 2016" in above_window and ">= 2016" not in below_window
 
 
+def test_vintages_do_not_sort_a_copy_of_each_reading_per_date(spark, small_source):
+    dates = [f"2025-{month:02d}-01" for month in range(1, 13)]
+    plan = plan_of(history.indicator_vintages(spark, small_source, dates))
+    per_date, per_reading = plan.split("Generate ", 1)
+    assert not re.search("Sort|Exchange", per_date)
+    assert per_reading.count("partial_max(") == 1
+    assert re.search("Exchange .*\n.*partial_max", per_reading)
+
+
 @pytest.mark.parametrize(
     ("job", "reduction"),
     [("current_projects", "partial_max"), ("top_projects", "WindowGroupLimit.*Partial")],
